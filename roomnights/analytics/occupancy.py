@@ -20,7 +20,7 @@ from roomnights.plans.features import NightlyFeatures, with_holiday_rows
 from roomnights.plans.nights import NIGHT, nights, observations
 from roomnights.plans.staging import MarketData, current_listings
 from roomnights.session import checkpointed
-from roomnights.sources.tables import literal_rows
+from roomnights.sources.literals import literal_rows
 
 CORRELATED_DAY_FEATURES = (
     "is_weekend",

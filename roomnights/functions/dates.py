@@ -86,4 +86,5 @@ def _instant(stamp: Column) -> tuple[Column, Column]:
     day, clock, zone = (F.regexp_extract(stamp, _ISO_TIMESTAMP, group) for group in (1, 2, 3))
     full_clock = F.concat(clock, F.substring(F.lit("T00:00:00"), F.length(clock) + 1, 9))
     moment = F.concat(day, full_clock, F.when(zone == "", "Z").otherwise(zone)).try_cast("timestamp")
-    return F.unix_micros(moment), zone
+    # Without the check Spark would read the bare time of day as a moment of today.
+    return F.when(day != "", F.unix_micros(moment)), zone

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roomnights.functions import cells
 from roomnights.operators.keyed import lookup
 from roomnights.schemas import LISTINGS, Table
-from roomnights.sources.tables import literal_rows
+from roomnights.sources.literals import literal_rows
 
 AUDIT_COUNTS = (
     "rows_read",

@@ -87,7 +87,7 @@ _LAST_RESPONSE = "rank() OVER (PARTITION BY date ORDER BY ingested_at DESC, resp
 WEATHER_FORECAST_INGEST = f"""
 WITH batch AS (
     SELECT {_WEATHER_COLUMNS} FROM ({WEATHER_RESPONSES_FLATTEN}) WHERE source = 'forecast' QUALIFY {_LAST_RESPONSE})
-SELECT * FROM weather WHERE source <> 'forecast' OR date NOT IN (SELECT date FROM batch) UNION ALL FROM batch"""
+SELECT * FROM weather ANTI JOIN batch USING (date, source) UNION ALL FROM batch"""
 
 WEATHER_HISTORY_BACKFILL = f"""
 WITH batch AS (
@@ -95,7 +95,7 @@ WITH batch AS (
     WHERE source = 'historical'
       AND date BETWEEN (SELECT min(date) FROM weather WHERE source = 'forecast') AND '2026-04-12'
     QUALIFY {_LAST_RESPONSE})
-SELECT * FROM weather WHERE date NOT IN (SELECT date FROM batch) UNION ALL FROM batch"""
+SELECT * FROM weather ANTI JOIN batch USING (date) UNION ALL FROM batch"""
 
 _EVENT_COLUMNS = ", ".join(f'"{name}"' for name in EVENTS.columns)
 _EVENT_TYPES = """{"results": [{"id": "varchar", "title": "varchar", "category": "varchar", "description": "varchar",

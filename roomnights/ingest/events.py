@@ -21,7 +21,7 @@ from roomnights.sources.event_pages import (
     rejected_events,
     with_window,
 )
-from roomnights.sources.warehouse import Warehouse, append, overwrite
+from roomnights.sources.warehouse import Change, Warehouse, append, overwrite
 
 logger = logging.getLogger(__name__)
 
@@ -62,8 +62,7 @@ def ingest_events(warehouse: Warehouse, pages: DataFrame, mode: str = UPCOMING,
     recorded in the same publication as their rows, so a restart applies none of them twice.
     """
     known_runs = warehouse.read(EVENT_RUNS)
-    is_applied = F.col("status") == "applied"
-    pending = without_keys_of(with_window(pages_to_load(pages, mode, period)), known_runs.where(is_applied), RUN)
+    pending = without_keys_of(with_window(pages_to_load(pages, mode, period)), _applied(known_runs), RUN)
 
     with cached(parse_pages(pending)) as parsed:
         runs = checkpointed(run_statuses(parsed))
@@ -73,10 +72,8 @@ def ingest_events(warehouse: Warehouse, pages: DataFrame, mode: str = UPCOMING,
             warehouse.insert_new(REJECTED_EVENTS, rejected_events(parsed)),
         ]
         if outcome.runs_applied:
-            batch, cleared = applied_events(parsed, runs), cleared_dates(runs)
-            emptied = warehouse.read(EVENTS).join(F.broadcast(cleared), "start_date", "left_semi")
-            touched = emptied.select("start_date").unionByName(batch.select("start_date"))
-            changes.append(warehouse.rewrite(EVENTS, touched, lambda stored: replace_windows(stored, batch, cleared)))
+            batch = applied_events(parsed, runs)
+            changes.append(_replace_windows(warehouse, batch, runs, known_runs))
             changes.append(append(RUN_CATEGORIES, category_counts(batch)))
         warehouse.publish(*changes)
     logger.log(logging.WARNING if outcome.runs_failed else logging.INFO, "%s", outcome)
@@ -115,13 +112,14 @@ def run_statuses(parsed: DataFrame) -> DataFrame:
 
 def applied_events(parsed: DataFrame, runs: DataFrame) -> DataFrame:
     """The event rows of the runs that are applied."""
-    return page_events(lookup(parsed, runs.where(F.col("status") == "applied"), list(RUN), "left_semi"))
+    return page_events(lookup(parsed, _applied(runs), list(RUN), "left_semi"))
 
 
 def cleared_dates(runs: DataFrame) -> DataFrame:
     """One row per ``start_date`` in the window of an applied run, with the time of the last such run."""
     windows = (
-        runs.where((F.col("status") == "applied") & (F.col("window_start") <= F.col("window_end")))
+        _applied(runs)
+        .where(F.col("window_start") <= F.col("window_end"))
         .groupBy("window_start", "window_end")
         .agg(F.max("run_at").alias("run_at"))
     )
@@ -129,13 +127,6 @@ def cleared_dates(runs: DataFrame) -> DataFrame:
     return days.groupBy("start_date").agg(F.max("run_at").alias("cleared_at"))
 
 
-def replace_windows(stored: DataFrame, batch: DataFrame, cleared: DataFrame) -> DataFrame:
-    """The effect of all runs at once: a row stays unless a run after its own clears its start date."""
-    rows = stored.unionByName(batch.select(*EVENTS.columns, "run_at"), allowMissingColumns=True)
-    stays = F.col("cleared_at").isNull() | (F.col("run_at") >= F.col("cleared_at"))
-    return rows.join(F.broadcast(cleared), "start_date", "left").where(stays).select(*EVENTS.columns)
-
-
 def category_counts(events: DataFrame) -> DataFrame:
     """Each run's events per category, most frequent first. Events without one count only in the total."""
     run = Window.partitionBy(*RUN)
@@ -213,6 +204,32 @@ def upsert_events(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     return merged.drop("n_versions")
 
 
+def _replace_windows(warehouse: Warehouse, batch: DataFrame, runs: DataFrame, known_runs: DataFrame) -> Change:
+    """The effect of all ``runs`` at once: a row stays unless a run after its own clears its start date.
+
+    That rule extends to the runs of earlier loads, so one that lands late does not undo a newer one.
+    """
+    cleared = cleared_dates(runs)
+    added = _not_cleared(batch.select(*EVENTS.columns, "run_at"), cleared_dates(known_runs))
+    known_times = _applied(known_runs).select("run_at").distinct()
+
+    def merge(stored: DataFrame) -> DataFrame:
+        dated = lookup(stored, known_times, [F.col("ingested_at") == F.col("run_at")])
+        return _not_cleared(dated.unionByName(added), cleared)
+
+    emptied = warehouse.read(EVENTS).join(F.broadcast(cleared), "start_date", "left_semi")
+    return warehouse.rewrite(EVENTS, emptied.select("start_date").unionByName(added.select("start_date")), merge)
+
+
+def _not_cleared(rows: DataFrame, cleared: DataFrame) -> DataFrame:
+    stays = F.col("cleared_at").isNull() | (F.col("run_at") >= F.col("cleared_at"))
+    return rows.join(F.broadcast(cleared), "start_date", "left").where(stays).drop("cleared_at")
+
+
+def _applied(runs: DataFrame) -> DataFrame:
+    return runs.where(F.col("status") == "applied")
+
+
 def _summarise(runs: DataFrame) -> EventLoad:
     is_applied = F.col("status") == "applied"
     *run_counts, n_rows, start, end = runs.agg(

@@ -13,7 +13,7 @@ from roomnights.market import COUNTRY_CODE, REGION_CODE
 from roomnights.schemas import HOLIDAYS
 from roomnights.session import checkpointed
 from roomnights.sources.holiday_answers import holiday_rows, usable_years
-from roomnights.sources.tables import literal_rows
+from roomnights.sources.literals import literal_rows
 from roomnights.sources.warehouse import Warehouse, append
 
 logger = logging.getLogger(__name__)

@@ -17,7 +17,7 @@ from roomnights.market import SNAPSHOTS
 from roomnights.schemas import CALENDAR, LISTINGS, RAW_CALENDAR, RAW_LISTINGS, RAW_REVIEWS, REVIEWS, Table
 from roomnights.session import checkpointed, in_parallel
 from roomnights.sources.csv_snapshots import read_snapshot, read_snapshots
-from roomnights.sources.tables import literal_rows
+from roomnights.sources.literals import literal_rows
 from roomnights.sources.warehouse import Warehouse, append, overwrite
 
 logger = logging.getLogger(__name__)

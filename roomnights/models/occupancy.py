@@ -22,7 +22,7 @@ from roomnights.plans.features import NightlyFeatures
 from roomnights.plans.nights import NIGHT
 from roomnights.schemas import Table
 from roomnights.session import cached, checkpointed, in_parallel
-from roomnights.sources.tables import literal_rows
+from roomnights.sources.literals import literal_rows
 from roomnights.sources.warehouse import Warehouse, overwrite
 
 DAY_FACTORS = ("calendar", "weather", "events", "holidays")

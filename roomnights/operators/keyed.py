@@ -51,3 +51,8 @@ def lookup_groups(rows: DataFrame, groups: DataFrame, key: Sequence[str], how: s
 def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``; null matches null."""
     return lookup_groups(rows, others.select(*key), key, "left_anti")
+
+
+def broadcast_if_few(rows: DataFrame, limit: int = 100_000) -> DataFrame:
+    """Mark ``rows`` for broadcasting if there are at most ``limit``; beyond that a join shuffles as usual."""
+    return F.broadcast(rows) if rows.limit(limit + 1).count() <= limit else rows

@@ -60,7 +60,7 @@ WHERE c.date BETWEEN '2025-06-12' AND '2026-04-30'"""
 
 def _over(query: str, **tables: str) -> str:
     """``query`` with some of the tables it reads replaced by other queries."""
-    replacements = ", ".join(f"{name} AS ({rows})" for name, rows in tables.items())
+    replacements = ", ".join(f"{name} AS MATERIALIZED ({rows})" for name, rows in tables.items())
     return f"WITH {replacements} SELECT * FROM ({query})"
 
 
@@ -71,16 +71,19 @@ OCCUPANCY_FEATURES_UNIQUE = _over(
     holidays="SELECT date, applies_to_region, min(local_name) AS local_name FROM holidays GROUP BY ALL",
 )
 
-_CONDITIONS_BY_DATE = f"""
-SELECT date, struct_pack({_WEATHER}) AS weather, struct_pack({_EVENTS}) AS events, count(*) AS n_rows
-FROM ({OCCUPANCY_FEATURES}) GROUP BY ALL"""
+_CONDITIONS_BY_DATE = f"SELECT date, {_WEATHER}, {_EVENTS}, count(*) AS n_rows FROM ({OCCUPANCY_FEATURES}) GROUP BY ALL"
+
+
+def _differ(columns: str) -> str:
+    return " OR ".join(f"(a.{name} IS DISTINCT FROM b.{name})" for name in columns.split(", "))
+
 
 OCCUPANCY_FEATURES_INCREMENTAL = f"""
-SELECT date, a.weather IS DISTINCT FROM b.weather AS weather_changed, a.events IS DISTINCT FROM b.events AS events_changed,
-       b.n_rows AS rows_rewritten, b.weather.temp_mean, b.events.num_events, b.events.total_attendance
-FROM ({_CONDITIONS_BY_DATE}) a
-JOIN ({_over(_CONDITIONS_BY_DATE, weather=WEATHER_FORECAST_INGEST, city_events=EVENTS_INGEST)}) b USING (date)
-WHERE weather_changed OR events_changed"""
+WITH a AS MATERIALIZED ({_CONDITIONS_BY_DATE}),
+b AS MATERIALIZED ({_over(_CONDITIONS_BY_DATE, weather=WEATHER_FORECAST_INGEST, city_events=EVENTS_INGEST)})
+SELECT date, {_differ(_WEATHER)} AS weather_changed, {_differ(_EVENTS)} AS events_changed,
+       b.n_rows AS rows_rewritten, b.temp_mean, b.num_events, b.total_attendance
+FROM a JOIN b USING (date) WHERE weather_changed OR events_changed"""
 
 _FEATURE_TOTALS = f"""
 SELECT date, count(*) AS n_rows, sum(is_occupied)::BIGINT AS n_occupied,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roomnights.functions.dates import date_parts
 from roomnights.market import EXPLORATION_PERIOD, FEATURE_PERIOD, Period
-from roomnights.operators.keyed import lookup
+from roomnights.operators.keyed import broadcast_if_few, lookup
 from roomnights.plans.days import DATE_FEATURES, EVENT_MEASURES, daily_events, day_features
 from roomnights.plans.nights import NIGHT, nights
 from roomnights.plans.staging import STAGED_LISTINGS, MarketData, current_events, stage
@@ -87,7 +87,7 @@ def with_holiday_rows(rows: DataFrame, holidays: DataFrame, period: Period) -> D
     named = holidays.where(period.contains()).select(
         "date", F.lit(1).alias("is_holiday"), F.col("local_name").alias("holiday_name")
     )
-    return rows.join(named, "date", "left").fillna(0, ["is_holiday"])
+    return rows.join(broadcast_if_few(named), "date", "left").fillna(0, ["is_holiday"])
 
 
 class NightlyFeatures(NamedTuple):
@@ -105,11 +105,13 @@ class NightlyFeatures(NamedTuple):
         """Derive the parts so that no reload shows: each night, event and holiday date counts once."""
         events = current_events(stored.events, "category", "start_date", "phq_attendance")
         staged = stage(stored)._replace(events=events)
-        one_holiday_per_date = staged.holidays.groupBy("date").agg(F.min("local_name").alias("local_name"))
+        holiday_dates = staged.holidays.groupBy("date").agg(
+            F.lit(1).alias("is_holiday"), F.min("local_name").alias("holiday_name")
+        )
         return cls(
             nights(stored.calendar.where(period.contains())).select(*NIGHT, "is_occupied"),
             staged.listings.select(*LISTING_FEATURES),
-            with_holiday_rows(day_features(staged, period), F.broadcast(one_holiday_per_date), period),
+            day_features(staged, period).join(F.broadcast(holiday_dates), "date", "left").fillna(0, ["is_holiday"]),
         )
 
     def wide(self) -> DataFrame:
@@ -135,6 +137,6 @@ def with_explored_days(rows: DataFrame, stored: MarketData, period: Period) -> D
     staged = stage(stored)
     events = daily_events(staged.events.where(period.contains("start_date"))).select("date", *_EXPLORED_EVENTS)
     days = period.days(rows.sparkSession).join(F.broadcast(events), "date", "left").fillna(0)
-    weather = stored.weather.where(period.contains()).select("date", *_EXPLORED_WEATHER)
+    weather = broadcast_if_few(stored.weather.where(period.contains()).select("date", *_EXPLORED_WEATHER))
     dated = rows.join(F.broadcast(days.withColumns(date_parts("date"))), "date").join(weather, "date", "left")
     return with_holiday_rows(dated, staged.holidays, period)

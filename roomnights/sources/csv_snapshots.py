@@ -13,13 +13,13 @@ from roomnights.functions import cells
 from roomnights.schemas import Table
 from roomnights.session import in_parallel
 from roomnights.sources.files import Files
-from roomnights.sources.tables import literal_rows
+from roomnights.sources.literals import literal_rows
 
 _FOLDER_PREFIX = "snapshot_date="
 
 # RFC 4180: cells may span lines, a quote is escaped by doubling it, and a backslash is just text.
 # Each file's header is checked, so a stray file fails the read instead of shifting columns.
-_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False, "encoding": "UTF-8"}
+_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False, "lineSep": "\n"}
 
 
 def snapshot_folder(folder: str, snapshot: date) -> str:
@@ -39,7 +39,7 @@ def read_snapshot(spark: SparkSession, folder: str, table: Table, snapshot: date
     A column that the files lack is null, and so is a missing cell; all other text is unchanged.
     One task reads a whole file, so a large snapshot should land in many parts.
     """
-    landed = spark.read.options(**_CSV_OPTIONS).csv(snapshot_folder(folder, snapshot))
+    landed = _read_csv(spark, snapshot_folder(folder, snapshot))
     present = set(landed.columns)
     wanted = [
         (cells.text(F.col(name)) if name in present else F.lit(None).cast("string")).alias(name)
@@ -58,3 +58,13 @@ def read_snapshots(
     snapshots = landed_snapshots(spark, folder) if snapshots is None else snapshots
     scans = in_parallel(spark, lambda snapshot: read_snapshot(spark, folder, table, snapshot), snapshots)
     return reduce(DataFrame.unionByName, scans, literal_rows(spark, table.columns))
+
+
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Left to detect Windows line ends, Spark rewrites those inside cells too; so they are cut off here."""
+    rows = spark.read.options(**_CSV_OPTIONS).csv(path)
+    header = spark.read.text(path, lineSep="\n").first()
+    if header is None or not header.value.endswith("\r"):
+        return rows
+    last = rows.columns[-1]
+    return rows.withColumn(last.removesuffix("\r"), F.regexp_replace(F.col(f"`{last}`"), r"\r\z", ""))

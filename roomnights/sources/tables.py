@@ -1,30 +1,22 @@
-"""Read a folder of Parquet tables, each a file or directory named ``<table>.parquet``."""
+"""Read a folder of tables: Parquet files or directories named ``<table>.parquet``, or a warehouse."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roomnights.schemas import Table
 from roomnights.session import apply_defaults
+from roomnights.sources.warehouse import Warehouse, table_path
 
 
-def table_path(folder: str, table: Table) -> str:
-    """Where ``table`` lies in a folder of tables."""
-    return f"{str(folder).rstrip('/')}/{table.name}.parquet"
+def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
+    """Scan ``tables`` with their declared schemas. From a warehouse, all are read as of one moment."""
+    return list(map(Warehouse(spark, folder).require, tables))
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Scan ``table`` with its declared schema, so that no job is spent on inferring one."""
-    return apply_defaults(spark).read.schema(table.ddl).parquet(table_path(folder, table))
-
-
-def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    """Scan several tables of one folder."""
-    return [read_table(spark, folder, table) for table in tables]
+    """Scan one table with its declared schema."""
+    return read_tables(spark, folder, table)[0]
 
 
 def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -33,12 +25,4 @@ def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
-    return reader.parquet(re.sub(r"parquet$", "{parquet}", table_path(folder, table)))
-
-
-def literal_rows(spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence] = ()) -> DataFrame:
-    """A job's few parameters as a DataFrame, built without starting Python workers."""
-    row_type = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
-    values = [F.struct(*(F.lit(value).alias(name) for name, value in zip(columns, row))) for row in rows]
-    seed = spark.range(1, numPartitions=1).where(F.lit(bool(values)))
-    return seed.select(F.inline(F.array(*values).cast(f"array<struct<{row_type}>>")))
+    return reader.parquet(table_path(folder, table).removesuffix("parquet") + "{parquet}")

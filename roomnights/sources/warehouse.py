@@ -23,7 +23,9 @@ from roomnights.operators.keyed import without_keys_of
 from roomnights.schemas import Table
 from roomnights.session import apply_defaults, in_parallel, scratch_folder
 from roomnights.sources.files import Files
-from roomnights.sources.tables import literal_rows, read_table, table_path
+from roomnights.sources.literals import literal_rows
+
+_OPENING_FOLDER = "setting:opening_folder"
 
 
 class ConcurrentChange(RuntimeError):
@@ -49,32 +51,55 @@ def overwrite(table: Table, rows: DataFrame) -> Change:
     return Change(table, rows, None)
 
 
+def table_path(folder: str, table: Table) -> str:
+    """Where ``table`` lies in a folder of plain Parquet tables."""
+    return f"{str(folder).rstrip('/')}/{table.name}.parquet"
+
+
 class Warehouse:
     """The tables under ``root`` as they were when it was opened, plus its own changes since.
 
-    A table that has never been written is read from ``opening_folder``, a read-only folder of
-    Parquet tables, or else is empty. Its first change copies the opening rows in.
+    A table that has never been written here is read from ``opening_folder``, or else is empty. That
+    is a folder of plain Parquet tables or another warehouse; it is remembered, and only ever read.
+    A table's first change copies its opening rows in.
     """
 
     def __init__(self, spark: SparkSession, root: str, opening_folder: str | None = None) -> None:
         self.spark = apply_defaults(spark)
         self.root = str(root).rstrip("/")
-        self._opening_folder = opening_folder
         self._files = Files(spark)
         self._lock = threading.RLock()
         self._is_draft = False
         _, self._manifest = self._newest_manifest()
+        self.opening_folder = str(opening_folder or self._manifest.get(_OPENING_FOLDER) or self.root).rstrip("/")
+        if opening_folder and not self._files.exists(self.opening_folder):
+            raise FileNotFoundError(f"There is no folder {opening_folder}")
+        self._opening = None if self.opening_folder == self.root else Warehouse(spark, self.opening_folder)
 
     @classmethod
     def scratch(cls, spark: SparkSession, opening_folder: str | None = None) -> Warehouse:
         """A new warehouse in the cluster's shared folder, for work on copies of the tables."""
         return cls(spark, scratch_folder(spark, "warehouse"), opening_folder)
 
+    def has(self, table: Table) -> bool:
+        """Whether the table has been written or has opening rows."""
+        if table.name in self._manifest:
+            return True
+        return self._opening.has(table) if self._opening else self._files.exists(table_path(self.root, table))
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows. Later changes do not affect the returned DataFrame."""
-        if self._has_only_opening_rows(table):
-            return read_table(self.spark, self._opening_folder, table)
-        return self._scan(table, self.folders(table))
+        if table.name in self._manifest or not self.has(table):
+            return self._scan(table, self.folders(table))
+        if self._opening:
+            return self._opening.read(table)
+        return self.spark.read.schema(table.ddl).parquet(table_path(self.root, table))
+
+    def require(self, table: Table) -> DataFrame:
+        """Like ``read``, for an input: if it is not there at all, that is a mistake and not an empty table."""
+        if not self.has(table):
+            raise FileNotFoundError(f"There is no table {table.name} in {self.opening_folder}")
+        return self.read(table)
 
     def folders(self, table: Table) -> list[str]:
         """The folders that hold the table now. Any other folder of it serves older readers only."""
@@ -99,7 +124,7 @@ class Warehouse:
 
     def adopt(self, *tables: Table) -> None:
         """Copy the opening rows of ``tables`` into their declared layout, unless that has happened."""
-        pending = [table for table in tables if self._has_only_opening_rows(table)]
+        pending = [table for table in tables if table.name not in self._manifest and self.has(table)]
         if pending:
             self.publish(*(overwrite(table, self.read(table)) for table in pending))
 
@@ -132,11 +157,6 @@ class Warehouse:
         yield draft
         self._commit(seen, {**draft._manifest, f"step:{step}": position})
 
-    def _has_only_opening_rows(self, table: Table) -> bool:
-        if table.name in self._manifest or self._opening_folder is None:
-            return False
-        return self._files.exists(table_path(self._opening_folder, table))
-
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, table.columns)
@@ -171,7 +191,8 @@ class Warehouse:
                 if overtaken := [name for name in entries if newest.get(name) != seen.get(name)]:
                     raise ConcurrentChange(f"Changed by another job: {', '.join(overtaken)}")
                 path = self._manifest_path(version + 1)
-                if self._files.create_text(path, json.dumps({**newest, **entries})):
+                opening = {_OPENING_FOLDER: self.opening_folder} if self._opening else {}
+                if self._files.create_text(path, json.dumps({**newest, **entries, **opening})):
                     break
                 if not self._files.exists(path):
                     raise OSError(f"Cannot create {path}")

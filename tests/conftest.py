@@ -9,6 +9,7 @@ import pytest
 
 from roomnights.session import open_session
 from roomnights.sources.warehouse import Warehouse
+from tests.awkward_market import write_awkward_market
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +36,8 @@ def data_dir() -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def awkward_market(tmp_path_factory) -> Path:
+    return write_awkward_market(tmp_path_factory.mktemp("awkward"))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+import gzip
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -14,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from roomnights.schemas import Table
+from roomnights.sources.csv_snapshots import snapshot_folder
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -47,6 +51,16 @@ def land(folder: Path, table: Table, rows: pa.Table | Iterable[Mapping | tuple])
     pq.write_table(content, target / f"part-{len(list(target.iterdir()))}.parquet")
 
 
+def write_csv(folder: Path, snapshot: date, header: list[str], rows: Iterable[tuple], line_end: str = "\n") -> Path:
+    """Add one gzipped CSV file to a snapshot's folder, written without Spark."""
+    target = Path(snapshot_folder(str(folder), snapshot))
+    target.mkdir(parents=True, exist_ok=True)
+    path = target / f"part-{len(list(target.iterdir()))}.csv.gz"
+    with gzip.open(path, "wt", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([header, *rows])
+    return path
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """The rows as tuples with their multiplicity."""
     return Counter(map(tuple, rows.select(*(columns or rows.columns)).collect()))
@@ -54,7 +68,7 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 
 def run_sql(folder: Path | str, sql: str) -> pa.Table:
     """Run DuckDB SQL with each table of ``folder`` as a view."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as database:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
