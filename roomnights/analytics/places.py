@@ -1,4 +1,7 @@
-"""Reports on what is close to a listing: competitors, clusters and events."""
+"""Reports on what is close to a listing: competitors, clusters and events.
+
+Each is worked out once per position and then handed to the listings there, however many they are.
+"""
 
 from __future__ import annotations
 
@@ -7,26 +10,23 @@ from pyspark.sql import functions as F
 
 from roomnights.operators.components import connected_components
 from roomnights.operators.keyed import lookup, top_per_group
-from roomnights.operators.spatial import POSITION, nearest, sites_of, surroundings, with_site
+from roomnights.operators.spatial import POSITION, aggregate_within, matches_within, nearest
 from roomnights.plans.nights import NIGHT
 from roomnights.plans.staging import current_events, current_listings
 from roomnights.session import checkpointed
 
+# Events merge only with others of the same day, so it takes more of them to be worth treating as a crowd.
+_EVENT_CROWD = 8192
 
-def nearest_comparables(listings: DataFrame, radius_m: float = 250.0, count: int = 5) -> DataFrame:
-    """Each listing's nearest priced competitors of the same room type; the lesser id wins a tie.
 
-    Listings at one position share a search for ``count + 1`` candidates, one of which may be the
-    listing itself. For the same reason only the ``count + 1`` least ids at a position can ever be chosen.
-    """
-    kind = ["room_type"]
-    placed = checkpointed(with_site(current_listings(listings, *POSITION, *kind, "price"), "listing_id", kind))
-    candidates = top_per_group(placed.where(F.col("price").isNotNull()), ["site"], ["listing_id"], count + 1)
-    candidates = checkpointed(candidates.select(F.col("listing_id").alias("site"), *POSITION, *kind, "price"))
-    found = nearest(sites_of(placed, "listing_id", kind), candidates, radius_m, count + 1, kind).select(
-        F.col("centre").alias("site"), F.col("site").alias("other_id"), "distance_m", F.col("price").alias("other_price")
-    )
-    others = lookup(placed.select("listing_id", "site"), found, "site", "inner").where("listing_id != other_id")
+def nearest_comparables(listings: DataFrame, radius_m: float = 250.0, count: int = 5) -> DataFrame:
+    """Each listing's nearest priced competitors of the same room type; the lesser id wins a tie."""
+    place = [*POSITION, "room_type"]
+    homes = checkpointed(current_listings(listings, *place, "price"))
+    priced = homes.dropna().withColumnsRenamed({"listing_id": "other_id", "price": "other_price"})
+    # One more than wanted, since a listing may find itself.
+    found = nearest(homes, priced, radius_m, count + 1, tie_break="other_id", kind=["room_type"])
+    others = lookup(homes, found, place, "inner").where(F.col("listing_id") != F.col("other_id"))
     ranked = top_per_group(others, ["listing_id"], ["distance_m", "other_id"], count)
     return ranked.select("listing_id", "position", "other_id", "distance_m", "other_price")
 
@@ -37,67 +37,50 @@ def hotspots(listings: DataFrame, radius_m: float = 20.0, min_neighbours: int =
     Core listings have at least ``min_neighbours`` within ``radius_m``, and those that reach each other
     form a hotspot named after its least listing id. A border listing joins the least hotspot it touches.
     """
-    placed = checkpointed(with_site(current_listings(listings, *POSITION), "listing_id"))
-    sites = sites_of(placed, "listing_id")
-    members, reach = surroundings(sites, sites, radius_m)
-    reach = checkpointed(reach.withColumnRenamed("centre", "site"))
+    homes = checkpointed(current_listings(listings, *POSITION).dropna())
+    sites = homes.groupBy(*POSITION).agg(F.min("listing_id").alias("site"))
+    within_reach = aggregate_within(homes, homes.withColumn("n", F.lit(1)), radius_m, {"n": F.sum})
+    sites = checkpointed(sites.join(within_reach, POSITION).withColumn("n_neighbours", F.col("n") - 1))
+    is_core = F.col("n_neighbours") >= min_neighbours
 
-    block_sizes = members.join(placed.groupBy("site").count(), "site").groupBy("block").agg(F.sum("count").alias("size"))
-    crowding = checkpointed(
-        lookup(reach, block_sizes, "block", "inner").groupBy("site").agg((F.sum("size") - 1).alias("n_neighbours"))
+    # Cores that are matched as a group are each other's neighbours, so the least can stand for all.
+    cores = sites.where(is_core).withColumnRenamed("site", "core")
+    touching = checkpointed(matches_within(sites, cores, radius_m, {"core": F.min}).join(sites, POSITION))
+    components = connected_components(touching.where(is_core).select("site", "core")).toDF("core", "component")
+    labels = (
+        lookup(touching, components, "core")
+        .groupBy("site")
+        .agg(F.min(F.coalesce("component", "core")).alias("hotspot_id"))
     )
-    cores = crowding.where(F.col("n_neighbours") >= min_neighbours).select("site")
 
-    # A site that reaches a block is a neighbour of all its cores. Linking the site and those cores
-    # to one of them, the anchor, connects the same sites as linking every pair would.
-    core_members = members.join(cores, "site")
-    anchors = core_members.groupBy("block").agg(F.min("site").alias("anchor"))
-    reached = checkpointed(lookup(reach.join(cores, "site"), anchors, "block", "inner"))
-    bundled = lookup(core_members, reached.select("block", "anchor").distinct(), "block", "inner")
-    components = connected_components(reached.unionByName(bundled).select("site", "anchor")).toDF("site", "component")
-
-    # A core reaches its own block and no other hotspot, so one rule labels cores and borders alike.
-    block_hotspots = (
-        core_members.join(components, "site", "left")
-        .groupBy("block")
-        .agg(F.min(F.coalesce("component", "site")).alias("hotspot_id"))
-    )
-    labels = lookup(reach, block_hotspots, "block", "inner").groupBy("site").agg(F.min("hotspot_id").alias("hotspot_id"))
-    role = (
-        F.when(F.col("n_neighbours") >= min_neighbours, "core")
-        .when(F.col("hotspot_id").isNotNull(), "border")
-        .otherwise("noise")
-    )
-    labelled = lookup(placed, crowding.join(labels, "site", "left"), "site", "inner")
+    role = F.when(is_core, "core").when(F.col("hotspot_id").isNotNull(), "border").otherwise("noise")
+    labelled = lookup(homes, sites.join(labels, "site", "left"), POSITION, "inner")
     return labelled.select("listing_id", "n_neighbours", role.alias("role"), "hotspot_id")
 
 
 def event_exposure(calendar: DataFrame, listings: DataFrame, events: DataFrame, radius_m: float = 250.0) -> DataFrame:
     """The nights on which events start within ``radius_m`` of the listing, with their size and the largest."""
-    homes = checkpointed(with_site(current_listings(listings, *POSITION), "listing_id"))
-    venues = checkpointed(with_site(current_events(events, "start_date", *POSITION, "phq_attendance"), "event_id"))
-    members, reach = surroundings(sites_of(homes, "listing_id"), sites_of(venues, "event_id"), radius_m)
-
-    attendance = F.col("phq_attendance")
-    # The least of these is the best attended event; ``~`` reverses the order without overflowing.
-    standing = F.struct(attendance.isNull().alias("unknown"), F.bitwise_not(attendance).alias("rank"), "event_id")
-    by_block = (
-        venues.join(members, "site")
-        .groupBy("block", F.col("start_date").alias("date"))
-        .agg(
-            F.count("*").alias("n_events"),
-            F.sum(F.coalesce(attendance, F.lit(0))).alias("total_attendance"),
-            F.min(standing).alias("top"),
+    homes = checkpointed(current_listings(listings, *POSITION))
+    # Numbering the sorted events turns "the best attended" into the minimum of an integer, which
+    # Spark aggregates by hashing. The checkpoint fixes the numbers for both of their uses.
+    ranked = checkpointed(
+        current_events(events, "start_date", *POSITION, "phq_attendance")
+        .orderBy(F.desc_nulls_last("phq_attendance"), "event_id")
+        .select(
+            *POSITION,
+            F.col("start_date").alias("date"),
+            F.lit(1).alias("n_events"),
+            F.coalesce("phq_attendance", F.lit(0)).alias("total_attendance"),
+            F.monotonically_increasing_id().alias("standing"),
+            F.col("event_id").alias("top_event_id"),
         )
     )
-    by_site = (
-        reach.join(by_block, "block")
-        .groupBy(F.col("centre").alias("site"), "date")
-        .agg(
-            F.sum("n_events").alias("n_events"),
-            F.sum("total_attendance").alias("total_attendance"),
-            F.min("top")["event_id"].alias("top_event_id"),
-        )
+    merge = {"n_events": F.sum, "total_attendance": F.sum, "standing": F.min}
+    nearby = aggregate_within(homes, ranked, radius_m, merge, by=["date"], crowd=_EVENT_CROWD)
+    return (
+        calendar.select(*NIGHT)
+        .distinct()
+        .join(homes, "listing_id")
+        .join(nearby.join(ranked.select("standing", "top_event_id"), "standing"), [*POSITION, "date"])
+        .select(*NIGHT, "n_events", "total_attendance", "top_event_id")
     )
-    offered = calendar.select(*NIGHT).distinct().join(homes.select("listing_id", "site"), "listing_id")
-    return lookup(offered, by_site, ["site", "date"], "inner").select(*NIGHT, "n_events", "total_attendance", "top_event_id")

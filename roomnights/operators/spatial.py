@@ -1,16 +1,17 @@
 """Exact searches by distance, as equi-joins on a grid of cubes.
 
-Two things keep a crowded place from producing all pairs. Rows at the same position are merged
-into one *site* beforehand. And a cube that still holds many sites is treated as a whole, or
-searched at a smaller radius, rather than site by site.
+A centre stays in its own cube, and a point is sent to the eight cubes from which it can be reached.
+All matches of a centre thus arise in one task and are aggregated there; pairs are never shuffled.
+
+A crowded place does not produce all pairs either. Points at one position are merged first, and a
+cube that still receives many is taken as a whole, or searched at a smaller radius.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,169 +22,183 @@ from roomnights.session import checkpointed
 
 POSITION = ["latitude", "longitude"]
 
+# A cube that receives points at more positions than this is not searched point by point.
+CROWD = 1024
+
 _AXES = ("x", "y", "z")
 _CORNERS = tuple(itertools.product((0, 1), repeat=len(_AXES)))
 _MILLIMETRE = 0.001
 
 
-class Surroundings(NamedTuple):
-    """What lies within a radius of each centre, as disjoint blocks of sites.
-
-    To aggregate over surroundings, aggregate by block through ``members`` and then by centre
-    through ``reach``. Most blocks are single sites; in crowded places they hold many.
-    """
-
-    members: DataFrame
-    """``site`` and ``block``: the sites of each block."""
-
-    reach: DataFrame
-    """``centre`` and ``block``: blocks that together hold each site within the radius exactly once."""
-
-
-def with_site(points: DataFrame, id_column: str, kind: Sequence[str] = ()) -> DataFrame:
-    """The points that have a full position, each with its ``site``: the least id at that position.
+def aggregate_within(
+    centres: DataFrame,
+    points: DataFrame,
+    radius_m: float,
+    merge: Mapping[str, Callable[[str], Column]],
+    by: Sequence[str] = (),
+    kind: Sequence[str] = (),
+    crowd: int = CROWD,
+) -> DataFrame:
+    """For each distinct position in ``centres``, aggregate the points at most ``radius_m`` away.
 
-    Points that differ in a ``kind`` column are on different sites; those with a null are dropped.
+    ``merge`` gives, per column of the points, an aggregate that can be applied to its own results,
+    such as ``F.sum`` or ``F.min``. Points are grouped ``by`` further columns, and match only
+    centres with the same values in the ``kind`` columns. Rows with a null position or kind are ignored.
     """
-    place = [*POSITION, *kind]
-    placed = points.dropna(subset=place)
-    return lookup(placed, placed.groupBy(*place).agg(F.min(id_column).alias("site")), place, "inner")
-
-
-def sites_of(points: DataFrame, id_column: str, kind: Sequence[str] = ()) -> DataFrame:
-    """One row per site of the result of ``with_site``."""
-    return points.where(F.col(id_column) == F.col("site")).select("site", *POSITION, *kind)
-
-
-def surroundings(
-    centres: DataFrame, sites: DataFrame, radius_m: float, kind: Sequence[str] = (), crowd: int = 2048
-) -> Surroundings:
-    """Find the sites of the same ``kind`` at most ``radius_m`` from each centre, its own included.
+    found = matches_within(centres, points, radius_m, merge, by, kind, crowd)
+    return _merged(found, [*POSITION, *kind, *by], merge)
+
+
+def matches_within(
+    centres: DataFrame,
+    points: DataFrame,
+    radius_m: float,
+    merge: Mapping[str, Callable[[str], Column]],
+    by: Sequence[str] = (),
+    kind: Sequence[str] = (),
+    crowd: int = CROWD,
+) -> DataFrame:
+    """The rows that ``aggregate_within`` aggregates: a centre's position with a group of merged points.
 
-    Both inputs have ``site`` and a position. Cubes with up to ``crowd`` sites are compared site
-    by site. A fuller cube becomes a block: a centre takes it whole if its bounding box is within
-    the radius, and otherwise tries its eight parts in the same way.
+    Each point within the radius is in exactly one of the centre's groups, and the points of a group
+    are within the radius of each other. A centre takes a crowd as one group if its bounding box
+    allows that, and otherwise tries the eight parts of the box in the same way.
     """
-    limit = chord_m(radius_m)
-    probes, held = _probes(centres, limit, kind), _homes(sites, limit, kind)
-    members, reach = [sites.select("site", _single_site("site"))], []
-    no_site = F.lit(None).cast(sites.schema["site"].dataType)
-    whole_cube = F.struct(no_site.alias("site"), F.col("cube")).alias("block")
+    limit, place = chord_m(radius_m), [*POSITION, *kind]
+    seeking = _in_own_cube(centres, limit, kind)
+    offered = _in_reaching_cubes(checkpointed(_merged(points, [*place, *by], merge)), limit, kind)
+    output = [*(F.col(f"centre_{name}").alias(name) for name in place), *by, *merge]
 
-    while not (crowds := checkpointed(_crowded_cubes(held, crowd))).isEmpty():
-        pairs = _pairs(probes, held.join(crowds, "cube", "left_anti"), limit, kind)
-        held = checkpointed(held.join(crowds, "cube"))
-        probes = checkpointed(probes.join(crowds, "cube").where(_nearest_in_box() <= limit))
-        cut = probes.where(_farthest_in_box() > limit)
+    found = []
+    while not (crowds := _crowds(offered, crowd)).isEmpty():
+        crowds = checkpointed(crowds)
+        found.append(_pairs(seeking, offered.join(crowds, "cube", "left_anti"), limit, kind).select(output))
 
-        members.append(held.select("site", whole_cube))
-        reach.append(pairs.select("centre", _single_site("site")))
-        reach.append(probes.where(_farthest_in_box() <= limit).select("centre", whole_cube))
+        offered = checkpointed(offered.join(crowds, "cube"))
+        seeking = checkpointed(seeking.join(crowds, "cube").where(_nearest_in_box() <= limit))
+        takes_all = (_farthest_in_box() <= limit) & (_box_diagonal() <= limit)
+        whole = _merged(offered, ["cube", *kind, *by], merge)
+        found.append(lookup(seeking.where(takes_all), whole, "cube", "inner").where(_same(kind)).select(output))
 
-        parts = F.array(*(F.xxhash64("cube", *map(F.lit, corner)) for corner in _CORNERS))
-        probes = cut.withColumn("cube", F.explode(parts)).drop("low", "high")
-        held = lookup(held, cut.select("cube").distinct(), "cube", "left_semi")
-        held = held.withColumn("cube", F.xxhash64("cube", *map(_box_half, _AXES))).drop("low", "high")
+        seeking = seeking.where(~takes_all).drop("low", "high")
+        offered = lookup(offered, seeking.select("cube").distinct(), "cube", "left_semi")
+        offered = offered.withColumn("cube", F.xxhash64("cube", *map(_box_half, _AXES))).drop("low", "high")
+        parts = [F.xxhash64("cube", *map(F.lit, corner)) for corner in _CORNERS]
+        seeking = seeking.withColumn("cube", F.explode(F.array(*parts)))
 
-    reach.append(_pairs(probes, held, limit, kind).select("centre", _single_site("site")))
-    return Surroundings(reduce(DataFrame.unionByName, members), reduce(DataFrame.unionByName, reach))
+    return reduce(DataFrame.unionByName, found, _pairs(seeking, offered, limit, kind).select(output))
 
 
 def nearest(
-    centres: DataFrame, candidates: DataFrame, radius_m: float, count: int, kind: Sequence[str] = (), crowd: int = 1024
+    centres: DataFrame,
+    candidates: DataFrame,
+    radius_m: float,
+    count: int,
+    tie_break: str,
+    kind: Sequence[str] = (),
+    crowd: int = CROWD,
 ) -> DataFrame:
-    """Each centre's ``count`` nearest candidates of its ``kind`` within ``radius_m``.
+    """For each distinct position in ``centres``, the ``count`` nearest candidates of its ``kind``.
 
-    Both inputs have a unique ``site`` and a position. The result has ``centre``, the candidate's
-    columns, ``distance_m`` to the millimetre and ``position``; the lesser ``site`` wins a tie.
-    Where a cube holds more than ``crowd`` candidates the search starts at a smaller radius, and
-    widens only for the centres that have not found enough yet.
+    The result has the centre's position and kind, the candidate's other columns, and ``distance_m``
+    to the millimetre; at equal distances the least ``tie_break`` wins. If there is a crowd, the
+    search starts at a smaller radius and widens only for the centres that have not found enough.
     """
+    place = [*POSITION, *kind]
+    # Of the candidates at one position, no search can return more than the first few.
+    candidates = checkpointed(top_per_group(candidates, place, [tie_break], count).drop("position"))
+
+    def search(seekers: DataFrame, reach_m: float) -> DataFrame:
+        limit = chord_m(reach_m)
+        pairs = _pairs(_in_own_cube(seekers, limit, kind), _in_reaching_cubes(candidates, limit, kind), limit, kind)
+        distance = haversine_m(*map(F.col, ("centre_latitude", "centre_longitude", *POSITION)))
+        measured = pairs.select(
+            *(F.col(f"centre_{name}").alias(name) for name in place),
+            *(name for name in candidates.columns if name not in place),
+            F.round(distance, 3).alias("distance_m"),
+        )
+        return top_per_group(measured, place, ["distance_m", tie_break], count)
+
     radii = [radius_m]
     while radii[-1] > 10 * _MILLIMETRE:
-        if _crowded_cubes(_homes(candidates, chord_m(radii[-1]), kind), crowd).isEmpty():
+        if _crowds(_in_reaching_cubes(candidates, chord_m(radii[-1]), kind), crowd).isEmpty():
             break
         radii.append(radii[-1] / 4)
 
     found = []
     for inner_m in reversed(radii[1:]):
         # Just inside the radius a candidate could tie, to the millimetre, with one just outside.
-        certain = F.col("distance_m") < inner_m - _MILLIMETRE
-        close = checkpointed(_nearest_within(centres, candidates, inner_m, count, kind).where(certain))
-        settled = close.where(F.col("position") == count).select("centre")
-        found.append(close.join(settled, "centre", "left_semi"))
-        centres = checkpointed(centres.join(settled.toDF("site"), "site", "left_anti"))
-    return reduce(DataFrame.unionByName, found, _nearest_within(centres, candidates, radius_m, count, kind))
+        close = checkpointed(search(centres, inner_m).where(F.col("distance_m") < inner_m - _MILLIMETRE))
+        settled = close.where(F.col("position") == count).select(*place)
+        found.append(close.join(settled, place, "left_semi"))
+        centres = checkpointed(centres.select(*place).distinct().join(settled, place, "left_anti"))
+    return reduce(DataFrame.unionByName, found, search(centres, radius_m)).drop("position")
 
 
-def _nearest_within(
-    centres: DataFrame, candidates: DataFrame, radius_m: float, count: int, kind: Sequence[str]
-) -> DataFrame:
-    limit = chord_m(radius_m)
-    pairs = _pairs(_probes(centres, limit, kind), _homes(candidates, limit, kind), limit, kind)
-    distance = haversine_m(*map(F.col, ("centre_latitude", "centre_longitude", *POSITION)))
-    measured = pairs.select("centre", *candidates.columns, F.round(distance, 3).alias("distance_m"))
-    return top_per_group(measured, ["centre"], ["distance_m", "site"], count)
+def _merged(rows: DataFrame, key: Sequence[str], merge: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+    return rows.groupBy(*key).agg(*(aggregate(name).alias(name) for name, aggregate in merge.items()))
+
+
+def _located(rows: DataFrame, kind: Sequence[str]) -> DataFrame:
+    return rows.dropna(subset=[*POSITION, *kind]).withColumns(cartesian(*map(F.col, POSITION)))
 
 
-def _cube_side(limit: float) -> float:
-    """A little more than the search's diameter, so that it spans at most two cubes along an axis."""
-    return 2 * limit + _MILLIMETRE
+def _in_cube_sides(axis: str, limit: float) -> Column:
+    """A side is a little more than the search's diameter, so a search spans at most two cubes per axis."""
+    return F.col(axis) / (2 * limit + _MILLIMETRE)
 
 
-def _homes(sites: DataFrame, limit: float, kind: Sequence[str]) -> DataFrame:
-    """Each site with the cube it lies in."""
-    index = [F.floor(F.col(axis) / _cube_side(limit)) for axis in _AXES]
-    return sites.withColumns(cartesian(*map(F.col, POSITION))).withColumn("cube", F.xxhash64(*kind, *index))
+def _in_own_cube(centres: DataFrame, limit: float, kind: Sequence[str]) -> DataFrame:
+    located = _located(centres.select(*POSITION, *kind).distinct(), kind)
+    cube = F.xxhash64(*kind, *(F.floor(_in_cube_sides(axis, limit)) for axis in _AXES))
+    return located.select(*(F.col(name).alias(f"centre_{name}") for name in located.columns), cube.alias("cube"))
 
 
-def _probes(centres: DataFrame, limit: float, kind: Sequence[str]) -> DataFrame:
-    """Each centre once for each of the eight cubes that its search can touch."""
-    first = [F.floor(F.col(axis) / _cube_side(limit) - 0.5) for axis in _AXES]
+def _in_reaching_cubes(points: DataFrame, limit: float, kind: Sequence[str]) -> DataFrame:
+    first = [F.floor(_in_cube_sides(axis, limit) - 0.5) for axis in _AXES]
     cubes = [F.xxhash64(*kind, *(index + step for index, step in zip(first, corner))) for corner in _CORNERS]
-    return centres.withColumns(cartesian(*map(F.col, POSITION))).select(
-        F.col("site").alias("centre"),
-        *(F.col(name).alias(f"centre_{name}") for name in (*POSITION, *_AXES, *kind)),
-        F.explode(F.array(*cubes)).alias("cube"),
-    )
+    return _located(points, kind).withColumn("cube", F.explode(F.array(*cubes)))
 
 
-def _pairs(probes: DataFrame, held: DataFrame, limit: float, kind: Sequence[str]) -> DataFrame:
+def _pairs(seeking: DataFrame, offered: DataFrame, limit: float, kind: Sequence[str]) -> DataFrame:
+    """The hint rules out broadcasting the centres, which would scatter each one's matches over all tasks."""
     apart = _length([F.col(f"centre_{axis}") - F.col(axis) for axis in _AXES])
-    same_kind = [F.col(f"centre_{name}") == F.col(name) for name in kind]
-    return probes.join(held, "cube").where(reduce(Column.__and__, same_kind, apart <= limit))
+    return seeking.join(offered.hint("merge"), "cube").where((apart <= limit) & _same(kind))
 
 
-def _crowded_cubes(held: DataFrame, crowd: int) -> DataFrame:
-    """The cubes with more than ``crowd`` sites, with the ``low`` and ``high`` corner of their sites' box."""
-    low = F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("low")
-    high = F.struct(*(F.max(axis).alias(axis) for axis in _AXES)).alias("high")
-    cubes = held.groupBy("cube").agg(F.count("*").alias("n_sites"), low, high)
-    return cubes.where(F.col("n_sites") > crowd).drop("n_sites")
+def _same(kind: Sequence[str]) -> Column:
+    """A cube is a hash that includes the kind; this makes the match exact even if two hashes collide."""
+    return reduce(lambda same, name: same & (F.col(f"centre_{name}") == F.col(name)), kind, F.lit(True))
 
 
-def _single_site(site: str) -> Column:
-    return F.struct(F.col(site).alias("site"), F.lit(None).cast("bigint").alias("cube")).alias("block")
+def _crowds(offered: DataFrame, crowd: int) -> DataFrame:
+    """The cubes with more than ``crowd`` positions, and the ``low`` and ``high`` corner of the box around them."""
+    low = F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("low")
+    high = F.struct(*(F.max(axis).alias(axis) for axis in _AXES)).alias("high")
+    cubes = offered.select("cube", *_AXES).distinct().groupBy("cube").agg(F.count("*").alias("size"), low, high)
+    return cubes.where(F.col("size") > crowd).drop("size")
 
 
 def _box_half(axis: str) -> Column:
-    """0 or 1: the half of its box that a site lies in. The two extremes always fall apart."""
+    """0 or 1: the half of its box that a point lies in. The two extremes always fall apart."""
     return (F.col(axis) - F.col("low")[axis] > F.col("high")[axis] - F.col(axis)).cast("int")
 
 
-def _box_offsets() -> list[tuple[Column, Column]]:
-    """Per axis, how far the box's low face is above the centre and its high face below it."""
-    return [
-        (F.col("low")[axis] - F.col(f"centre_{axis}"), F.col(f"centre_{axis}") - F.col("high")[axis]) for axis in _AXES
-    ]
+def _box_offsets(axis: str) -> tuple[Column, Column]:
+    """How far the box's low face is above the centre, and its high face below it."""
+    return F.col("low")[axis] - F.col(f"centre_{axis}"), F.col(f"centre_{axis}") - F.col("high")[axis]
 
 
 def _nearest_in_box() -> Column:
-    return _length([F.greatest(above, below, F.lit(0.0)) for above, below in _box_offsets()])
+    return _length([F.greatest(*_box_offsets(axis), F.lit(0.0)) for axis in _AXES])
 
 
 def _farthest_in_box() -> Column:
-    return _length([F.least(above, below) for above, below in _box_offsets()])
+    return _length([F.least(*_box_offsets(axis)) for axis in _AXES])
+
+
+def _box_diagonal() -> Column:
+    return _length([F.col("high")[axis] - F.col("low")[axis] for axis in _AXES])
 
 
 def _length(vector: Sequence[Column]) -> Column:

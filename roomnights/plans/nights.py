@@ -19,33 +19,16 @@ def is_occupied() -> Column:
     return F.col("available").eqNullSafe(False).cast("int")
 
 
-def sighting() -> Column:
-    """A row's snapshot and occupancy as one number, ordered by snapshot and then by occupancy.
-
-    The greatest sighting of a night tells whether its latest snapshot has any occupied row, and
-    unlike a struct it lets Spark aggregate by hashing.
-    """
-    return F.unix_date("snapshot_date").cast("bigint") * 2 + is_occupied()
-
-
-def sighted_snapshot(code: Column) -> Column:
-    """The snapshot date in a ``sighting``."""
-    return F.date_from_unix_date(F.shiftright(code, 1).cast("int"))
-
-
-def sighted_occupancy(code: Column) -> Column:
-    """The occupancy, 1 or 0, in a ``sighting``."""
-    return code.bitwiseAND(1).cast("int")
-
-
 def nights(calendar: DataFrame) -> DataFrame:
     """One row per listing and date, as the latest snapshot of that pair saw it.
 
     Where that snapshot has several rows, the night ``is_occupied`` if any of them is, ``available``
     is their least known value and ``price`` their lowest. Unused columns cost nothing.
     """
+    # Snapshot and occupancy as one number, which unlike a struct lets Spark aggregate by hashing.
+    sighting = F.unix_date("snapshot_date").cast("bigint") * 2 + is_occupied()
     return calendar.groupBy(*NIGHT).agg(
-        sighted_occupancy(F.max(sighting())).alias("is_occupied"),
+        F.max(sighting).bitwiseAND(1).cast("int").alias("is_occupied"),
         F.max_by("available", F.struct("snapshot_date", ~F.col("available"))).alias("available"),
         F.max_by("price", F.struct("snapshot_date", -F.col("price"))).alias("price"),
     )

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomnights.operators.keyed import lookup
-from roomnights.operators.spatial import POSITION, sites_of, surroundings, with_site
+from roomnights.operators.spatial import POSITION, aggregate_within
 from roomnights.plans.nights import NIGHT, nights
 from roomnights.plans.staging import current_listings
 from roomnights.schemas import CALENDAR, LISTINGS, Table
-from roomnights.session import cached, checkpointed
+from roomnights.session import checkpointed
 from roomnights.sources.warehouse import Warehouse, overwrite
 
 NEARBY_M = 100.0
@@ -44,15 +44,14 @@ _SPAN_DAYS = 32
 
 def build_pricing_features(warehouse: Warehouse, reviews: DataFrame, radius_m: float = NEARBY_M) -> int:
     """Write the pricing feature table from the stored tables and typed ``reviews``; return its rows."""
-    listings = checkpointed(current_listings(warehouse.read(LISTINGS), *_TRAITS, *POSITION))
-    with cached(nights(warehouse.read(CALENDAR)).select(*NIGHT, "available", "price")) as all_nights:
-        rows = (
-            with_nearby_prices(all_nights, listings, radius_m)
-            .join(recent_review_counts(reviews), NIGHT, "left")
-            .fillna(0, ["reviews_last_30d"])
-            .withColumns({"day_of_week": F.dayofweek("date"), "month": F.month("date")})
-        )
-        (n_rows,) = warehouse.publish(overwrite(PRICING_FEATURES, rows))
+    listings = current_listings(warehouse.read(LISTINGS), *_TRAITS, *POSITION)
+    reviewed = nights(warehouse.read(CALENDAR)).drop("is_occupied").join(recent_review_counts(reviews), NIGHT, "left")
+    rows = (
+        with_nearby_prices(reviewed, listings, radius_m)
+        .fillna(0, ["reviews_last_30d"])
+        .withColumns({"day_of_week": F.dayofweek("date"), "month": F.month("date")})
+    )
+    (n_rows,) = warehouse.publish(overwrite(PRICING_FEATURES, rows))
     return n_rows
 
 
@@ -78,35 +77,37 @@ def with_nearby_prices(night_rows: DataFrame, listings: DataFrame, radius_m: flo
     """Add to each night its listing's columns, and the number and mean price of that night's neighbours.
 
     Neighbours are the other listings of the same ``kind`` within ``radius_m`` that have a price for
-    the date. They are found once, not once per date, and a row carries a month of prices between
-    them. ``night_rows`` is read twice, so it should be cached.
+    the date. A listing's nights are packed into one row per month or so, which the search and both
+    joins then handle instead of thirty, and are unpacked at the end.
     """
-    placed = checkpointed(with_site(listings.select("listing_id", *POSITION, *kind), "listing_id", kind))
-    sites = sites_of(placed, "listing_id", kind)
-    around = surroundings(sites, sites, radius_m, kind)
-    site_by_listing = placed.select("listing_id", "site")
-
-    day = F.unix_date("date")
-    spanned = night_rows.withColumns({"span": F.floor(day / _SPAN_DAYS), "slot": F.pmod(day, F.lit(_SPAN_DAYS))})
-    sums, counts = ([f"{measure}_{slot}" for slot in range(_SPAN_DAYS)] for measure in ("sum", "count"))
-    slot_prices = [F.when(F.col("slot") == slot, F.col("price")) for slot in range(_SPAN_DAYS)]
-    add_up = [F.sum(name).alias(name) for name in sums + counts]
-
-    by_listing = spanned.groupBy("listing_id", "span").agg(
-        *(F.sum(price).alias(name) for name, price in zip(sums, slot_prices)),
-        *(F.count(price).alias(name) for name, price in zip(counts, slot_prices)),
+    place = [*POSITION, *kind]
+    night = F.struct(*night_rows.drop("listing_id").columns)
+    packed = checkpointed(
+        night_rows.repartition("listing_id")
+        .groupBy("listing_id", F.floor(F.unix_date("date") / _SPAN_DAYS).alias("span"))
+        .agg(F.collect_list(night).alias("nights"))
+        .join(listings, "listing_id", "left")
     )
-    blocks = site_by_listing.join(around.members, "site")
-    by_block = by_listing.join(blocks, "listing_id").groupBy("block", "span").agg(*add_up)
-    by_site = around.reach.join(by_block, "block").groupBy(F.col("centre").alias("site"), "span").agg(*add_up)
-    totals = by_site.select("site", "span", F.array(*sums).alias("sums"), F.array(*counts).alias("counts"))
-
-    described = spanned.join(listings.join(site_by_listing, "listing_id", "left"), "listing_id", "left")
-    n_others = F.get("counts", "slot") - F.col("price").isNotNull().cast("bigint")
-    others_sum = F.get("sums", "slot") - F.coalesce("price", F.lit(0.0))
+
+    by_slot = F.map_from_arrays(F.transform("nights.date", _slot), "nights.price")
+    sums = {f"sum_{slot}": F.col("prices")[slot] for slot in range(_SPAN_DAYS)}
+    counts = {f"count_{slot}": price.isNotNull().cast("int") for slot, price in enumerate(sums.values())}
+    points = packed.withColumn("prices", by_slot).withColumns(sums | counts)
+    around = aggregate_within(packed, points, radius_m, dict.fromkeys(sums | counts, F.sum), ["span"], kind)
+    around = around.select(*place, "span", F.array(*sums).alias("sums"), F.array(*counts).alias("counts"))
+
+    # The totals include the listing itself.
+    slot = _slot(F.col("date"))
+    n_others = F.get("counts", slot) - F.col("price").isNotNull().cast("bigint")
+    others_sum = F.get("sums", slot) - F.coalesce("price", F.lit(0.0))
     return (
-        lookup(described, totals, ["site", "span"])
+        lookup(packed, around, [*place, "span"])
+        .select("*", F.inline("nights"))
         .withColumn("avg_price_nearby", F.try_divide(others_sum, n_others))
         .withColumn("count_nearby", F.coalesce(n_others, F.lit(0)))
-        .drop("site", "span", "slot", "sums", "counts")
+        .drop("span", "nights", "sums", "counts")
     )
+
+
+def _slot(day: Column) -> Column:
+    return F.pmod(F.unix_date(day), F.lit(_SPAN_DAYS))

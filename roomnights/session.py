@@ -15,6 +15,17 @@ from pyspark.util import inheritable_thread_target
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat their plans: keep the generated code, and compile it
+    # without the per-session class loader, which only a shared server needs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 SQL_DEFAULTS = {
     # A calendar row takes about two bytes in Parquet, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
@@ -27,6 +38,7 @@ SQL_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 MAX_CONCURRENT_ACTIONS = 8
@@ -34,8 +46,7 @@ MAX_CONCURRENT_ACTIONS = 8
 
 def open_session(app_name: str = "roomnights", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session in UTC. Master and sizes are left to ``spark-submit`` or ``settings``."""
-    base = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName(app_name).config(map={**base, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
     return apply_defaults(builder.getOrCreate())
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,16 +39,25 @@ def warehouse_writer(
     return rows.writeStream.option("checkpointLocation", f"{warehouse.root}/streams/{name}").foreachBatch(publish_once)
 
 
-def upsert_writer(warehouse: Warehouse, table: Table, aggregates: DataFrame, keep: Column | None = None) -> DataStreamWriter:
-    """A writer that mirrors a streaming aggregation in ``table``, by the table's key.
+def upsert_writer(
+    warehouse: Warehouse,
+    table: Table,
+    aggregates: DataFrame,
+    key: Sequence[str] = (),
+    to_rows: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+) -> DataStreamWriter:
+    """A writer that mirrors a streaming aggregation in ``table``.
 
-    Only changed keys leave the state store, and only their partitions are rewritten. A changed row
-    that fails ``keep`` removes its key from the table.
+    The stored rows of each changed ``key``, by default the table's, give way to what ``to_rows``
+    makes of its aggregate: one row, several or none. Only changed keys leave the state store, and
+    only their partitions are rewritten.
     """
 
     def upsert(draft: Warehouse, changed: DataFrame) -> None:
-        kept = table.conform(changed if keep is None else changed.where(keep))
-        draft.publish(draft.rewrite(table, changed, lambda stored: without_keys_of(stored, changed, table.key).unionByName(kept)))
+        def merge(stored: DataFrame) -> DataFrame:
+            return without_keys_of(stored, changed, key or table.key).unionByName(table.conform(to_rows(changed)))
+
+        draft.publish(draft.rewrite(table, changed, merge))
 
     return warehouse_writer(warehouse, table.name, aggregates, upsert).outputMode("update")
 

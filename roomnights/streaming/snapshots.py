@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,7 +17,7 @@ from roomnights.functions.dates import month_start, week_start
 from roomnights.ingest import cleaning
 from roomnights.ingest.snapshots import REJECTED_CALENDAR
 from roomnights.market import SNAPSHOTS
-from roomnights.plans.nights import NIGHT, is_occupied, sighted_occupancy, sighted_snapshot, sighting
+from roomnights.plans.nights import NIGHT, is_occupied
 from roomnights.plans.staging import current_listings
 from roomnights.schemas import CALENDAR, LISTINGS, REVIEWS, Table
 from roomnights.session import checkpointed
@@ -138,26 +138,39 @@ def weekly_occupancy_writer(warehouse: Warehouse, calendar: DataFrame, listings:
 def availability_changes_writer(warehouse: Warehouse, calendar: DataFrame) -> DataStreamWriter:
     """Keep the nights that their newest snapshot shows as booked or released since the one before.
 
-    A night's state is its distinct sightings, at most two per snapshot. When further rows undo a
-    change, its row is removed again.
+    One state row holds a listing's distinct sightings for a month, at most two per night and
+    snapshot; a row per night would cost thirty times as many lookups. The month's changes are derived
+    anew whenever it is updated, so a change that further rows undo disappears again.
     """
-    sightings = calendar.groupBy(*NIGHT).agg(F.collect_set(sighting()).alias("sightings"))
-    latest, previous = F.col("latest"), F.col("previous")
-    earlier = F.filter("sightings", lambda code: sighted_snapshot(code) < sighted_snapshot(latest))
-    difference = sighted_occupancy(latest) - sighted_occupancy(previous)
-    changes = (
-        sightings.withColumn("latest", F.array_max("sightings"))
-        .withColumn("previous", F.array_max(earlier))
-        .where(previous.isNotNull())
-        .select(
-            *NIGHT,
-            sighted_snapshot(previous).alias("from_snapshot"),
-            sighted_snapshot(latest).alias("to_snapshot"),
-            F.when(difference > 0, "booked").when(difference < 0, "released").alias("change"),
-            month_start("date").alias("month_start"),
+    seen = F.struct("date", "snapshot_date", is_occupied().alias("is_occupied"))
+    months = calendar.groupBy("listing_id", month_start("date").alias("month_start")).agg(
+        F.sort_array(F.collect_set(seen)).alias("sightings")
+    )
+    return upsert_writer(warehouse, AVAILABILITY_CHANGES, months, ["listing_id", "month_start"], _changed_nights)
+
+
+def _changed_nights(months: DataFrame) -> DataFrame:
+    """In sorted order, the last sighting of a night and snapshot tells whether any of its rows was occupied."""
+
+    def closes_snapshot(seen: Column, index: Column) -> Column:
+        following = F.get("sightings", index + 1)
+        return following.isNull() | (following["date"] != seen["date"]) | (following["snapshot_date"] != seen["snapshot_date"])
+
+    observed = months.select("listing_id", "month_start", F.filter("sightings", closes_snapshot).alias("observed"))
+    before, now, after = (F.get("observed", F.col("index") + step) for step in (-1, 0, 1))
+    is_newest = ~after["date"].eqNullSafe(now["date"])
+    return (
+        observed.select("*", F.posexplode_outer("observed").alias("index", "observation"))
+        .where(is_newest & (before["date"] == now["date"]) & (before["is_occupied"] != now["is_occupied"]))
+        .withColumns(
+            {
+                "date": now["date"],
+                "from_snapshot": before["snapshot_date"],
+                "to_snapshot": now["snapshot_date"],
+                "change": F.when(now["is_occupied"] == 1, "booked").otherwise("released"),
+            }
         )
     )
-    return upsert_writer(warehouse, AVAILABILITY_CHANGES, changes, keep=F.col("change").isNotNull())
 
 
 def monthly_reviews_writer(warehouse: Warehouse, raw_reviews: DataFrame) -> DataStreamWriter:

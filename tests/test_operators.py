@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 from collections import Counter
@@ -98,29 +99,36 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
 
 
 @pytest.mark.parametrize("crowd", [10_000, 12])
-def test_surroundings_hold_each_close_site_exactly_once(spark, scattered_sites, crowd):
-    sites = frame(spark, SITES, scattered_sites)
-    members, reach = spatial.surroundings(sites, sites, 60.0, crowd=crowd)
+def test_each_close_point_is_aggregated_exactly_once(spark, scattered_sites, crowd):
+    groups: dict[tuple, list[int]] = {}
+    for centre, point in itertools.product(scattered_sites, repeat=2):
+        if centre[0] % 2 == point[0] % 2 and metres(centre, point) <= 60:
+            groups.setdefault((*centre[1:], centre[0] % 2, point[0] % 3), []).append(point[0])
 
-    expected = Counter((a[0], b[0]) for a in scattered_sites for b in scattered_sites if metres(a, b) <= 60)
-    assert bag(reach.join(members, "block"), "centre", "site") == expected
+    twice = frame(spark, SITES, [*scattered_sites, (-1, None, 2.2)] * 2)
+    sites = twice.selectExpr("*", "site % 2 AS kind", "site % 3 AS day", "1 AS n", "site AS least")
+    merge = {"n": F.sum, "site": F.sum, "least": F.min}
+    found = spatial.aggregate_within(sites, sites, 60.0, merge, by=["day"], kind=["kind"], crowd=crowd)
+    assert bag(found) == Counter((*key, 2 * len(ids), 2 * sum(ids), min(ids)) for key, ids in groups.items())
 
 
 def test_a_crowd_does_not_yield_all_pairs(spark):
     random = Random(4)
     crowd = frame(spark, SITES, [(site, 41.4 + random.gauss(0, 1e-5), 2.2 + random.gauss(0, 1e-5)) for site in range(30_000)])
-    assert spatial.surroundings(crowd, crowd, 100.0).reach.count() <= 8 * 30_000
+    assert spatial.matches_within(crowd, crowd, 100.0, {"site": F.min}).count() == 30_000
 
 
 @pytest.mark.parametrize("crowd", [10_000, 60])
 def test_nearest(spark, scattered_sites, crowd):
+    candidates = scattered_sites + [(1000 + copy, *scattered_sites[0][1:]) for copy in range(9)]
     expected = Counter()
     for centre in scattered_sites:
-        close = sorted((round(metres(centre, site), 3), site[0]) for site in scattered_sites if metres(centre, site) <= 90)
-        expected.update((centre[0], position, *found) for position, found in enumerate(close[:4], 1))
+        close = sorted((round(metres(centre, site), 3), site[0]) for site in candidates if metres(centre, site) <= 90)
+        expected.update((*centre[1:], *found) for found in close[:4])
 
-    sites = frame(spark, SITES, scattered_sites)
-    assert bag(spatial.nearest(sites, sites, 90.0, 4, crowd=crowd), "centre", "position", "distance_m", "site") == expected
+    sites = frame(spark, SITES, candidates)
+    found = spatial.nearest(sites, sites, 90.0, 4, "site", crowd=crowd)
+    assert bag(found, *spatial.POSITION, "distance_m", "site") == expected
 
 
 def test_a_preview_shows_stored_rows_as_json(spark):
