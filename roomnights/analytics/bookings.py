@@ -12,11 +12,12 @@ from roomnights.plans.staging import current_listings
 
 def pickup(calendar: DataFrame) -> DataFrame:
     """Per date, the nights booked, released and repriced since the previous snapshot that showed them."""
-    seen = F.struct("snapshot_date", "is_occupied", "price")
-    pairs = observations(calendar).withColumn("before", F.lag(seen).over(Window.partitionBy(*NIGHT).orderBy("snapshot_date")))
+    seen = F.struct(F.col("snapshot_date").alias("from_snapshot"), "is_occupied", "price")
     return (
-        pairs.where(F.col("before").isNotNull())
-        .groupBy("date", F.col("before.snapshot_date").alias("from_snapshot"), F.col("snapshot_date").alias("to_snapshot"))
+        observations(calendar)
+        .withColumn("before", F.lag(seen).over(Window.partitionBy(*NIGHT).orderBy("snapshot_date")))
+        .where(F.col("before").isNotNull())
+        .groupBy("date", "before.from_snapshot", F.col("snapshot_date").alias("to_snapshot"))
         .agg(
             F.count("*").alias("n_compared"),
             F.count_if(F.col("is_occupied") > F.col("before.is_occupied")).alias("n_booked"),
@@ -78,7 +79,8 @@ def bookable_stays(calendar: DataFrame, listings: DataFrame, length: int = 3) ->
     """
     by_date = Window.partitionBy("listing_id").orderBy("date")
     unbroken = F.lead("date", length - 1).over(by_date) == F.date_add("date", length - 1)
-    allowed = F.lit(length).between(F.coalesce("minimum_nights", F.lit(length)), F.coalesce("maximum_nights", F.lit(length)))
+    stay = F.lit(length)
+    allowed = stay.between(F.coalesce("minimum_nights", stay), F.coalesce("maximum_nights", stay))
     total = sum((F.lead("price", offset).over(by_date) for offset in range(1, length)), F.col("price"))
     stays = (
         newest_rows(calendar)

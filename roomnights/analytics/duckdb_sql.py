@@ -112,7 +112,8 @@ WITH nights AS {DESCRIBED_NIGHTS}
 SELECT n.listing_id, n.date, coalesce(n.price, p.price, n.listing_price) AS price,
        CASE WHEN n.price IS NOT NULL THEN 'own' WHEN p.price IS NOT NULL THEN 'carried'
             WHEN n.listing_price IS NOT NULL THEN 'listing' ELSE 'none' END AS price_source
-FROM nights n ASOF LEFT JOIN (FROM nights WHERE price IS NOT NULL) p ON p.listing_id = n.listing_id AND n.date > p.date"""
+FROM nights n
+ASOF LEFT JOIN (FROM nights WHERE price IS NOT NULL) p ON p.listing_id = n.listing_id AND n.date > p.date"""
 
 PRICE_OUTLIERS = f"""
 WITH ranked AS (

@@ -32,7 +32,7 @@ def distinct_listings(calendar: DataFrame) -> DataFrame:
 def price_quantiles(calendar: DataFrame, listings: DataFrame) -> DataFrame:
     """Per neighbourhood and month, about the 10th, 50th and 90th percentile of the calendar's prices."""
     shares = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-    priced = calendar.where(F.col("price").isNotNull()).select("listing_id", month_start("date").alias("month_start"), "price")
+    priced = calendar.where(F.col("price").isNotNull()).withColumn("month_start", month_start("date"))
     return (
         lookup(priced, current_listings(listings, "neighbourhood_cleansed"), "listing_id")
         .groupBy("neighbourhood_cleansed", "month_start")

@@ -27,8 +27,9 @@ def events_in_scope(
         events.where(F.col("category").isin(list(categories)))
         .where((F.col("start_date") <= period.end) & (F.coalesce("end_date", "start_date") >= period.start))
         .where(F.col("latitude").between(centre[0] - band, centre[0] + band))
-        .select("event_id", "title", "category", "start_date", "end_date", "phq_attendance", distance_km.alias("distance_km"))
+        .withColumn("distance_km", distance_km)
         .where(F.col("distance_km") <= radius_km)
+        .select("event_id", "title", "category", "start_date", "end_date", "phq_attendance", "distance_km")
         .orderBy("start_date", "event_id")
     )
 

@@ -120,11 +120,12 @@ def by_day_conditions(features: NightlyFeatures) -> DataFrame:
     A day is busy when its attendance is above the mean of the days that have nights. Days without
     a rain figure count on neither side of that condition.
     """
+    days = features.days.select("date", "is_weekend", "is_holiday", "precipitation_mm", "total_attendance")
     daily = checkpointed(
         features.nights.join(features.listings, "listing_id", "left")
         .groupBy("neighbourhood_cleansed", "date")
         .agg(*_night_counts())
-        .join(F.broadcast(features.days.select("date", "is_weekend", "is_holiday", "precipitation_mm", "total_attendance")), "date")
+        .join(F.broadcast(days), "date")
     )
     usual_attendance = daily.select("date", "total_attendance").distinct().agg(F.avg("total_attendance")).scalar()
     conditions = {

@@ -139,6 +139,11 @@ def run_stream(warehouse: Warehouse, options: argparse.Namespace) -> Report:
     return [{"stream": options.name, "status": "caught_up"}]
 
 
+def list_superseded(warehouse: Warehouse, options: argparse.Namespace) -> Report:
+    """List the folders that no current table needs, for a retention job to remove."""
+    return [{"folder": folder} for folder in warehouse.superseded_folders()]
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
@@ -209,10 +214,11 @@ def _parser() -> argparse.ArgumentParser:
     add_job(refresh_features)
     add_job(build_pricing_features)
     add_job(run_night, "--run-date", "--period")
+    add_job(list_superseded)
 
     command = add_job(run_stream)
     command.add_argument("name", choices=STREAMS)
-    command.add_argument("--every", help="keep running with this trigger, such as '5 minutes' (default: catch up and stop)")
+    command.add_argument("--every", help="keep running at an interval such as '5 minutes' (default: catch up once)")
     command.add_argument("--files-per-batch", type=int)
 
     command = commands.add_parser("query", help="Run a report, a model or the dry run of a job.")

@@ -13,15 +13,16 @@ from roomnights.operators.keyed import lookup
 from roomnights.schemas import LISTINGS, Table
 from roomnights.sources.literals import literal_rows
 
-AUDIT_COUNTS = (
-    "rows_read",
-    "rows_valid",
-    "rows_kept",
-    "ids_valid",
-    "ids_kept",
-    "ids_consistent",
-    "ids_without_rows",
-)
+AUDIT_COLUMNS = {
+    "snapshot_date": "date",
+    "rows_read": "bigint",
+    "rows_valid": "bigint",
+    "rows_kept": "bigint",
+    "ids_valid": "bigint",
+    "ids_kept": "bigint",
+    "ids_consistent": "bigint",
+    "ids_without_rows": "bigint",
+}
 
 
 def listing_consistency(raw_listings: DataFrame, snapshots: Sequence[date]) -> DataFrame:

@@ -72,11 +72,20 @@ _WEATHER_COLUMNS = ", ".join(WEATHER.columns)
 _ARRAY_TYPES = ", ".join(f'"{field}": ["{WEATHER.columns[name]}"]' for name, field in SERVICE_FIELDS.items())
 _EQUAL_LENGTHS = " AND ".join(f"(len(d.{field}) = len(d.time)) IS NOT FALSE" for field in SERVICE_FIELDS.values())
 
-WEATHER_RESPONSES_FLATTEN = f"""
-WITH parsed AS (
+_RESPONSES = f"""(
     SELECT *, from_json({_VALID_BODY}, '{{"daily": {{"time": ["varchar"], {_ARRAY_TYPES}}}}}').daily AS d
-    FROM raw_weather),
-days AS (SELECT *, unnest(range(len(d.time))) AS i, unnest(d.time) AS day FROM parsed WHERE {_EQUAL_LENGTHS})
+    FROM raw_weather)"""
+
+WEATHER_REJECTS = f"""
+SELECT response_id, if(mode = 'historical', 'historical', 'forecast') AS source, fetched_at AS ingested_at,
+       CASE WHEN json_type({_VALID_BODY}) IS DISTINCT FROM 'OBJECT' THEN 'invalid_json'
+            WHEN d.time IS NULL THEN 'no_days'
+            WHEN len([day FOR day IN d.time IF {cell_value("day", "date")} IS NULL]) > 0 THEN 'bad_date'
+            WHEN NOT ({_EQUAL_LENGTHS}) THEN 'unequal_arrays' END AS reason
+FROM {_RESPONSES} WHERE reason IS NOT NULL"""
+
+WEATHER_RESPONSES_FLATTEN = f"""
+WITH days AS (SELECT *, unnest(range(len(d.time))) AS i, unnest(d.time) AS day FROM {_RESPONSES} WHERE {_EQUAL_LENGTHS})
 SELECT response_id, i::INT AS position, {cell_value("day", "date")} AS date,
        {", ".join(f"d.{field}[i + 1] AS {name}" for name, field in SERVICE_FIELDS.items())},
        if(mode = 'historical', 'historical', 'forecast') AS source, fetched_at AS ingested_at
@@ -108,9 +117,11 @@ def _seconds(stamp: str) -> str:
     return f"epoch(TRY_CAST({stamp} || if(regexp_matches({stamp}, {_ZONE}), '', 'Z') AS TIMESTAMPTZ))"
 
 
+_ELEMENTS = f"""(
+    SELECT page_id, run_at, unnest(range(len(results))) AS i, unnest(results) AS e
+    FROM (SELECT *, from_json({_VALID_BODY}, '{_EVENT_TYPES}').results AS results FROM raw_event_pages))"""
+
 EVENTS_FLATTEN = f"""
-WITH parsed AS (SELECT *, from_json({_VALID_BODY}, '{_EVENT_TYPES}').results AS results FROM raw_event_pages),
-elements AS (SELECT page_id, run_at, unnest(range(len(results))) AS i, unnest(results) AS e FROM parsed)
 SELECT page_id, i::INT AS position, e.id AS event_id, e.title, e.category,
        {cell_value("e.start[:10]", "date")} AS start_date, {cell_value("e.end[:10]", "date")} AS end_date,
        greatest(1, CASE WHEN regexp_matches(e.start, {_ZONE}) = regexp_matches(e.end, {_ZONE})
@@ -118,7 +129,7 @@ SELECT page_id, i::INT AS position, e.id AS event_id, e.title, e.category,
        e.location[2] AS latitude, e.location[1] AS longitude, e.rank, e.local_rank, e.phq_attendance,
        coalesce(array_to_string(e.labels, ', '), '') AS labels, coalesce(e.description, '') AS description,
        run_at AS ingested_at
-FROM elements WHERE event_id IS NOT NULL AND start_date IS NOT NULL"""
+FROM {_ELEMENTS} WHERE event_id IS NOT NULL AND start_date IS NOT NULL"""
 
 _PAGES = f"""(
     SELECT page_id, run_at, mode, coalesce(json_type({_VALID_BODY}) = 'OBJECT', false) AS readable,
@@ -127,6 +138,17 @@ _PAGES = f"""(
            if(custom, range_end, if(mode = 'historical', run_date, run_date + 30)) AS window_end
     FROM raw_event_pages)"""
 
+EVENTS_REJECTS = f"""
+SELECT page_id, i::INT AS position, run_at, if(e.id IS NULL, 'missing_id', 'bad_start') AS reason
+FROM {_ELEMENTS} x WHERE NOT EXISTS (FROM ({EVENTS_FLATTEN}) f WHERE f.page_id = x.page_id AND f.position = x.i)
+UNION ALL SELECT page_id, NULL, run_at, 'unreadable_page' FROM {_PAGES} WHERE NOT readable"""
+
+EVENTS_RUN_STATUS = f"""
+SELECT run_at, window_start, window_end, count(DISTINCT page_id) AS n_pages,
+       count(*) FILTER (NOT readable) AS n_unreadable, count(event_id) AS n_events,
+       CASE WHEN n_unreadable > 0 THEN 'failed' WHEN n_events = 0 THEN 'empty' ELSE 'applied' END AS status
+FROM {_PAGES} LEFT JOIN ({EVENTS_FLATTEN}) USING (page_id) GROUP BY run_at, window_start, window_end"""
+
 EVENTS_RUN_REPORT = f"""
 WITH counted AS (
     SELECT run_at, window_start, window_end, category, count(*) AS n_events,

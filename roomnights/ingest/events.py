@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomnights.market import Period
-from roomnights.operators.keyed import greatest_per_key, lookup, without_keys_of
+from roomnights.operators.keyed import greatest_per_key, lookup, upsert, without_keys_of
 from roomnights.schemas import EVENTS, HISTORICAL, Table
 from roomnights.session import cached, checkpointed
 from roomnights.sources.event_pages import (
@@ -54,7 +54,9 @@ class EventLoad:
     period: Period | None
 
 
-def ingest_events(warehouse: Warehouse, pages: DataFrame, mode: str = UPCOMING, period: Period | None = None) -> EventLoad:
+def ingest_events(
+    warehouse: Warehouse, pages: DataFrame, mode: str = UPCOMING, period: Period | None = None
+) -> EventLoad:
     """Apply landed fetch runs in order, each replacing the stored events that start in its window.
 
     ``mode`` or ``period`` selects the runs, as ``pages_to_load`` describes. A run without events
@@ -68,7 +70,7 @@ def ingest_events(warehouse: Warehouse, pages: DataFrame, mode: str = UPCOMING,
         runs = checkpointed(run_statuses(parsed))
         outcome = _summarise(runs)
         changes = [
-            overwrite(EVENT_RUNS, without_keys_of(known_runs, runs, RUN).unionByName(runs)),
+            overwrite(EVENT_RUNS, upsert(known_runs, runs, RUN)),
             warehouse.insert_new(REJECTED_EVENTS, rejected_events(parsed)),
         ]
         if outcome.runs_applied:
@@ -198,7 +200,7 @@ def upsert_events(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
         changed = merged.where((F.col("action") != "kept") | (F.col("n_versions") > 1)).select(*EVENTS.columns)
         touched = lookup(stored, changed.select("event_id"), "event_id", "left_semi").unionByName(changed)
         warehouse.publish(
-            warehouse.rewrite(EVENTS, touched, lambda rows: without_keys_of(rows, changed, EVENTS.key).unionByName(changed)),
+            warehouse.rewrite(EVENTS, touched, lambda rows: upsert(rows, changed, EVENTS.key)),
             warehouse.insert_new(REJECTED_EVENTS, rejected_events(parsed)),
         )
     return merged.drop("n_versions")

@@ -93,6 +93,12 @@ def weather_responses_flatten(spark: SparkSession, folder: str) -> DataFrame:
     return weather_responses.weather_days(parsed)
 
 
+def weather_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed weather responses that no load can use, each with the reason."""
+    parsed = weather_responses.parse_responses(read_table(spark, folder, RAW_WEATHER))
+    return weather_responses.rejected_responses(parsed)
+
+
 def weather_forecast_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The weather table after loading the landed forecasts."""
     warehouse = Warehouse.scratch(spark, folder)
@@ -114,6 +120,17 @@ def events_flatten(spark: SparkSession, folder: str) -> DataFrame:
     return event_pages.page_events(parsed).drop(*event_pages.RUN)
 
 
+def events_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed pages and events that no load can use, each with the reason."""
+    parsed = event_pages.parse_pages(read_table(spark, folder, RAW_EVENT_PAGES))
+    return event_pages.rejected_events(parsed).drop("event_json")
+
+
+def events_run_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a load would apply each fetch run, or pass it over as empty or failed."""
+    return events.run_statuses(event_pages.parse_pages(read_table(spark, folder, RAW_EVENT_PAGES)))
+
+
 def events_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each fetch run's window of dates and its events per category."""
     parsed = event_pages.parse_pages(read_table(spark, folder, RAW_EVENT_PAGES))
@@ -160,6 +177,7 @@ def signup_register(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rebuilt(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    raw, raw_listings = read_tables(spark, folder, snapshots.LANDED_AS[table.name], RAW_LISTINGS)
     warehouse = Warehouse.scratch(spark)
-    snapshots.rebuild_table(warehouse, table, *read_tables(spark, folder, snapshots.LANDED_AS[table.name], RAW_LISTINGS))
+    snapshots.rebuild_table(warehouse, table, raw, raw_listings)
     return warehouse.read(table)

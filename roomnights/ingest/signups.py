@@ -71,7 +71,7 @@ def register_users(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     logger.info("Users created: %d", n_created)
 
     created = without_keys_of(warehouse.read(USERS), known_users, USERS.key)
-    status = F.when(F.col("email").isNull(), "invalid").when(F.col("user_id").isNull(), "duplicate").otherwise("created")
+    status = F.when(F.isnull("email"), "invalid").when(F.isnull("user_id"), "duplicate").otherwise("created")
     return (
         screen_requests(requests)
         .select("request_id", "name", "email")

@@ -112,7 +112,7 @@ def rebuild_table(
 
     The row counts before and after each filter are stored beside it, logged and returned.
     """
-    audit = Table(f"{table.name}_load_audit", {"snapshot_date": "date", **dict.fromkeys(cleaning.AUDIT_COUNTS, "bigint")})
+    audit = Table(f"{table.name}_load_audit", cleaning.AUDIT_COLUMNS)
     ids = checkpointed(cleaning.consistent_ids(raw_listings, snapshots))
     warehouse.publish(
         overwrite(table, cleaning.clean_rows(raw, table, ids, snapshots)),

@@ -37,8 +37,9 @@ def forecast_occupancy(calendar: DataFrame, listings: DataFrame, start: date, ho
             )
         )
     )
-    city_shift = sums.agg(_rate("recent") - 2 * _rate("usual")).scalar()
-    weekday_shifts = sums.groupBy("weekday").agg(_rate("usual").alias("rate")).select("weekday", (F.col("rate") + city_shift).alias("shift"))
+    city = sums.agg(F.struct(_rate("recent").alias("recent"), _rate("usual").alias("usual"))).scalar()
+    shift = (city["recent"] - city["usual"]) + (F.col("weekday_rate") - city["usual"])
+    weekday_shifts = sums.groupBy("weekday").agg(_rate("usual").alias("weekday_rate")).withColumn("shift", shift)
     days_ahead = F.sequence(F.lit(start), F.lit(start + timedelta(days=horizon_days - 1)))
     forecast = F.coalesce("usual_rate", "baseline_rate") + F.coalesce("shift", F.lit(0.0))
     return (

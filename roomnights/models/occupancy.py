@@ -82,7 +82,11 @@ def fit_occupancy(features: NightlyFeatures, before: date) -> OccupancyModel:
             {name: value for factor in DAY_FACTORS for name, value in day_features[factor].items()},
         )
         expected = days.select("date", (day_fit.mean + day_fit.effect()).alias("expected"))
-        records = training.join(F.broadcast(expected), "date").groupBy("listing_id").agg(*counts, F.avg("expected").alias("expected"))
+        records = (
+            training.join(F.broadcast(expected), "date")
+            .groupBy("listing_id")
+            .agg(*counts, F.avg("expected").alias("expected"))
+        )
         listings = checkpointed(
             features.listings.join(records, "listing_id", "full").withColumns(
                 {

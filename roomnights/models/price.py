@@ -58,5 +58,5 @@ def predict_prices(calendar: DataFrame, listings: DataFrame, held_out: Column) -
         },
     )
     predicted_levels = known.select("listing_id", (level_fit.mean + level_fit.effect()).alias("level"))
-    predicted = F.exp(F.col("level") + day_fit.mean + day_fit.effect())
-    return priced.where(held_out).join(predicted_levels, "listing_id").select(*NIGHT, "price", predicted.alias("predicted_price"))
+    predicted = F.exp(F.col("level") + day_fit.mean + day_fit.effect()).alias("predicted_price")
+    return priced.where(held_out).join(predicted_levels, "listing_id").select(*NIGHT, "price", predicted)

@@ -44,16 +44,16 @@ def recommend_prices(stored: MarketData, period: Period = FEATURE_PERIOD, min_se
     price, advertised = F.col("price"), F.when(F.col("listing_price") > 0, F.col("listing_price"))
     ratio = F.coalesce(price / advertised, F.signum(price))
     plausible = F.when(ratio.between(1 / _IMPLAUSIBLE_RATIO, _IMPLAUSIBLE_RATIO), price)
+    current = F.coalesce(F.when(price > 0, price), advertised)
     offered = (
         nights(stored.calendar.where(period.contains()))
         .join(features.listings, "listing_id", "left")
-        .select(*NIGHT, "is_occupied", "available", price.alias("asked"), advertised.alias("advertised"), plausible.alias("price"))
+        .select(*NIGHT, "is_occupied", "available", current.alias("current_price"), plausible.alias("price"))
     )
     offered, listings = in_parallel(offered.sparkSession, checkpointed, (offered, features.listings))
 
     model = fit_occupancy(NightlyFeatures(offered, listings, features.days), before=period.end + timedelta(days=1))
     places = listings.select("listing_id", *POSITION, *COMPETITOR_KIND)
-    current = F.coalesce(F.when(F.col("asked") > 0, F.col("asked")), "advertised")
     demand = checkpointed(
         model.score(with_nearby_prices(offered, places, COMPETITOR_RADIUS_M, COMPETITOR_KIND)).select(
             *NIGHT,
@@ -61,7 +61,7 @@ def recommend_prices(stored: MarketData, period: Period = FEATURE_PERIOD, min_se
             "available",
             "log_odds",
             "listing_history",
-            current.alias("current_price"),
+            "current_price",
             F.col("avg_price_nearby").alias("nearby_price"),
             F.col("count_nearby").alias("n_nearby"),
         )

@@ -53,6 +53,11 @@ def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> D
     return lookup_groups(rows, others.select(*key), key, "left_anti")
 
 
+def upsert(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``changed`` rows, and the stored rows of all other keys."""
+    return without_keys_of(stored, changed, key).unionByName(changed)
+
+
 def broadcast_if_few(rows: DataFrame, limit: int = 100_000) -> DataFrame:
     """Mark ``rows`` for broadcasting if there are at most ``limit``; beyond that a join shuffles as usual."""
     return F.broadcast(rows) if rows.limit(limit + 1).count() <= limit else rows

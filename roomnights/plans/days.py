@@ -14,7 +14,9 @@ from roomnights.schemas import WEATHER_MEASURES
 # The event categories that get a count of their own.
 COUNTED_CATEGORIES = ("concerts", "sports", "festivals")
 
-DATE_FEATURES = dict.fromkeys(("day_of_week", "month", "year", "week_of_year", "is_weekend", "days_to_next_holiday"), "int")
+DATE_FEATURES = dict.fromkeys(
+    ("day_of_week", "month", "year", "week_of_year", "is_weekend", "days_to_next_holiday"), "int"
+)
 EVENT_MEASURES = dict.fromkeys(
     ("num_events", *(f"num_{category}" for category in COUNTED_CATEGORIES), "max_attendance", "total_attendance"),
     "bigint",

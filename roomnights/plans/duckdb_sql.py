@@ -155,4 +155,5 @@ WHERE change IS NOT NULL"""
 CALENDAR_LISTING_ASOF = f"""
 SELECT listing_id, date, c.snapshot_date, (available IS FALSE)::INT AS is_occupied, l.snapshot_date AS listing_snapshot,
        l.price AS listing_price, room_type, number_of_reviews, review_scores_rating
-FROM calendar_days c ASOF LEFT JOIN {LISTING_SNAPSHOTS} l ON l.id = c.listing_id AND c.snapshot_date >= l.snapshot_date"""
+FROM calendar_days c
+ASOF LEFT JOIN {LISTING_SNAPSHOTS} l ON l.id = c.listing_id AND c.snapshot_date >= l.snapshot_date"""

@@ -127,8 +127,12 @@ def exploration_dataset(stored: MarketData, period: Period = EXPLORATION_PERIOD)
     and ``listing_id`` is null when the listings table does not know the id.
     """
     staged = stage(stored)
-    calendar = staged.calendar.where(period.contains()).select(F.col("listing_id").alias("calendar_id"), "date", "is_occupied")
-    described = lookup(calendar, staged.listings.select(*LISTING_FEATURES), [F.col("calendar_id") == F.col("listing_id")])
+    calendar = staged.calendar.where(period.contains()).select(*NIGHT, "is_occupied")
+    described = lookup(
+        calendar.withColumnRenamed("listing_id", "calendar_id"),
+        staged.listings.select(*LISTING_FEATURES),
+        [F.col("calendar_id") == F.col("listing_id")],
+    )
     return with_explored_days(described, stored, period).select(*EXPLORATION_COLUMNS)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roomnights.operators.keyed import lookup
@@ -39,12 +39,9 @@ def snapshot_changes(listings: DataFrame) -> DataFrame:
     after, so one aggregation takes the place of an outer self-join.
     """
     snapshots = consecutive_dates(listings, "snapshot_date")
-    sides = [("previous_date", "snapshot_date", True), ("snapshot_date", "next_date", False)]
     comparisons = F.array(
-        *(
-            F.struct(F.col(earlier).alias("from_snapshot"), F.col(later).alias("to_snapshot"), F.lit(is_new).alias("is_new"))
-            for earlier, later, is_new in sides
-        )
+        _comparison("previous_date", "snapshot_date", is_new=True),
+        _comparison("snapshot_date", "next_date", is_new=False),
     )
     entries = (
         listings_by_snapshot(listings, "price")
@@ -86,5 +83,10 @@ def calendar_as_known(calendar: DataFrame, listings: DataFrame) -> DataFrame:
     return lookup(rows, known, in_force).drop("known_id", "superseded_on")
 
 
+def _comparison(earlier: str, later: str, is_new: bool) -> Column:
+    snapshots = F.col(earlier).alias("from_snapshot"), F.col(later).alias("to_snapshot")
+    return F.struct(*snapshots, F.lit(is_new).alias("is_new"))
+
+
 def _in_time() -> WindowSpec:
     return Window.partitionBy("listing_id").orderBy("snapshot_date")

@@ -73,7 +73,9 @@ def recent_review_counts(reviews: DataFrame) -> DataFrame:
     return days.groupBy(*NIGHT).agg(F.sum("count").alias("reviews_last_30d"))
 
 
-def with_nearby_prices(night_rows: DataFrame, listings: DataFrame, radius_m: float, kind: Sequence[str] = ()) -> DataFrame:
+def with_nearby_prices(
+    night_rows: DataFrame, listings: DataFrame, radius_m: float, kind: Sequence[str] = ()
+) -> DataFrame:
     """Add to each night its listing's columns, and the number and mean price of that night's neighbours.
 
     Neighbours are the other listings of the same ``kind`` within ``radius_m`` that have a price for

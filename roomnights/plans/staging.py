@@ -41,7 +41,9 @@ STAGED_CALENDAR = Table(
         **CALENDAR.pick("price", "adjusted_price", "minimum_nights", "maximum_nights"),
     },
 )
-STAGED_WEATHER = Table("staged_weather", {"date": "date", **WEATHER_MEASURES, "weather_source": "string"}, key=("date",))
+STAGED_WEATHER = Table(
+    "staged_weather", {"date": "date", **WEATHER_MEASURES, "weather_source": "string"}, key=("date",)
+)
 STAGED_EVENTS = Table("staged_events", EVENTS.without("labels", "description", "ingested_at"))
 STAGED_HOLIDAYS = Table(
     "staged_holidays", HOLIDAYS.pick("date", "local_name", "name", "is_national", "applies_to_region", "holiday_type")

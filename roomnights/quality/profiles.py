@@ -46,8 +46,8 @@ def cell_quality(raw: DataFrame, table: Table) -> DataFrame:
 
 def snapshot_sizes(listings: DataFrame) -> DataFrame:
     """The distinct listings and the rows of each snapshot, oldest first."""
-    sizes = listings.groupBy("snapshot_date").agg(F.count_distinct("id").alias("n_listings"), F.count("*").alias("n_rows"))
-    return sizes.orderBy("snapshot_date")
+    sizes = F.count_distinct("id").alias("n_listings"), F.count("*").alias("n_rows")
+    return listings.groupBy("snapshot_date").agg(*sizes).orderBy("snapshot_date")
 
 
 def calendar_profile(calendar: DataFrame) -> DataFrame:

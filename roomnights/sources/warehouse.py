@@ -102,9 +102,20 @@ class Warehouse:
         return self.read(table)
 
     def folders(self, table: Table) -> list[str]:
-        """The folders that hold the table now. Any other folder of it serves older readers only."""
+        """The folders that hold the table now."""
         return [f"{self.root}/{table.name}/{folder}" for folder in self._manifest.get(table.name, [])]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that were once published and no longer are. Once older readers are done, they can go."""
+
+        def published(manifest: dict) -> set[str]:
+            tables = {name: folders for name, folders in manifest.items() if isinstance(folders, list)}
+            return {f"{self.root}/{name}/{folder}" for name, folders in tables.items() for folder in folders}
+
+        version, newest = self._newest_manifest()
+        earlier = (published(self._read_manifest(number)) for number in range(1, version))
+        return sorted(set().union(*earlier) - published(newest))
+
     def rewrite(self, table: Table, touched: DataFrame, update: Callable[[DataFrame], DataFrame]) -> Change:
         """Pass only the partitions named in ``touched`` through ``update``; the rest is not even read.
 
@@ -201,7 +212,10 @@ class Warehouse:
     def _newest_manifest(self) -> tuple[int, dict]:
         names = self._files.names_in(f"{self.root}/manifests")
         version = max((int(name.removesuffix(".json")) for name in names), default=0)
-        return version, json.loads(self._files.read_text(self._manifest_path(version))) if version else {}
+        return version, self._read_manifest(version) if version else {}
+
+    def _read_manifest(self, version: int) -> dict:
+        return json.loads(self._files.read_text(self._manifest_path(version)))
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/manifests/{version:010d}.json"

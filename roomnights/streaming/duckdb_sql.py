@@ -30,7 +30,8 @@ FROM aged a JOIN aged b USING (listing_id, date) WHERE a.age = 2 AND b.age = 1 A
 
 STREAM_REVIEW_COUNTS = f"""
 SELECT listing_id, {MONTH_START} AS month_start, count(DISTINCT id) AS n_reviews, max(date) AS last_review
-FROM {typed("raw_reviews", REVIEWS)} WHERE listing_id IS NOT NULL AND id IS NOT NULL AND date IS NOT NULL GROUP BY ALL"""
+FROM {typed("raw_reviews", REVIEWS)}
+WHERE listing_id IS NOT NULL AND id IS NOT NULL AND date IS NOT NULL GROUP BY ALL"""
 
 STREAM_WEATHER_UPSERT = f"""
 WITH landed AS MATERIALIZED ({WEATHER_RESPONSES_FLATTEN})

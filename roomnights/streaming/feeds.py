@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roomnights.functions.dates import month_start
@@ -14,8 +13,9 @@ from roomnights.ingest.weather import surviving_rows
 from roomnights.operators.keyed import greatest_per_key
 from roomnights.plans.days import EVENT_MEASURES, daily_events
 from roomnights.schemas import EVENTS, WEATHER, Table
+from roomnights.session import cached
 from roomnights.sources.event_pages import page_events, parse_pages
-from roomnights.sources.warehouse import Warehouse, append
+from roomnights.sources.warehouse import Change, Warehouse, append
 from roomnights.sources.weather_responses import REJECTED_RESPONSES, parse_responses, rejected_responses, weather_days
 from roomnights.streaming.sink import key_bucket, upsert_writer, warehouse_writer
 
@@ -52,14 +52,15 @@ ACCOUNTS = Table(
 def weather_writer(warehouse: Warehouse, responses: DataFrame) -> DataStreamWriter:
     """Keep the weather table as if all responses had been applied in the order they were fetched."""
 
-    def merge(draft: Warehouse, parsed: DataFrame) -> None:
-        landed = weather_days(parsed).drop("position")
-        draft.publish(
-            draft.rewrite(TRACED_WEATHER, landed, lambda stored: surviving_rows(stored.unionByName(landed))),
-            append(REJECTED_RESPONSES, rejected_responses(parsed)),
-        )
+    def merge(draft: Warehouse, batch: DataFrame) -> None:
+        with cached(parse_responses(batch)) as parsed:
+            landed = weather_days(parsed).drop("position")
+            draft.publish(
+                draft.rewrite(TRACED_WEATHER, landed, lambda stored: surviving_rows(stored.unionByName(landed))),
+                append(REJECTED_RESPONSES, rejected_responses(parsed)),
+            )
 
-    return warehouse_writer(warehouse, WEATHER.name, parse_responses(responses), merge)
+    return warehouse_writer(warehouse, WEATHER.name, responses, merge)
 
 
 def daily_events_writer(warehouse: Warehouse, pages: DataFrame) -> DataStreamWriter:
@@ -70,15 +71,11 @@ def daily_events_writer(warehouse: Warehouse, pages: DataFrame) -> DataStreamWri
     """
 
     def merge(draft: Warehouse, batch: DataFrame) -> None:
-        revised = draft.read(EVENT_VERSIONS).join(batch.select("event_id").distinct(), "event_id", "left_semi")
-        touched = revised.unionByName(batch)
-        versions = draft.rewrite(
-            EVENT_VERSIONS,
-            touched,
-            lambda stored: greatest_per_key(stored.unionByName(batch), ["event_id"], ["ingested_at", "page_id", "position"]),
-        )
-        totals = daily_events(versions.rows).withColumn("month_start", month_start("date"))
-        draft.publish(versions, replace(versions, table=DAILY_EVENTS, rows=totals))
+        with cached(_latest_versions(batch)) as arrived:
+            touched = draft.read(EVENT_VERSIONS).join(arrived, "event_id", "left_semi").unionByName(arrived)
+            versions = draft.rewrite(EVENT_VERSIONS, touched, lambda old: _latest_versions(old.unionByName(arrived)))
+            totals = daily_events(versions.rows).withColumn("month_start", month_start("date"))
+            draft.publish(versions, Change(DAILY_EVENTS, totals, versions.replaces))
 
     events = page_events(parse_pages(pages)).withColumn("month_start", month_start("start_date"))
     return warehouse_writer(warehouse, DAILY_EVENTS.name, events.select(*EVENT_VERSIONS.columns), merge)
@@ -87,3 +84,7 @@ def daily_events_writer(warehouse: Warehouse, pages: DataFrame) -> DataStreamWri
 def accounts_writer(warehouse: Warehouse, requests: DataFrame) -> DataStreamWriter:
     """Keep one account per address. Passwords are hashed before anything is shuffled or saved."""
     return upsert_writer(warehouse, ACCOUNTS, first_requests(requests).select("*", key_bucket("email")))
+
+
+def _latest_versions(events: DataFrame) -> DataFrame:
+    return greatest_per_key(events, EVENT_VERSIONS.key, ["ingested_at", "page_id", "position"])

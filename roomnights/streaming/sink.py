@@ -33,7 +33,7 @@ def warehouse_writer(
             # Spark saves an aggregation's state only when its output is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.step(step, batch_id) as draft, cached(batch):
+        with warehouse.step(step, batch_id) as draft:
             apply_batch(draft, batch)
 
     return rows.writeStream.option("checkpointLocation", f"{warehouse.root}/streams/{name}").foreachBatch(publish_once)
@@ -57,7 +57,8 @@ def upsert_writer(
         def merge(stored: DataFrame) -> DataFrame:
             return without_keys_of(stored, changed, key or table.key).unionByName(table.conform(to_rows(changed)))
 
-        draft.publish(draft.rewrite(table, changed, merge))
+        with cached(changed):
+            draft.publish(draft.rewrite(table, changed, merge))
 
     return warehouse_writer(warehouse, table.name, aggregates, upsert).outputMode("update")
 

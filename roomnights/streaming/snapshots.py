@@ -103,7 +103,8 @@ def current_listings_writer(warehouse: Warehouse, listings: DataFrame) -> DataSt
         newest.alias("newest"),
     )
     rows = current.select("listing_id", "first_seen", "n_snapshots", "newest.*", key_bucket("listing_id"))
-    return upsert_writer(warehouse, CURRENT_LISTINGS, rows.withColumnsRenamed({"snapshot_date": "last_seen", "price": "listing_price"}))
+    renamed = rows.withColumnsRenamed({"snapshot_date": "last_seen", "price": "listing_price"})
+    return upsert_writer(warehouse, CURRENT_LISTINGS, renamed)
 
 
 def weekly_occupancy_writer(warehouse: Warehouse, calendar: DataFrame, listings: DataFrame) -> DataStreamWriter:
@@ -154,7 +155,8 @@ def _changed_nights(months: DataFrame) -> DataFrame:
 
     def closes_snapshot(seen: Column, index: Column) -> Column:
         following = F.get("sightings", index + 1)
-        return following.isNull() | (following["date"] != seen["date"]) | (following["snapshot_date"] != seen["snapshot_date"])
+        continues = (following["date"] == seen["date"]) & (following["snapshot_date"] == seen["snapshot_date"])
+        return following.isNull() | ~continues
 
     observed = months.select("listing_id", "month_start", F.filter("sightings", closes_snapshot).alias("observed"))
     before, now, after = (F.get("observed", F.col("index") + step) for step in (-1, 0, 1))

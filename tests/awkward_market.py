@@ -20,6 +20,8 @@ _STORED_SNAPSHOTS = [date(2025, 3, 9), date(2025, 6, 12), date(2025, 9, 14), dat
 _STRETCHES = [date(2025, 6, 10), date(2025, 10, 29), date(2025, 12, 29), date(2026, 3, 13), date(2026, 4, 27)]
 _DAYS = [first + timedelta(days=offset) for first in _STRETCHES for offset in range(6)]
 _TIMES = [datetime(2026, 3, 15, 23, 30, tzinfo=timezone.utc) + timedelta(hours=hours) for hours in (0, 2, 3, 30, 400)]
+_AMENITIES = ["[]", '["Wifi", "wifi", "Wifi"]', '["Caf\\u00e9", "Wifi", ""]']
+_BAD_AMENITIES = ['["Wifi", "Kit', '["Wifi", 1]', "[null]", "{}"]
 _BAD_CELLS = [None, "", " ", "NA", "nan", "Nan", "12d", "1.5", "0x1F", "inf", "4,5", "1e999", "2026-02-30", "T"]
 
 
@@ -66,9 +68,7 @@ class _Maker(Random):
             "accommodates": self.any_of(0, 1, 2, 2, 4, 6),
             "bedrooms": self.any_of(1.0, 2.0),
             "bathrooms_text": self.any_of("1 bath"),
-            "amenities": self.any_of(
-                "[]", '["Wifi", "wifi", "Wifi"]', '["Caf\\u00e9", "Wifi", ""]', '["Wifi", "Kit', '["Wifi", 1]', "[null]", "{}"
-            ),
+            "amenities": self.any_of(*_AMENITIES, *_BAD_AMENITIES),
             "price": self.any_of(0.0, 50.0, 80.5, 120.0, 9000.0),
             "minimum_nights": self.any_of(0, 1, 2, 3, 31),
             "number_of_reviews": self.any_of(-1, 0, 3, 40, 200),
@@ -157,7 +157,8 @@ class _Maker(Random):
 
     def event_page(self, page_id: int) -> tuple:
         def stamp():
-            moment = f"{self.choice(_DAYS)}T{self.choice(['00:30', '23:30'])}:00{self.choice(['Z', '+02:00', '-05:30', ''])}"
+            parts = _DAYS, ["00:30", "23:30"], ["Z", "+02:00", "-05:30", ""]
+            moment = "{}T{}:00{}".format(*map(self.choice, parts))
             return self.any_of(*[moment] * 12, "", "soon", "2026-02-30T10:00:00Z")
 
         results = [

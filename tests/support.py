@@ -80,7 +80,9 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
     tables = [_normalised(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected)]
     assert tables[0].schema == tables[1].schema, f"{tables[0].schema}\n--- expected ---\n{tables[1].schema}"
     got, wanted = (table.to_pandas(integer_object_nulls=True) for table in tables)
-    pd.testing.assert_frame_equal(got.select_dtypes(exclude=float), wanted.select_dtypes(exclude=float), check_exact=True)
+    pd.testing.assert_frame_equal(
+        got.select_dtypes(exclude=float), wanted.select_dtypes(exclude=float), check_exact=True
+    )
     pd.testing.assert_frame_equal(got.select_dtypes(float), wanted.select_dtypes(float), rtol=1e-9, atol=1e-9)
     assert [column.null_count for column in tables[0].columns] == [column.null_count for column in tables[1].columns]
 
@@ -109,7 +111,8 @@ def executed_plan(rows: DataFrame) -> str:
 
 def _normalised(table: pa.Table) -> pa.Table:
     types = {
-        field.name: _ARROW_TYPES["timestamp"] if pa.types.is_timestamp(field.type) else field.type for field in table.schema
+        field.name: _ARROW_TYPES["timestamp"] if pa.types.is_timestamp(field.type) else field.type
+        for field in table.schema
     }
     exact_first = sorted(types, key=lambda name: pa.types.is_floating(types[name]))
     return table.cast(pa.schema(types)).sort_by([(name, "ascending") for name in exact_first])

@@ -48,8 +48,8 @@ def test_price_quantiles(spark, calendar):
     groups = estimates.price_quantiles(calendar, listings).collect()
     assert len(groups) == 6
     for group in groups:
-        in_group = (rows.date == group.month_start) & ((rows.listing_id == 1) == (group.neighbourhood_cleansed == "Port"))
-        prices = rows[in_group].price.dropna()
+        in_neighbourhood = (rows.listing_id == 1) == (group.neighbourhood_cleansed == "Port")
+        prices = rows[in_neighbourhood & (rows.date == group.month_start)].price.dropna()
         assert group.n_prices == len(prices)
         for share, value in ((0.1, group.p10), (0.5, group.p50), (0.9, group.p90)):
             assert (prices == value).any()

@@ -39,13 +39,19 @@ def page(page_id: int, run: int, window: tuple[int, int], **starts: int) -> tupl
 @pytest.fixture
 def stored_weather(spark, warehouse) -> Warehouse:
     rows = [(9, "historical"), (10, "forecast"), (10, "historical"), (11, "forecast"), (20, "forecast")]
-    warehouse.publish(append(WEATHER, frame(spark, WEATHER, [{"date": march(d), "source": s, "temp_mean": 0} for d, s in rows])))
+    warehouse.publish(
+        append(WEATHER, frame(spark, WEATHER, [{"date": march(d), "source": s, "temp_mean": 0} for d, s in rows]))
+    )
     return warehouse
 
 
 @pytest.fixture
 def stored_events(spark, warehouse) -> Warehouse:
-    rows = [{"event_id": name, "start_date": march(day), "ingested_at": at(1)} for name, day in dict(a=2, b=10, c=12).items()]
+    rows = [
+        {
+            "event_id": name, "start_date": march(day), "ingested_at": at(1)
+        } for name, day in dict(a=2, b=10, c=12).items()
+    ]
     warehouse.publish(append(EVENTS, frame(spark, EVENTS, rows)))
     return warehouse
 
@@ -65,7 +71,9 @@ def test_forecasts_replace_only_forecasts(spark, stored_weather):
     for newly_rejected in (1, 0):
         outcome = weather.ingest_weather(stored_weather, responses)
         assert outcome == weather.WeatherLoad("forecast", "loaded", Period(march(10), march(12)), 2, newly_rejected)
-        assert weather_rows(stored_weather) == [(9, "h", 0), (10, "f", 2), (10, "h", 0), (11, "f", 0), (12, "f", 1), (20, "f", 0)]
+        assert weather_rows(stored_weather) == [
+            (9, "h", 0), (10, "f", 2), (10, "h", 0), (11, "f", 0), (12, "f", 1), (20, "f", 0)
+        ]
         assert bag(stored_weather.read(REJECTED_RESPONSES), "response_id", "reason") == {(3, "invalid_json"): 1}
 
 
@@ -76,7 +84,9 @@ def test_history_starts_at_the_earliest_forecast(spark, stored_weather):
     assert (outcome.period, outcome.rows_loaded) == (Period(march(10), march(19)), 2)
     assert weather_rows(stored_weather) == [(9, "h", 0), (10, "h", 7), (11, "h", 7), (20, "f", 0)]
 
-    assert weather.ingest_weather(stored_weather, responses, "historical", run_date=march(20)).status == "nothing_pending"
+    outcome = weather.ingest_weather(stored_weather, responses, "historical", run_date=march(20))
+    assert outcome.status == "nothing_pending"
+
     weather.ingest_weather(stored_weather, responses, "historical", start=march(9), end=march(9))
     assert weather_rows(stored_weather)[0] == (9, "h", 7)
 
@@ -154,11 +164,17 @@ def test_holiday_years_load_independently(spark, warehouse):
 
 
 def test_an_address_becomes_a_user_once(spark, warehouse):
-    first = [(2, at(1), "Ana", " ana@MAIL.example ", "made-up-secret"), (1, at(2), "Ana B", "ana@mail.example", "made-up-other")]
+    first = [
+        (2, at(1), "Ana", " ana@MAIL.example ", "made-up-secret"), (
+            1, at(2), "Ana B", "ana@mail.example", "made-up-other"
+        )
+    ]
     later = [(3, at(3), "Other", "Ana@mail.example", "made-up-secret"), (4, at(3), "Bo", "bo@mail.example", "short")]
 
     def register(rows) -> dict[int, str]:
-        return dict(signups.register_users(warehouse, frame(spark, SIGNUPS, rows)).select("request_id", "status").collect())
+        return dict(
+            signups.register_users(warehouse, frame(spark, SIGNUPS, rows)).select("request_id", "status").collect()
+        )
 
     assert register(first) == {1: "duplicate", 2: "created"}
     assert register(first + later) == {1: "duplicate", 2: "duplicate", 3: "created", 4: "invalid"}

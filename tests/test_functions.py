@@ -16,7 +16,9 @@ from tests.support import frame, settings
 
 
 def apply(spark, function, values, kind="string"):
-    return [value for (value,) in frame(spark, {"x": kind}, [(x,) for x in values]).select(function(F.col("x"))).collect()]
+    return [
+        value for (value,) in frame(spark, {"x": kind}, [(x,) for x in values]).select(function(F.col("x"))).collect()
+    ]
 
 
 def check(spark, function, cases, kind="string"):
@@ -42,7 +44,9 @@ def test_whole_numbers_keep_every_digit(spark):
         "-9223372036854775808.0": -(2**63),
         "0" * 50 + "7." + "0" * 50: 7,
     }
-    unreadable = ["1.5", "9223372036854775808", "9223372036854775808.0", "7." + "0" * 50 + "1", "1e-999999999", "\t7", "٧"]
+    unreadable = [
+        "1.5", "9223372036854775808", "9223372036854775808.0", "7." + "0" * 50 + "1", "1e-999999999", "\t7", "٧"
+    ]
     check(spark, cells.whole_number, {**readable, **dict.fromkeys(unreadable)})
 
 
@@ -59,7 +63,9 @@ def test_numbers_agree_with_exact_arithmetic_on_all_short_texts(spark, ansi):
 
 def test_flags_dates_and_text(spark):
     check(spark, cells.flag, {"t": True, "f": False, "T": None, "t ": None, "true": None, None: None})
-    bad_dates = ["2025-02-29", "2025-13-01", "2025-6-1", " 2025-06-01", "2025-06-01T00:00", "0000-01-01", "2025-06-01\n"]
+    bad_dates = [
+        "2025-02-29", "2025-13-01", "2025-6-1", " 2025-06-01", "2025-06-01T00:00", "0000-01-01", "2025-06-01\n"
+    ]
     check(spark, cells.iso_date, {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(bad_dates)})
     check(spark, cells.text, {" ": " ", "Nan": "Nan", " NA": " NA", **dict.fromkeys(cells.MISSING_MARKERS)})
 
@@ -89,7 +95,9 @@ def test_durations_and_utc_dates_ignore_the_session_zone(spark, zone):
         spans = frame(spark, {"start": "string", "end": "string"}, list(durations))
         measured = spans.select("*", dates.duration_days(F.col("start"), F.col("end"))).collect()
         assert {(start, end): days for start, end, days in measured} == durations
-        check(spark, dates.utc_date, {datetime(2026, 3, 15, 23, 59, tzinfo=timezone.utc): date(2026, 3, 15)}, "timestamp")
+        check(
+            spark, dates.utc_date, {datetime(2026, 3, 15, 23, 59, tzinfo=timezone.utc): date(2026, 3, 15)}, "timestamp"
+        )
 
 
 def test_haversine(spark):

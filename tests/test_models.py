@@ -48,11 +48,17 @@ def planted_market(tmp_path_factory) -> Path:
         for age, day in enumerate(days):
             log_odds = 2 * (rating - 4) + 0.6 * (day.weekday() in (4, 5)) - rain[day] / 12 - age / 100
             free = random.random() > 1 / (1 + math.exp(-log_odds))
-            calendar.append({"listing_id": listing_id, "date": day, "available": free, "price": level, "snapshot_date": snapshot})
+            calendar.append(
+                {"listing_id": listing_id, "date": day, "available": free, "price": level, "snapshot_date": snapshot}
+            )
     land(folder, LISTINGS, listings)
     land(folder, CALENDAR, calendar + calendar[:500])
     land(folder, WEATHER, [{"date": day, "precipitation_mm": rain[day], "source": "historical"} for day in days])
-    land(folder, EVENTS, [{"event_id": str(n), "start_date": random.choice(days), "phq_attendance": n} for n in range(300)])
+    land(
+        folder, EVENTS, [
+            {"event_id": str(n), "start_date": random.choice(days), "phq_attendance": n} for n in range(300)
+        ]
+    )
     land(folder, HOLIDAYS, [])
     return folder
 
@@ -119,7 +125,9 @@ def test_every_later_night_is_scored_without_its_label(spark, awkward_market):
 def test_unseen_listings_are_priced_better_than_by_the_median(spark, folder):
     predicted = queries.nightly_price_model(spark, folder).toPandas()
     median = run_sql(folder, f"SELECT median(price) FROM {NIGHTS} WHERE price > 0 AND NOT {HELD_OUT}")[0][0].as_py()
-    model_error, median_error = (np.log(guess / predicted.price).abs().mean() for guess in (predicted.predicted_price, median))
+    model_error, median_error = (
+        np.log(guess / predicted.price).abs().mean() for guess in (predicted.predicted_price, median)
+    )
     assert model_error < 0.75 * median_error
 
 
@@ -129,16 +137,22 @@ def test_every_held_out_night_is_priced_without_its_prices(spark, awkward_market
     listings = stored.listings.withColumn("price", F.expr("if(id % 5 = 0, -price, price)"))
     predicted = price.predict_prices(stored.calendar, stored.listings, held_out)
 
-    wanted = f"SELECT listing_id, date, price FROM {NIGHTS} SEMI JOIN listings ON id = listing_id WHERE price > 0 AND {HELD_OUT}"
+    wanted = f"""
+        SELECT listing_id, date, price FROM {NIGHTS} SEMI JOIN listings ON id = listing_id
+        WHERE price > 0 AND {HELD_OUT}"""
     assert_same_rows(predicted.drop("predicted_price"), run_sql(awkward_market, wanted))
     assert predicted.toPandas().predicted_price.between(1, 1e6).all()
     assert_same_rows(predicted.drop("price"), price.predict_prices(calendar, listings, held_out).drop("price"))
 
 
 def test_the_forecast_beats_the_past_mean(spark, folder):
-    truth = f"SELECT neighbourhood_cleansed, date, avg(is_occupied) AS rate, count(*) AS n FROM {DESCRIBED_NIGHTS} GROUP BY ALL"
+    truth = f"""
+        SELECT neighbourhood_cleansed, date, avg(is_occupied) AS rate, count(*) AS n
+        FROM {DESCRIBED_NIGHTS} GROUP BY ALL"""
     days = queries.neighbourhood_occupancy_forecast(spark, folder).toPandas().merge(run_sql(folder, truth).to_pandas())
-    model_error, baseline_error = (((days[rate] - days.rate).abs() * days.n).sum() for rate in ("forecast_rate", "baseline_rate"))
+    model_error, baseline_error = (
+        ((days[rate] - days.rate).abs() * days.n).sum() for rate in ("forecast_rate", "baseline_rate")
+    )
     assert model_error < baseline_error
 
 
@@ -147,7 +161,8 @@ def test_the_forecast_covers_each_known_neighbourhood_and_ignores_the_future(spa
     forecasts = forecast.forecast_occupancy(stored.calendar, stored.listings, start)
 
     baselines = f"""
-        SELECT neighbourhood_cleansed, DATE '{start}' + unnest(range(14))::INT AS date, avg(is_occupied) AS baseline_rate
+        SELECT neighbourhood_cleansed, DATE '{start}' + unnest(range(14))::INT AS date,
+               avg(is_occupied) AS baseline_rate
         FROM {DESCRIBED_NIGHTS} n WHERE n.date < '{start}' AND neighbourhood_cleansed IS NOT NULL GROUP BY 1"""
     assert_same_rows(forecasts.drop("forecast_rate"), run_sql(awkward_market, baselines))
     assert forecasts.toPandas().forecast_rate.between(0, 1).all()
@@ -180,7 +195,9 @@ def test_a_recommended_price_follows_demand_and_competitors(spark):
         "unknown": (-0.5, None, None),
     }
     demand = frame(spark, columns, [(index, *night) for index, night in enumerate(nights.values())])
-    advice = recommendation.best_prices(demand.withColumns({"date": F.lit(date(2026, 1, 1)), "n_nearby": F.lit(9)}), 1.6)
+    advice = recommendation.best_prices(
+        demand.withColumns({"date": F.lit(date(2026, 1, 1)), "n_nearby": F.lit(9)}), 1.6
+    )
     best = dict(zip(nights, advice.orderBy("listing_id").collect()))
 
     assert best["undercut"].recommended_price < best["usual"].recommended_price < best["in demand"].recommended_price

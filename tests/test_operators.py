@@ -55,7 +55,9 @@ def test_a_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark, how):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.shuffle.partitions": "64",
     }
-    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 999))
+    rows = spark.range(60_000, numPartitions=8).withColumn(
+        "key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 999)
+    )
     dimension = spark.range(2000).groupBy((F.col("id") % 999).alias("key")).count()
     with settings(spark, small_cluster):
         assert "skew=true" in executed_plan(keyed.lookup(rows, dimension, "key", how).agg(F.max(F.hash("*"))))
@@ -81,7 +83,9 @@ def test_exact_quantiles(spark):
         (group, *(sorted(values)[max(math.ceil(share * len(values)), 1) - 1] for share in shares.values()))
         for group, values in groups.items()
     ]
-    assert bag(exact_quantiles(frame(spark, {"g": "string", "v": "double"}, rows), ["g"], "v", shares)) == Counter(expected)
+    assert bag(
+        exact_quantiles(frame(spark, {"g": "string", "v": "double"}, rows), ["g"], "v", shares)
+    ) == Counter(expected)
 
 
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
@@ -114,7 +118,9 @@ def test_each_close_point_is_aggregated_exactly_once(spark, scattered_sites, cro
 
 def test_a_crowd_does_not_yield_all_pairs(spark):
     random = Random(4)
-    crowd = frame(spark, SITES, [(site, 41.4 + random.gauss(0, 1e-5), 2.2 + random.gauss(0, 1e-5)) for site in range(30_000)])
+    crowd = frame(
+        spark, SITES, [(site, 41.4 + random.gauss(0, 1e-5), 2.2 + random.gauss(0, 1e-5)) for site in range(30_000)]
+    )
     assert spatial.matches_within(crowd, crowd, 100.0, {"site": F.min}).count() == 30_000
 
 
@@ -133,7 +139,9 @@ def test_nearest(spark, scattered_sites, crowd):
 
 def test_a_preview_shows_stored_rows_as_json(spark):
     moment = datetime(2026, 3, 16, 2, 0, 0, 123456, tzinfo=timezone.utc)
-    rows = frame(spark, {"id": "bigint", "at": "timestamp", "note": "string"}, [(2**62 + n, moment, None) for n in range(9)])
+    rows = frame(
+        spark, {"id": "bigint", "at": "timestamp", "note": "string"}, [(2**62 + n, moment, None) for n in range(9)]
+    )
 
     shown = {position: json.loads(text) for position, text in profiling.preview(rows.repartition(3)).collect()}
 

@@ -87,11 +87,15 @@ def test_accepted_and_rejected_rows_make_up_the_input(spark, warehouse, awkward_
 def test_a_rebuild_reports_the_rows_before_and_after_the_id_filter(spark, warehouse):
     listings = frame(spark, RAW_LISTINGS, [{"id": "1", "price": "on request", "snapshot_date": day} for day in BOTH])
     cells = [("1", "7"), (" 1 ", "7"), ("2", "8"), ("1", "x")]
-    reviews = [{"listing_id": listing, "id": id, "date": "2025-01-01", "snapshot_date": AUTUMN} for listing, id in cells]
+    reviews = [
+        {"listing_id": listing, "id": id, "date": "2025-01-01", "snapshot_date": AUTUMN} for listing, id in cells
+    ]
 
     counts = snapshots.rebuild_table(warehouse, REVIEWS, frame(spark, RAW_REVIEWS, reviews), listings, BOTH)
 
-    assert bag(counts, "snapshot_date", "rows_read", "rows_valid", "rows_kept") == Counter([(AUTUMN, 4, 3, 2), (WINTER, 0, 0, 0)])
+    assert bag(counts, "snapshot_date", "rows_read", "rows_valid", "rows_kept") == Counter(
+        [(AUTUMN, 4, 3, 2), (WINTER, 0, 0, 0)]
+    )
     assert warehouse.read(REVIEWS).count() == 2
 
 
@@ -100,7 +104,9 @@ def test_replacing_a_snapshot_touches_no_other_and_drops_emptied_dates(spark, wa
         return frame(spark, CALENDAR, [dict(zip(("listing_id", "date", "snapshot_date"), row)) for row in rows])
 
     far = date(2026, 6, 1)
-    warehouse.publish(append(CALENDAR, calendar((1, NIGHT, AUTUMN), (1, NIGHT, WINTER), (1, NEXT_NIGHT, AUTUMN), (1, far, WINTER))))
+    warehouse.publish(
+        append(CALENDAR, calendar((1, NIGHT, AUTUMN), (1, NIGHT, WINTER), (1, NEXT_NIGHT, AUTUMN), (1, far, WINTER)))
+    )
     far_folder = warehouse.folders(CALENDAR)[-1]
     assert calendar_upkeep.replace_snapshot(warehouse, calendar(), AUTUMN) == 0
     assert warehouse.read(CALENDAR).count() == 4

@@ -21,7 +21,9 @@ FIRST, SECOND = date(2025, 9, 14), date(2025, 12, 14)
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_cells_come_back_unchanged_whatever_the_layout(spark, tmp_path, line_end):
-    names = [" a ", 'say "hi", twice', "back\\", '\\"', "two\n\nlines\n", "cr\rlf\r\nend", "#hash", '""', "\U0001f3e0" * 9000]
+    names = [
+        " a ", 'say "hi", twice', "back\\", '\\"', "two\n\nlines\n", "cr\rlf\r\nend", "#hash", '""', "\U0001f3e0" * 9000
+    ]
     rows = [(str(index), name, "unwanted\ntext") for index, name in enumerate([*names, "NA", ""])]
     write_csv(tmp_path, FIRST, ["id", "name", "description"], rows, line_end=line_end)
     write_csv(tmp_path, SECOND, ["name", "price", "id"], [("#first", "$1", "99")], line_end=line_end)
@@ -47,7 +49,9 @@ def test_an_absent_table_is_an_error(spark, tmp_path):
 
 def test_only_valid_json_of_the_declared_shape_is_parsed(spark):
     valid = ['{"a": 1}', ' {\n"b": [{}], "a": 1}\n', "{}"]
-    invalid = [None, "", "null", "7", '[{"a": 1}]', '{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1}]}', "{},{}", "{'a': 1}"]
+    invalid = [
+        None, "", "null", "7", '[{"a": 1}]', '{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1}]}', "{},{}", "{'a': 1}"
+    ]
     bodies = frame(spark, {"text": "string", "body": "string"}, [(text, text) for text in valid + invalid])
     parsed = parse_json(bodies, "body", "struct<a int>")
     assert {text for text, body in parsed.collect() if body is not None} == set(valid)
@@ -62,9 +66,12 @@ def test_unusable_weather_responses_give_a_reason_and_no_rows(spark):
         {"time": ["2026-03-16"], "rain_sum": []},
     ]
     bodies = [*(json.dumps({"daily": daily}) for daily in dailies), '{"daily": {"time": ["2026-03-16"]']
-    parsed = weather_responses.parse_responses(frame(spark, RAW_WEATHER, [(i, NOW, None, b) for i, b in enumerate(bodies)]))
+    parsed = weather_responses.parse_responses(
+        frame(spark, RAW_WEATHER, [(i, NOW, None, b) for i, b in enumerate(bodies)])
+    )
 
-    assert bag(weather_responses.weather_days(parsed), "response_id", "position", "rain_mm", "weather_code", "source") == Counter(
+    days = weather_responses.weather_days(parsed)
+    assert bag(days, "response_id", "position", "rain_mm", "weather_code", "source") == Counter(
         [(0, 0, 1.5, None, "forecast"), (0, 1, None, None, "forecast")]
     )
     assert bag(weather_responses.rejected_responses(parsed), "response_id", "reason") == Counter(
@@ -81,7 +88,9 @@ def test_every_element_of_a_page_is_loaded_or_set_aside(spark):
         None,
     ]
     bodies = [json.dumps({"results": results}), '{"results": [', "{}"]
-    pages = frame(spark, RAW_EVENT_PAGES, [{"page_id": i, "run_at": NOW, "body": body} for i, body in enumerate(bodies)])
+    pages = frame(
+        spark, RAW_EVENT_PAGES, [{"page_id": i, "run_at": NOW, "body": body} for i, body in enumerate(bodies)]
+    )
     parsed = event_pages.parse_pages(pages)
 
     columns = ("position", "start_date", "duration_days", "latitude", "longitude", "labels", "description")

@@ -36,19 +36,24 @@ def test_rows_are_partitioned_and_clustered(spark, warehouse):
 
 def test_a_rewrite_leaves_other_partitions_alone_and_drops_emptied_ones(spark, warehouse):
     warehouse.publish(append(SALES, frame(spark, SALES, [(MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 2), (WEDNESDAY, 3)])))
-    monday_folder, earlier_reader = warehouse.folders(SALES)[0], warehouse.read(SALES)
+    (monday_folder, *other_folders), earlier_reader = warehouse.folders(SALES), warehouse.read(SALES)
 
-    warehouse.publish(warehouse.rewrite(SALES, earlier_reader.where("item = 2"), lambda stored: stored.where("item != 2")))
+    warehouse.publish(
+        warehouse.rewrite(SALES, earlier_reader.where("item = 2"), lambda stored: stored.where("item != 2"))
+    )
 
     assert bag(warehouse.read(SALES)) == Counter([(MONDAY, 1), (WEDNESDAY, 3)])
     assert monday_folder in warehouse.folders(SALES) and len(warehouse.folders(SALES)) == 2
+    assert warehouse.superseded_folders() == other_folders
     assert earlier_reader.count() == 4
 
 
 def test_one_failed_write_keeps_all_changes_invisible(spark, warehouse):
     warehouse.publish(append(SALES, frame(spark, SALES, [(MONDAY, 1)])))
     with pytest.raises(Exception, match="sales.day is required"):
-        warehouse.publish(append(NOTES, frame(spark, NOTES, [("a",)])), overwrite(SALES, frame(spark, SALES, [(None, 2)])))
+        warehouse.publish(
+            append(NOTES, frame(spark, NOTES, [("a",)])), overwrite(SALES, frame(spark, SALES, [(None, 2)]))
+        )
 
     assert bag(reopened(warehouse).read(SALES)) == Counter([(MONDAY, 1)])
     assert reopened(warehouse).read(NOTES).count() == 0
