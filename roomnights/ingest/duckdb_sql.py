@@ -98,13 +98,19 @@ WITH batch AS (
     SELECT {_WEATHER_COLUMNS} FROM ({WEATHER_RESPONSES_FLATTEN}) WHERE source = 'forecast' QUALIFY {_LAST_RESPONSE})
 SELECT * FROM weather ANTI JOIN batch USING (date, source) UNION ALL FROM batch"""
 
-WEATHER_HISTORY_BACKFILL = f"""
-WITH batch AS (
-    SELECT {_WEATHER_COLUMNS} FROM ({WEATHER_RESPONSES_FLATTEN})
-    WHERE source = 'historical'
-      AND date BETWEEN (SELECT min(date) FROM weather WHERE source = 'forecast') AND '2026-04-12'
-    QUALIFY {_LAST_RESPONSE})
-SELECT * FROM weather ANTI JOIN batch USING (date) UNION ALL FROM batch"""
+
+def weather_backfilled(run_date: str) -> str:
+    """The weather table after a historical load on ``run_date``."""
+    return f"""
+    WITH batch AS (
+        SELECT {_WEATHER_COLUMNS} FROM ({WEATHER_RESPONSES_FLATTEN})
+        WHERE source = 'historical' AND date < '{run_date}'
+          AND date >= (SELECT min(date) FROM weather WHERE source = 'forecast')
+        QUALIFY {_LAST_RESPONSE})
+    SELECT * FROM weather ANTI JOIN batch USING (date) UNION ALL FROM batch"""
+
+
+WEATHER_HISTORY_BACKFILL = weather_backfilled("2026-04-13")
 
 _EVENT_COLUMNS = ", ".join(f'"{name}"' for name in EVENTS.columns)
 _EVENT_TYPES = """{"results": [{"id": "varchar", "title": "varchar", "category": "varchar", "description": "varchar",

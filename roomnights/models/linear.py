@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from roomnights.operators.keyed import lookup_groups
@@ -79,5 +79,5 @@ def _summary(name: str) -> Column:
     ).alias(name)
 
 
-def _centred(value: Column, seen) -> Column:
+def _centred(value: Column, seen: Row) -> Column:
     return F.least(F.greatest(F.coalesce(value, F.lit(seen.mean)), F.lit(seen.low)), F.lit(seen.high)) - seen.mean

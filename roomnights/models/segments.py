@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomnights.plans.staging import current_listings
-from roomnights.session import checkpointed, in_parallel
+from roomnights.session import checkpointed
 
 
-def segment_listings(listings: DataFrame, n_segments: int = 6, restarts: int = 3) -> DataFrame:
+def segment_listings(listings: DataFrame, n_segments: int = 6, seed: int = 0) -> DataFrame:
     """Cluster listings by size, price, minimum stay and reviews, all standardised, with k-means.
 
-    A listing without a meaningful value for all four is left out. K-means can settle on a poor
-    solution, so several seeds run side by side and the tightest result is kept.
+    A listing without a meaningful value for all four is left out.
     """
     traits = {
         "guests": F.when(F.col("accommodates") > 0, F.col("accommodates")),
@@ -30,7 +29,6 @@ def segment_listings(listings: DataFrame, n_segments: int = 6, restarts: int = 3
 
     vectors = VectorAssembler(inputCols=list(traits), outputCol="traits").transform(points)
     scaled = StandardScaler(inputCol="traits", outputCol="features", withMean=True).fit(vectors).transform(vectors)
-    attempts = [KMeans(k=n_segments, seed=seed, tol=0.01, predictionCol="segment") for seed in range(restarts)]
-    models = in_parallel(listings.sparkSession, lambda attempt: attempt.fit(scaled), attempts)
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(scaled).select("listing_id", "segment")
+    # The default block solver fails when there are fewer distinct listings than segments.
+    k_means = KMeans(k=n_segments, seed=seed, tol=0.01, maxIter=50, solver="row", predictionCol="segment")
+    return k_means.fit(scaled).transform(scaled).select("listing_id", "segment")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomnights.operators.keyed import lookup
@@ -41,7 +41,7 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    def priority(name: str):
+    def priority(name: str) -> Column:
         return F.xxhash64(F.lit(seed), name)
 
     better_end = F.when(priority("low") <= priority("high"), F.col("low")).otherwise(F.col("high"))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomnights.sources.literals import literal_rows
+
 _ISO_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -53,10 +55,13 @@ def key_audit(rows: DataFrame, key: Sequence[str], ignore: Sequence[str] = ()) -
 
 
 def preview(rows: DataFrame, count: int = 5) -> DataFrame:
-    """Any ``count`` rows as numbered JSON objects. The scan stops as soon as it has enough."""
-    sample = rows.limit(count).agg(F.collect_list(F.to_json(F.struct("*"), _ISO_TIMESTAMPS)).alias("sample"))
-    numbered = sample.select(F.posexplode("sample").alias("index", "row_json"))
-    return numbered.select((F.col("index") + 1).alias("position"), "row_json")
+    """Any ``count`` rows as numbered JSON objects.
+
+    ``take`` opens only as many files as it needs, where a limit inside a plan starts a task for each.
+    """
+    sample = rows.select(F.to_json(F.struct("*"), _ISO_TIMESTAMPS)).take(count)
+    numbered = [(position, text) for position, (text,) in enumerate(sample, 1)]
+    return literal_rows(rows.sparkSession, {"position": "int", "row_json": "string"}, numbered)
 
 
 def label_correlations(frequencies: DataFrame) -> DataFrame:

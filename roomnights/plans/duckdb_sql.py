@@ -12,7 +12,7 @@ from roomnights.duckdb_sql import (
     metres,
     typed,
 )
-from roomnights.ingest.duckdb_sql import EVENTS_INGEST, WEATHER_FORECAST_INGEST, WEATHER_HISTORY_BACKFILL
+from roomnights.ingest.duckdb_sql import EVENTS_INGEST, WEATHER_FORECAST_INGEST, weather_backfilled
 from roomnights.schemas import REVIEWS
 
 LISTINGS_LATEST = f"""
@@ -93,7 +93,7 @@ FROM ({OCCUPANCY_FEATURES}) GROUP BY ALL"""
 NIGHTLY_REFRESH = _over(
     _over(
         _FEATURE_TOTALS,
-        weather=_over(WEATHER_HISTORY_BACKFILL, weather=WEATHER_FORECAST_INGEST),
+        weather=_over(weather_backfilled("2026-03-16"), weather=WEATHER_FORECAST_INGEST),
         city_events=EVENTS_INGEST,
     ),
     raw_weather="FROM raw_weather WHERE fetched_at < TIMESTAMPTZ '2026-03-16 02:30:00Z'",

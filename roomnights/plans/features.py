@@ -126,21 +126,25 @@ def exploration_dataset(stored: MarketData, period: Period = EXPLORATION_PERIOD)
     Weather is not reduced to its best source, so a row repeats for each weather row of its date,
     and ``listing_id`` is null when the listings table does not know the id.
     """
-    staged = stage(stored)
+    staged = stage_for_exploration(stored)
     calendar = staged.calendar.where(period.contains()).select(*NIGHT, "is_occupied")
     described = lookup(
         calendar.withColumnRenamed("listing_id", "calendar_id"),
         staged.listings.select(*LISTING_FEATURES),
         [F.col("calendar_id") == F.col("listing_id")],
     )
-    return with_explored_days(described, stored, period).select(*EXPLORATION_COLUMNS)
+    return with_explored_days(described, staged, period).select(*EXPLORATION_COLUMNS)
 
 
-def with_explored_days(rows: DataFrame, stored: MarketData, period: Period) -> DataFrame:
+def stage_for_exploration(stored: MarketData) -> MarketData:
+    """The staging models, except that every weather row is kept."""
+    return stage(stored)._replace(weather=stored.weather)
+
+
+def with_explored_days(rows: DataFrame, staged: MarketData, period: Period) -> DataFrame:
     """Add the analysts' date columns, repeating a row per weather row and holiday of its date."""
-    staged = stage(stored)
     events = daily_events(staged.events.where(period.contains("start_date"))).select("date", *_EXPLORED_EVENTS)
     days = period.days(rows.sparkSession).join(F.broadcast(events), "date", "left").fillna(0)
-    weather = broadcast_if_few(stored.weather.where(period.contains()).select("date", *_EXPLORED_WEATHER))
+    weather = broadcast_if_few(staged.weather.where(period.contains()).select("date", *_EXPLORED_WEATHER))
     dated = rows.join(F.broadcast(days.withColumns(date_parts("date"))), "date").join(weather, "date", "left")
     return with_holiday_rows(dated, staged.holidays, period)

@@ -12,6 +12,7 @@ from roomnights.ingest.weather import ingest_weather
 from roomnights.plans import build, days, features, history, nightly, pricing_features, staging
 from roomnights.plans.staging import read_market
 from roomnights.schemas import CALENDAR, EVENTS, LISTINGS, RAW_EVENT_PAGES, RAW_REVIEWS, RAW_WEATHER, REVIEWS, WEATHER
+from roomnights.session import in_parallel
 from roomnights.sources.tables import read_table, read_tables
 from roomnights.sources.warehouse import Warehouse
 
@@ -62,8 +63,8 @@ def occupancy_features_incremental(spark: SparkSession, folder: str) -> DataFram
     """The dates of the feature table that are rewritten after loading the landed forecasts and events."""
     warehouse = Warehouse.scratch(spark, folder)
     build.build_features_by_date(warehouse)
-    ingest_weather(warehouse, read_table(spark, folder, RAW_WEATHER))
-    ingest_events(warehouse, read_table(spark, folder, RAW_EVENT_PAGES))
+    inputs = {ingest_weather: RAW_WEATHER, ingest_events: RAW_EVENT_PAGES}
+    in_parallel(spark, lambda ingest: ingest(warehouse, warehouse.require(inputs[ingest])), inputs)
     return build.refresh_changed_dates(warehouse)
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from roomnights.functions import cells
 from roomnights.market import EXPLORATION_PERIOD, Period
 from roomnights.operators.profiling import null_profile
-from roomnights.plans.features import EXPLORATION_COLUMNS, LISTING_FEATURES, with_explored_days
-from roomnights.plans.staging import MarketData, stage
+from roomnights.plans.features import EXPLORATION_COLUMNS, LISTING_FEATURES, stage_for_exploration, with_explored_days
+from roomnights.plans.staging import MarketData
 from roomnights.schemas import Table
 
 
@@ -83,12 +83,12 @@ def exploration_nulls(stored: MarketData, period: Period = EXPLORATION_PERIOD) -
     Each of its columns depends either on the listing or on the date, so it is enough to know how
     many rows every listing and every date has.
     """
-    staged = stage(stored)
+    staged = stage_for_exploration(stored)
     calendar = staged.calendar.where(period.contains()).select("listing_id", "date", "is_occupied")
     day_columns = [name for name in EXPLORATION_COLUMNS if name not in LISTING_FEATURES]
-    by_date = with_explored_days(calendar.groupBy("date", "is_occupied").count(), stored, period)
+    by_date = with_explored_days(calendar.groupBy("date", "is_occupied").count(), staged, period)
     by_listing = (
-        with_explored_days(calendar, stored, period)
+        with_explored_days(calendar, staged, period)
         .groupBy(F.col("listing_id").alias("calendar_id"))
         .count()
         .join(staged.listings, F.col("calendar_id") == F.col("listing_id"), "left")

@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 @dataclass(frozen=True)
@@ -38,13 +37,13 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` this table's columns, order and types. A null in a required column fails the job."""
-        return rows.select(*(self._conformed(name).alias(name) for name in self.columns))
+        return rows.selectExpr(*map(self._conformed, self.columns))
 
-    def _conformed(self, name: str) -> Column:
-        value = F.col(name).cast(self.columns[name])
+    def _conformed(self, name: str) -> str:
+        value = f"CAST(`{name}` AS {self.columns[name]})"
         if name in self.required:
-            return F.coalesce(value, F.raise_error(f"{self.name}.{name} is required"))
-        return value
+            value = f"coalesce({value}, raise_error('{self.name}.{name} is required'))"
+        return f"{value} AS `{name}`"
 
 
 LISTINGS = Table(

@@ -69,13 +69,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may go without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="roomnights-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    folder = tempfile.mkdtemp(prefix="roomnights-")
+    context.setCheckpointDir(folder)
     return folder
 
 
@@ -85,9 +84,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
+
+    Unlike ``DataFrame.checkpoint``, a table tells the planner its true size. Estimates that are carried
+    over multiply with every join, and after a dozen iterations take minutes just to work out.
+    """
+    path = scratch_folder(rows.sparkSession, "checkpoint")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomnights.duckdb_sql import CURRENT_LISTINGS, DESCRIBED_NIGHTS, NIGHTS
-from roomnights.models import forecast, occupancy, price, queries, recommendation
+from roomnights.models import forecast, occupancy, price, queries, recommendation, segments
 from roomnights.plans.features import NightlyFeatures
 from roomnights.plans.staging import read_market
 from roomnights.schemas import CALENDAR, EVENTS, HOLIDAYS, LISTINGS, WEATHER
@@ -184,6 +184,15 @@ def test_segments_are_tight(spark, folder):
     assert distances[range(len(points)), segments].sum() <= 0.5 * (points.to_numpy() ** 2).sum()
 
 
+@pytest.mark.parametrize("prices", [[], [50], [50, 50], [50, 50, 900, 0, None]])
+def test_few_listings_are_still_segmented(spark, prices):
+    traits = {"accommodates": 2, "minimum_nights": 1, "number_of_reviews": 0, "snapshot_date": date(2025, 6, 12)}
+    listings = frame(spark, LISTINGS, [{"id": index, "price": value, **traits} for index, value in enumerate(prices)])
+    labels = [row.segment for row in segments.segment_listings(listings).collect()]
+    usable = [value for value in prices if value]
+    assert len(labels) == len(usable) and len(set(labels)) == len(set(usable))
+
+
 def test_a_recommended_price_follows_demand_and_competitors(spark):
     columns = {"listing_id": "bigint", "log_odds": "double", "current_price": "double", "nearby_price": "double"}
     nights = {

@@ -102,6 +102,11 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     assert connected_components(frame(spark, EDGES)).count() == 0
 
 
+def test_a_very_long_chain_is_one_component(spark):
+    chain = spark.range(200_000).select("id", F.col("id") + 1)
+    assert bag(connected_components(chain).groupBy("component").count()) == {(0, 200_001): 1}
+
+
 @pytest.mark.parametrize("crowd", [10_000, 12])
 def test_each_close_point_is_aggregated_exactly_once(spark, scattered_sites, crowd):
     groups: dict[tuple, list[int]] = {}
