@@ -80,13 +80,21 @@ def booking_curve(calendar: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def rolling_rates(calendar: DataFrame, lengths: Sequence[int] = (7, 28)) -> DataFrame:
-    """Each night with the listing's nights and occupancy in the calendar days before it."""
-    by_day = Window.partitionBy("listing_id").orderBy("day")
+    """Each night with the listing's nights and occupancy in the calendar days before it.
+
+    A period is the difference of two running totals; a sliding frame would be summed anew for each row.
+    """
+
+    def until(total: Column, days_before: int) -> Column:
+        frame = Window.partitionBy("listing_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -days_before)
+        return F.coalesce(total.over(frame), F.lit(0))
+
     columns = []
     for length in lengths:
-        before = by_day.rangeBetween(-length, -1)
-        columns.append(F.count("*").over(before).alias(f"nights_{length}d"))
-        columns.append(F.avg("is_occupied").over(before).alias(f"rate_{length}d"))
+        n_nights, n_occupied = (
+            until(total, 1) - until(total, length + 1) for total in (F.count("*"), F.sum("is_occupied"))
+        )
+        columns += [n_nights.alias(f"nights_{length}d"), F.try_divide(n_occupied, n_nights).alias(f"rate_{length}d")]
     return nights(calendar).withColumn("day", F.unix_date("date")).select(*NIGHT, "is_occupied", *columns)
 
 
