@@ -12,6 +12,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,19 @@ _CORNERS = tuple(itertools.product((0, 1), repeat=len(_AXES)))
 _MILLIMETRE = 0.001
 
 
+class _Cubes(NamedTuple):
+    """Centres and the positions of points, each with a ``cube`` in which it meets the other side."""
+
+    centres: DataFrame
+    positions: DataFrame
+
+    def union(self, other: _Cubes | None) -> _Cubes:
+        return self if other is None else _Cubes(*map(DataFrame.unionByName, self, other))
+
+    def without_boxes(self) -> _Cubes:
+        return _Cubes(*(side.drop("low", "high") for side in self))
+
+
 def aggregate_within(
     centres: DataFrame,
     points: DataFrame,
@@ -61,32 +75,20 @@ def matches_within(
     """The rows that ``aggregate_within`` aggregates: a centre's position with a group of merged points.
 
     Each point within the radius is in exactly one of the centre's groups, and the points of a group
-    are within the radius of each other. A centre takes a crowd as one group if its bounding box
-    allows that, and otherwise tries the eight parts of the box in the same way.
+    are within the radius of each other. Outside crowds, a group is the points at one position.
     """
     limit, place = chord_m(radius_m), [*POSITION, *kind]
-    seeking = _in_own_cube(centres, limit, kind)
-    offered = _in_reaching_cubes(checkpointed(_merged(points, [*place, *by], merge)), limit, kind)
+    merged = checkpointed(_merged(points, [*place, *by], merge))
     output = [*(F.col(f"centre_{name}").alias(name) for name in place), *by, *merge]
+    grid = _Cubes(_in_own_cube(centres, limit, kind), _in_reaching_cubes(merged.select(place).distinct(), limit, kind))
 
-    found = []
-    while not (crowds := _crowds(offered, crowd)).isEmpty():
-        crowds = checkpointed(crowds)
-        found.append(_pairs(seeking, offered.join(crowds, "cube", "left_anti"), limit, kind).select(output))
-
-        offered = checkpointed(offered.join(crowds, "cube"))
-        seeking = checkpointed(seeking.join(crowds, "cube").where(_nearest_in_box() <= limit))
-        takes_all = (_farthest_in_box() <= limit) & (_box_diagonal() <= limit)
-        whole = _merged(offered, ["cube", *kind, *by], merge)
-        found.append(lookup(seeking.where(takes_all), whole, "cube", "inner").where(_same(kind)).select(output))
-
-        seeking = seeking.where(~takes_all).drop("low", "high")
-        offered = lookup(offered, seeking.select("cube").distinct(), "cube", "left_semi")
-        offered = offered.withColumn("cube", F.xxhash64("cube", *map(_box_half, _AXES))).drop("low", "high")
-        parts = [F.xxhash64("cube", *map(F.lit, corner)) for corner in _CORNERS]
-        seeking = seeking.withColumn("cube", F.explode(F.array(*parts)))
-
-    return reduce(DataFrame.unionByName, found, _pairs(seeking, offered, limit, kind).select(output))
+    sparse, whole = _divide_crowds(grid, limit, crowd)
+    if whole is None:
+        return _pairs(grid.centres, _in_reaching_cubes(merged, limit, kind), limit, kind).select(output)
+    singly = _pairs(sparse.centres, sparse.positions.join(merged, place), limit, kind)
+    groups = _merged(whole.positions.join(merged, place), ["cube", *kind, *by], merge)
+    together = lookup(whole.centres, groups, "cube", "inner").where(_same(kind))
+    return singly.select(output).unionByName(together.select(output))
 
 
 def nearest(
@@ -135,6 +137,32 @@ def nearest(
     return reduce(DataFrame.unionByName, found, search(centres, radius_m)).drop("position")
 
 
+def _divide_crowds(cubes: _Cubes, limit: float, crowd: int) -> tuple[_Cubes, _Cubes | None]:
+    """Cubes that are sparse enough to search point by point, and crowded ones that their centres take whole.
+
+    A centre takes a crowd whole if the crowd's bounding box allows that. Otherwise it goes on to the
+    eight parts of the box, which are divided in the same way.
+    """
+    crowds = _crowds(cubes.positions, crowd)
+    if crowds.isEmpty():
+        return cubes, None
+    crowds = checkpointed(crowds)
+    centres = checkpointed(cubes.centres.join(crowds, "cube").where(_nearest_in_box() <= limit))
+    positions = checkpointed(cubes.positions.join(crowds, "cube"))
+
+    takes_all = (_farthest_in_box() <= limit) & (_box_diagonal() <= limit)
+    undecided = centres.where(~takes_all)
+    wanted = lookup(positions, undecided.select("cube").distinct(), "cube", "left_semi")
+    all_parts = F.array(*(F.xxhash64("cube", *map(F.lit, corner)) for corner in _CORNERS))
+    own_part = F.xxhash64("cube", *map(_box_half, _AXES))
+    parts = _Cubes(undecided.withColumn("cube", F.explode(all_parts)), wanted.withColumn("cube", own_part))
+
+    sparse = _Cubes(*(side.join(crowds, "cube", "left_anti") for side in cubes))
+    whole = _Cubes(centres.where(takes_all), positions)
+    sparse_parts, whole_parts = _divide_crowds(parts.without_boxes(), limit, crowd)
+    return sparse.union(sparse_parts), whole.union(whole_parts)
+
+
 def _merged(rows: DataFrame, key: Sequence[str], merge: Mapping[str, Callable[[str], Column]]) -> DataFrame:
     return rows.groupBy(*key).agg(*(aggregate(name).alias(name) for name, aggregate in merge.items()))
 
@@ -172,10 +200,10 @@ def _same(kind: Sequence[str]) -> Column:
 
 
 def _crowds(offered: DataFrame, crowd: int) -> DataFrame:
-    """The cubes with more than ``crowd`` positions, and the ``low`` and ``high`` corner of the box around them."""
+    """The cubes with more than ``crowd`` rows, and the ``low`` and ``high`` corner of the box around them."""
     low = F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("low")
     high = F.struct(*(F.max(axis).alias(axis) for axis in _AXES)).alias("high")
-    cubes = offered.select("cube", *_AXES).distinct().groupBy("cube").agg(F.count("*").alias("size"), low, high)
+    cubes = offered.groupBy("cube").agg(F.count("*").alias("size"), low, high)
     return cubes.where(F.col("size") > crowd).drop("size")
 
 

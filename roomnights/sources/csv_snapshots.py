@@ -19,7 +19,14 @@ _FOLDER_PREFIX = "snapshot_date="
 
 # RFC 4180: cells may span lines, a quote is escaped by doubling it, and a backslash is just text.
 # Each file's header is checked, so a stray file fails the read instead of shifting columns.
-_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False, "lineSep": "\n"}
+_CSV_OPTIONS = {
+    "header": True,
+    "enforceSchema": False,
+    "multiLine": True,
+    "lineSep": "\n",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def snapshot_folder(folder: str, snapshot: date) -> str:

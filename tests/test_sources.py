@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections import Counter
 from datetime import date, datetime, timezone
@@ -35,6 +36,13 @@ def test_csv_cells_come_back_unchanged_whatever_the_layout(spark, tmp_path, line
     assert bag(read, "id", "name", "price", "snapshot_date") == Counter([*expected, ("99", "#first", "$1", SECOND)])
 
 
+def test_every_short_run_of_special_characters_survives(spark, tmp_path):
+    texts = ["".join(parts) for length in range(1, 5) for parts in itertools.product('"\\,\n\r \0#a', repeat=length)]
+    write_csv(tmp_path, FIRST, ["name", "id", "host_name"], [(text, index, text) for index, text in enumerate(texts)])
+    read = read_snapshots(spark, str(tmp_path), RAW_LISTINGS)
+    assert bag(read, "id", "name", "host_name") == Counter((str(index), text, text) for index, text in enumerate(texts))
+
+
 def test_csv_parts_with_different_headers_fail_instead_of_shifting_columns(spark, tmp_path):
     write_csv(tmp_path, FIRST, ["id", "name"], [("1", "a")])
     write_csv(tmp_path, FIRST, ["name", "id"], [("b", "2")])
