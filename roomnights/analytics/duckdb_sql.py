@@ -49,7 +49,7 @@ FROM hosts QUALIFY position <= 5"""
 OCCUPANCY_BY_DAY_CONDITIONS = f"""
 WITH features AS MATERIALIZED ({OCCUPANCY_FEATURES_UNIQUE}),
 days AS (SELECT DISTINCT date, total_attendance FROM features),
-judged AS (
+assessed AS (
     SELECT neighbourhood_cleansed, is_occupied, unnest(['weekend', 'holiday', 'rain', 'busy']) AS condition,
            unnest([is_weekend = 1, is_holiday = 1, precipitation_mm > 0,
                    total_attendance > (SELECT avg(total_attendance) FROM days)]) AS holds
@@ -57,7 +57,7 @@ judged AS (
 SELECT neighbourhood_cleansed, condition, count(*) FILTER (holds) AS nights_with,
        count(*) FILTER (NOT holds) AS nights_without, avg(is_occupied) FILTER (holds) AS rate_with,
        avg(is_occupied) FILTER (NOT holds) AS rate_without
-FROM judged GROUP BY ALL"""
+FROM assessed GROUP BY ALL"""
 
 FEATURE_CORRELATIONS = f"WITH features AS MATERIALIZED ({OCCUPANCY_FEATURES}) " + " UNION ALL ".join(
     f"""

@@ -24,8 +24,8 @@ def distinct_listings(calendar: DataFrame) -> DataFrame:
     occupied_listing = F.when(~F.col("available"), F.col("listing_id"))
     return calendar.groupBy("snapshot_date", month_start("date").alias("month_start")).agg(
         F.count("*").alias("n_rows"),
-        F.hll_sketch_estimate(_sketch("listing_id")).alias("listings_estimate"),
-        F.hll_sketch_estimate(_sketch(occupied_listing)).alias("occupied_estimate"),
+        _estimate(_sketch("listing_id")).alias("listings_estimate"),
+        _estimate(_sketch(occupied_listing)).alias("occupied_estimate"),
     )
 
 
@@ -59,9 +59,9 @@ def guest_reach(raw_reviews: DataFrame) -> DataFrame:
     merged = F.hll_union_agg("guests")
     return monthly.select(
         "month_start",
-        F.hll_sketch_estimate("guests").alias("reviewers_month"),
-        F.hll_sketch_estimate(merged.over(by_month.rangeBetween(-11, 0))).alias("reviewers_12m"),
-        F.hll_sketch_estimate(merged.over(by_month)).alias("reviewers_to_date"),
+        _estimate("guests").alias("reviewers_month"),
+        _estimate(merged.over(by_month.rangeBetween(-11, 0))).alias("reviewers_12m"),
+        _estimate(merged.over(by_month)).alias("reviewers_to_date"),
     )
 
 
@@ -82,3 +82,8 @@ def heavy_listings(calendar: DataFrame, share: float = 0.01) -> DataFrame:
 
 def _sketch(values: Column | str) -> Column:
     return F.hll_sketch_agg(values, _HLL_BITS)
+
+
+def _estimate(sketch: Column | str) -> Column:
+    """A sketch that was never merged estimates from the order of its input; merged, only from its content."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -141,21 +141,19 @@ def category_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_load(before: DataFrame, pages: DataFrame, after: DataFrame) -> DataFrame:
+def reconcile_load(before: DataFrame, pages: DataFrame, runs: DataFrame, after: DataFrame) -> DataFrame:
     """Per start date, the rows before a load of ``pages``, those it deleted and added, and those after.
 
-    The middle counts come from the pages and the last from the written table, so a load that
-    went wrong shows as a row that does not add up.
+    The middle counts come from the pages and their ``runs``, the last from the written table, so a
+    load that went wrong shows as a row that does not add up.
     """
-    parsed = parse_pages(pages)
-    runs = checkpointed(run_statuses(parsed))
 
     def rows_per_date(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("start_date").agg(F.count("*").alias(name), F.sum("phq_attendance").alias("attendance"))
 
     counts = (
         rows_per_date(before, "rows_before")
-        .join(rows_per_date(applied_events(parsed, runs), "rows_added"), "start_date", "full")
+        .join(rows_per_date(applied_events(parse_pages(pages), runs), "rows_added"), "start_date", "full")
         .drop("attendance")
         .join(rows_per_date(after, "rows_after"), "start_date", "full")
         .join(F.broadcast(cleared_dates(runs)), "start_date", "left")

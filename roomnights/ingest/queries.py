@@ -148,9 +148,11 @@ def events_history_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """What reloading the event history from the latest historical fetch changes on each date."""
     pages = read_table(spark, folder, RAW_EVENT_PAGES)
     warehouse = Warehouse.scratch(spark, folder)
+    known_runs = warehouse.read(events.EVENT_RUNS)
     before = warehouse.read(EVENTS)
     events.ingest_events(warehouse, pages, HISTORICAL)
-    return events.reconcile_load(before, events.pages_to_load(pages, HISTORICAL), warehouse.read(EVENTS))
+    runs = warehouse.read(events.EVENT_RUNS).subtract(known_runs)
+    return events.reconcile_load(before, events.pages_to_load(pages, HISTORICAL), runs, warehouse.read(EVENTS))
 
 
 def events_upsert_by_id(spark: SparkSession, folder: str) -> DataFrame:

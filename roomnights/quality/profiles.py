@@ -30,13 +30,13 @@ def cell_quality(raw: DataFrame, table: Table) -> DataFrame:
         *(F.when(F.col("column_name").isin(names), read(cell).isNotNull()) for read, names in columns_by_reader.items())
     )
     verdict = F.when(cells.is_missing(cell), "missing").when(has_value, "readable").otherwise("unreadable")
-    judged = (
+    assessed = (
         raw.unpivot("snapshot_date", typed_columns, "column_name", "cell")
         .groupBy("snapshot_date", "column_name", "cell")
         .count()
         .withColumn("verdict", verdict)
     )
-    return judged.groupBy("snapshot_date", "column_name").agg(
+    return assessed.groupBy("snapshot_date", "column_name").agg(
         *(
             F.sum(F.when(F.col("verdict") == kind, F.col("count")).otherwise(0)).alias(f"n_{kind}")
             for kind in ("missing", "readable", "unreadable")

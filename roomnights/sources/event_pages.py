@@ -89,8 +89,8 @@ def rejected_events(parsed: DataFrame) -> DataFrame:
         .when(event["id"].isNull(), "missing_id")
         .when(~is_loadable(event), "bad_start")
     )
-    judged = _elements(parsed).withColumns({"reason": reason, "event_json": F.to_json(event)})
-    return judged.where(F.col("reason").isNotNull()).select(*REJECTED_EVENTS.columns)
+    assessed = _elements(parsed).withColumns({"reason": reason, "event_json": F.to_json(event)})
+    return assessed.where(F.col("reason").isNotNull()).select(*REJECTED_EVENTS.columns)
 
 
 def _elements(parsed: DataFrame) -> DataFrame:

@@ -6,9 +6,12 @@ import importlib
 import importlib.util
 
 import pytest
+from pyspark.sql import functions as F
 
 from roomnights.catalogue import library_queries
-from tests.support import assert_same_rows, run_sql
+from roomnights.schemas import STORED_TABLES
+from roomnights.sources.tables import read_table
+from tests.support import assert_same_rows, bag, run_sql
 
 QUERIES = library_queries()
 
@@ -34,6 +37,15 @@ def test_on_the_sample_tables(spark, data_dir, name):
     assert_same_rows(QUERIES[name](spark, str(folder)), run_sql(folder, statement_for(name)))
 
 
+def test_previews_show_five_stored_rows_of_each_table(spark, awkward_market):
+    previews = QUERIES["table_previews"](spark, str(awkward_market))
+    for table in STORED_TABLES:
+        shown = previews.where(F.col("table_name") == table.name)
+        rows = shown.select(F.from_json("row_json", table.ddl).alias("row")).select("row.*")
+        assert sorted(row.position for row in shown.collect()) == [1, 2, 3, 4, 5]
+        assert bag(rows) <= bag(read_table(spark, str(awkward_market), table))
+
+
 def test_only_models_estimates_and_previews_lack_a_statement():
     for name in QUERIES.keys() - STATED:
         assert ".models." in QUERIES[name].__module__ or name.startswith("approx_") or name == "table_previews"

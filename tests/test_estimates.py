@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roomnights.analytics import estimates
 from roomnights.schemas import LISTINGS, RAW_REVIEWS
-from tests.support import frame
+from tests.support import bag, frame
 
 
 def close(exact: int):
@@ -42,6 +42,12 @@ def test_distinct_listings(calendar):
         assert month.occupied_estimate == close(exact[exact.available.eq(False)].listing_id.nunique())
 
 
+def test_order_and_copies_do_not_move_a_distinct_count(calendar):
+    arrangements = calendar.coalesce(1), calendar.orderBy("price").coalesce(1), calendar.union(calendar)
+    first, *others = (bag(estimates.distinct_listings(rows).drop("n_rows")) for rows in arrangements)
+    assert others == [first, first]
+
+
 def test_price_quantiles(spark, calendar):
     listings = frame(spark, LISTINGS, [{"id": 1, "neighbourhood_cleansed": "Port", "snapshot_date": date(2025, 1, 1)}])
     rows = calendar.toPandas()

@@ -216,6 +216,15 @@ def test_a_recommended_price_follows_demand_and_competitors(spark):
     assert best["usual"].expected_revenue == pytest.approx(max(revenues))
 
 
+def test_a_planted_price_sensitivity_is_recovered(spark):
+    random = Random(7)
+    prices = [random.uniform(80, 120) for _ in range(60_000)]
+    nights = [(value, int(random.random() < 1 / (1 + math.exp(2.5 * (value / 100 - 1))))) for value in prices]
+    demand = frame(spark, {"current_price": "double", "is_occupied": "int"}, [*nights, (None, 1), (25_000, 1)])
+    demand = demand.selectExpr("*", "100D AS nearby_price", "0.4D AS log_odds", "0.4D AS listing_history")
+    assert recommendation.price_sensitivity(demand) == pytest.approx(2.5, rel=0.1)
+
+
 def test_every_free_night_gets_a_recommendation(spark, awkward_market):
     advice = queries.price_recommendation(spark, str(awkward_market))
 
