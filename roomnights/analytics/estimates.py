@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roomnights.functions import cells
 from roomnights.functions.dates import month_start
-from roomnights.operators.keyed import lookup
+from roomnights.operators.keyed import enrich
 from roomnights.plans.staging import current_listings
 
 # HyperLogLog with 2**14 registers: a standard error of 0.8%, and small counts all but exact.
@@ -34,7 +34,7 @@ def price_quantiles(calendar: DataFrame, listings: DataFrame) -> DataFrame:
     shares = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
     priced = calendar.where(F.col("price").isNotNull()).withColumn("month_start", month_start("date"))
     return (
-        lookup(priced, current_listings(listings, "neighbourhood_cleansed"), "listing_id")
+        enrich(priced, current_listings(listings, "neighbourhood_cleansed"), "listing_id")
         .groupBy("neighbourhood_cleansed", "month_start")
         .agg(
             F.count("*").alias("n_prices"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomnights.functions import cells
-from roomnights.operators.keyed import lookup
+from roomnights.operators.keyed import enrich
 from roomnights.schemas import LISTINGS, Table
 from roomnights.sources.literals import literal_rows
 
@@ -73,7 +73,7 @@ def rejected_rows(raw: DataFrame, table: Table) -> DataFrame:
 def clean_rows(raw: DataFrame, table: Table, ids: DataFrame, snapshots: Sequence[date]) -> DataFrame:
     """The accepted rows of ``snapshots`` that belong to one of the listings in ``ids``."""
     listing = _listing_column(table)
-    return lookup(accepted_rows(_of_snapshots(raw, snapshots), table), ids.toDF(listing), listing, "left_semi")
+    return enrich(accepted_rows(_of_snapshots(raw, snapshots), table), ids.toDF(listing), listing, "left_semi")
 
 
 def load_audit(raw: DataFrame, table: Table, ids: DataFrame, snapshots: Sequence[date]) -> DataFrame:

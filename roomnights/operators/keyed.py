@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# About 100 MB of listing features, the widest rows that are ever broadcast.
+MAX_BROADCAST_ROWS = 500_000
+
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], *extras: Column) -> DataFrame:
     """One whole row per key: the greatest by ``order``, then by the columns in turn, nulls lowest.
@@ -41,6 +44,17 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | list[str] | list[Col
     return rows.join(dimension.hint("rebalance"), on, how)
 
 
+def enrich(rows: DataFrame, dimension: DataFrame, on: str | list[Column], how: str = "left") -> DataFrame:
+    """A ``lookup`` for the largest tables, where it pays to count the dimension first.
+
+    Spark's own limit for broadcasts is cautious. Up to the higher one here ``rows`` are not shuffled at
+    all, and beyond it they are so many that a hot key is sure to be large enough for Spark to split.
+    """
+    if dimension.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(dimension), on, how)
+    return lookup(rows, dimension, on, how)
+
+
 def lookup_groups(rows: DataFrame, groups: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """A ``lookup`` in which null matches null, as it does in a grouping."""
     renamed = {name: f"_group_{name}" for name in key}
@@ -58,6 +72,6 @@ def upsert(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFra
     return without_keys_of(stored, changed, key).unionByName(changed)
 
 
-def broadcast_if_few(rows: DataFrame, limit: int = 100_000) -> DataFrame:
-    """Mark ``rows`` for broadcasting if there are at most ``limit``; beyond that a join shuffles as usual."""
-    return F.broadcast(rows) if rows.limit(limit + 1).count() <= limit else rows
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Mark ``rows`` for broadcasting if a count allows it; otherwise a join shuffles them as usual."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roomnights.functions.dates import date_parts
 from roomnights.market import EXPLORATION_PERIOD, FEATURE_PERIOD, Period
-from roomnights.operators.keyed import broadcast_if_few, lookup
+from roomnights.operators.keyed import broadcast_if_few, enrich
 from roomnights.plans.days import DATE_FEATURES, EVENT_MEASURES, daily_events, day_features
 from roomnights.plans.nights import NIGHT, nights
 from roomnights.plans.staging import STAGED_LISTINGS, MarketData, current_events, stage
@@ -77,7 +77,7 @@ def occupancy_features(staged: MarketData, period: Period = FEATURE_PERIOD) -> D
     ``NightlyFeatures`` is the variant with exactly one row per night.
     """
     calendar = staged.calendar.where(period.contains()).select(*NIGHT, "is_occupied")
-    described = lookup(calendar, staged.listings.select(*LISTING_FEATURES), "listing_id")
+    described = enrich(calendar, staged.listings.select(*LISTING_FEATURES), "listing_id")
     dated = described.join(F.broadcast(day_features(staged, period)), "date")
     return with_holiday_rows(dated, staged.holidays, period).select(*FEATURES.columns)
 
@@ -128,7 +128,7 @@ def exploration_dataset(stored: MarketData, period: Period = EXPLORATION_PERIOD)
     """
     staged = stage_for_exploration(stored)
     calendar = staged.calendar.where(period.contains()).select(*NIGHT, "is_occupied")
-    described = lookup(
+    described = enrich(
         calendar.withColumnRenamed("listing_id", "calendar_id"),
         staged.listings.select(*LISTING_FEATURES),
         [F.col("calendar_id") == F.col("listing_id")],

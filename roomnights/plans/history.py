@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roomnights.operators.keyed import lookup
+from roomnights.operators.keyed import enrich
 from roomnights.operators.timeline import consecutive_dates
 from roomnights.plans.nights import is_occupied
 from roomnights.plans.staging import listings_by_snapshot
@@ -80,7 +80,7 @@ def calendar_as_known(calendar: DataFrame, listings: DataFrame) -> DataFrame:
         F.col("superseded_on").isNull() | (F.col("snapshot_date") < F.col("superseded_on")),
     ]
     rows = calendar.select("listing_id", "date", "snapshot_date", is_occupied().alias("is_occupied"))
-    return lookup(rows, known, in_force).drop("known_id", "superseded_on")
+    return enrich(rows, known, in_force).drop("known_id", "superseded_on")
 
 
 def _comparison(earlier: str, later: str, is_new: bool) -> Column:

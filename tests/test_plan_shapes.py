@@ -7,10 +7,11 @@ import re
 import pytest
 
 from roomnights.catalogue import library_queries
+from roomnights.operators import keyed
 from roomnights.plans.features import occupancy_features
 from roomnights.plans.nights import nights
 from roomnights.plans.staging import current_listings, read_market, stage
-from tests.support import executed_plan, settings
+from tests.support import assert_same_rows, executed_plan, settings
 
 REPORTS = {name: query for name, query in library_queries().items() if re.search("analytics|quality", query.__module__)}
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -35,9 +36,13 @@ def test_the_feature_table_reads_little_of_the_calendar_and_does_not_shuffle_it(
     assert "hashpartitioning(listing_id" not in plan
 
 
-def test_without_broadcasting_listings_the_feature_table_needs_one_shuffled_join(spark, stored):
+def test_too_many_listings_to_broadcast_cost_one_shuffled_join(spark, stored, monkeypatch):
+    expected = occupancy_features(stage(stored)).toArrow()
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_ROWS", stored.holidays.count())
     with settings(spark, NO_BROADCAST):
-        assert final_plan(occupancy_features(stage(stored))).count("SortMergeJoin") == 1
+        features = occupancy_features(stage(stored))
+        assert final_plan(features).count("SortMergeJoin") == 1
+        assert_same_rows(features, expected)
 
 
 def test_occupancy_of_nights_is_one_hash_aggregation(stored):
