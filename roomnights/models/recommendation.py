@@ -27,7 +27,7 @@ PRICE_STEPS = tuple(percent / 100 for percent in range(70, 135, 5))
 _MARKET_WEIGHT = 0.5
 _HALF_WEIGHT_COMPETITORS = 3
 
-# A price this many times above or below the advertised one blocks a date or is a typing error.
+# A price this many times above or below the usual one blocks a date or is a typing error.
 _IMPLAUSIBLE_RATIO = 5.0
 
 
@@ -36,20 +36,12 @@ def recommend_prices(stored: MarketData, period: Period = FEATURE_PERIOD, min_se
 
     The occupancy model gives the night's odds of selling at its fair price, a blend of its own
     price and its competitors'. Asking a premium lowers the log-odds by the premium times
-    ``price_sensitivity``. That is estimated from how dearer listings sell, but hosts ask more
-    precisely where demand is high, which hides much of it. ``min_sensitivity`` is therefore an
+    ``price_sensitivity``. That is estimated from how dearer listings sell, but hosts raise prices
+    where demand is high, which hides much of it. ``min_sensitivity`` is therefore an
     assumed floor, best replaced by the result of a price experiment.
     """
     features = NightlyFeatures.build(stored, period)
-    price, advertised = F.col("price"), F.when(F.col("listing_price") > 0, F.col("listing_price"))
-    ratio = F.coalesce(price / advertised, F.signum(price))
-    plausible = F.when(ratio.between(1 / _IMPLAUSIBLE_RATIO, _IMPLAUSIBLE_RATIO), price)
-    current = F.coalesce(F.when(price > 0, price), advertised)
-    offered = (
-        nights(stored.calendar.where(period.contains()))
-        .join(features.listings, "listing_id", "left")
-        .select(*NIGHT, "is_occupied", "available", current.alias("current_price"), plausible.alias("price"))
-    )
+    offered = _offered_nights(stored.calendar.where(period.contains()), features.listings)
     offered, listings = in_parallel(offered.sparkSession, checkpointed, (offered, features.listings))
 
     model = fit_occupancy(NightlyFeatures(offered, listings, features.days), before=period.end + timedelta(days=1))
@@ -87,8 +79,7 @@ def best_prices(demand: DataFrame, sensitivity: float) -> DataFrame:
     A night without a plausible price starts from its competitors'; without either it gets no advice.
     """
     current, nearby = F.col("current_price"), F.col("nearby_price")
-    implausible = ~F.try_divide(current, nearby).between(1 / _IMPLAUSIBLE_RATIO, _IMPLAUSIBLE_RATIO)
-    start = F.when(implausible | current.isNull(), nearby).otherwise(current)
+    start = F.when(current.isNull() | _far_apart(current, nearby), nearby).otherwise(current)
     market_weight = _MARKET_WEIGHT * F.col("n_nearby") / (F.col("n_nearby") + _HALF_WEIGHT_COMPETITORS)
     fair = F.col("start") * F.coalesce(F.pow(F.try_divide(nearby, "start"), market_weight), F.lit(1.0))
 
@@ -113,3 +104,20 @@ def best_prices(demand: DataFrame, sensitivity: float) -> DataFrame:
             F.lit(sensitivity).alias("price_sensitivity"),
         )
     )
+
+
+def _offered_nights(calendar: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each night with its ``price`` if that is plausible; ``current_price`` falls back to the advertised one."""
+    advertised = F.when(F.col("listing_price") > 0, F.col("listing_price"))
+    plausible = (F.col("price") > 0) & ~_far_apart(F.col("price"), advertised)
+    return (
+        nights(calendar)
+        .join(listings, "listing_id", "left")
+        .withColumn("price", F.when(plausible, F.col("price")))
+        .select(*NIGHT, "is_occupied", "available", "price", F.coalesce("price", advertised).alias("current_price"))
+    )
+
+
+def _far_apart(price: Column, other: Column) -> Column:
+    """Whether both prices are known and too different for both to be meant."""
+    return F.try_divide(price, other).between(1 / _IMPLAUSIBLE_RATIO, _IMPLAUSIBLE_RATIO).eqNullSafe(False)

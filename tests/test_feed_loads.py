@@ -165,9 +165,8 @@ def test_holiday_years_load_independently(spark, warehouse):
 
 def test_an_address_becomes_a_user_once(spark, warehouse):
     first = [
-        (2, at(1), "Ana", " ana@MAIL.example ", "made-up-secret"), (
-            1, at(2), "Ana B", "ana@mail.example", "made-up-other"
-        )
+        (2, at(1), "Ana", " ana@MAIL.example ", "made-up-secret"),
+        (1, at(2), "Ana B", "ana@mail.example", "made-up-other"),
     ]
     later = [(3, at(3), "Other", "Ana@mail.example", "made-up-secret"), (4, at(3), "Bo", "bo@mail.example", "short")]
 

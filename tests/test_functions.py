@@ -16,9 +16,8 @@ from tests.support import frame, settings
 
 
 def apply(spark, function, values, kind="string"):
-    return [
-        value for (value,) in frame(spark, {"x": kind}, [(x,) for x in values]).select(function(F.col("x"))).collect()
-    ]
+    rows = frame(spark, {"x": kind}, [(x,) for x in values])
+    return [value for (value,) in rows.select(function(F.col("x"))).collect()]
 
 
 def check(spark, function, cases, kind="string"):

@@ -54,11 +54,8 @@ def planted_market(tmp_path_factory) -> Path:
     land(folder, LISTINGS, listings)
     land(folder, CALENDAR, calendar + calendar[:500])
     land(folder, WEATHER, [{"date": day, "precipitation_mm": rain[day], "source": "historical"} for day in days])
-    land(
-        folder, EVENTS, [
-            {"event_id": str(n), "start_date": random.choice(days), "phq_attendance": n} for n in range(300)
-        ]
-    )
+    events = [{"event_id": str(n), "start_date": random.choice(days), "phq_attendance": n} for n in range(300)]
+    land(folder, EVENTS, events)
     land(folder, HOLIDAYS, [])
     return folder
 

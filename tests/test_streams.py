@@ -67,11 +67,8 @@ def test_shuffled_batches_and_a_stop_do_not_change_the_result(spark, tmp_path, a
 def test_a_change_that_later_rows_undo_is_withdrawn(spark, tmp_path, warehouse):
     def arrive(*sightings: tuple[int, bool]) -> Counter:
         night = {"listing_id": 1, "date": date(2026, 7, 1)}
-        land(
-            tmp_path, CALENDAR, [
-                {**night, "snapshot_date": date(2026, month, 1), "available": free} for month, free in sightings
-            ]
-        )
+        rows = [{**night, "snapshot_date": date(2026, month, 1), "available": free} for month, free in sightings]
+        land(tmp_path, CALENDAR, rows)
         drain(snapshots.availability_changes_writer(warehouse, stream_table(spark, str(tmp_path), CALENDAR)))
         return bag(warehouse.read(snapshots.AVAILABILITY_CHANGES), "change")
 
