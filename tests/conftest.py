@@ -15,7 +15,8 @@ from tests.awkward_market import write_awkward_market
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]",
+        # Two attempts per task, so that a failed one is retried as it is on a cluster.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "2m",

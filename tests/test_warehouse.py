@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from roomnights.schemas import Table
 from roomnights.sources.tables import read_table
 from roomnights.sources.warehouse import ConcurrentChange, Warehouse, append, overwrite
-from tests.support import bag, frame, land
+from tests.support import assert_same_rows, bag, frame, land
 
 SALES = Table("sales", {"day": "date", "item": "bigint"}, ("day",), ("day", "item"), "day", ("item",))
 NOTES = Table("notes", {"text": "string"}, key=("text",))
@@ -59,6 +62,19 @@ def test_one_failed_write_keeps_all_changes_invisible(spark, warehouse):
     assert reopened(warehouse).read(NOTES).count() == 0
 
 
+@pytest.mark.parametrize("table", [SALES, replace(SALES, partition_by=None, cluster_by=())])
+def test_tasks_that_die_halfway_neither_lose_nor_double_rows(spark, warehouse, table):
+    def die_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise InterruptedError
+
+    rows = spark.range(60_000, numPartitions=2).select(F.lit(MONDAY).alias("day"), F.col("id").alias("item"))
+    assert warehouse.publish(append(table, rows.mapInArrow(die_once, rows.schema))) == [60_000]
+    assert_same_rows(warehouse.read(table), rows)
+
+
 def test_a_step_is_published_with_its_changes_or_not_at_all(spark, warehouse):
     note = frame(spark, NOTES, [("a",)])
     with pytest.raises(InterruptedError), warehouse.step("import", 4) as draft:
