@@ -120,7 +120,7 @@ def test_pieces_hold_every_window_once_and_equal_windows_share_an_anchor(texts,
     joined, bounds = "".join(texts), np.cumsum([0, *map(len, texts)])
     data = np.frombuffer(joined.encode(), np.uint8)
     pieces = cut_pieces(Units(data, bounds, data), window, (window + 1) // 2)
-    held = [(at, anchor) for start, windows, anchor in pieces.tolist() for at in range(start, start + windows)]
+    held = [(at, anchor) for start, windows, anchor, _ in pieces.tolist() for at in range(start, start + windows)]
     assert [at for at, _ in held] == [at for a, b in zip(bounds, bounds[1:]) for at in range(a, b - window + 1)]
     contents = {(joined[at : at + window], anchor) for at, anchor in held}
     assert len(contents) == len(dict(contents))
