@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomnights.operators.keyed import lookup_groups
-from roomnights.session import apply_defaults
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -16,7 +15,7 @@ KEY = ("doc_id", "_text_hash")
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and whatever else the table holds."""
-    return apply_defaults(spark).read.parquet(f"{folder}/documents.parquet")
+    return spark.read.parquet(f"{folder}/documents.parquet")
 
 
 def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
