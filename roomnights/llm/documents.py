@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomnights.operators.keyed import lookup_groups
+from roomnights.operators.keyed import top_per_group
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -43,10 +43,16 @@ def with_key(documents: DataFrame, *columns: Column | str) -> DataFrame:
     return documents.select("doc_id", F.xxhash64(text_or_empty()).alias(KEY[1]), *columns)
 
 
-def rows_of(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The whole rows of ``documents`` whose ``KEY`` occurs in ``chosen``; null matches null."""
-    keyed = with_key(documents, F.struct("*").alias("_row"))
-    return lookup_groups(keyed, chosen.select(*KEY), KEY, "left_semi").select("_row.*")
+def rows_of(documents: DataFrame, chosen: DataFrame, *also: str) -> DataFrame:
+    """For each row of ``chosen``, one whole row of ``documents`` with its ``KEY`` and ``also`` columns.
+
+    Null matches null. Rows that tie are told apart by their other columns, so row order does not matter.
+    The tie-break and the join share one shuffle of the documents.
+    """
+    key = F.struct(*KEY, *also).alias("_key")
+    rows = with_key(documents, *also, F.struct("*").alias("_row")).select(key, "_row")
+    once = top_per_group(rows, ["_key"], [F.to_json(F.col("_row").dropFields("text"))], 1)
+    return once.join(chosen.select(key), "_key").select("_row.*")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

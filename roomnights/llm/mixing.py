@@ -15,9 +15,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomnights.llm.documents import KEY, WORD, text_or_empty, with_key
+from roomnights.llm.documents import KEY, WORD, rows_of, text_or_empty, with_key
 from roomnights.llm.running_totals import with_total_before
-from roomnights.operators.keyed import lookup_groups, top_per_group
+from roomnights.operators.keyed import lookup_groups
 from roomnights.session import checkpointed
 
 LEVELS = ("domain", "lang", "source")
@@ -68,10 +68,7 @@ def select_mixture(documents: DataFrame, mixture: Mixture, tokens: Column | None
 
 def mix_documents(documents: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
     """The whole rows that ``select_mixture`` chooses, each as often as it is used."""
-    uses = _uses(documents, mixture, tokens).select(*_DOCUMENT)
-    rows = with_key(documents, "lang", "source", F.struct("*").alias("_row"))
-    once = top_per_group(rows, _DOCUMENT, [F.xxhash64(F.to_json("_row"))], 1)
-    return lookup_groups(once, uses, _DOCUMENT).select("_row.*")
+    return rows_of(documents, _uses(documents, mixture, tokens), "lang", "source")
 
 
 def leaf_budgets(leaves: DataFrame, mixture: Mixture, total: int) -> DataFrame:

@@ -69,7 +69,7 @@ def scan_secrets(
     Repeated rows each get the findings but count once; null ids pass through. Other columns are ignored,
     and an empty table gives an empty result.
     """
-    origin = documents.select("doc_id", "text", F.struct(owner).alias("owner"), F.struct(repository).alias("repository"))
+    origin = documents.select("doc_id", "text", owner, repository).toDF("doc_id", "text", "owner", "repository")
     matches = checkpointed(_matches(with_key(origin, text_or_empty(), "owner", "repository")))
     counted = lookup(_candidates(matches), _ownership(matches), "digest", "inner")
 
@@ -123,7 +123,8 @@ def _candidates(matches: DataFrame) -> DataFrame:
     once = matches.drop("owner", "repository").distinct().repartition(*KEY)
     end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy(*KEY, "detector").orderBy("place"))
     placed = once.withColumn("end", end).withColumn("start", F.col("end") - F.col("size"))
-    reach = F.max(F.when(F.col("conclusive"), F.col("end")).otherwise(0)).over(Window.partitionBy(*KEY).orderBy("start"))
+    so_far = Window.partitionBy(*KEY).orderBy("start")
+    reach = F.max(F.when(F.col("conclusive"), F.col("end")).otherwise(0)).over(so_far)
     passing = placed.where(F.col("digest").isNotNull()).withColumn("reach", reach)
     return passing.where(F.col("conclusive") | (F.col("end") > F.col("reach")))
 

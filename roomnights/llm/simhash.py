@@ -18,10 +18,10 @@ from xxhash import xxh64_intdigest
 
 from roomnights.llm import bk_trees
 from roomnights.llm.arrays import bounds_of, ranges, row_sums, text_slices
-from roomnights.llm.documents import KEY, shuffle_partitions, text_bytes, with_key
+from roomnights.llm.documents import KEY, rows_of, shuffle_partitions, text_bytes, with_key
 from roomnights.llm.words import LOWER_CASE, split_words
 from roomnights.operators.components import connected_components
-from roomnights.operators.keyed import lookup, lookup_groups, top_per_group
+from roomnights.operators.keyed import lookup
 from roomnights.session import checkpointed
 
 HASH_SEED = 42
@@ -54,8 +54,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     Rows that tie on the id are told apart by their content, so the choice does not depend on row order.
     """
     leaders = _with_leaders(documents, shingle_words, max_distance).select("leader.*").select(*KEY).distinct()
-    kept = lookup_groups(with_key(documents, F.struct("*").alias("_row")), leaders, KEY, "left_semi")
-    return top_per_group(kept, KEY, [F.xxhash64(F.to_json("_row"))], 1).select("_row.*")
+    return rows_of(documents, leaders)
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -160,7 +159,8 @@ def _narrower_masks(masks: Iterable[int], parts: int) -> Column:
 
 def _grow_grove(members: pa.Table) -> pa.Table:
     grove = bk_trees.grow(members["shard"].to_numpy(), members["fingerprint"].to_numpy())
-    return pa.table({"grove": members["grove"][:1]} | {name: [part.tobytes()] for name, part in grove._asdict().items()})
+    arrays = {name: [values.tobytes()] for name, values in grove._asdict().items()}
+    return pa.table({"grove": members["grove"][:1], **arrays})
 
 
 def _link_matches(grove: bk_trees.Grove, shards: np.ndarray, wanted: np.ndarray, max_distance: int) -> pa.RecordBatch:
