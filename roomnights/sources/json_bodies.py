@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+_TOKEN = f"x{uuid.uuid4().hex}"
 
 
 def parse_json(rows: DataFrame, column: str, schema: str) -> DataFrame:
     """Replace the text in ``column`` by its value of type ``schema``; null unless it is valid JSON.
 
     On its own ``from_json`` keeps what it read before an error, ignores trailing text and takes
-    an array for an object. Parsing the text inside an envelope makes each of these show. The
-    result passes through a generator so that later filters reuse it instead of parsing again.
+    an array for an object. The text is therefore parsed as the first of two entries of a map, whose
+    name and second key it cannot know: anything but one whole value changes the keys or counts as damage.
+    The result passes through a generator so that later filters reuse it instead of parsing again.
     """
-    wrapped = F.concat(F.lit('{"values":['), F.col(column), F.lit('],"closed":true}'))
-    parsed = F.from_json(wrapped, f"values array<{schema}>, closed boolean, damage string", _STRICT)
+    wrapped = F.concat(F.lit(f'{{"{_TOKEN}":{{"value":'), F.col(column), F.lit(f',"{_TOKEN}":null}}}}'))
+    parsed = F.from_json(wrapped, f"{_TOKEN} map<string, {schema}>, damage string", _STRICT)
     envelope = F.col(column)
-    intact = envelope["closed"] & envelope["damage"].isNull() & (F.size(envelope["values"]) == 1)
+    intact = envelope["damage"].isNull() & (F.map_keys(envelope[_TOKEN]) == F.lit(["value", _TOKEN]))
     return rows.withColumn(column, F.explode(F.array(parsed))).withColumn(
-        column, F.when(intact, F.get(envelope["values"], 0))
+        column, F.when(intact, envelope[_TOKEN]["value"])
     )
