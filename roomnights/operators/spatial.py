@@ -1,7 +1,7 @@
 """Exact searches by distance, as equi-joins on a grid of cubes.
 
 A centre stays in its own cube, and a point is sent to the eight cubes from which it can be reached.
-All matches of a centre thus arise in one task and are aggregated there; pairs are never shuffled.
+All matches of a centre thus arise in one task and can be aggregated there, before any shuffle.
 
 A crowded place does not produce all pairs either. Points at one position are merged first, and a
 cube that still receives many is taken as a whole, or searched at a smaller radius.

@@ -1,10 +1,12 @@
-"""Operators along the calendar. Whatever they gather or broadcast has at most one entry per day."""
+"""Operators along the calendar. Whatever they gather or broadcast is bounded by the dates that occur."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SPAN_DAYS = 64
+
 
 def consecutive_dates(rows: DataFrame, column: str) -> DataFrame:
     """Each distinct date in ``column`` with the ``previous_date`` and ``next_date`` among them."""
@@ -23,14 +25,18 @@ def consecutive_dates(rows: DataFrame, column: str) -> DataFrame:
 def with_days_until(rows: DataFrame, markers: DataFrame, name: str) -> DataFrame:
     """Add the days from each row's ``date`` to the first marker ``date`` on or after it, else null.
 
-    Instead of comparing every row with every marker, each marker is spread over the days since
-    the one before it. The rows then need one broadcast lookup and no shuffle.
+    Instead of comparing every row with every marker, each marker is listed under the spans of 64 days
+    since the one before it. The rows then need one broadcast lookup and no shuffle. The list has a row
+    per marker date, and however far apart those lie, under 60,000 more.
     """
-    since = F.coalesce(F.date_add("previous_date", 1), "date")
-    upcoming = consecutive_dates(markers, "date").select(
-        F.explode(F.sequence(since, "date")).alias("_day"), F.col("date").alias("_marker")
-    )
+
+    def span(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / _SPAN_DAYS)
+
+    day, previous, marker = F.col("date"), F.col("_previous"), F.col("_marker")
+    upcoming = consecutive_dates(markers, "date").select("date", "previous_date").toDF("_marker", "_previous")
+    upcoming = upcoming.withColumn("_span", F.explode(F.sequence(span(previous), span(marker))))
+    matched = rows.join(F.broadcast(upcoming), [span(day) == F.col("_span"), day > previous, day <= marker], "left")
     first_marker = markers.agg(F.min("date")).scalar()
-    marker = F.coalesce("_marker", F.when(F.col("date") < first_marker, first_marker))
-    matched = rows.join(F.broadcast(upcoming), F.col("date") == F.col("_day"), "left")
-    return matched.select(*rows.columns, F.datediff(marker, "date").alias(name))
+    until = F.coalesce(marker, F.when(day <= first_marker, first_marker))
+    return matched.select(*rows.columns, F.datediff(until, day).alias(name))

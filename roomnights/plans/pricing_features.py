@@ -91,17 +91,28 @@ def with_nearby_prices(
         .join(listings, "listing_id", "left")
     )
 
+    # A listing's own price is taken back out of its neighbourhood's sum. Prices of very different magnitudes are
+    # summed apart, so that a huge one cannot wipe out the others first; real prices all share one band.
+    bands = packed.select(F.explode("nights.price").alias("price")).select(_band(F.col("price"))).distinct()
+    bands = sorted(band for (band,) in bands.collect()) or [0]
+    prices = [F.col("prices")[slot] for slot in range(_SPAN_DAYS)]
+    sums = {
+        f"sum_{band}_{slot}": price if len(bands) == 1 else F.when(_band(price) == band, price)
+        for band in bands
+        for slot, price in enumerate(prices)
+    }
+    counts = {f"count_{slot}": price.isNotNull().cast("int") for slot, price in enumerate(prices)}
     by_slot = F.map_from_arrays(F.transform("nights.date", _slot), "nights.price")
-    sums = {f"sum_{slot}": F.col("prices")[slot] for slot in range(_SPAN_DAYS)}
-    counts = {f"count_{slot}": price.isNotNull().cast("int") for slot, price in enumerate(sums.values())}
     points = packed.withColumn("prices", by_slot).withColumns(sums | counts)
     around = aggregate_within(packed, points, radius_m, dict.fromkeys(sums | counts, F.sum), ["span"], kind)
     around = around.select(*place, "span", F.array(*sums).alias("sums"), F.array(*counts).alias("counts"))
 
-    # The totals include the listing itself.
-    slot = _slot(F.col("date"))
-    n_others = F.get("counts", slot) - F.col("price").isNotNull().cast("bigint")
-    others_sum = F.get("sums", slot) - F.coalesce("price", F.lit(0.0))
+    slot, own = _slot(F.col("date")), F.col("price")
+    n_others = F.get("counts", slot) - own.isNotNull().cast("bigint")
+    others_sum = sum(
+        F.zeroifnull(F.get("sums", slot + index * _SPAN_DAYS)) - F.zeroifnull(F.when(_band(own) == band, own))
+        for index, band in enumerate(bands)
+    )
     return (
         lookup(packed, around, [*place, "span"])
         .select("*", F.inline("nights"))
@@ -113,3 +124,8 @@ def with_nearby_prices(
 
 def _slot(day: Column) -> Column:
     return F.pmod(F.unix_date(day), F.lit(_SPAN_DAYS))
+
+
+def _band(price: Column) -> Column:
+    """The magnitude of a price in steps of 2 ** 20; a double has at most 52 such bands."""
+    return F.when(F.abs(price) >= 2**20, F.least(F.log2(F.abs(price)) / 20, F.lit(52)).cast("int")).otherwise(0)

@@ -70,6 +70,13 @@ def test_days_until_the_next_marker(spark):
     assert bag(with_days_until(days, markers.limit(0), "n"), "n") == {(None,): 5}
 
 
+def test_markers_far_apart_give_the_same_days_from_a_small_lookup(spark):
+    marked = [date(1900, 1, 1), date(2026, 1, 5), date(2026, 4, 9), date.max]
+    dates = [date(1800, 1, 1), date(1969, 12, 31), *marked, *(date(2026, month, 6) for month in range(1, 7))]
+    result = with_days_until(*(frame(spark, {"date": "date"}, zip(days)) for days in (dates, marked)), "n")
+    assert dict(result.collect()) == {day: (min(m for m in marked if m >= day) - day).days for day in dates}
+
+
 def test_exact_quantiles(spark):
     random = Random(2)
     groups = {
