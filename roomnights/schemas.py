@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 class Table:
     """A table's columns with their SQL types, and how its files are laid out.
 
-    ``key`` is the intended grain. Loads append, so stored rows may well repeat it.
+    ``key`` is the intended grain. Loads append, so stored rows may well repeat it. A table that is
+    ``revised_by`` some columns has its recent changes beside it, as ``sources.revisions`` describes.
     """
 
     name: str
@@ -21,6 +22,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    revised_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -208,6 +210,8 @@ RAW_EVENT_PAGES = Table(
     },
 )
 
+PAGE_ARRIVALS = Table("page_arrivals", {"page_id": "bigint", "landed_at": "timestamp"})
+
 RAW_HOLIDAYS = Table("raw_holidays", {"request_year": "bigint", "fetched_at": "timestamp", "body": "string"})
 
 SIGNUPS = Table(
@@ -220,3 +224,27 @@ SIGNUPS = Table(
         "password": "string",
     },
 )
+
+PRICE_TRIALS = Table(
+    "price_trials",
+    {
+        "trial_id": "bigint",
+        "listing_id": "bigint",
+        "date": "date",
+        "host_price": "double",
+        "offered_price": "double",
+        "booked": "boolean",
+    },
+)
+
+LANDED_TABLES = (
+    RAW_LISTINGS,
+    RAW_CALENDAR,
+    RAW_REVIEWS,
+    RAW_WEATHER,
+    RAW_EVENT_PAGES,
+    PAGE_ARRIVALS,
+    RAW_HOLIDAYS,
+    SIGNUPS,
+    PRICE_TRIALS,
+)

@@ -45,16 +45,12 @@ MAX_CONCURRENT_ACTIONS = 8
 
 
 def open_session(app_name: str = "roomnights", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session in UTC. Master and sizes are left to ``spark-submit`` or ``settings``."""
-    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
-    return apply_defaults(builder.getOrCreate())
+    """Start or join a session in UTC. Master and sizes are left to ``spark-submit`` or ``settings``.
 
-
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in the library's tuning wherever the session has no value of its own.
-
-    None of the settings changes a result, and a value that the user has set always wins.
+    This is the only place where the library tunes a session. None of the tuning changes a result, and
+    a value that the user has set always wins.
     """
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     listing_tasks = max(spark.sparkContext.defaultParallelism, MAX_CONCURRENT_ACTIONS)
     defaults = {**SQL_DEFAULTS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
     for name, value in defaults.items():

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomnights.schemas import Table
-from roomnights.session import apply_defaults
 from roomnights.sources.warehouse import Warehouse, table_path
 
 
@@ -21,7 +20,7 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Follow the files of ``table`` as they land, optionally only so many in one micro-batch."""
-    reader = apply_defaults(spark).readStream.schema(table.ddl)
+    reader = spark.readStream.schema(table.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.

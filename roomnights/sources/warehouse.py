@@ -14,16 +14,17 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roomnights.operators.keyed import without_keys_of
 from roomnights.schemas import Table
-from roomnights.session import apply_defaults, in_parallel, scratch_folder
+from roomnights.session import in_parallel, scratch_folder
 from roomnights.sources.files import Files
 from roomnights.sources.literals import literal_rows
+from roomnights.sources.revisions import revised, revisions_of
 
 _OPENING_FOLDER = "setting:opening_folder"
 
@@ -65,7 +66,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, opening_folder: str | None = None) -> None:
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = Files(spark)
         self._lock = threading.RLock()
@@ -90,7 +91,8 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         """The table's rows. Later changes do not affect the returned DataFrame."""
         if table.name in self._manifest or not self.has(table):
-            return self._scan(table, self.folders(table))
+            rows, revisions = self._scan(table, self.folders(table)), revisions_of(table)
+            return revised(table, rows, self.read(revisions)) if self.folders(revisions) else rows
         if self._opening:
             return self._opening.read(table)
         return self.spark.read.schema(table.ddl).parquet(table_path(self.root, table))
@@ -101,6 +103,12 @@ class Warehouse:
             raise FileNotFoundError(f"There is no table {table.name} in {self.opening_folder}")
         return self.read(table)
 
+    def written_tables(self) -> dict[str, Table]:
+        """By name, the tables written here or in the opening warehouse, as their last writer declared them."""
+        declared = (json.loads(value) for name, value in self._manifest.items() if name.startswith("table:"))
+        inherited = self._opening.written_tables() if self._opening else {}
+        return inherited | {fields["name"]: Table(**fields) for fields in declared}
+
     def folders(self, table: Table) -> list[str]:
         """The folders that hold the table now."""
         return [f"{self.root}/{table.name}/{folder}" for folder in self._manifest.get(table.name, [])]
@@ -149,6 +157,7 @@ class Warehouse:
                 stored = [] if change.replaces is None else manifest.get(change.table.name, [])
                 kept = [folder for folder in stored if _partition(folder) not in change.replaces]
                 manifest[change.table.name] = kept + new_folders
+                manifest[f"table:{change.table.name}"] = json.dumps(asdict(change.table))
             self._commit(self._manifest, manifest)
         return [n_rows for _, n_rows in written]
 
