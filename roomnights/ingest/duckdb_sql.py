@@ -164,16 +164,32 @@ SELECT *, (row_number() OVER (
     PARTITION BY run_at, window_start, window_end ORDER BY n_events DESC, category))::INT AS position
 FROM counted WHERE category IS NOT NULL"""
 
-EVENTS_INGEST = f"""
-WITH pages AS (
-    FROM {_PAGES} WHERE mode IS DISTINCT FROM 'historical'
-    QUALIFY bool_and(readable) OVER (PARTITION BY run_at, window_start, window_end)),
-batch AS (FROM pages JOIN ({EVENTS_FLATTEN}) USING (page_id)),
-runs AS (SELECT DISTINCT run_at, window_start, window_end FROM batch)
-SELECT * FROM city_events WHERE NOT EXISTS (FROM runs WHERE start_date BETWEEN window_start AND window_end)
-UNION ALL
-SELECT {_EVENT_COLUMNS} FROM batch b
-WHERE NOT EXISTS (FROM runs r WHERE r.run_at > b.run_at AND b.start_date BETWEEN r.window_start AND r.window_end)"""
+
+def _events_after(pages: str) -> str:
+    """The events table once the runs of the pages that meet a condition are applied."""
+    return f"""
+    WITH pages AS (
+        FROM {_PAGES} WHERE {pages} QUALIFY bool_and(readable) OVER (PARTITION BY run_at, window_start, window_end)),
+    batch AS (FROM pages JOIN ({EVENTS_FLATTEN}) USING (page_id)),
+    runs AS (SELECT DISTINCT run_at, window_start, window_end FROM batch)
+    SELECT * FROM city_events WHERE NOT EXISTS (FROM runs WHERE start_date BETWEEN window_start AND window_end)
+    UNION ALL
+    SELECT {_EVENT_COLUMNS} FROM batch b
+    WHERE NOT EXISTS (FROM runs r WHERE r.run_at > b.run_at AND b.start_date BETWEEN r.window_start AND r.window_end)"""
+
+
+EVENTS_INGEST = _events_after("mode IS DISTINCT FROM 'historical'")
+
+_LANDED_PAGES = """
+SELECT page_id FROM raw_event_pages LEFT JOIN page_arrivals USING (page_id) WHERE coalesce(landed_at, run_at)"""
+
+EVENTS_LATE_PAGES = " UNION ALL ".join(
+    f"""
+    SELECT {load_no} AS load_no, start_date, ingested_at, count(*) AS n_rows, count(DISTINCT event_id) AS n_events,
+           coalesce(sum(phq_attendance), 0)::BIGINT AS attendance
+    FROM ({_events_after(f"page_id IN ({_LANDED_PAGES} < TIMESTAMPTZ '{moment}')")}) GROUP BY start_date, ingested_at"""
+    for load_no, moment in enumerate(("2026-03-21 00:00:00Z", "2026-04-14 00:00:00Z", "infinity", "infinity"), 1)
+)
 
 EVENTS_HISTORY_INGEST = f"""
 WITH pages AS (FROM {_PAGES} WHERE mode = 'historical' QUALIFY run_at = max(run_at) OVER ()),

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomnights.market import Period
-from roomnights.operators.keyed import greatest_per_key, lookup, upsert, without_keys_of
+from roomnights.operators.keyed import greatest_per_key, lookup, lookup_groups, upsert, without_keys_of
 from roomnights.schemas import EVENTS, HISTORICAL, Table
 from roomnights.session import cached, checkpointed
 from roomnights.sources.event_pages import (
@@ -19,17 +19,32 @@ from roomnights.sources.event_pages import (
     page_events,
     parse_pages,
     rejected_events,
-    with_window,
 )
 from roomnights.sources.warehouse import Change, Warehouse, append, overwrite
 
 logger = logging.getLogger(__name__)
 
 UPCOMING = "upcoming"
+ALL_RUNS = "all"
+MODES = (UPCOMING, HISTORICAL, ALL_RUNS)
 
 _RUN_COLUMNS = {"run_at": "timestamp", "window_start": "date", "window_end": "date"}
 
-# Every run that a load has seen, as 'applied', 'empty' or 'failed'.
+# The events table with further columns, which other readers ignore: the run that a row came from, if
+# a load brought it, and whether the archive holds it.
+TRACED_EVENTS = replace(EVENTS, columns={**EVENTS.columns, **_RUN_COLUMNS, "archived": "boolean"})
+
+# Every fetched row, and every other row that a run deleted. Only ever appended to, and only read when a
+# page lands late; it is what allows a run to be completed or undone.
+EVENT_ARCHIVE = Table("event_archive", TRACED_EVENTS.columns)
+
+SEEN_PAGES = Table(
+    "seen_event_pages",
+    {"page_id": "bigint", **_RUN_COLUMNS, "body_hash": "bigint", "readable": "boolean", "n_events": "bigint"},
+    key=("page_id",),
+)
+
+# Every run that a load has seen, as 'applied', 'empty', 'failed' or 'withdrawn'.
 EVENT_RUNS = Table(
     "event_runs",
     {**_RUN_COLUMNS, "status": "string", "n_pages": "bigint", "n_unreadable": "bigint", "n_events": "bigint"},
@@ -45,13 +60,14 @@ RUN_CATEGORIES = Table(
 
 @dataclass(frozen=True)
 class EventLoad:
-    """The outcome of a load. The tables ``event_runs`` and ``event_run_categories`` have the detail."""
+    """What became of the runs that a load brought a new page of. ``event_runs`` has the detail."""
 
-    runs_applied: int
-    runs_empty: int
-    runs_failed: int
-    rows_loaded: int
-    period: Period | None
+    runs_applied: int = 0
+    runs_empty: int = 0
+    runs_failed: int = 0
+    rows_loaded: int = 0
+    period: Period | None = None
+    runs_withdrawn: int = 0
 
 
 def ingest_events(
@@ -60,25 +76,34 @@ def ingest_events(
     """Apply landed fetch runs in order, each replacing the stored events that start in its window.
 
     ``mode`` or ``period`` selects the runs, as ``pages_to_load`` describes. A run without events
-    or with an unreadable page changes nothing, since deleting its window would lose data. Runs are
-    recorded in the same publication as their rows, so a restart applies none of them twice.
-    """
-    known_runs = warehouse.read(EVENT_RUNS)
-    pending = without_keys_of(with_window(pages_to_load(pages, mode, period)), _applied(known_runs), RUN)
+    or with an unreadable page changes nothing, since deleting its window would lose data.
 
-    with cached(parse_pages(pending)) as parsed:
-        runs = checkpointed(run_statuses(parsed))
-        outcome = _summarise(runs)
+    However the pages are spread over loads, the table ends up as if one load had seen them all: a late
+    page joins its run, and a late unreadable one withdraws it. Pages are recorded in the same publication
+    as their rows, and each is parsed once, unless an unreadable one lands again with another body.
+    """
+    seen, old_runs = warehouse.read(SEEN_PAGES), warehouse.read(EVENT_RUNS)
+    with cached(parse_pages(_unseen(pages_to_load(pages, mode, period), seen))) as parsed:
+        if not parsed.count():
+            return EventLoad()
+        records = _page_records(parsed)
+        runs = checkpointed(_updated_runs(old_runs, seen, records))
+        outcome, has_late_pages = _summarise(runs.where("changed"))
+
+        arrived = TRACED_EVENTS.conform(page_events(parsed).withColumn("archived", F.lit(True)))
         changes = [
-            overwrite(EVENT_RUNS, upsert(known_runs, runs, RUN)),
+            overwrite(SEEN_PAGES, upsert(seen, records, SEEN_PAGES.key)),
+            overwrite(EVENT_RUNS, runs),
+            append(EVENT_ARCHIVE, arrived),
             warehouse.insert_new(REJECTED_EVENTS, rejected_events(parsed)),
         ]
-        if outcome.runs_applied:
-            batch = applied_events(parsed, runs)
-            changes.append(_replace_windows(warehouse, batch, runs, known_runs))
-            changes.append(append(RUN_CATEGORIES, category_counts(batch)))
+        if outcome.runs_applied or outcome.runs_withdrawn:
+            archive = warehouse.read(EVENT_ARCHIVE) if has_late_pages else arrived.limit(0)
+            absent = _with_standing(archive, old_runs).where(~F.col("stands")).drop("stands").unionByName(arrived)
+            changes += _replace_windows(warehouse, absent, runs)
+            changes.append(_recount_categories(warehouse, archive.unionByName(arrived), runs.where("changed")))
         warehouse.publish(*changes)
-    logger.log(logging.WARNING if outcome.runs_failed else logging.INFO, "%s", outcome)
+    logger.log(logging.WARNING if outcome.runs_failed or outcome.runs_withdrawn else logging.INFO, "%s", outcome)
     return outcome
 
 
@@ -86,15 +111,17 @@ def pages_to_load(pages: DataFrame, mode: str = UPCOMING, period: Period | None
     """The pages of the runs that a load is about.
 
     With a ``period``, those fetched for exactly that range. Otherwise mode 'historical' takes the
-    latest historical run, which supersedes earlier ones, and mode 'upcoming' every other run.
+    latest historical run, which supersedes earlier ones, 'upcoming' every other run, and 'all' every run.
     """
     if period is not None:
         return pages.where((F.col("range_start") == period.start) & (F.col("range_end") == period.end))
     is_history = F.col("mode").eqNullSafe(HISTORICAL)
+    if mode == ALL_RUNS:
+        return pages
     if mode == UPCOMING:
         return pages.where(~is_history)
     if mode != HISTORICAL:
-        raise ValueError(f"The mode must be {UPCOMING!r} or {HISTORICAL!r}, not {mode!r}.")
+        raise ValueError(f"The mode must be one of {MODES}, not {mode!r}.")
     history = pages.where(is_history)
     latest = history.where(F.col("run_at") == history.agg(F.max("run_at")).scalar())
     return latest.withColumns(dict.fromkeys(("range_start", "range_end"), F.lit(None).cast("date")))
@@ -102,14 +129,7 @@ def pages_to_load(pages: DataFrame, mode: str = UPCOMING, period: Period | None
 
 def run_statuses(parsed: DataFrame) -> DataFrame:
     """One row per run, with its page and event counts and whether it can be applied."""
-    n_events = F.coalesce(F.array_size(F.filter("results", is_loadable)), F.lit(0))
-    status = F.when(F.col("n_unreadable") > 0, "failed").when(F.col("n_events") == 0, "empty").otherwise("applied")
-    counts = parsed.groupBy(*RUN).agg(
-        F.count("*").alias("n_pages"),
-        F.count_if(~F.col("readable")).alias("n_unreadable"),
-        F.sum(n_events).alias("n_events"),
-    )
-    return counts.withColumn("status", status)
+    return _page_totals(_page_records(parsed))
 
 
 def applied_events(parsed: DataFrame, runs: DataFrame) -> DataFrame:
@@ -168,6 +188,15 @@ def reconcile_load(before: DataFrame, pages: DataFrame, runs: DataFrame, after:
     ).fillna(0)
 
 
+def event_totals(events: DataFrame) -> DataFrame:
+    """Control totals per start date and load time: rows, distinct events and expected visitors."""
+    return events.groupBy("start_date", "ingested_at").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("event_id").alias("n_events"),
+        F.coalesce(F.sum("phq_attendance"), F.lit(0)).alias("attendance"),
+    )
+
+
 def merge_by_id(stored: DataFrame, landed: DataFrame) -> DataFrame:
     """One row per event id, with its ``action`` and the ``n_versions`` it was chosen from.
 
@@ -197,45 +226,97 @@ def upsert_events(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
         merged = checkpointed(merge_by_id(stored, page_events(parsed)))
         changed = merged.where((F.col("action") != "kept") | (F.col("n_versions") > 1)).select(*EVENTS.columns)
         touched = lookup(stored, changed.select("event_id"), "event_id", "left_semi").unionByName(changed)
+
+        def merge(rows: DataFrame) -> DataFrame:
+            return without_keys_of(rows, changed, EVENTS.key).unionByName(changed, allowMissingColumns=True)
+
         warehouse.publish(
-            warehouse.rewrite(EVENTS, touched, lambda rows: upsert(rows, changed, EVENTS.key)),
+            warehouse.rewrite(TRACED_EVENTS, touched, merge),
             warehouse.insert_new(REJECTED_EVENTS, rejected_events(parsed)),
         )
     return merged.drop("n_versions")
 
 
-def _replace_windows(warehouse: Warehouse, batch: DataFrame, runs: DataFrame, known_runs: DataFrame) -> Change:
-    """The effect of all ``runs`` at once: a row stays unless a run after its own clears its start date.
+def _unseen(pages: DataFrame, seen: DataFrame) -> DataFrame:
+    known = seen.select(F.col("page_id").alias("seen_id"), "readable", "body_hash")
+    settled = F.col("readable") | (F.col("body_hash") == F.xxhash64("body"))
+    return pages.join(known, (F.col("page_id") == F.col("seen_id")) & settled, "left_anti")
 
-    That rule extends to the runs of earlier loads, so one that lands late does not undo a newer one.
-    """
-    cleared = cleared_dates(runs)
-    added = _not_cleared(batch.select(*EVENTS.columns, "run_at"), cleared_dates(known_runs))
-    known_times = _applied(known_runs).select("run_at").distinct()
+
+def _page_records(parsed: DataFrame) -> DataFrame:
+    n_events = F.coalesce(F.array_size(F.filter("results", is_loadable)), F.lit(0))
+    return SEEN_PAGES.conform(parsed.withColumn("n_events", n_events))
+
+
+def _page_totals(records: DataFrame, *extras: Column) -> DataFrame:
+    status = F.when(F.col("n_unreadable") > 0, "failed").when(F.col("n_events") == 0, "empty").otherwise("applied")
+    counts = records.groupBy(*RUN).agg(
+        F.count("*").alias("n_pages"),
+        F.count_if(~F.col("readable")).alias("n_unreadable"),
+        F.sum("n_events").alias("n_events"),
+        *extras,
+    )
+    return counts.withColumn("status", status)
+
+
+def _updated_runs(old_runs: DataFrame, seen: DataFrame, records: DataFrame) -> DataFrame:
+    """All runs once the pages in ``records`` count, with whether these ``changed`` them and how."""
+    pages = upsert(seen.withColumn("is_new", F.lit(False)), records.withColumn("is_new", F.lit(True)), SEEN_PAGES.key)
+    runs = _page_totals(
+        pages,
+        F.bool_or("is_new").alias("changed"),
+        F.sum(F.when(F.col("is_new"), F.col("n_events"))).alias("n_new_events"),
+    )
+    runs = lookup_groups(runs.where("changed"), old_runs.select(*RUN, F.col("status").alias("old_status")), RUN, "left")
+    undone = (F.col("status") == "failed") & F.col("old_status").isin("applied", "withdrawn")
+    runs = runs.withColumn("status", F.when(undone, "withdrawn").otherwise(F.col("status")))
+    return runs.unionByName(without_keys_of(old_runs, records, RUN), allowMissingColumns=True)
+
+
+def _with_standing(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add whether a traced row ``stands``: its run, if any, is applied, and no later one clears its start date."""
+    own_run_applied = F.col("run_at").isNull() | F.col("status").isNotNull()
+    not_cleared = F.col("cleared_at").isNull() | (F.col("run_at") >= F.col("cleared_at"))
+    return (
+        lookup(rows, _applied(runs).select(*RUN, "status"), list(RUN))
+        .join(F.broadcast(cleared_dates(runs)), "start_date", "left")
+        .select(*rows.columns, (own_run_applied & not_cleared).eqNullSafe(True).alias("stands"))
+    )
+
+
+def _replace_windows(warehouse: Warehouse, absent: DataFrame, runs: DataFrame) -> list[Change]:
+    """The effect of all ``runs`` at once: stored rows that no longer stand go, and ``absent`` ones that do come in."""
+    added = _with_standing(absent, runs).where("stands")
+    deleted = _with_standing(warehouse.read(TRACED_EVENTS), runs).where(~F.col("stands"))
 
     def merge(stored: DataFrame) -> DataFrame:
-        dated = lookup(stored, known_times, [F.col("ingested_at") == F.col("run_at")])
-        return _not_cleared(dated.unionByName(added), cleared)
+        return _with_standing(stored, runs).where("stands").unionByName(added)
 
-    emptied = warehouse.read(EVENTS).join(F.broadcast(cleared), "start_date", "left_semi")
-    return warehouse.rewrite(EVENTS, emptied.select("start_date").unionByName(added.select("start_date")), merge)
+    return [
+        warehouse.rewrite(TRACED_EVENTS, deleted.unionByName(added), merge),
+        append(EVENT_ARCHIVE, deleted.where(F.col("archived").isNull()).withColumn("archived", F.lit(True))),
+    ]
 
 
-def _not_cleared(rows: DataFrame, cleared: DataFrame) -> DataFrame:
-    stays = F.col("cleared_at").isNull() | (F.col("run_at") >= F.col("cleared_at"))
-    return rows.join(F.broadcast(cleared), "start_date", "left").where(stays).drop("cleared_at")
+def _recount_categories(warehouse: Warehouse, fetched: DataFrame, changed_runs: DataFrame) -> Change:
+    counts = category_counts(lookup(fetched, _applied(changed_runs), list(RUN), "left_semi"))
+    others = without_keys_of(warehouse.read(RUN_CATEGORIES), changed_runs, RUN)
+    return overwrite(RUN_CATEGORIES, others.unionByName(counts))
 
 
 def _applied(runs: DataFrame) -> DataFrame:
     return runs.where(F.col("status") == "applied")
 
 
-def _summarise(runs: DataFrame) -> EventLoad:
+def _summarise(changed_runs: DataFrame) -> tuple[EventLoad, bool]:
+    """The load's outcome, and whether an earlier load had seen any of its runs."""
     is_applied = F.col("status") == "applied"
-    *run_counts, n_rows, start, end = runs.agg(
-        *(F.count_if(F.col("status") == status) for status in ("applied", "empty", "failed")),
-        F.sum(F.when(is_applied, F.col("n_events"))),
+    n_loaded = F.when(F.col("old_status") == "applied", F.col("n_new_events")).otherwise(F.col("n_events"))
+    *run_counts, n_withdrawn, n_rows, start, end, n_known = changed_runs.agg(
+        *(F.count_if(F.col("status") == status) for status in ("applied", "empty", "failed", "withdrawn")),
+        F.sum(F.when(is_applied, n_loaded)),
         F.min(F.when(is_applied, F.col("window_start"))),
         F.max(F.when(is_applied, F.col("window_end"))),
+        F.count("old_status"),
     ).first()
-    return EventLoad(*run_counts, n_rows or 0, Period(start, end) if n_rows else None)
+    return EventLoad(*run_counts, n_rows or 0, Period(start, end) if n_rows else None, n_withdrawn), n_known > 0

@@ -7,9 +7,11 @@ returns what it left there, which makes these functions a dry run of the real jo
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomnights.ingest import calendar_upkeep, cleaning, events, holidays, signups, snapshots, weather
 from roomnights.market import SNAPSHOTS
@@ -19,6 +21,7 @@ from roomnights.schemas import (
     HISTORICAL,
     HOLIDAYS,
     LISTINGS,
+    PAGE_ARRIVALS,
     RAW_CALENDAR,
     RAW_EVENT_PAGES,
     RAW_HOLIDAYS,
@@ -34,6 +37,9 @@ from roomnights.sources import event_pages, weather_responses
 from roomnights.sources.tables import read_table, read_tables
 from roomnights.sources.warehouse import Warehouse, append
 
+# The times at which the replayed event loads look at the landing area; None sees everything.
+LOAD_TIMES = (datetime(2026, 3, 21, tzinfo=timezone.utc), datetime(2026, 4, 14, tzinfo=timezone.utc), None, None)
+
 
 def consistent_listing_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Which listings are priced in every snapshot, and how far the others fall short."""
@@ -155,6 +161,20 @@ def events_history_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return events.reconcile_load(before, events.pages_to_load(pages, HISTORICAL), runs, warehouse.read(EVENTS))
 
 
+def events_late_pages(
+    spark: SparkSession, folder: str, load_times: Sequence[datetime | None] = LOAD_TIMES
+) -> DataFrame:
+    """The events table's control totals after each of several loads, replayed with the pages landed by then."""
+    pages, arrivals = read_tables(spark, folder, RAW_EVENT_PAGES, PAGE_ARRIVALS)
+    warehouse = Warehouse.scratch(spark, folder)
+    totals = []
+    for load_no, moment in enumerate(load_times, 1):
+        landed = event_pages.landed_before(pages, arrivals, moment) if moment else pages
+        events.ingest_events(warehouse, landed, events.ALL_RUNS)
+        totals.append(events.event_totals(warehouse.read(EVENTS)).select(F.lit(load_no).alias("load_no"), "*"))
+    return reduce(DataFrame.unionByName, totals)
+
+
 def events_upsert_by_id(spark: SparkSession, folder: str) -> DataFrame:
     """The events table after merging all landed events by id, with what happened to each."""
     return events.upsert_events(Warehouse.scratch(spark, folder), read_table(spark, folder, RAW_EVENT_PAGES))

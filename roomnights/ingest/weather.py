@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomnights.market import Period
-from roomnights.schemas import FORECAST, HISTORICAL, WEATHER
+from roomnights.operators.keyed import without_keys_of
+from roomnights.schemas import FORECAST, HISTORICAL, WEATHER, Table
 from roomnights.session import cached, checkpointed
-from roomnights.sources.warehouse import Warehouse
+from roomnights.sources.warehouse import Warehouse, append
 from roomnights.sources.weather_responses import REJECTED_RESPONSES, parse_responses, rejected_responses, weather_days
 
 logger = logging.getLogger(__name__)
 
+# The weather table with one more column, which other readers ignore. It tells whether a response
+# that arrives late is older than the stored row.
+TRACED_WEATHER = replace(WEATHER, columns={**WEATHER.columns, "response_id": "bigint"})
+
+# The forecast responses that a load has dealt with, usable or not.
+SEEN_FORECASTS = Table("seen_forecasts", {"response_id": "bigint"}, key=("response_id",))
+
 
 @dataclass(frozen=True)
 class WeatherLoad:
@@ -27,6 +35,7 @@ class WeatherLoad:
     period: Period | None = None
     rows_loaded: int = 0
     responses_rejected: int = 0
+    forecasts_applied: int = 0
 
 
 def ingest_weather(
@@ -39,12 +48,14 @@ def ingest_weather(
 ) -> WeatherLoad:
     """Apply the landed responses of one mode to the weather table. A rerun changes nothing.
 
+    Each forecast is applied once, so an old one never returns after observations have replaced it.
     A historical load covers ``start`` to ``end``: by default from the earliest forecast still
     stored until the day before ``run_date``. Unusable responses go to a quarantine table.
     """
     is_history = F.col("mode").eqNullSafe(HISTORICAL)
     if mode == FORECAST:
-        outcome = _load(warehouse, responses.where(~is_history), mode, None)
+        unseen = without_keys_of(responses.where(~is_history), warehouse.read(SEEN_FORECASTS), SEEN_FORECASTS.key)
+        outcome = _load(warehouse, unseen, mode, None)
     elif mode == HISTORICAL:
         if end is None and run_date is None:
             raise ValueError("A historical load needs a run date or an end date.")
@@ -83,17 +94,25 @@ def surviving_rows(rows: DataFrame) -> DataFrame:
 
 def _load(warehouse: Warehouse, responses: DataFrame, mode: str, period: Period | None) -> WeatherLoad:
     with cached(parse_responses(responses)) as parsed:
+        n_responses, n_usable = parsed.agg(F.count("*"), F.count_if(F.col("reason").isNull())).first()
+        if not n_responses:
+            return WeatherLoad(mode, "empty", period)
         landed = weather_days(parsed).drop("position")
         batch = checkpointed(surviving_rows(landed.where(period.contains()) if period else landed))
         n_rows, first, last = batch.agg(F.count("*"), F.min("date"), F.max("date")).first()
 
         def merge(stored: DataFrame) -> DataFrame:
-            return surviving_rows(stored.unionByName(batch, allowMissingColumns=True))
+            if mode == HISTORICAL:
+                return without_keys_of(stored, batch, ["date"]).unionByName(batch)
+            return surviving_rows(stored.unionByName(batch))
 
         changes = [warehouse.insert_new(REJECTED_RESPONSES, rejected_responses(parsed))]
+        if mode == FORECAST:
+            changes.append(append(SEEN_FORECASTS, parsed))
         if n_rows:
-            changes.append(warehouse.rewrite(WEATHER, batch, merge))
+            changes.append(warehouse.rewrite(TRACED_WEATHER, batch, merge))
         n_rejected = warehouse.publish(*changes)[0]
+    n_applied = n_usable if mode == FORECAST else 0
     if not n_rows:
-        return WeatherLoad(mode, "empty", period, 0, n_rejected)
-    return WeatherLoad(mode, "loaded", period or Period(first, last), n_rows, n_rejected)
+        return WeatherLoad(mode, "empty", period, 0, n_rejected, n_applied)
+    return WeatherLoad(mode, "loaded", period or Period(first, last), n_rows, n_rejected, n_applied)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,10 +46,16 @@ def with_window(pages: DataFrame) -> DataFrame:
     )
 
 
+def landed_before(pages: DataFrame, arrivals: DataFrame, moment: datetime) -> DataFrame:
+    """The pages first delivered before ``moment``. One without a record of delivery landed when its run began."""
+    landings = arrivals.groupBy("page_id").agg(F.min("landed_at").alias("landed_at"))
+    return pages.join(landings, "page_id", "left").where(F.coalesce("landed_at", "run_at") < moment).drop("landed_at")
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """One row per page, with its run, whether it is ``readable``, and its ``results``."""
-    return parse_json(with_window(pages), "body", BODY_SCHEMA).select(
-        "page_id", *RUN, F.col("body").isNotNull().alias("readable"), "body.results"
+    """One row per page, with its run, a ``body_hash``, whether it is ``readable``, and its ``results``."""
+    return parse_json(with_window(pages).withColumn("body_hash", F.xxhash64("body")), "body", BODY_SCHEMA).select(
+        "page_id", *RUN, "body_hash", F.col("body").isNotNull().alias("readable"), "body.results"
     )
 
 

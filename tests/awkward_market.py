@@ -45,6 +45,8 @@ def write_awkward_market(folder: Path, seed: int = 0) -> Path:
     land(folder, schemas.RAW_EVENT_PAGES, map(maker.event_page, range(50)))
     land(folder, schemas.RAW_HOLIDAYS, map(maker.holiday_answer, (2023, 2024, 2026, 2027, 2028, 2029, 2030)))
     land(folder, schemas.SIGNUPS, map(maker.signup, range(120)))
+    land(folder, schemas.PAGE_ARRIVALS, [maker.page_arrival() for _ in range(60)])
+    land(folder, schemas.PRICE_TRIALS, map(maker.price_trial, range(700)))
     return folder
 
 
@@ -196,3 +198,11 @@ class _Maker(Random):
         domain = self.choice(["mail.example", "MAIL.Example ", "mail..example", "example", "mail.example\n"])
         password = self.any_of("not-a-real-password", "another-made-up-one", " padded ", "\U0001f511" * 7)
         return request_id, self.choice(_TIMES), self.any_of("Ana", "", "Bo"), f"{mailbox}@{domain}", password
+
+    def page_arrival(self) -> tuple:
+        return self.randrange(55), _TIMES[0] + timedelta(days=self.choice([0, 10, 45]))
+
+    def price_trial(self, trial_id: int) -> tuple:
+        offered = self.any_of(0.0, 40.0, 70.0, 100.0, 100.0, 160.0, 290.0)
+        booked = self.any_of(*[self.random() * 250 > (offered or 0)] * 9)
+        return trial_id, self.choice(_IDS), self.choice(_DAYS), self.any_of(0.0, *[100.0] * 9), offered, booked

@@ -6,6 +6,7 @@ import hashlib
 import json
 from collections import Counter
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 import pytest
 
@@ -68,15 +69,21 @@ def test_forecasts_replace_only_forecasts(spark, stored_weather):
     landed = [response(2, 15, None, [10]), response(1, 15, "forecast", [10, 12]), (3, at(16), None, "{")]
     responses = frame(spark, RAW_WEATHER, [*landed, response(4, 16, "historical", [11])])
 
-    for newly_rejected in (1, 0):
-        outcome = weather.ingest_weather(stored_weather, responses)
-        assert outcome == weather.WeatherLoad("forecast", "loaded", Period(march(10), march(12)), 2, newly_rejected)
+    first = weather.WeatherLoad("forecast", "loaded", Period(march(10), march(12)), 2, 1, forecasts_applied=2)
+    for expected in (first, weather.WeatherLoad("forecast", "empty")):
+        assert weather.ingest_weather(stored_weather, responses) == expected
         assert weather_rows(stored_weather) == [
             (9, "h", 0), (10, "f", 2), (10, "h", 0), (11, "f", 0), (12, "f", 1), (20, "f", 0)
         ]
         assert bag(stored_weather.read(REJECTED_RESPONSES), "response_id", "reason") == {(3, "invalid_json"): 1}
 
 
+def test_a_forecast_that_lands_late_does_not_replace_a_newer_one(spark, warehouse):
+    for landed in (response(2, 16, None, [20]), response(1, 15, None, [19, 20])):
+        weather.ingest_weather(warehouse, frame(spark, RAW_WEATHER, [landed]))
+    assert weather_rows(warehouse) == [(19, "f", 1), (20, "f", 2)]
+
+
 def test_history_starts_at_the_earliest_forecast(spark, stored_weather):
     responses = frame(spark, RAW_WEATHER, [response(7, 21, "historical", [9, 10, 11, 20])])
 
@@ -131,6 +138,42 @@ def test_a_run_that_lands_late_does_not_undo_a_newer_one(spark, stored_events):
     assert event_rows(stored_events) == [("a", 2), ("d", 10), ("f", 12)]
 
 
+@pytest.mark.parametrize("mode", ["upcoming", "historical"])
+def test_pages_split_over_loads_leave_what_one_load_leaves(spark, stored_events, mode):
+    fetched = [page(1, 15, (10, 12), d=11, e=20), page(2, 15, (10, 12), f=12, d=11)]
+    pages = [(page_id, run_at, mode, *rest) for page_id, run_at, _, *rest in fetched]
+    at_once = Warehouse.scratch(spark, stored_events.root)
+    events.ingest_events(at_once, frame(spark, RAW_EVENT_PAGES, pages), mode)
+
+    for landed in (pages[:1], pages):
+        assert events.ingest_events(stored_events, frame(spark, RAW_EVENT_PAGES, landed), mode).rows_loaded == 2
+    for table in (EVENTS, events.RUN_CATEGORIES, events.EVENT_RUNS):
+        assert bag(stored_events.read(table)) == bag(at_once.read(table))
+
+    manifests = sorted(Path(stored_events.root, "manifests").iterdir())
+    assert events.ingest_events(stored_events, frame(spark, RAW_EVENT_PAGES, pages), mode) == events.EventLoad()
+    assert sorted(Path(stored_events.root, "manifests").iterdir()) == manifests
+
+
+def test_a_late_unreadable_page_withdraws_its_run_and_is_reported_once(spark, stored_events):
+    def load(*pages: tuple) -> events.EventLoad:
+        return events.ingest_events(stored_events, frame(spark, RAW_EVENT_PAGES, pages))
+
+    mended = page(3, 6, (10, 12), g=10)
+    broken = (*mended[:-1], "{")
+    load(page(1, 5, (11, 12), d=11), page(2, 6, (10, 12), e=12, f=25))
+    assert event_rows(stored_events) == [("a", 2), ("e", 12), ("f", 25)]
+
+    assert (load(broken), load(broken)) == (events.EventLoad(runs_withdrawn=1), events.EventLoad())
+    assert event_rows(stored_events) == [("a", 2), ("b", 10), ("d", 11)]
+    assert bag(stored_events.read(events.RUN_CATEGORIES), "n_events") == {(1,): 1}
+
+    assert load(mended).rows_loaded == 3
+    assert event_rows(stored_events) == [("a", 2), ("e", 12), ("f", 25), ("g", 10)]
+    load((4, *broken[1:]))
+    assert event_rows(stored_events) == [("a", 2), ("b", 10), ("d", 11)]
+
+
 def test_a_date_range_selects_its_own_fetches(spark, stored_events):
     pages = frame(spark, RAW_EVENT_PAGES, [page(1, 5, (1, 3), d=3), page(2, 6, (10, 12), e=11)])
     events.ingest_events(stored_events, pages, period=Period(march(1), march(3)))
