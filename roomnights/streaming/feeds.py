@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from roomnights.functions.dates import month_start
 from roomnights.ingest.signups import USERS, first_requests
-from roomnights.ingest.weather import surviving_rows
+from roomnights.ingest.weather import TRACED_WEATHER, surviving_rows
 from roomnights.operators.keyed import greatest_per_key
 from roomnights.plans.days import EVENT_MEASURES, daily_events
 from roomnights.schemas import EVENTS, WEATHER, Table
@@ -17,11 +15,7 @@ from roomnights.session import cached
 from roomnights.sources.event_pages import page_events, parse_pages
 from roomnights.sources.warehouse import Change, Warehouse, append
 from roomnights.sources.weather_responses import REJECTED_RESPONSES, parse_responses, rejected_responses, weather_days
-from roomnights.streaming.sink import key_bucket, upsert_writer, warehouse_writer
-
-# The weather table with one more column, which other readers ignore. It tells whether a response
-# that arrives late is older than the stored row.
-TRACED_WEATHER = replace(WEATHER, columns={**WEATHER.columns, "response_id": "bigint"})
+from roomnights.streaming.sink import upsert_writer, warehouse_writer
 
 EVENT_VERSIONS = Table(
     "event_versions",
@@ -42,10 +36,10 @@ DAILY_EVENTS = Table(
 
 ACCOUNTS = Table(
     "accounts",
-    {**USERS.without("user_id"), "n_refused": "bigint", "bucket": "int"},
+    {**USERS.without("user_id"), "n_refused": "bigint"},
     key=("email",),
-    partition_by="bucket",
     cluster_by=("email",),
+    revised_by=("email",),
 )
 
 
@@ -83,7 +77,7 @@ def daily_events_writer(warehouse: Warehouse, pages: DataFrame) -> DataStreamWri
 
 def accounts_writer(warehouse: Warehouse, requests: DataFrame) -> DataStreamWriter:
     """Keep one account per address. Passwords are hashed before anything is shuffled or saved."""
-    return upsert_writer(warehouse, ACCOUNTS, first_requests(requests).select("*", key_bucket("email")))
+    return upsert_writer(warehouse, ACCOUNTS, first_requests(requests))
 
 
 def _latest_versions(events: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def stream_listings_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of every listing, maintained from the stream of snapshot rows."""
     warehouse = Warehouse.scratch(spark)
     drain(snapshots.current_listings_writer(warehouse, stream_table(spark, folder, LISTINGS)))
-    return warehouse.read(snapshots.CURRENT_LISTINGS).drop("bucket")
+    return warehouse.read(snapshots.CURRENT_LISTINGS)
 
 
 def stream_neighbourhood_occupancy(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,4 +77,4 @@ def stream_signup_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """One account per address, maintained from the stream of sign-up requests."""
     warehouse = Warehouse.scratch(spark)
     drain(feeds.accounts_writer(warehouse, stream_table(spark, folder, SIGNUPS)))
-    return warehouse.read(feeds.ACCOUNTS).drop("bucket")
+    return warehouse.read(feeds.ACCOUNTS)

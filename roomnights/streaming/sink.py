@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from roomnights.operators.keyed import without_keys_of
 from roomnights.schemas import Table
 from roomnights.session import cached
-from roomnights.sources.warehouse import Warehouse
+from roomnights.sources.revisions import as_revision, last_revisions, revisions_of
+from roomnights.sources.warehouse import Warehouse, append, overwrite
 
-# Tables without a date in their key are split by a hash of it. Fixed for the life of a table.
-KEY_BUCKETS = 32
+# Readers never have to merge more revisions than this.
+MAX_REVISIONS = 16
+# A table is rewritten only when its revisions hold this share of its rows.
+REWRITE_SHARE = 0.25
 
 
 def warehouse_writer(
@@ -43,29 +45,38 @@ def upsert_writer(
     warehouse: Warehouse,
     table: Table,
     aggregates: DataFrame,
-    key: Sequence[str] = (),
     to_rows: Callable[[DataFrame], DataFrame] = lambda changed: changed,
 ) -> DataStreamWriter:
-    """A writer that mirrors a streaming aggregation in ``table``.
+    """A writer that mirrors a streaming aggregation, grouped by ``table.revised_by``, in ``table``.
 
-    The stored rows of each changed ``key``, by default the table's, give way to what ``to_rows``
-    makes of its aggregate: one row, several or none. Only changed keys leave the state store, and
-    only their partitions are rewritten.
+    The stored rows of each changed key give way to what ``to_rows`` makes of its aggregate: one row,
+    several or none. Only changed keys leave the state store, and a batch writes only those, as a revision.
     """
+    revisions = revisions_of(table)
 
     def upsert(draft: Warehouse, changed: DataFrame) -> None:
-        def merge(stored: DataFrame) -> DataFrame:
-            return without_keys_of(stored, changed, key or table.key).unionByName(table.conform(to_rows(changed)))
-
+        if not draft.has(table):
+            draft.publish(overwrite(table, to_rows(changed)))
+            return
+        draft.adopt(table)
+        number = len(draft.folders(revisions))
         with cached(changed):
-            draft.publish(draft.rewrite(table, changed, merge))
+            revision = as_revision(table, changed, to_rows(changed), number)
+            draft.publish(append(revisions, revision) if number else overwrite(revisions, revision))
+        if len(draft.folders(revisions)) >= MAX_REVISIONS:
+            _compact(draft, table)
 
     return warehouse_writer(warehouse, table.name, aggregates, upsert).outputMode("update")
 
 
-def key_bucket(column: str) -> Column:
-    """The partition of a row in a table that is split by a hash of ``column``."""
-    return F.pmod(F.xxhash64(column), F.lit(KEY_BUCKETS)).cast("int").alias("bucket")
+def _compact(warehouse: Warehouse, table: Table) -> None:
+    """Fold the revisions into the table once they are worth rewriting it for, and until then into one."""
+    revisions = revisions_of(table)
+    pending, current = warehouse.read(revisions), warehouse.read(table)
+    if pending.count() >= REWRITE_SHARE * current.count():
+        warehouse.publish(overwrite(table, current), overwrite(revisions, pending.limit(0)))
+    else:
+        warehouse.publish(overwrite(revisions, last_revisions(table, pending).withColumn("revision", F.lit(0))))
 
 
 def drain(writer: DataStreamWriter) -> None:

@@ -22,7 +22,7 @@ from roomnights.plans.staging import current_listings
 from roomnights.schemas import CALENDAR, LISTINGS, REVIEWS, Table
 from roomnights.session import checkpointed
 from roomnights.sources.warehouse import Warehouse, append
-from roomnights.streaming.sink import key_bucket, upsert_writer, warehouse_writer
+from roomnights.streaming.sink import upsert_writer, warehouse_writer
 
 CURRENT_LISTINGS = Table(
     "current_listings",
@@ -33,11 +33,10 @@ CURRENT_LISTINGS = Table(
         "n_snapshots": "bigint",
         **LISTINGS.pick("host_id", "neighbourhood_cleansed", "room_type"),
         "listing_price": "double",
-        "bucket": "int",
     },
     key=("listing_id",),
-    partition_by="bucket",
     cluster_by=("listing_id",),
+    revised_by=("listing_id",),
 )
 
 WEEKLY_OCCUPANCY = Table(
@@ -66,6 +65,7 @@ AVAILABILITY_CHANGES = Table(
     key=tuple(NIGHT),
     partition_by="month_start",
     cluster_by=tuple(NIGHT),
+    revised_by=("listing_id", "month_start"),
 )
 
 MONTHLY_REVIEWS = Table(
@@ -74,6 +74,7 @@ MONTHLY_REVIEWS = Table(
     key=("listing_id", "month_start"),
     partition_by="month_start",
     cluster_by=("listing_id",),
+    revised_by=("listing_id", "month_start"),
 )
 
 
@@ -102,7 +103,7 @@ def current_listings_writer(warehouse: Warehouse, listings: DataFrame) -> DataSt
         F.size(F.collect_set("snapshot_date")).alias("n_snapshots"),
         newest.alias("newest"),
     )
-    rows = current.select("listing_id", "first_seen", "n_snapshots", "newest.*", key_bucket("listing_id"))
+    rows = current.select("listing_id", "first_seen", "n_snapshots", "newest.*")
     renamed = rows.withColumnsRenamed({"snapshot_date": "last_seen", "price": "listing_price"})
     return upsert_writer(warehouse, CURRENT_LISTINGS, renamed)
 
@@ -147,7 +148,7 @@ def availability_changes_writer(warehouse: Warehouse, calendar: DataFrame) -> Da
     months = calendar.groupBy("listing_id", month_start("date").alias("month_start")).agg(
         F.sort_array(F.collect_set(seen)).alias("sightings")
     )
-    return upsert_writer(warehouse, AVAILABILITY_CHANGES, months, ["listing_id", "month_start"], _changed_nights)
+    return upsert_writer(warehouse, AVAILABILITY_CHANGES, months, _changed_nights)
 
 
 def _changed_nights(months: DataFrame) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.errors import StreamingQueryException
 
 from roomnights.cli import STREAMS
 from roomnights.ingest.calendar_upkeep import calendar_totals
-from roomnights.schemas import CALENDAR, SIGNUPS, WEATHER
+from roomnights.schemas import CALENDAR, LISTINGS, SIGNUPS, WEATHER
+from roomnights.sources.revisions import revisions_of
 from roomnights.sources.tables import read_table, read_tables, stream_table
 from roomnights.sources.warehouse import Warehouse
-from roomnights.streaming import duckdb_sql, feeds, snapshots
+from roomnights.streaming import duckdb_sql, feeds, sink, snapshots
 from roomnights.streaming.sink import drain
 from tests.support import assert_same_rows, bag, land, run_sql
 
@@ -77,6 +78,28 @@ def test_a_change_that_later_rows_undo_is_withdrawn(spark, tmp_path, warehouse):
     assert arrive((4, True)) == {("released",): 1}
 
 
+def test_a_batch_writes_what_it_changes_until_the_changes_are_worth_a_rewrite(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(sink, "MAX_REVISIONS", 2)
+    table, prices = snapshots.CURRENT_LISTINGS, {}
+
+    def rows_on_disk() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in Path(warehouse.root).glob("current_*/*/*.parquet"))
+
+    def arrive(ids: range, month: int) -> int:
+        before = rows_on_disk()
+        prices.update(dict.fromkeys(ids, month))
+        land(tmp_path, LISTINGS, [{"id": id, "price": month, "snapshot_date": date(2026, month, 1)} for id in ids])
+        drain(snapshots.current_listings_writer(warehouse, stream_table(spark, str(tmp_path), LISTINGS)))
+        assert bag(read_table(spark, warehouse.root, table), "listing_id", "listing_price") == Counter(prices.items())
+        return rows_on_disk() - before
+
+    assert arrive(range(5000), 1) == 5000
+    assert arrive(range(100), 2) == 100
+    assert arrive(range(50, 150), 3) == 100 + 150
+    assert arrive(range(140, 2140), 4) == 2000 + 5000 and not warehouse.folders(revisions_of(table))
+    assert arrive(range(4990, 5010), 5) == 20
+
+
 def test_no_plain_password_is_saved(spark, warehouse, awkward_market):
     drain(feeds.accounts_writer(warehouse, stream_table(spark, str(awkward_market), SIGNUPS)))
 
