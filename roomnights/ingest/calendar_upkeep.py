@@ -43,10 +43,13 @@ def replace_snapshot(warehouse: Warehouse, rows: DataFrame, snapshot: date) -> i
     return n_rows
 
 
-def compact_calendar(warehouse: Warehouse) -> int:
-    """Write the calendar with only the newest row per listing and date; return the rows kept."""
-    dropped = (F.count("*") - 1).alias("rows_dropped")
-    (n_rows,) = warehouse.publish(overwrite(COMPACT_CALENDAR, newest_rows(warehouse.read(CALENDAR), dropped)))
+def compact_calendar(warehouse: Warehouse, in_place: bool = False) -> int:
+    """Write the calendar with only the newest row per listing and date; return the rows kept.
+
+    The result is a table of its own, or ``in_place`` of the calendar, which then loses its older snapshots.
+    """
+    rows = newest_rows(warehouse.read(CALENDAR), (F.count("*") - 1).alias("rows_dropped"))
+    (n_rows,) = warehouse.publish(overwrite(CALENDAR if in_place else COMPACT_CALENDAR, rows))
     logger.info("Calendar compacted to %d rows", n_rows)
     return n_rows
 

@@ -8,6 +8,7 @@ from roomnights.duckdb_sql import (
     CURRENT_LISTINGS,
     EVENT_TOTALS,
     LISTING_SNAPSHOTS,
+    NEWEST_CALENDAR_ROWS,
     NIGHTS,
     metres,
     typed,
@@ -100,6 +101,25 @@ NIGHTLY_REFRESH = _over(
     raw_event_pages="FROM raw_event_pages WHERE run_at < TIMESTAMPTZ '2026-03-16 02:30:00Z'",
 )
 
+_DAILY_OVERVIEW = """
+SELECT *, (SELECT count(*) FROM weather w WHERE w.date = c.date) AS weather_rows,
+       (SELECT avg(temp_mean) FROM weather w WHERE w.date = c.date) AS temp_mean,
+       (SELECT count(*) FROM city_events WHERE start_date = c.date) AS num_events,
+       (c.date IN (SELECT date FROM holidays WHERE applies_to_region))::INT AS is_holiday
+FROM (SELECT date, count(*) AS calendar_rows, count(*) FILTER (available IS FALSE) AS n_occupied,
+             count(DISTINCT listing_id) FILTER (listing_id IN (SELECT id FROM listings)) AS n_listings
+      FROM calendar_days GROUP BY date) c"""
+
+_REWRITTEN_OVERVIEW = _over(
+    _DAILY_OVERVIEW,
+    calendar_days=f"FROM {NEWEST_CALENDAR_ROWS}",
+    weather=weather_backfilled("2026-04-13"),
+    city_events=EVENTS_INGEST,
+)
+
+WAREHOUSE_SQL = f"""
+SELECT 'before' AS stage, * FROM ({_DAILY_OVERVIEW}) UNION ALL SELECT 'after', * FROM ({_REWRITTEN_OVERVIEW})"""
+
 EXPLORATION_DATASET = f"""
 SELECT * EXCLUDE (week_of_year, days_to_next_holiday) FROM (
     SELECT (available IS FALSE)::INT AS is_occupied, c.date, {_DATE_FEATURES}, l.id AS listing_id, {_LISTING_FEATURES},

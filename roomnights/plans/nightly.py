@@ -1,11 +1,14 @@
-"""One night's work from end to end: load weather and events, then rebuild the feature table."""
+"""The scheduled nights: load weather and events, then rebuild the feature table."""
 
 from __future__ import annotations
 
 import logging
 from calendar import MONDAY
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, time, timezone
+from datetime import date, datetime, time, timedelta, timezone
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,51 +18,148 @@ from roomnights.ingest.weather import ingest_weather
 from roomnights.market import FEATURE_PERIOD, Period
 from roomnights.plans.build import build_models
 from roomnights.plans.features import FEATURES
-from roomnights.schemas import HISTORICAL
-from roomnights.sources.warehouse import Warehouse
+from roomnights.schemas import EVENTS, FORECAST, HISTORICAL, WEATHER, Table
+from roomnights.session import in_parallel
+from roomnights.sources.warehouse import Warehouse, append
 
 logger = logging.getLogger(__name__)
 
 # A night takes what was fetched before this time, so a late or repeated run sees the same input.
 CUTOFF = time(2, 30, tzinfo=timezone.utc)
 
+# One row per night and load: what it did, and the control totals of the table that it left.
+WEATHER_LOG = Table(
+    "weather_load_log",
+    {
+        "run_date": "date",
+        "mode": "string",
+        "forecasts_applied": "bigint",
+        "backfill_start": "date",
+        "weather_rows": "bigint",
+        "forecast_rows": "bigint",
+        "temp_mean_sum": "double",
+    },
+    key=("run_date", "mode"),
+)
+EVENT_LOG = Table(
+    "event_load_log",
+    {"run_date": "date", "runs_failed": "bigint", "event_rows": "bigint", "attendance_sum": "bigint"},
+    key=("run_date",),
+)
+
 
 @dataclass(frozen=True)
 class StageOutcome:
-    """A stage as 'done', 'already_done' or 'not_due', with the rows it loaded or built in this run."""
+    """A stage as 'done', 'already_done' or 'not_due', with the rows and the failed event runs of this call."""
 
+    run_date: date
     stage: str
     status: str
     rows: int = 0
+    runs_failed: int = 0
 
 
 def run_night(
     warehouse: Warehouse, responses: DataFrame, pages: DataFrame, run_date: date, period: Period = FEATURE_PERIOD
 ) -> list[StageOutcome]:
-    """Run the stages of ``run_date`` in order; observed weather is loaded on Mondays only.
+    """Run the loads of ``run_date`` and rebuild the feature table."""
+    return run_nights(warehouse, responses, pages, run_date, run_date, period)
 
-    A stage's changes are published together with a note that it finished, so after a stop the same
-    call goes on from the first unfinished stage.
-    """
-    cutoff = datetime.combine(run_date, CUTOFF)
-    responses, pages = responses.where(F.col("fetched_at") < cutoff), pages.where(F.col("run_at") < cutoff)
-    stages = {
-        "weather_forecast": lambda draft: ingest_weather(draft, responses).rows_loaded,
-        "weather_history": lambda draft: ingest_weather(draft, responses, HISTORICAL, run_date).rows_loaded,
-        "events": lambda draft: ingest_events(draft, pages).rows_loaded,
-        "features": lambda draft: build_models(draft, period)[FEATURES.name],
-    }
 
+def run_nights(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    pages: DataFrame,
+    first: date,
+    last: date,
+    period: Period = FEATURE_PERIOD,
+) -> list[StageOutcome]:
+    """Run the loads of the nights ``first`` to ``last`` in order, then rebuild the feature table once.
+
+    Weather and events load side by side; observed weather is loaded on Mondays only. A stage's changes are
+    published together with a note that it finished, so a later call goes on from the unfinished stages.
+    """
+    if last < first:
+        raise ValueError("The last night lies before the first.")
     outcomes = []
-    for stage, run in stages.items():
-        step = f"night/{run_date}/{stage}"
-        if stage == "weather_history" and run_date.weekday() != MONDAY:
-            outcome = StageOutcome(stage, "not_due")
-        elif warehouse.has_finished(step):
-            outcome = StageOutcome(stage, "already_done")
+    for offset in range((last - first).days + 1):
+        night = _Night(warehouse, first + timedelta(days=offset), responses, pages)
+        outcomes += chain(*in_parallel(warehouse.spark, lambda load: load(), (night.load_weather, night.load_events)))
+    return [*outcomes, night.once("features", lambda draft: {"rows": build_models(draft, period)[FEATURES.name]})]
+
+
+def night_accounts(warehouse: Warehouse) -> DataFrame:
+    """One row per logged night: what its loads did, and the totals of both tables afterwards."""
+    # On a Monday the backfill has the last word on the weather totals.
+    totals = F.max_by(F.struct("weather_rows", "forecast_rows", "temp_mean_sum"), F.col("mode") == HISTORICAL)
+    weather = warehouse.read(WEATHER_LOG).groupBy("run_date").agg(
+        F.sum("forecasts_applied").alias("forecasts_applied"),
+        F.max("backfill_start").alias("backfill_start"),
+        totals.alias("totals"),
+    )
+    return weather.join(warehouse.read(EVENT_LOG), "run_date").select(
+        "run_date",
+        "forecasts_applied",
+        "backfill_start",
+        "runs_failed",
+        "totals.weather_rows",
+        "totals.forecast_rows",
+        "event_rows",
+        "totals.temp_mean_sum",
+        "attendance_sum",
+    )
+
+
+class _Night:
+    """The stages of one run date."""
+
+    def __init__(self, warehouse: Warehouse, run_date: date, responses: DataFrame, pages: DataFrame) -> None:
+        cutoff = datetime.combine(run_date, CUTOFF)
+        self._warehouse, self._run_date = warehouse, run_date
+        self._responses = responses.where(F.col("fetched_at") < cutoff)
+        self._pages = pages.where(F.col("run_at") < cutoff)
+
+    def load_weather(self) -> list[StageOutcome]:
+        outcome = self.once("weather_forecast", partial(self._weather, FORECAST))
+        if self._run_date.weekday() != MONDAY:
+            return [outcome, StageOutcome(self._run_date, "weather_history", "not_due")]
+        return [outcome, self.once("weather_history", partial(self._weather, HISTORICAL))]
+
+    def load_events(self) -> list[StageOutcome]:
+        return [self.once("events", self._events)]
+
+    def once(self, stage: str, run: Callable[[Warehouse], dict[str, int]]) -> StageOutcome:
+        step = f"night/{self._run_date}/{stage}"
+        if self._warehouse.has_finished(step):
+            outcome = StageOutcome(self._run_date, stage, "already_done")
         else:
-            with warehouse.step(step) as draft:
-                outcome = StageOutcome(stage, "done", run(draft))
-        logger.info("Night of %s: %s", run_date, outcome)
-        outcomes.append(outcome)
-    return outcomes
+            with self._warehouse.step(step) as draft:
+                outcome = StageOutcome(self._run_date, stage, "done", **run(draft))
+        logger.info("%s", outcome)
+        return outcome
+
+    def _weather(self, mode: str, draft: Warehouse) -> dict[str, int]:
+        load = ingest_weather(draft, self._responses, mode, self._run_date)
+        entry = draft.read(WEATHER).agg(
+            F.lit(self._run_date).alias("run_date"),
+            F.lit(mode).alias("mode"),
+            F.lit(load.forecasts_applied).alias("forecasts_applied"),
+            F.lit(load.period.start if mode == HISTORICAL and load.period else None).alias("backfill_start"),
+            F.count("*").alias("weather_rows"),
+            F.count_if(F.col("source") == FORECAST).alias("forecast_rows"),
+            F.coalesce(F.sum("temp_mean"), F.lit(0.0)).alias("temp_mean_sum"),
+        )
+        draft.publish(append(WEATHER_LOG, entry))
+        return {"rows": load.rows_loaded}
+
+    def _events(self, draft: Warehouse) -> dict[str, int]:
+        load = ingest_events(draft, self._pages)
+        n_failed = load.runs_failed + load.runs_withdrawn
+        entry = draft.read(EVENTS).agg(
+            F.lit(self._run_date).alias("run_date"),
+            F.lit(n_failed).alias("runs_failed"),
+            F.count("*").alias("event_rows"),
+            F.coalesce(F.sum("phq_attendance"), F.lit(0)).alias("attendance_sum"),
+        )
+        draft.publish(append(EVENT_LOG, entry))
+        return {"rows": load.rows_loaded, "runs_failed": n_failed}

@@ -5,17 +5,46 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roomnights.ingest.calendar_upkeep import compact_calendar
 from roomnights.ingest.cleaning import accepted_rows
 from roomnights.ingest.events import ingest_events
 from roomnights.ingest.weather import ingest_weather
 from roomnights.plans import build, days, features, history, nightly, pricing_features, staging
 from roomnights.plans.staging import read_market
-from roomnights.schemas import CALENDAR, EVENTS, LISTINGS, RAW_EVENT_PAGES, RAW_REVIEWS, RAW_WEATHER, REVIEWS, WEATHER
+from roomnights.schemas import (
+    CALENDAR,
+    EVENTS,
+    HISTORICAL,
+    LISTINGS,
+    RAW_EVENT_PAGES,
+    RAW_REVIEWS,
+    RAW_WEATHER,
+    REVIEWS,
+    STORED_TABLES,
+    WEATHER,
+)
 from roomnights.session import in_parallel
 from roomnights.sources.tables import read_table, read_tables
+from roomnights.sources.views import run_sql
 from roomnights.sources.warehouse import Warehouse
 
+# Every calendar date with its rows, weather, events and holiday. Each table is reduced before it is joined.
+DAILY_OVERVIEW = """
+WITH days AS (
+    SELECT date, sum(n_rows) AS calendar_rows, sum(n_occupied) AS n_occupied, count(id) AS n_listings
+    FROM (SELECT listing_id, date, count(*) AS n_rows, count_if(NOT available) AS n_occupied
+          FROM calendar_days GROUP BY ALL)
+    LEFT JOIN (SELECT DISTINCT id FROM listings) ON id = listing_id
+    GROUP BY date)
+SELECT date, calendar_rows, n_occupied, n_listings, coalesce(weather_rows, 0) AS weather_rows, temp_mean,
+       coalesce(num_events, 0) AS num_events, coalesce(is_holiday, 0) AS is_holiday
+FROM days
+LEFT JOIN (SELECT date, count(*) AS weather_rows, avg(temp_mean) AS temp_mean FROM weather GROUP BY date) USING (date)
+LEFT JOIN (SELECT start_date AS date, count(*) AS num_events FROM city_events GROUP BY ALL) USING (date)
+LEFT JOIN (SELECT DISTINCT date, 1 AS is_holiday FROM holidays WHERE applies_to_region) USING (date)"""
+
 
 def listings_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The newest known version of every listing."""
@@ -75,6 +104,35 @@ def nightly_refresh(spark: SparkSession, folder: str, run_date: date = date(2026
     return build.daily_feature_totals(warehouse.read(features.FEATURES))
 
 
+def schedule_catch_up(
+    spark: SparkSession, folder: str, first: date = date(2026, 3, 16), last: date = date(2026, 4, 14)
+) -> DataFrame:
+    """The account of every night from ``first`` to ``last``, run in order on one warehouse."""
+    warehouse = Warehouse.scratch(spark, folder)
+    nightly.run_nights(warehouse, *read_tables(spark, folder, RAW_WEATHER, RAW_EVENT_PAGES), first, last)
+    return nightly.night_accounts(warehouse).where(F.col("run_date").between(first, last))
+
+
+def warehouse_sql(
+    spark: SparkSession, folder: str, query: str = DAILY_OVERVIEW, run_date: date = date(2026, 4, 13)
+) -> DataFrame:
+    """The answers to one SQL question before and after compaction, a weather backfill and an event load."""
+    warehouse = Warehouse.scratch(spark, folder)
+    warehouse.adopt(*STORED_TABLES)
+
+    def answer(stage: str) -> DataFrame:
+        return run_sql(warehouse, query).select(F.lit(stage).alias("stage"), "*")
+
+    before = answer("before")
+    rewrites = (
+        lambda: compact_calendar(warehouse, in_place=True),
+        lambda: ingest_weather(warehouse, warehouse.require(RAW_WEATHER), HISTORICAL, run_date),
+        lambda: ingest_events(warehouse, warehouse.require(RAW_EVENT_PAGES)),
+    )
+    in_parallel(spark, lambda rewrite: rewrite(), rewrites)
+    return before.unionByName(answer("after"))
+
+
 def exploration_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The analysts' dataset, straight from the stored tables."""
     return features.exploration_dataset(read_market(spark, folder))

@@ -66,12 +66,18 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, rows.select(*(columns or rows.columns)).collect()))
 
 
+def open_tables(folder: Path | str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB connection with each table of ``folder`` as a view."""
+    database = duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""})
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        database.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
+    return database
+
+
 def run_sql(folder: Path | str, sql: str) -> pa.Table:
-    """Run DuckDB SQL with each table of ``folder`` as a view."""
-    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as database:
-        for path in Path(folder).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            database.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
+    """Run DuckDB SQL over the tables of ``folder``."""
+    with open_tables(folder) as database:
         return database.sql(sql).to_arrow_table()
 
 

@@ -46,6 +46,6 @@ def test_previews_show_five_stored_rows_of_each_table(spark, awkward_market):
         assert bag(rows) <= bag(read_table(spark, str(awkward_market), table))
 
 
-def test_only_models_estimates_and_previews_lack_a_statement():
-    for name in QUERIES.keys() - STATED:
-        assert ".models." in QUERIES[name].__module__ or name.startswith("approx_") or name == "table_previews"
+def test_only_models_estimates_previews_and_the_night_by_night_replay_lack_a_statement():
+    for name in QUERIES.keys() - STATED - {"table_previews", "schedule_catch_up"}:
+        assert ".models." in QUERIES[name].__module__ or name.startswith("approx_")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,10 +13,11 @@ from roomnights.ingest.weather import ingest_weather
 from roomnights.plans import build, duckdb_sql, nightly
 from roomnights.plans.features import FEATURES, occupancy_features
 from roomnights.plans.staging import STAGED_TABLES, MarketData, stage
-from roomnights.schemas import RAW_EVENT_PAGES, RAW_WEATHER
+from roomnights.schemas import EVENTS, RAW_EVENT_PAGES, RAW_WEATHER, WEATHER
 from roomnights.sources.tables import read_table
 from roomnights.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, run_sql
+from tests.night_replay import replay_night
+from tests.support import assert_same_rows, open_tables, run_sql
 
 MONDAY = date(2026, 3, 16)
 
@@ -82,3 +84,23 @@ def test_a_night_resumes_where_it_stopped(spark, market, awkward_market, monkeyp
     totals = build.daily_feature_totals(read_table(spark, market.root, FEATURES))
     assert_same_rows(totals, run_sql(awkward_market, duckdb_sql.NIGHTLY_REFRESH))
     assert run_night(market, date(2026, 3, 17)) == ["done", "not_due", "done", "done"]
+
+
+def test_nights_in_a_row_leave_the_rows_that_replaying_their_statements_leaves(market, awkward_market):
+    def catch_up(days: int) -> list[nightly.StageOutcome]:
+        feeds = market.read(RAW_WEATHER), market.read(RAW_EVENT_PAGES)
+        return nightly.run_nights(market, *feeds, MONDAY, MONDAY + timedelta(days=days))
+
+    outcomes = catch_up(2)
+    folders = market.folders(WEATHER), market.folders(EVENTS)
+    outcomes += catch_up(3)
+    assert (market.folders(WEATHER), market.folders(EVENTS)) == folders
+    outcomes += catch_up(7)
+
+    with open_tables(awkward_market) as database:
+        accounts = pa.concat_tables(replay_night(database, MONDAY + timedelta(days=days)) for days in range(8))
+        assert_same_rows(nightly.night_accounts(market), accounts)
+        for table in (WEATHER, EVENTS):
+            assert_same_rows(market.read(table), database.table(table.name).to_arrow_table())
+        assert_same_rows(market.read(FEATURES), database.sql(duckdb_sql.OCCUPANCY_FEATURES).to_arrow_table())
+    assert sum(outcome.runs_failed for outcome in outcomes) == sum(accounts["runs_failed"].to_pylist())
