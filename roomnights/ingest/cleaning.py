@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,16 +51,22 @@ def consistent_ids(raw_listings: DataFrame, snapshots: Sequence[date]) -> DataFr
     return listing_consistency(raw_listings, snapshots).where("is_consistent").select("listing_id")
 
 
-def accepted_rows(raw: DataFrame, table: Table) -> DataFrame:
-    """The landed rows that have all of ``table``'s required values, in its types and column order."""
+def screened_rows(raw: DataFrame, table: Table) -> DataFrame:
+    """Every landed row in ``table``'s types. Only one that lacks a required value keeps its ``cells``."""
     required = _required_cells(table)
     # Passing the keys through a generator parses them once; as plain expressions they would be
     # parsed again by each filter and join that Spark pushes down to the scan.
     keys = F.struct(*(_value(table, name).alias(name) for name in required))
     keyed = raw.withColumn("_keys", F.explode(F.array(keys)))
     typed = [F.col("_keys")[name] if name in required else _value(table, name) for name in table.columns]
-    rows = keyed.select(*(value.alias(name) for name, value in zip(table.columns, typed)))
-    return rows.dropna(subset=required)
+    incomplete = reduce(or_, (F.col("_keys")[name].isNull() for name in required))
+    untouched = F.when(incomplete, F.struct(*table.columns)).alias("cells")
+    return keyed.select(*(value.alias(name) for name, value in zip(table.columns, typed)), untouched)
+
+
+def accepted_rows(raw: DataFrame, table: Table) -> DataFrame:
+    """The landed rows that have all of ``table``'s required values, in its types and column order."""
+    return screened_rows(raw, table).drop("cells").dropna(subset=_required_cells(table))
 
 
 def rejected_rows(raw: DataFrame, table: Table) -> DataFrame:
@@ -72,7 +80,7 @@ def rejected_rows(raw: DataFrame, table: Table) -> DataFrame:
 
 def clean_rows(raw: DataFrame, table: Table, ids: DataFrame, snapshots: Sequence[date]) -> DataFrame:
     """The accepted rows of ``snapshots`` that belong to one of the listings in ``ids``."""
-    listing = _listing_column(table)
+    listing = listing_column(table)
     return enrich(accepted_rows(_of_snapshots(raw, snapshots), table), ids.toDF(listing), listing, "left_semi")
 
 
@@ -81,7 +89,7 @@ def load_audit(raw: DataFrame, table: Table, ids: DataFrame, snapshots: Sequence
 
     Rows are counted by their id cell as written, so each spelling of an id is parsed only once.
     """
-    listing = _listing_column(table)
+    listing = listing_column(table)
     complete = F.lit(True)
     for name in _required_cells(table):
         if name != listing:
@@ -125,5 +133,6 @@ def _required_cells(table: Table) -> list[str]:
     return [name for name in table.required if name != "snapshot_date"]
 
 
-def _listing_column(table: Table) -> str:
+def listing_column(table: Table) -> str:
+    """The column of ``table`` that names the listing."""
     return "id" if table.name == LISTINGS.name else "listing_id"

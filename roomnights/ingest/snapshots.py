@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 
 from roomnights.ingest import cleaning
 from roomnights.market import SNAPSHOTS
+from roomnights.operators.keyed import MAX_BROADCAST_ROWS
 from roomnights.schemas import CALENDAR, LISTINGS, RAW_CALENDAR, RAW_LISTINGS, RAW_REVIEWS, REVIEWS, Table
 from roomnights.session import checkpointed, in_parallel
-from roomnights.sources.csv_snapshots import read_snapshot, read_snapshots
+from roomnights.sources.csv_snapshots import read_snapshots
 from roomnights.sources.literals import literal_rows
-from roomnights.sources.warehouse import Warehouse, append, overwrite
+from roomnights.sources.warehouse import Change, Warehouse, append, overwrite
 
 logger = logging.getLogger(__name__)
 
@@ -33,54 +35,85 @@ _SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
 @dataclass(frozen=True)
 class FileLoad:
-    """What became of one table's files for one snapshot: loaded, skipped, refused or failed."""
+    """What became of one table's files for one snapshot: loaded, skipped, refused or failed.
+
+    Each row read is quarantined for want of a key, filtered because its listing is not consistent, or loaded.
+    """
 
     table_name: str
     snapshot_date: date
     status: str
+    rows_read: int = 0
+    rows_quarantined: int = 0
+    rows_filtered: int = 0
     rows_loaded: int = 0
+    ids_loaded: int = 0
+    ids_consistent: int = 0
     error: str | None = None
 
 
+def quarantine_of(table: Table) -> Table:
+    """Where the snapshot load puts the landed rows of ``table`` that have no readable key."""
+    columns = {**LANDED_AS[table.name].columns, "reason": "string"}
+    return Table(f"quarantined_{table.name}", columns, partition_by="snapshot_date")
+
+
 def ingest_snapshots(
     warehouse: Warehouse,
     landing_folder: str,
     snapshots: Sequence[date] = SNAPSHOTS,
     force: bool = False,
     tables: Sequence[Table] = (LISTINGS, CALENDAR),
+    single_line: Collection[str] = (),
 ) -> list[FileLoad]:
     """Append landed CSV snapshots to ``tables``, keeping only listings priced in every snapshot.
 
-    A snapshot that a table already holds is skipped, unless ``force`` is on. Each table and
-    snapshot is published on its own, so a broken file does not hold up the others and a rerun
-    loads just what is missing. Without any consistent listing the whole load is refused.
+    A snapshot that a table already holds is skipped, unless ``force`` is on. Each table and snapshot is
+    parsed once and published on its own, with its quarantined rows, so a broken file does not hold up the
+    others and a rerun loads just what is missing. Without any consistent listing the rows are counted but
+    the load is refused. ``single_line`` names the tables whose cells never hold a line break.
     """
     spark, snapshots = warehouse.spark, sorted(set(snapshots))
     files = [(table, snapshot) for table in tables for snapshot in snapshots]
+
+    def read(table: Table, wanted: Sequence[date]) -> DataFrame:
+        landed = LANDED_AS[table.name]
+        return read_snapshots(spark, f"{landing_folder}/{landed.name}", landed, wanted, table.name not in single_line)
+
     try:
-        raw_listings = read_snapshots(spark, f"{landing_folder}/{RAW_LISTINGS.name}", RAW_LISTINGS, snapshots)
-        ids = checkpointed(cleaning.consistent_ids(raw_listings, snapshots))
-        refusal = "No listing is priced in every snapshot." if ids.isEmpty() else None
+        raw_listings = checkpointed(read(LISTINGS, snapshots))
     except _SPARK_FAILURES as error:
         refusal = f"The listings of a snapshot cannot be read: {_summary(error)}"
-    if refusal:
         logger.error("Snapshot load refused. %s", refusal)
         return [FileLoad(table.name, snapshot, "refused", error=refusal) for table, snapshot in files]
+    ids = checkpointed(cleaning.consistent_ids(raw_listings, snapshots))
+    n_ids = ids.count()
+    ids = F.broadcast(ids) if n_ids <= MAX_BROADCAST_ROWS else ids
 
-    stored = {table.name: set() if force else _stored_snapshots(warehouse, table, snapshots) for table in tables}
-    warehouse.adopt(*(table for table in tables if len(stored[table.name]) < len(snapshots)))
+    def prepare(table: Table) -> set[date]:
+        """The snapshots to skip. If any is left to load, the table's opening rows are copied in."""
+        present = set() if force or not n_ids else _stored_snapshots(warehouse, table, snapshots)
+        if n_ids and len(present) < len(snapshots):
+            warehouse.adopt(table)
+        return present
+
+    stored = {table.name: present for table, present in zip(tables, in_parallel(spark, prepare, tables))}
 
     def load(file: tuple[Table, date]) -> FileLoad:
         table, snapshot = file
+        outcome = partial(FileLoad, table.name, snapshot, ids_consistent=n_ids)
         if snapshot in stored[table.name]:
-            return FileLoad(table.name, snapshot, "skipped")
-        landed = LANDED_AS[table.name]
+            return outcome("skipped")
         try:
-            raw = read_snapshot(spark, f"{landing_folder}/{landed.name}", landed, snapshot)
-            (n_rows,) = warehouse.publish(append(table, cleaning.clean_rows(raw, table, ids, [snapshot])))
+            raw = raw_listings if table.name == LISTINGS.name else read(table, [snapshot])
+            rows = checkpointed(cleaning.screened_rows(raw.where(F.col("snapshot_date") == snapshot), table))
+            counts = _count_fates(rows, table, ids)
+            if not n_ids:
+                return outcome("refused", **counts, error="No listing is priced in every snapshot.")
+            warehouse.publish(*_file_changes(rows, table, snapshot, ids))
         except _SPARK_FAILURES as error:
-            return FileLoad(table.name, snapshot, "failed", error=_summary(error))
-        return FileLoad(table.name, snapshot, "loaded", n_rows)
+            return outcome("failed" if n_ids else "refused", error=_summary(error))
+        return outcome("loaded", **counts)
 
     loads = in_parallel(spark, load, files)
     for outcome in loads:
@@ -135,6 +168,29 @@ def screen_calendar(warehouse: Warehouse, raw_calendar: DataFrame) -> tuple[int,
     return n_accepted, n_rejected
 
 
+def _count_fates(screened: DataFrame, table: Table, ids: DataFrame) -> dict[str, int]:
+    by_listing = screened.groupBy(F.col(cleaning.listing_column(table)).alias("listing_id")).agg(
+        F.count("*").alias("n_read"), F.count_if(F.col("cells").isNull()).alias("n_valid")
+    )
+    kept = F.col("consistent").isNotNull()
+    totals = by_listing.join(ids.withColumn("consistent", F.lit(True)), "listing_id", "left").agg(
+        F.sum("n_read").alias("rows_read"),
+        F.sum(F.col("n_read") - F.col("n_valid")).alias("rows_quarantined"),
+        F.sum(F.when(~kept, F.col("n_valid"))).alias("rows_filtered"),
+        F.sum(F.when(kept, F.col("n_valid"))).alias("rows_loaded"),
+        F.count_if(kept & (F.col("n_valid") > 0)).alias("ids_loaded"),
+    )
+    return totals.fillna(0).first().asDict()
+
+
+def _file_changes(screened: DataFrame, table: Table, snapshot: date, ids: DataFrame) -> tuple[Change, Change]:
+    """The file's rows are appended. Its quarantined rows replace those of any earlier attempt."""
+    listing = cleaning.listing_column(table)
+    kept = screened.dropna(subset=list(table.required)).join(ids.toDF(listing), listing, "left_semi")
+    rejected = cleaning.rejected_rows(screened.where(F.col("cells").isNotNull()).select("cells.*"), table)
+    return append(table, kept), Change(quarantine_of(table), rejected, frozenset({f"snapshot_date={snapshot}"}))
+
+
 def _stored_snapshots(warehouse: Warehouse, table: Table, snapshots: Sequence[date]) -> set[date]:
     present = warehouse.read(table).select("snapshot_date").where(F.col("snapshot_date").isin(list(snapshots)))
     return {snapshot for (snapshot,) in present.distinct().collect()}

@@ -22,7 +22,6 @@ _FOLDER_PREFIX = "snapshot_date="
 _CSV_OPTIONS = {
     "header": True,
     "enforceSchema": False,
-    "multiLine": True,
     "lineSep": "\n",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -40,13 +39,14 @@ def landed_snapshots(spark: SparkSession, folder: str) -> list[date]:
     return [date.fromisoformat(name.removeprefix(_FOLDER_PREFIX)) for name in names if name.startswith(_FOLDER_PREFIX)]
 
 
-def read_snapshot(spark: SparkSession, folder: str, table: Table, snapshot: date) -> DataFrame:
+def read_snapshot(spark: SparkSession, folder: str, table: Table, snapshot: date, multi_line: bool = True) -> DataFrame:
     """The cells of one snapshot that ``table`` wants, found by header name.
 
     A column that the files lack is null, and so is a missing cell; all other text is unchanged.
-    One task reads a whole file, so a large snapshot should land in many parts.
+    One task reads a whole file, so a large snapshot should land in many parts. Uncompressed files are
+    split among tasks if ``multi_line`` is off, which is safe only when no cell holds a line break.
     """
-    landed = _read_csv(spark, snapshot_folder(folder, snapshot))
+    landed = _read_csv(spark, snapshot_folder(folder, snapshot), multi_line)
     present = set(landed.columns)
     wanted = [
         (cells.text(F.col(name)) if name in present else F.lit(None).cast("string")).alias(name)
@@ -56,20 +56,20 @@ def read_snapshot(spark: SparkSession, folder: str, table: Table, snapshot: date
 
 
 def read_snapshots(
-    spark: SparkSession, folder: str, table: Table, snapshots: Sequence[date] | None = None
+    spark: SparkSession, folder: str, table: Table, snapshots: Sequence[date] | None = None, multi_line: bool = True
 ) -> DataFrame:
     """The given snapshots, or all that have landed, as one DataFrame.
 
     Exports change their columns over time, so each snapshot is read by its own header.
     """
     snapshots = landed_snapshots(spark, folder) if snapshots is None else snapshots
-    scans = in_parallel(spark, lambda snapshot: read_snapshot(spark, folder, table, snapshot), snapshots)
+    scans = in_parallel(spark, lambda snapshot: read_snapshot(spark, folder, table, snapshot, multi_line), snapshots)
     return reduce(DataFrame.unionByName, scans, literal_rows(spark, table.columns))
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     """Left to detect Windows line ends, Spark rewrites those inside cells too; so they are cut off here."""
-    rows = spark.read.options(**_CSV_OPTIONS).csv(path)
+    rows = spark.read.options(**_CSV_OPTIONS, multiLine=multi_line).csv(path)
     header = spark.read.text(path, lineSep="\n").first()
     if header is None or not header.value.endswith("\r"):
         return rows

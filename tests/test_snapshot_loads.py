@@ -49,6 +49,17 @@ def test_a_snapshot_loads_once_unless_forced(spark, warehouse, landing):
     assert read_table(spark, warehouse.root, CALENDAR).count() == 8
 
 
+def test_every_row_read_is_accounted_for_and_quarantined_once(warehouse, landing):
+    for force in (False, True):
+        *_, calendar = snapshots.ingest_snapshots(warehouse, str(landing), BOTH, force)
+        assert calendar == snapshots.FileLoad(
+            "calendar_days", WINTER, "loaded", 4, rows_quarantined=1, rows_filtered=1, rows_loaded=2, ids_loaded=1,
+            ids_consistent=1,
+        )
+        quarantined = bag(warehouse.read(snapshots.quarantine_of(CALENDAR)), "snapshot_date", "date", "reason")
+        assert quarantined == Counter((snapshot, "soon", "bad_date") for snapshot in BOTH)
+
+
 def test_a_broken_file_loads_nothing_and_is_caught_up_later(spark, warehouse, landing):
     rows = [("1", NEXT_NIGHT, f"t{index}") for index in range(200_000)]
     part = write_csv(landing / "raw_calendar", WINTER, ["listing_id", "date", "available"], rows)
@@ -68,6 +79,8 @@ def test_without_a_consistent_listing_nothing_is_loaded(warehouse, landing):
 
     write_csv(landing / "raw_listings", spring, ["id", "price"], [("3", "$9")])
     assert load(warehouse, landing, [*BOTH, spring]) == [("refused", 0)] * 6
+    refused, *_ = snapshots.ingest_snapshots(warehouse, str(landing), [*BOTH, spring])
+    assert (refused.rows_read, refused.rows_filtered, refused.ids_consistent) == (2, 2, 0)
     assert not Path(warehouse.root).exists()
 
 
