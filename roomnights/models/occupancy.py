@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from roomnights.functions.dates import is_weekend_night, month_start, season
 from roomnights.models.linear import fit_linear, with_group_effect
+from roomnights.operators.logistic import logistic
 from roomnights.plans.features import NightlyFeatures
 from roomnights.plans.nights import NIGHT
 from roomnights.schemas import Table
@@ -64,18 +65,13 @@ class OccupancyModel:
         )
 
 
-def logistic(log_odds: Column) -> Column:
-    """The probability that has these log-odds."""
-    return 1 / (1 + F.exp(-log_odds))
-
-
-def fit_occupancy(features: NightlyFeatures, before: date) -> OccupancyModel:
-    """Learn from the nights dated before ``before``. No later label is read."""
+def fit_occupancy(features: NightlyFeatures, before: date | None = None) -> OccupancyModel:
+    """Learn from all nights, or from those dated before ``before``; then no later label is read."""
     counts = [F.count("*").alias("n_nights"), F.sum("is_occupied").alias("n_occupied")]
     log_odds = F.ln((F.col("n_occupied") + _STAY_NIGHTS) / (F.col("n_nights") - F.col("n_occupied") + _STAY_NIGHTS))
     day_features = _day_features()
 
-    with cached(features.nights.where(F.col("date") < before)) as training:
+    with cached(features.nights.where(F.col("date") < before) if before else features.nights) as training:
         days = checkpointed(features.days.join(F.broadcast(training.groupBy("date").agg(*counts)), "date", "left"))
         day_fit = fit_linear(
             days.withColumns({"label": log_odds, "weight": F.col("n_nights")}),

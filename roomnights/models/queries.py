@@ -8,11 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomnights.models import forecast, occupancy, price, recommendation, segments
+from roomnights.models import experiment, forecast, occupancy, price, recommendation, segments
 from roomnights.plans.features import NightlyFeatures
 from roomnights.plans.nights import NIGHT
 from roomnights.plans.staging import read_market
-from roomnights.schemas import CALENDAR, LISTINGS
+from roomnights.schemas import CALENDAR, LISTINGS, PRICE_TRIALS
 from roomnights.sources.tables import read_table, read_tables
 from roomnights.sources.warehouse import Warehouse
 
@@ -54,5 +54,12 @@ def listing_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_recommendation(spark: SparkSession, folder: str) -> DataFrame:
-    """The price with the highest expected revenue for each free night."""
-    return recommendation.recommend_prices(read_market(spark, folder))
+    """The price with the highest expected revenue for each free night, by the price experiment if there is one."""
+    tables = Warehouse(spark, folder)
+    trials = tables.read(PRICE_TRIALS) if tables.has(PRICE_TRIALS) else None
+    return recommendation.recommend_prices(read_market(spark, folder), trials)
+
+
+def price_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly bookings fall with price in each neighbourhood and room type, by the price experiment."""
+    return experiment.measured_sensitivities(*read_tables(spark, folder, PRICE_TRIALS, LISTINGS))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomnights.market import FEATURE_PERIOD, Period
-from roomnights.models.occupancy import fit_occupancy, logistic
+from roomnights.models.experiment import SEGMENT, measured_sensitivities
+from roomnights.models.occupancy import fit_occupancy
+from roomnights.operators.keyed import lookup_groups
+from roomnights.operators.logistic import logistic
 from roomnights.operators.spatial import POSITION
 from roomnights.plans.features import NightlyFeatures
 from roomnights.plans.nights import NIGHT, nights
@@ -20,8 +20,11 @@ from roomnights.session import checkpointed, in_parallel
 COMPETITOR_RADIUS_M = 250.0
 COMPETITOR_KIND = ("room_type", "accommodates")
 
-# The prices tried, as multiples of the current one. The demand curve says little about any further off.
-PRICE_STEPS = tuple(percent / 100 for percent in range(70, 135, 5))
+# How far the true sensitivities of segments are taken to lie from the market's; a vaguer estimate counts less.
+_SEGMENT_SPREAD = 0.5
+
+# From its starting point, this many steps take Newton's method to the precision of a double.
+_NEWTON_STEPS = 5
 
 # The most that competitors count towards a night's fair price, and how many it takes for half of that.
 _MARKET_WEIGHT = 0.5
@@ -31,24 +34,27 @@ _HALF_WEIGHT_COMPETITORS = 3
 _IMPLAUSIBLE_RATIO = 5.0
 
 
-def recommend_prices(stored: MarketData, period: Period = FEATURE_PERIOD, min_sensitivity: float = 1.5) -> DataFrame:
-    """One row per available night of ``period``, with its best price and what that is expected to earn.
+def recommend_prices(
+    stored: MarketData, trials: DataFrame | None = None, min_sensitivity: float = 1.5, max_change: float | None = None
+) -> DataFrame:
+    """One row per available night of the calendar, with its best price and what that is expected to earn.
 
-    The occupancy model gives the night's odds of selling at its fair price, a blend of its own
-    price and its competitors'. Asking a premium lowers the log-odds by the premium times
-    ``price_sensitivity``. That is estimated from how dearer listings sell, but hosts raise prices
-    where demand is high, which hides much of it. ``min_sensitivity`` is therefore an
-    assumed floor, best replaced by the result of a price experiment.
+    The occupancy model gives the night's odds of selling at its fair price, a blend of its own price and
+    its competitors'. Asking a premium lowers the log-odds by the premium times ``price_sensitivity``.
+    ``sensitivity_source`` says where that comes from. The price ``trials`` measure it per segment, as the slope
+    at the host's price. Without them it is observed in how dearer listings sell; but hosts raise prices where
+    demand is high, which hides much of it, so at least ``min_sensitivity`` is then assumed.
     """
-    features = NightlyFeatures.build(stored, period)
-    offered = _offered_nights(stored.calendar.where(period.contains()), features.listings)
-    offered, listings = in_parallel(offered.sparkSession, checkpointed, (offered, features.listings))
+    features = NightlyFeatures.build(stored, period=None)
+    parts = _offered_nights(stored.calendar, features.listings), features.listings, features.days
+    offered, listings, days = in_parallel(stored.calendar.sparkSession, checkpointed, parts)
 
-    model = fit_occupancy(NightlyFeatures(offered, listings, features.days), before=period.end + timedelta(days=1))
-    places = listings.select("listing_id", *POSITION, *COMPETITOR_KIND)
+    model = fit_occupancy(NightlyFeatures(offered, listings, days))
+    places = listings.select("listing_id", *POSITION, *dict.fromkeys(COMPETITOR_KIND + SEGMENT))
     demand = checkpointed(
         model.score(with_nearby_prices(offered, places, COMPETITOR_RADIUS_M, COMPETITOR_KIND)).select(
             *NIGHT,
+            *SEGMENT,
             "is_occupied",
             "available",
             "log_odds",
@@ -58,10 +64,20 @@ def recommend_prices(stored: MarketData, period: Period = FEATURE_PERIOD, min_se
             F.col("count_nearby").alias("n_nearby"),
         )
     )
-    return best_prices(demand.where("available"), max(price_sensitivity(demand), min_sensitivity))
-
-
-def price_sensitivity(demand: DataFrame) -> float:
+    free = demand.where("available")
+    if trials is not None:
+        measured = checkpointed(measured_sensitivities(trials, stored.listings).dropna(subset="sensitivity"))
+        precision = F.pow("std_error", -2)
+        overall = measured.agg(F.try_divide(F.sum(precision * F.col("sensitivity")), F.sum(precision))).first()[0]
+        if overall and overall > 0:
+            return best_prices(_with_measured_sensitivity(free, measured, overall), max_change)
+    observed = observed_sensitivity(demand)
+    sensitivity, source = max((observed, "observed"), (min_sensitivity, "assumed"))
+    fallback = {"price_sensitivity": F.lit(sensitivity), "sensitivity_source": F.lit(source)}
+    return best_prices(free.withColumns(fallback), max_change)
+
+
+def observed_sensitivity(demand: DataFrame) -> float:
     """How fast the log-odds of selling fall with a night's premium over its competitors; 0 if unknown.
 
     A listing's own record is left out of what is expected of it, since the record reflects its price.
@@ -73,37 +89,55 @@ def price_sensitivity(demand: DataFrame) -> float:
     return comparable.agg(F.try_divide(-slope, F.avg(expected * (1 - expected)))).first()[0] or 0.0
 
 
-def best_prices(demand: DataFrame, sensitivity: float) -> DataFrame:
-    """Try every step around each night's price and keep the one with the highest expected revenue.
+def best_prices(demand: DataFrame, max_change: float | None = None) -> DataFrame:
+    """Solve for the price of each night at which price times the chance of selling is highest.
 
     A night without a plausible price starts from its competitors'; without either it gets no advice.
+    ``max_change`` optionally keeps the advice within that share of the starting price, and ``is_capped``
+    marks the nights whose best price lies beyond it.
     """
     current, nearby = F.col("current_price"), F.col("nearby_price")
     start = F.when(current.isNull() | _far_apart(current, nearby), nearby).otherwise(current)
     market_weight = _MARKET_WEIGHT * F.col("n_nearby") / (F.col("n_nearby") + _HALF_WEIGHT_COMPETITORS)
     fair = F.col("start") * F.coalesce(F.pow(F.try_divide(nearby, "start"), market_weight), F.lit(1.0))
+    sensitivity = F.col("price_sensitivity")
+
+    def chance(price: Column) -> Column:
+        return logistic(F.col("log_odds") - sensitivity * (F.try_divide(price, "fair_price") - 1))
+
+    # Revenue peaks at (1 + w) / sensitivity times the fair price, where the odds w solve w + ln w = target.
+    target, log_odds = F.col("log_odds") + sensitivity - 1, F.col("best_log_odds")
+    rows = demand.withColumn("start", start).withColumn("fair_price", fair)
+    rows = rows.withColumn("best_log_odds", F.when(target > 1, F.ln(target)).otherwise(target))
+    for _ in range(_NEWTON_STEPS):
+        excess = F.exp(log_odds) + log_odds - target
+        rows = rows.withColumn("best_log_odds", log_odds - excess / (F.exp(log_odds) + 1))
+    rows = rows.withColumn("best", F.col("fair_price") * F.try_divide(1 + F.exp(log_odds), sensitivity))
+
+    advice = F.col("best")
+    if max_change is not None:
+        advice = F.least(F.greatest(advice, F.col("start") * (1 - max_change)), F.col("start") * (1 + max_change))
+    return rows.select(
+        *NIGHT,
+        "current_price",
+        "nearby_price",
+        "n_nearby",
+        advice.alias("recommended_price"),
+        (~advice.eqNullSafe(F.col("best"))).alias("is_capped"),
+        chance(advice).alias("booking_probability"),
+        (advice * chance(advice)).alias("expected_revenue"),
+        (current * chance(current)).alias("current_expected_revenue"),
+        "price_sensitivity",
+        "sensitivity_source",
+    )
 
-    def offer(price: Column) -> Column:
-        chance = logistic(F.col("log_odds") - sensitivity * (F.try_divide(price, "fair_price") - 1))
-        return F.struct((price * chance).alias("revenue"), price.alias("price"), chance.alias("chance"))
 
-    best = F.greatest(*(offer(F.col("start") * step) for step in PRICE_STEPS))
-    return (
-        demand.withColumn("start", start)
-        .withColumn("fair_price", fair)
-        .withColumn("best", best)
-        .select(
-            *NIGHT,
-            "current_price",
-            "nearby_price",
-            "n_nearby",
-            F.col("best.price").alias("recommended_price"),
-            F.col("best.chance").alias("booking_probability"),
-            F.col("best.revenue").alias("expected_revenue"),
-            offer(current)["revenue"].alias("current_expected_revenue"),
-            F.lit(sensitivity).alias("price_sensitivity"),
-        )
-    )
+def _with_measured_sensitivity(free: DataFrame, measured: DataFrame, overall: float) -> DataFrame:
+    """Give each night its segment's estimate, shrunk towards ``overall``, which also stands in for a useless one."""
+    trust = _SEGMENT_SPREAD**2 / (_SEGMENT_SPREAD**2 + F.col("std_error") ** 2)
+    shrunk = measured.select(*SEGMENT, (overall + trust * (F.col("sensitivity") - overall)).alias("price_sensitivity"))
+    rows = lookup_groups(free, shrunk.where(F.col("price_sensitivity") > 0), SEGMENT, "left")
+    return rows.fillna(overall, ["price_sensitivity"]).withColumn("sensitivity_source", F.lit("experiment"))
 
 
 def _offered_nights(calendar: DataFrame, listings: DataFrame) -> DataFrame:

@@ -44,16 +44,19 @@ def calendar_features(staged: MarketData) -> DataFrame:
     return with_date_features(rows, staged.holidays)
 
 
-def day_conditions(staged: MarketData, period: Period) -> DataFrame:
-    """Exactly one row per day of ``period``, with its weather (or nulls) and its events (or zeros)."""
+def day_conditions(staged: MarketData, period: Period | None) -> DataFrame:
+    """One row per day of ``period``, or else of the calendar, with its weather (or nulls) and events (or zeros)."""
+    days, weather, events = staged.calendar.select("date").distinct(), staged.weather, staged.events
+    if period:
+        days = period.days(weather.sparkSession)
+        weather, events = weather.where(period.contains()), events.where(period.contains("start_date"))
     return (
-        period.days(staged.weather.sparkSession)
-        .join(F.broadcast(staged.weather.where(period.contains()).select("date", *WEATHER_MEASURES)), "date", "left")
-        .join(F.broadcast(daily_events(staged.events.where(period.contains("start_date")))), "date", "left")
+        days.join(F.broadcast(weather.select("date", *WEATHER_MEASURES)), "date", "left")
+        .join(F.broadcast(daily_events(events)), "date", "left")
         .fillna(0, list(EVENT_MEASURES))
     )
 
 
-def day_features(staged: MarketData, period: Period) -> DataFrame:
-    """``day_conditions`` with the date features. The period bounds its size, so it can be broadcast."""
+def day_features(staged: MarketData, period: Period | None) -> DataFrame:
+    """``day_conditions`` with the date features. It has one row per date, so it can be broadcast."""
     return with_date_features(day_conditions(staged, period), staged.holidays)

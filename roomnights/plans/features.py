@@ -101,15 +101,16 @@ class NightlyFeatures(NamedTuple):
     days: DataFrame
 
     @classmethod
-    def build(cls, stored: MarketData, period: Period = FEATURE_PERIOD) -> NightlyFeatures:
-        """Derive the parts so that no reload shows: each night, event and holiday date counts once."""
+    def build(cls, stored: MarketData, period: Period | None = FEATURE_PERIOD) -> NightlyFeatures:
+        """The parts for ``period``, or else the whole calendar. Each night, event and holiday date counts once."""
         events = current_events(stored.events, "category", "start_date", "phq_attendance")
         staged = stage(stored)._replace(events=events)
         holiday_dates = staged.holidays.groupBy("date").agg(
             F.lit(1).alias("is_holiday"), F.min("local_name").alias("holiday_name")
         )
+        calendar = stored.calendar.where(period.contains()) if period else stored.calendar
         return cls(
-            nights(stored.calendar.where(period.contains())).select(*NIGHT, "is_occupied"),
+            nights(calendar).select(*NIGHT, "is_occupied"),
             staged.listings.select(*LISTING_FEATURES),
             day_features(staged, period).join(F.broadcast(holiday_dates), "date", "left").fillna(0, ["is_holiday"]),
         )

@@ -13,10 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomnights.duckdb_sql import CURRENT_LISTINGS, DESCRIBED_NIGHTS, NIGHTS
-from roomnights.models import forecast, occupancy, price, queries, recommendation, segments
+from roomnights.models import experiment, forecast, occupancy, price, queries, recommendation, segments
 from roomnights.plans.features import NightlyFeatures
 from roomnights.plans.staging import read_market
-from roomnights.schemas import CALENDAR, EVENTS, HOLIDAYS, LISTINGS, WEATHER
+from roomnights.schemas import CALENDAR, EVENTS, HOLIDAYS, LISTINGS, PRICE_TRIALS, WEATHER
 from tests.support import assert_same_rows, frame, land, run_sql
 
 HELD_OUT = "listing_id % 5 = 0"
@@ -201,16 +201,24 @@ def test_a_recommended_price_follows_demand_and_competitors(spark):
         "unknown": (-0.5, None, None),
     }
     demand = frame(spark, columns, [(index, *night) for index, night in enumerate(nights.values())])
-    advice = recommendation.best_prices(
-        demand.withColumns({"date": F.lit(date(2026, 1, 1)), "n_nearby": F.lit(9)}), 1.6
+    shared = {"date": date(2026, 1, 1), "n_nearby": 9, "price_sensitivity": 1.6, "sensitivity_source": "assumed"}
+    demand = demand.withColumns({name: F.lit(value) for name, value in shared.items()})
+    best, capped = (
+        dict(zip(nights, recommendation.best_prices(demand, max_change).orderBy("listing_id").collect()))
+        for max_change in (None, 0.3)
     )
-    best = dict(zip(nights, advice.orderBy("listing_id").collect()))
 
     assert best["undercut"].recommended_price < best["usual"].recommended_price < best["in demand"].recommended_price
     assert best["unpriced"].recommended_price == best["mistyped"].recommended_price == best["usual"].recommended_price
     assert best["unknown"].recommended_price is None
-    revenues = [100 * step / (1 + math.exp(0.5 + 1.6 * (step - 1))) for step in recommendation.PRICE_STEPS]
-    assert best["usual"].expected_revenue == pytest.approx(max(revenues))
+    prices = np.arange(1, 1000, 0.001)
+    for name in ("usual", "in demand"):
+        revenues = prices / (1 + np.exp(1.6 * (prices / 100 - 1) - nights[name][0]))
+        assert best[name].recommended_price == pytest.approx(prices[revenues.argmax()], abs=0.002)
+        assert best[name].expected_revenue == pytest.approx(revenues.max())
+    assert best["in demand"].recommended_price > 180 and not any(night.is_capped for night in best.values())
+    assert (capped["in demand"].recommended_price, capped["in demand"].is_capped) == (130, True)
+    assert (capped["usual"], capped["unknown"]) == (best["usual"], best["unknown"])
 
 
 def test_a_planted_price_sensitivity_is_recovered(spark):
@@ -219,13 +227,64 @@ def test_a_planted_price_sensitivity_is_recovered(spark):
     nights = [(value, int(random.random() < 1 / (1 + math.exp(2.5 * (value / 100 - 1))))) for value in prices]
     demand = frame(spark, {"current_price": "double", "is_occupied": "int"}, [*nights, (None, 1), (25_000, 1)])
     demand = demand.selectExpr("*", "100D AS nearby_price", "0.4D AS log_odds", "0.4D AS listing_history")
-    assert recommendation.price_sensitivity(demand) == pytest.approx(2.5, rel=0.1)
+    assert recommendation.observed_sensitivity(demand) == pytest.approx(2.5, rel=0.1)
 
 
 def test_every_free_night_gets_a_recommendation(spark, awkward_market):
     advice = queries.price_recommendation(spark, str(awkward_market))
 
-    free = f"SELECT listing_id, date FROM {NIGHTS} WHERE available AND date BETWEEN '2025-06-12' AND '2026-04-30'"
+    free = f"SELECT listing_id, date FROM {NIGHTS} WHERE available"
     assert_same_rows(advice.select("listing_id", "date"), run_sql(awkward_market, free))
     priced = advice.where(F.col("current_price").isNotNull()).toPandas()
     assert (priced.recommended_price > 0).all() and priced.booking_probability.between(0, 1).all()
+    assert set(priced.sensitivity_source) == {"experiment"}
+    assert (priced.expected_revenue >= priced.current_expected_revenue).all()
+
+
+def test_nights_beyond_the_feature_period_get_a_recommendation_too(spark, planted_market):
+    days = [date(2024, 1, 1), date(2026, 5, 1), date.max]
+    night = {"listing_id": 1, "available": True, "snapshot_date": date(2025, 8, 1)}
+    stored = read_market(spark, str(planted_market))
+    calendar = stored.calendar.union(frame(spark, CALENDAR, [{**night, "date": day} for day in days]))
+    advice = recommendation.recommend_prices(stored._replace(calendar=calendar)).where(F.col("date").isin(days))
+    assert [(row.recommended_price > 0, row.sensitivity_source) for row in advice.collect()] == [(True, "assumed")] * 3
+
+
+def test_measured_sensitivities_solve_the_likelihood_equations(spark, data_dir, awkward_market):
+    statement = f"""
+    SELECT neighbourhood_cleansed, room_type, list(ln(offered_price / host_price)) AS x, list(booked) AS booked
+    FROM price_trials LEFT JOIN {CURRENT_LISTINGS} ON id = listing_id
+    WHERE booked IS NOT NULL AND host_price > 0 AND offered_price > 0 GROUP BY ALL"""
+    for folder in (awkward_market, data_dir / "sf0.01"):
+        fitted = {row[:2]: row for row in queries.price_sensitivity(spark, str(folder)).collect()}
+        segments = run_sql(folder, statement).to_pylist()
+        assert len(fitted) == len(segments)
+        for segment in segments:
+            row = fitted[segment["neighbourhood_cleansed"], segment["room_type"]]
+            x, booked = np.array(segment["x"]), np.array(segment["booked"])
+            assert (row.n_trials, row.n_booked) == (len(x), booked.sum())
+            overlap = all(x[side].max(initial=-np.inf) > x[~side].min(initial=np.inf) for side in (booked, ~booked))
+            assert overlap == (row.sensitivity is not None)
+            if overlap:
+                design = np.column_stack((np.ones_like(x), -x))
+                chance = 1 / (1 + np.exp(-design @ (row.intercept, row.sensitivity)))
+                covariance = np.linalg.inv(design.T * (chance * (1 - chance)) @ design)
+                np.testing.assert_allclose(covariance @ design.T @ (booked - chance), 0, atol=1e-8)
+                assert row.std_error == pytest.approx(covariance[1, 1] ** 0.5, rel=1e-8)
+
+
+def test_separated_and_barely_overlapping_trials(spark):
+    outcomes = {
+        "all booked": [(50, True), (150, True)],
+        "separated": [(50, True), (100, True), (100, False), (150, False)],
+        "barely": [*[(50, True), (150, False)] * 200, (101, True), (100, False)],
+    }
+    homes = [{"id": id, "room_type": name, "snapshot_date": date(2026, 1, 1)} for id, name in enumerate(outcomes)]
+    trials = [
+        {"listing_id": id, "host_price": 100, "offered_price": offered, "booked": booked}
+        for id, rows in enumerate(outcomes.values())
+        for offered, booked in rows
+    ]
+    result = experiment.measured_sensitivities(frame(spark, PRICE_TRIALS, trials), frame(spark, LISTINGS, homes))
+    sensitivity = dict(result.select("room_type", "sensitivity").collect())
+    assert sensitivity["all booked"] is sensitivity["separated"] is None and 10 < sensitivity["barely"] < 40
