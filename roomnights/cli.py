@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from roomnights.catalogue import library_queries
 from roomnights.ingest import calendar_upkeep, cleaning, events, holidays, signups, snapshots, weather
 from roomnights.market import FEATURE_PERIOD, SNAPSHOTS, Period
-from roomnights.plans import build, nightly, pricing_features
+from roomnights.plans import build, nightly, pricing_features, pricing_warehouse
 from roomnights.schemas import (
     CALENDAR,
     FORECAST,
@@ -31,9 +31,12 @@ from roomnights.schemas import (
     RAW_WEATHER,
     REVIEWS,
     SIGNUPS,
+    Table,
 )
-from roomnights.session import open_session
+from roomnights.session import checkpointed, open_session
+from roomnights.sources.csv_snapshots import read_snapshots
 from roomnights.sources.tables import stream_table
+from roomnights.sources.views import run_sql
 from roomnights.sources.warehouse import Warehouse
 from roomnights.streaming import feeds
 from roomnights.streaming import snapshots as snapshot_streams
@@ -60,7 +63,10 @@ _FAILED_STATUSES = ("failed", "refused", "error")
 def load_snapshots(warehouse: Warehouse, options: argparse.Namespace) -> Report:
     """Append landed CSV snapshots to the listings and calendar tables."""
     tables = (LISTINGS, CALENDAR, REVIEWS) if options.reviews else (LISTINGS, CALENDAR)
-    return map(asdict, snapshots.ingest_snapshots(warehouse, options.landing, options.snapshots, options.force, tables))
+    loads = snapshots.ingest_snapshots(
+        warehouse, options.landing, options.snapshots, options.force, tables, options.single_line
+    )
+    return map(asdict, loads)
 
 
 def load_weather(warehouse: Warehouse, options: argparse.Namespace) -> Report:
@@ -93,14 +99,20 @@ def register_users(warehouse: Warehouse, options: argparse.Namespace) -> Report:
 
 def replace_snapshot(warehouse: Warehouse, options: argparse.Namespace) -> Report:
     """Swap one stored calendar snapshot for its newly landed version."""
-    ids = cleaning.consistent_ids(warehouse.require(RAW_LISTINGS), options.snapshots)
-    batch = cleaning.clean_rows(warehouse.require(RAW_CALENDAR), CALENDAR, ids, [options.snapshot])
+
+    def landed(table: Table, wanted: Sequence[date]) -> DataFrame:
+        if options.landing:
+            return read_snapshots(warehouse.spark, f"{options.landing}/{table.name}", table, wanted)
+        return warehouse.require(table)
+
+    ids = checkpointed(cleaning.consistent_ids(landed(RAW_LISTINGS, options.snapshots), options.snapshots))
+    batch = cleaning.clean_rows(landed(RAW_CALENDAR, [options.snapshot]), CALENDAR, ids, [options.snapshot])
     return [{"rows_loaded": calendar_upkeep.replace_snapshot(warehouse, batch, options.snapshot)}]
 
 
 def compact_calendar(warehouse: Warehouse, options: argparse.Namespace) -> Report:
     """Write the calendar with only the newest row per listing and date."""
-    return [{"rows": calendar_upkeep.compact_calendar(warehouse)}]
+    return [{"rows": calendar_upkeep.compact_calendar(warehouse, options.in_place)}]
 
 
 def build_features(warehouse: Warehouse, options: argparse.Namespace) -> Report:
@@ -116,17 +128,31 @@ def refresh_features(warehouse: Warehouse, options: argparse.Namespace) -> Repor
 
 
 def build_pricing_features(warehouse: Warehouse, options: argparse.Namespace) -> Report:
-    """Rebuild the pricing feature table."""
-    reviews = cleaning.accepted_rows(warehouse.require(RAW_REVIEWS), REVIEWS)
+    """Rebuild the pricing feature table, from the loaded reviews if there are any and else the landed cells."""
+    if warehouse.has(REVIEWS):
+        reviews = warehouse.read(REVIEWS)
+    else:
+        reviews = cleaning.accepted_rows(warehouse.require(RAW_REVIEWS), REVIEWS)
     return [{"rows": pricing_features.build_pricing_features(warehouse, reviews)}]
 
 
+def build_pricing_warehouse(warehouse: Warehouse, options: argparse.Namespace) -> Report:
+    """Load landed listing, calendar and review files, and build the pricing feature table from them."""
+    return _records(pricing_warehouse.build_pricing_warehouse(warehouse, options.landing, options.snapshots))
+
+
 def run_night(warehouse: Warehouse, options: argparse.Namespace) -> Report:
     """Load weather and events and rebuild the feature table, going on from where a stopped night left off."""
     responses, pages = warehouse.require(RAW_WEATHER), warehouse.require(RAW_EVENT_PAGES)
     return map(asdict, nightly.run_night(warehouse, responses, pages, options.run_date, options.period))
 
 
+def catch_up(warehouse: Warehouse, options: argparse.Namespace) -> Report:
+    """Run the loads of all unfinished nights up to the run date, then rebuild the feature table once."""
+    responses, pages = warehouse.require(RAW_WEATHER), warehouse.require(RAW_EVENT_PAGES)
+    return map(asdict, nightly.run_nights(warehouse, responses, pages, options.since, options.run_date, options.period))
+
+
 def run_stream(warehouse: Warehouse, options: argparse.Namespace) -> Report:
     """Keep a table current from landing files."""
     make_writer, followed, fixed = STREAMS[options.name]
@@ -157,17 +183,26 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     spark = open_session(f"roomnights {options.command}")
     if options.command == "query":
-        result = library_queries()[options.name](spark, options.tables)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(truncate=40)
-        return 0
+        return _deliver(library_queries()[options.name](spark, options.tables), options)
+    if options.command == "sql":
+        return _deliver(run_sql(Warehouse(spark, options.tables), options.text), options)
 
     report = list(options.job(Warehouse(spark, options.warehouse, options.tables), options))
     for line in report:
         print(json.dumps(line, default=str))
-    return int(any(line.get("status") in _FAILED_STATUSES or line.get("runs_failed") for line in report))
+    return int(any(map(_reports_failure, report)))
+
+
+def _reports_failure(line: dict) -> bool:
+    return line.get("status") in _FAILED_STATUSES or bool(line.get("runs_failed") or line.get("runs_withdrawn"))
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=40)
+    return 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -193,6 +228,20 @@ def _parser() -> argparse.ArgumentParser:
     command = add_job(load_snapshots, "--snapshots", "--force")
     command.add_argument("--landing", required=True, help="the folder that holds raw_listings/ and raw_calendar/")
     command.add_argument("--reviews", action="store_true", help="load raw_reviews/ as well")
+    command.add_argument(
+        "--single-line",
+        nargs="+",
+        default=(),
+        choices=snapshots.LANDED_AS,
+        help="tables whose cells hold no line break, so that tasks can share an uncompressed file",
+    )
+
+    command = add_job(build_pricing_warehouse, "--snapshots")
+    command.add_argument("--landing", required=True, help="the folder of raw_listings/, raw_calendar/ and raw_reviews/")
+
+    command = add_job(replace_snapshot, "--snapshots")
+    command.add_argument("snapshot", type=day)
+    command.add_argument("--landing", help="the folder of CSV files (default: the landed cells in --tables)")
 
     command = add_job(load_weather, "--run-date")
     command.add_argument("--mode", choices=(FORECAST, HISTORICAL), default=FORECAST)
@@ -200,7 +249,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--end", type=day, help="last day of history (default: the day before the run date)")
 
     command = add_job(load_events)
-    command.add_argument("--mode", choices=(events.UPCOMING, HISTORICAL), default=events.UPCOMING)
+    command.add_argument("--mode", choices=events.MODES, default=events.UPCOMING)
     command.add_argument("--period", type=_period, help="apply only the fetches of the range FIRST,LAST")
 
     command = add_job(load_holidays, "--run-date", "--force")
@@ -208,12 +257,12 @@ def _parser() -> argparse.ArgumentParser:
 
     add_job(merge_events)
     add_job(register_users)
-    add_job(replace_snapshot, "--snapshots").add_argument("snapshot", type=day)
-    add_job(compact_calendar)
+    add_job(compact_calendar).add_argument("--in-place", action="store_true", help="replace the calendar itself")
     add_job(build_features, "--period").add_argument("--by-date", action="store_true", help="write day partitions")
     add_job(refresh_features)
     add_job(build_pricing_features)
     add_job(run_night, "--run-date", "--period")
+    add_job(catch_up, "--run-date", "--period").add_argument("--since", type=day, required=True, help="the first night")
     add_job(list_superseded)
 
     command = add_job(run_stream)
@@ -221,10 +270,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--every", help="keep running at an interval such as '5 minutes' (default: catch up once)")
     command.add_argument("--files-per-batch", type=int)
 
-    command = commands.add_parser("query", help="Run a report, a model or the dry run of a job.")
-    command.add_argument("name", choices=library_queries(), metavar="NAME")
-    command.add_argument("--tables", required=True, help="a folder of tables, or a warehouse")
-    command.add_argument("--output", help="a new folder for the result as Parquet (default: show the first rows)")
+    query = commands.add_parser("query", help="Run a report, a model or the dry run of a job.")
+    query.add_argument("name", choices=library_queries(), metavar="NAME")
+    sql = commands.add_parser("sql", help="Run Spark SQL over the current rows of the tables, each under its name.")
+    sql.add_argument("text", metavar="SQL")
+    for command in (query, sql):
+        command.add_argument("--tables", required=True, help="a folder of tables, or a warehouse")
+        command.add_argument("--output", help="a new folder for the result as Parquet (default: show the first rows)")
+        command.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
     commands.add_parser("list", help="List the queries.")
     return parser

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +12,9 @@ import pytest
 from roomnights import session
 from roomnights.catalogue import library_queries
 from roomnights.cli import main
-from tests.support import settings
+from roomnights.schemas import CALENDAR
+from roomnights.sources.tables import read_table
+from tests.support import settings, write_csv
 
 
 @pytest.fixture
@@ -48,6 +51,29 @@ def test_a_partly_failed_load_sets_the_exit_status(run, tmp_path):
     assert run("load-snapshots", "--landing", str(tmp_path))[0] == 1
 
 
+@pytest.mark.parametrize("commands", [["load-events"] * 2, [f"run-night --run-date 2026-04-0{day}" for day in (2, 3)]])
+def test_a_failed_event_run_sets_the_exit_status_once(run, commands):
+    assert [run(*command.split())[0] for command in commands] == [1, 0]
+
+
+def test_csv_files_alone_lead_to_pricing_features(spark, tmp_path, capsys):
+    snapshot, landing, root = date(2026, 3, 15), tmp_path / "landing", str(tmp_path / "warehouse")
+    homes = [("1", "$90", 41.4, 2.1), ("2", "$70", 41.4, 2.1), ("3", "", 41.4, 2.1)]
+    write_csv(landing / "raw_listings", snapshot, ["id", "price", "latitude", "longitude"], homes)
+    nights = [(listing, "2026-04-01", price) for listing, price, _, _ in homes]
+    write_csv(landing / "raw_calendar", snapshot, ["listing_id", "date", "price"], nights)
+    write_csv(landing / "raw_reviews", snapshot, ["listing_id", "id", "date"], [("1", "7", "2026-03-10")])
+
+    files = ["--warehouse", root, "--landing", str(landing), "--snapshots", str(snapshot)]
+    assert main(["load-snapshots", *files, "--reviews", "--single-line", "calendar_days"]) == 0
+    assert main(["replace-snapshot", str(snapshot), *files]) == 0
+    assert main(["build-pricing-features", "--warehouse", root]) == 0
+    question = "SELECT concat_ws('/', listing_id, reviews_last_30d, avg_price_nearby) FROM daily_listing_features"
+    assert main(["sql", question, "--tables", root]) == 0
+    shown = capsys.readouterr().out
+    assert "1/1/70.0" in shown and "2/0/90.0" in shown and "3/0" not in shown
+
+
 def test_a_query_sees_what_a_job_has_loaded(spark, run, tmp_path):
     _, actions = run("merge-events")
     output = str(tmp_path / "result")
@@ -62,7 +88,14 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 def test_the_users_own_settings_win_over_the_defaults(spark):
     with settings(spark, {"spark.sql.files.openCostInBytes": "123"}):
-        assert session.apply_defaults(spark).conf.get("spark.sql.files.openCostInBytes") == "123"
+        assert session.open_session().conf.get("spark.sql.files.openCostInBytes") == "123"
+
+
+def test_reading_a_table_leaves_the_sessions_settings_alone(spark, awkward_market):
+    own = spark.newSession()
+    before = own.conf.getAll
+    read_table(own, str(awkward_market), CALENDAR)
+    assert own.conf.getAll == before
 
 
 def test_only_a_local_session_may_lack_a_shared_folder():
