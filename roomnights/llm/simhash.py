@@ -141,7 +141,7 @@ def _shard(values: DataFrame, max_distance: int, max_tree_nodes: int) -> DataFra
         sizes = members.groupBy("shard").agg(F.count("*").alias("size")).where("size > 1")
         members = checkpointed(lookup(members, sizes, "shard", "inner"))
         settled.append(members.where(F.col("size") <= max_tree_nodes).select("shard", "fingerprint"))
-        oversized = members.where(F.col("size") > max_tree_nodes)
+        oversized = members.where(F.col("size") > max_tree_nodes).select("fingerprint", "mask").distinct()
         masks = [row.mask for row in oversized.select("mask").distinct().collect()]
     return reduce(DataFrame.unionByName, settled)
 
