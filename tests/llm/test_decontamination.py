@@ -79,4 +79,5 @@ def test_spans_are_cut_and_mostly_covered_documents_dropped(spark):
 
 def test_empty_tables(spark):
     assert decontaminate(documents(spark), frame(spark, ITEMS, [(1, "a b")])).count() == 0
-    assert bag(find_contamination(documents(spark, [(1, "a b")]), frame(spark, ITEMS)), "n_words", "n_hit") == {(2, 0): 1}
+    untouched = find_contamination(documents(spark, [(1, "a b")]), frame(spark, ITEMS))
+    assert bag(untouched, "n_words", "n_hit") == {(2, 0): 1}

@@ -111,7 +111,8 @@ def test_a_merge_orders_the_rotations_of_all_shards(shards, symbol_bytes):
     rows = [(shard * 50)[at : at + depth] for shard, done in zip(shards, transforms) for at in done.suffixes]
     merged = [rows[row] for row in interleave]
     assert merged == sorted(rows)
-    assert common.tolist() == [0, *(len(os.path.commonprefix(pair)) // symbol_bytes for pair in zip(merged, merged[1:]))]
+    shared = [len(os.path.commonprefix(pair)) // symbol_bytes for pair in zip(merged, merged[1:])]
+    assert common.tolist() == [0, *shared]
 
 
 @settings(deadline=None, database=None)

@@ -38,7 +38,8 @@ def test_weights_epochs_and_rounding(spark):
     leaves = [("web", "en", source, tokens) for source, tokens in zip("abcde", (5, 1000, 1000, 1000, 1000))]
     mixture = Mixture(weights={("web", ANY, "b"): 0, (ANY, ANY, "c"): 2}, max_epochs=2)
     found = budgets(spark, leaves, mixture, 413)
-    assert sum(found.values()) == 413 and found == pytest.approx({"a": 10, "c": 201.5, "d": 100.75, "e": 100.75}, abs=0.9)
+    assert sum(found.values()) == 413
+    assert found == pytest.approx({"a": 10, "c": 201.5, "d": 100.75, "e": 100.75}, abs=0.9)
     assert budgets(spark, leaves, mixture, 10**15) == {"a": 10, "c": 2000, "d": 2000, "e": 2000}
 
 

@@ -98,7 +98,8 @@ def test_a_tree_search_finds_exactly_the_close_nodes_of_its_shard(radius):
     values = np.array(clustered_values())
     grove = bk_trees.grow(values % 3, values)
     parents, keys = np.divmod(grove.edges, 65)
-    assert keys.tolist() == list(map(distance, *(grove.fingerprints[end].tolist() for end in (parents, grove.children))))
+    above, below = grove.fingerprints[parents].tolist(), grove.fingerprints[grove.children].tolist()
+    assert keys.tolist() == list(map(distance, above, below))
     found = Counter(
         pair
         for queries, nodes in bk_trees.search(grove, values % 3, values, radius)
