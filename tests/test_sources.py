@@ -61,7 +61,7 @@ def test_only_valid_json_of_the_declared_shape_is_parsed(spark):
         None, "", "null", "7", '[{"a": 1}]', '{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1}]}', "{},{}", "{'a': 1}"
     ]
     # Made-up texts that try to close or extend whatever they are wrapped in.
-    invalid += ['{}],"closed":true} junk', '{}],"x":[1', '{},"x":{}', '{},"value":{}', '{}},"entries":{"value":{}', "{}}}"]
+    invalid += ['{}],"closed":true} junk', '{}],"x":[1', '{},"x":{}', '{},"value":{}', '{}},"x":{"value":{}', "{}}}"]
     bodies = frame(spark, {"text": "string", "body": "string"}, [(text, text) for text in valid + invalid])
     parsed = parse_json(bodies, "body", "struct<a int>")
     assert {text for text, body in parsed.collect() if body is not None} == set(valid)
