@@ -6,7 +6,7 @@ stays a table: tasks get a bounded list of the frequent words, and the rest are
 
 Clustering works on *entries*. Each of the commonest words is an entry of its own. Any other word has too few
 neighbours to be placed by itself, and shares an entry with the words that end alike. So every word has a
-class, an unseen one too, and the matrix that the driver clusters has a fixed size.
+class, an unseen one too, and the matrix to be clustered has a fixed size.
 """
 
 from __future__ import annotations

@@ -21,7 +21,7 @@ from roomnights.llm.running_totals import with_total_before
 from roomnights.session import checkpointed
 
 PAGES_PER_FETCH = 16
-# The most group boundaries that the driver keeps from earlier fetches.
+# The most group boundaries that the Spark driver keeps from earlier fetches.
 MAX_REMEMBERED = 1 << 20
 
 

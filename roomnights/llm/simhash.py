@@ -28,7 +28,7 @@ HASH_SEED = 42
 MAX_TREE_NODES = 1 << 13
 GROVE_NODES = 1 << 16
 QUERY_BATCHES_PER_GROVE = 4
-# 16 MB of trees. A larger forest never passes through the driver: a shuffle takes each tree to its queries.
+# 16 MB of trees. A larger forest is never gathered in one place: a shuffle takes each tree to its queries.
 MAX_BROADCAST_NODES = 1 << 19
 
 _GROVES = "grove bigint, " + ", ".join(f"{name} binary" for name in bk_trees.Grove._fields)
