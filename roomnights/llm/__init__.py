@@ -4,5 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with each job, so executors need NumPy, PyArrow and xxhash but not this package.
+# Task code travels with each job, so executors need its dependencies but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

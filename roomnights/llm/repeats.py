@@ -24,6 +24,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -115,6 +116,16 @@ def _owners(block: pa.Table, units: Units, positions: np.ndarray) -> np.ndarray:
     return block["doc_id"].fill_null(NO_OWNER).to_numpy()[row_of(positions, units.bounds)]
 
 
+def _compressed(cells: pa.Array) -> pa.Array:
+    """Pieces overlap and make up most of the traffic, and Spark's default codec barely shrinks text."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    return pa.array(map(compressor.compress, cells.to_pylist()), pa.binary())
+
+
+def _decompressed(cells: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, cells.to_pylist())), np.uint8)
+
+
 @dataclass(frozen=True)
 class _Steps:
     """What the tasks do with one block or one bucket."""
@@ -168,7 +179,7 @@ class _Steps:
             "starts": pack(pieces["start"].astype(np.uint32), bounds),
             "piece_copies": pack(piece_copies, first_packet * len(piece_copies)),
             "window_copies": pack(window_copies, first_packet * len(window_copies)),
-            "content": pack(data, data_bounds[bounds]),
+            "content": _compressed(pack(data, data_bounds[bounds])),
             "sizes": pack(np.diff(data_bounds).astype(np.uint32), bounds),
             "windows": pack(pieces["windows"].astype(np.uint8), bounds),
             "routes": pack(pieces["anchor"].astype(np.uint16), bounds),
@@ -181,7 +192,7 @@ class _Steps:
         sizes, bounds = unpack(packets["sizes"], np.uint32)
         windows, _ = unpack(packets["windows"])
         owners, _ = unpack(packets["owners"], np.int64)
-        content, place = distinct(pack(unpack(packets["content"])[0], bounds_of(sizes)))
+        content, place = distinct(pack(_decompressed(packets["content"]), bounds_of(sizes)))
         firsts = np.flatnonzero(opens_run(np.maximum.accumulate(place)))
         least_owners = np.full(len(content), NO_OWNER)
         np.minimum.at(least_owners, place, owners)
