@@ -173,12 +173,12 @@ class _Steps:
             twinned[ranges(copies["original"], copies["windows"])] = True
 
         address, bounds = self._address(block, pieces["anchor"])
-        # Copies wait for the verdicts on their originals; they ride out and back with the block's first packet.
-        first_packet = np.minimum(np.arange(len(bounds)), 1)
+        # Copies wait for the verdicts on their originals. Each block picks another packet to carry them.
+        carrier = np.arange(len(bounds)) > block["block"][0].as_py() % max(len(bounds) - 1, 1)
         packed = {
             "starts": pack(pieces["start"].astype(np.uint32), bounds),
-            "piece_copies": pack(piece_copies, first_packet * len(piece_copies)),
-            "window_copies": pack(window_copies, first_packet * len(window_copies)),
+            "piece_copies": pack(piece_copies, carrier * len(piece_copies)),
+            "window_copies": pack(window_copies, carrier * len(window_copies)),
             "content": _compressed(pack(data, data_bounds[bounds])),
             "sizes": pack(np.diff(data_bounds).astype(np.uint32), bounds),
             "windows": pack(pieces["windows"].astype(np.uint8), bounds),
