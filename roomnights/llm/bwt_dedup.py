@@ -117,13 +117,13 @@ def _seen_earlier(candidates: Candidates, min_bytes: int) -> np.ndarray:
     suffixes = np.concatenate([shard.suffixes + first for shard, first in zip(transforms, cuts)])[interleave]
 
     # A suffix too near the end of its piece runs on into another one, and so speaks for nobody.
-    windows = ranges(bounds[:-1], candidates.windows)
-    owner = np.full(len(data), NO_OWNER)
-    owner[windows] = np.repeat(candidates.owners, candidates.windows)
+    windows = ranges(bounds[candidates.piece], candidates.windows)
+    owners = np.repeat(candidates.owners, candidates.windows)
+    least = np.full(len(data), NO_OWNER)
+    np.minimum.at(least, windows, owners)
     intervals = np.flatnonzero(common < passes)
-    least = np.empty_like(owner)
-    least[suffixes] = np.repeat(np.minimum.reduceat(owner[suffixes], intervals), np.diff(intervals, append=len(data)))
-    return least[windows] < owner[windows]
+    least[suffixes] = np.repeat(np.minimum.reduceat(least[suffixes], intervals), np.diff(intervals, append=len(data)))
+    return least[windows] < owners
 
 
 def _read_bytes(texts: pa.ChunkedArray) -> Units:

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -40,18 +39,19 @@ _STANDINGS = "bucket bigint, block bigint, standings binary"
 _RETURNED = "block bigint, starts binary, piece_copies binary, window_copies binary"
 _PIECES = (
     f"{_RETURNED}, bucket bigint, content binary, sizes binary, windows binary, routes binary, "
-    "owners binary, twinned binary"
+    "owners binary, places binary"
 )
 _VERDICTS = f"{_RETURNED}, verdicts binary"
 
 
 class Candidates(NamedTuple):
-    """Different pieces that hold every occurrence in the corpus of each of their windows."""
+    """Different pieces that hold every occurrence in the corpus of each of their windows, and who sent them."""
 
     content: pa.Array
+    piece: np.ndarray  # from here on one entry per sending: the piece's place in ``content``
     windows: np.ndarray
-    owners: np.ndarray  # the least doc_id that has the piece
-    twinned: np.ndarray  # whether the whole piece stands in more than one place
+    owners: np.ndarray  # the least doc_id that has the piece in the sending block
+    places: np.ndarray  # 1, or 2 if that block has the piece more than once
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ class RepeatRule:
     gram: int  # units per anchor: longer grams meet less often by chance, but make more pieces
     spare_first: bool  # whether only an occurrence under a smaller doc_id counts
     read_units: Callable[[pa.ChunkedArray], Units]
-    judge: Callable[[Candidates], np.ndarray]  # a flag for every window of every piece
+    judge: Callable[[Candidates], np.ndarray]  # for each sending, whether each of its windows is a repeat
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ class TaskSizes:
 
     block_bytes: int = 2 << 20
     blocks_per_bucket: int = 4
-    index_bytes: int = 1 << 17
+    index_bytes: int = 1 << 15
     crowd: int = 4096  # occurrences beyond which an anchor is crowded
 
 
@@ -168,9 +168,9 @@ class _Steps:
         order = np.argsort(pieces["anchor"], kind="stable")
         pieces = pieces[order]
         data, data_bounds = unpack(pa.concat_arrays([content.filter(~crowded), single_content]).take(order))
-        twinned = np.zeros(len(units.symbols), bool)
+        places = np.ones(len(units.symbols), np.uint8)
         for copies in (piece_copies, window_copies):
-            twinned[ranges(copies["original"], copies["windows"])] = True
+            places[ranges(copies["original"], copies["windows"])] = 2
 
         address, bounds = self._address(block, pieces["anchor"])
         # Copies wait for the verdicts on their originals. Each block picks another packet to carry them.
@@ -182,27 +182,30 @@ class _Steps:
             "content": _compressed(pack(data, data_bounds[bounds])),
             "sizes": pack(np.diff(data_bounds).astype(np.uint32), bounds),
             "windows": pack(pieces["windows"].astype(np.uint8), bounds),
-            "routes": pack(pieces["anchor"].astype(np.uint16), bounds),
+            "routes": pack(pieces["anchor"].astype(np.uint32), bounds),
             "owners": pack(_owners(block, units, pieces["start"]), bounds),
-            "twinned": pack(twinned[pieces["start"]], bounds),
+            "places": pack(places[pieces["start"]], bounds),
         }
         return pa.table(address | packed)
 
     def judge_pieces(self, packets: pa.Table) -> pa.Table:
         sizes, bounds = unpack(packets["sizes"], np.uint32)
-        windows, _ = unpack(packets["windows"])
+        routes, _ = unpack(packets["routes"], np.uint32)
         owners, _ = unpack(packets["owners"], np.int64)
-        content, place = distinct(pack(_decompressed(packets["content"]), bounds_of(sizes)))
-        firsts = np.flatnonzero(opens_run(np.maximum.accumulate(place)))
-        least_owners = np.full(len(content), NO_OWNER)
-        np.minimum.at(least_owners, place, owners)
-        twinned = np.bincount(place, 1 + unpack(packets["twinned"])[0]) > 1
-
-        candidates = Candidates(content, windows[firsts].astype(np.int64), least_owners, twinned)
-        verdicts = self._verdicts(candidates, unpack(packets["routes"], np.uint16)[0][firsts], sizes[firsts])[place]
-        # The index spoke for a piece's first owner; to any later owner, every window of it is a repeat.
-        later = owners > least_owners[place]
-        verdicts[later] = (1 << windows[later].astype(np.int64)) - 1
+        places, _ = unpack(packets["places"])
+        windows = unpack(packets["windows"])[0].astype(np.int64)
+        content, piece = distinct(pack(_decompressed(packets["content"]), bounds_of(sizes)))
+
+        # An index takes about ``index_bytes`` of different pieces, and never only a part of a route.
+        order = np.argsort(routes, kind="stable")
+        new_bytes = sizes * opens_run(np.maximum.accumulate(piece))
+        route_starts = np.maximum.accumulate(bounds_of(new_bytes[order])[:-1] * opens_run(routes[order]))
+        verdicts = np.zeros(len(piece), "<u4")
+        for sent in np.split(order, np.flatnonzero(opens_run(route_starts // self.sizes.index_bytes))[1:]):
+            different, which = np.unique(piece[sent], return_inverse=True)
+            part = Candidates(content.take(different), which, windows[sent], owners[sent], places[sent])
+            bits = self.rule.judge(part).astype(np.int64) << ranges(0, part.windows)
+            verdicts[sent] = row_sums(bits, bounds_of(part.windows))
         returned = packets.select(["block", "starts", "piece_copies", "window_copies"])
         return returned.append_column("verdicts", pack(verdicts, bounds))
 
@@ -228,15 +231,3 @@ class _Steps:
         firsts = np.flatnonzero(opens_run(buckets))
         address = {"bucket": buckets[firsts], "block": np.full(len(firsts), block["block"][0].as_py())}
         return address, np.append(firsts, len(anchors))
-
-    def _verdicts(self, candidates: Candidates, routes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """A bit per window of each piece, from indexes of about ``index_bytes`` that never divide a route."""
-        index_of = (bounds_of(np.bincount(routes, sizes)) // self.sizes.index_bytes)[routes]
-        order = np.argsort(routes, kind="stable")
-        verdicts = np.zeros(len(routes), "<u4")
-        for first, end in pairwise([*np.flatnonzero(opens_run(index_of[order])), len(order)]):
-            chosen = order[first:end]
-            part = Candidates(*(column.take(chosen) for column in candidates))
-            bits = self.rule.judge(part).astype(np.int64) << ranges(0, part.windows)
-            verdicts[chosen] = row_sums(bits, bounds_of(part.windows))
-        return verdicts

@@ -91,7 +91,7 @@ class ReferenceBlock:
 
 def _found_elsewhere(candidates: Candidates, min_words: int) -> np.ndarray:
     """For each window, whether it lies inside a factor, or across a factor's end and matches all the same."""
-    block = ReferenceBlock(candidates.content, candidates.twinned)
+    block = ReferenceBlock(candidates.content, twinned=np.bincount(candidates.piece, candidates.places) > 1)
     pieces, starts, lengths = block.factor(min_words)
     found = np.zeros(block.ends[-1], bool)
     inside = np.maximum(lengths - min_words + 1, 0)
@@ -102,7 +102,7 @@ def _found_elsewhere(candidates: Candidates, min_words: int) -> np.ndarray:
     n_across = np.maximum(np.minimum(starts + lengths, block.ends[pieces] - min_words + 1) - first_across, 0)
     across = ranges(first_across, n_across)
     found[across] = block.longest_match(np.repeat(pieces, n_across), across) >= min_words
-    return found[ranges(block.starts, candidates.windows)]
+    return found[ranges(block.starts[candidates.piece], candidates.windows)]
 
 
 def _read_words(texts: pa.ChunkedArray) -> Units:

@@ -21,7 +21,7 @@ def sort_rotations(prefixes: np.ndarray, depth: int) -> np.ndarray:
     while True:
         opens = opens_run(keys)
         rank[order[tied]] = np.maximum.accumulate(tied * opens)
-        tied = tied[~(opens & np.roll(opens, -1))]
+        tied = tied[~(opens & np.append(opens[1:], True))]
         if len(tied) == 0 or depth >= size:
             return order
         starts = order[tied]
