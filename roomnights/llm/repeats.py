@@ -34,11 +34,11 @@ from roomnights.llm.pieces import COPY, MAX_WINDOWS, Units, cut_pieces, divide,
 _ALONE, _SHARED, _CROWDED = range(3)
 NO_OWNER = np.iinfo(np.int64).max
 
-_COUNTS = "bucket bigint, block bigint, anchors binary, counts binary"
-_STANDINGS = "bucket bigint, block bigint, standings binary"
-_RETURNED = "block bigint, starts binary, piece_copies binary, window_copies binary"
+_COUNTS = "bucket int, block int, anchors binary, counts binary"
+_STANDINGS = "bucket int, block int, standings binary"
+_RETURNED = "block int, starts binary, piece_copies binary, window_copies binary"
 _PIECES = (
-    f"{_RETURNED}, bucket bigint, content binary, sizes binary, windows binary, routes binary, "
+    f"{_RETURNED}, bucket int, content binary, sizes binary, windows binary, routes binary, "
     "owners binary, places binary"
 )
 _VERDICTS = f"{_RETURNED}, verdicts binary"
@@ -88,23 +88,23 @@ def cut_repeats(
     tasks = shuffle_partitions(documents.sparkSession)
     n_blocks = max(tasks, total_bytes // sizes.block_bytes)
     steps = _Steps(rule, sizes, n_buckets=max(tasks, n_blocks // sizes.blocks_per_bucket))
-    # The three readers below share this one shuffle.
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
-    blocks = blocks.repartition(max(tasks, n_blocks // 64), "block")
 
-    def by_block(rows: DataFrame) -> GroupedData:
-        return rows.toDF(*rows.columns).groupBy("block")
+    def dealt(rows: DataFrame, key: str) -> GroupedData:
+        """Blocks or buckets go to the tasks in turn; hashing so few keys would give some tasks several shares."""
+        return rows.toDF(*rows.columns).repartitionById(max(tasks, n_blocks // 64), key).groupBy(key)
 
     def finish(block: pa.Table, verdicts: pa.Table) -> pa.Table:
         block = _in_order(block)
         return cut(block, *steps.repeated_runs(block, verdicts))
 
-    counts = by_block(blocks).applyInArrow(lambda block: steps.count_anchors(block), _COUNTS)
-    standings = counts.groupBy("bucket").applyInArrow(lambda packets: steps.take_census(packets), _STANDINGS)
-    pieces = by_block(blocks).cogroup(by_block(standings))
+    # The three readers of the blocks share one shuffle.
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int"))
+    counts = dealt(blocks, "block").applyInArrow(lambda block: steps.count_anchors(block), _COUNTS)
+    standings = dealt(counts, "bucket").applyInArrow(lambda packets: steps.take_census(packets), _STANDINGS)
+    pieces = dealt(blocks, "block").cogroup(dealt(standings, "block"))
     pieces = pieces.applyInArrow(lambda block, replies: steps.send_pieces(block, replies), _PIECES)
-    verdicts = pieces.groupBy("bucket").applyInArrow(lambda packets: steps.judge_pieces(packets), _VERDICTS)
-    return by_block(blocks).cogroup(by_block(verdicts)).applyInArrow(finish, schema)
+    verdicts = dealt(pieces, "bucket").applyInArrow(lambda packets: steps.judge_pieces(packets), _VERDICTS)
+    return dealt(blocks, "block").cogroup(dealt(verdicts, "block")).applyInArrow(finish, schema)
 
 
 def _in_order(block: pa.Table) -> pa.Table:
@@ -227,7 +227,7 @@ class _Steps:
 
     def _address(self, block: pa.Table, anchors: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """The receiver and sender of each packet that ordered ``anchors`` make, and the packets' bounds."""
-        buckets = ((anchors >> 32) * np.uint64(self.n_buckets) >> 32).astype(np.int64)
+        buckets = ((anchors >> 32) * np.uint64(self.n_buckets) >> 32).astype(np.int32)
         firsts = np.flatnonzero(opens_run(buckets))
-        address = {"bucket": buckets[firsts], "block": np.full(len(firsts), block["block"][0].as_py())}
+        address = {"bucket": buckets[firsts], "block": np.full(len(firsts), block["block"][0].as_py(), np.int32)}
         return address, np.append(firsts, len(anchors))

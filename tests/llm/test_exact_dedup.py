@@ -98,7 +98,8 @@ def test_tables_without_text(spark, remove):
 
 def test_the_corpus_is_shuffled_once(spark, data_dir):
     plan = executed_plan(remove_seen_bytes(spark.read.parquet(str(data_dir / "sf0.001/documents.parquet"))))
-    assert plan.split("== Initial Plan ==")[0].count("FileScan") == 1
+    final = plan.split("== Initial Plan ==")[0]
+    assert (final.count("FileScan"), final.count("ReusedExchange"), final.count("- Exchange")) == (1, 2, 5)
 
 
 @settings(deadline=None, database=None)
