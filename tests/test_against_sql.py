@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,17 +27,30 @@ def statement_for(name: str) -> str | None:
 STATED = [name for name in QUERIES if statement_for(name)]
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """Small queries mostly wait on the scheduler, so all the selected ones of a folder run side by side."""
+    selected = {item.callspec.params["name"] for item in request.session.items if "result_of" in item.fixturenames}
+
+    @cache
+    def run_all(folder: Path) -> dict[str, Future]:
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(lambda n: QUERIES[n](spark, str(folder)).toArrow(), name) for name in selected}
+
+    return lambda name, folder: run_all(folder)[name].result()
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward_market, name):
+def test_on_awkward_rows(result_of, awkward_market, name):
     expected = run_sql(awkward_market, statement_for(name))
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, str(awkward_market)), expected)
+    assert_same_rows(result_of(name, awkward_market), expected)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, data_dir, name):
+def test_on_the_sample_tables(result_of, data_dir, name):
     folder = data_dir / "sf0.001"
-    assert_same_rows(QUERIES[name](spark, str(folder)), run_sql(folder, statement_for(name)))
+    assert_same_rows(result_of(name, folder), run_sql(folder, statement_for(name)))
 
 
 def test_previews_show_five_stored_rows_of_each_table(spark, awkward_market):
