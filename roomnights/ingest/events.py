@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomnights.market import Period
-from roomnights.operators.keyed import greatest_per_key, lookup, lookup_groups, upsert, without_keys_of
+from roomnights.operators.keyed import greatest_per_key, lookup, upsert, without_keys_of
 from roomnights.schemas import EVENTS, HISTORICAL, Table
 from roomnights.session import cached, checkpointed
 from roomnights.sources.event_pages import (
@@ -98,10 +98,13 @@ def ingest_events(
             warehouse.insert_new(REJECTED_EVENTS, rejected_events(parsed)),
         ]
         if outcome.runs_applied or outcome.runs_withdrawn:
-            archive = warehouse.read(EVENT_ARCHIVE) if has_late_pages else arrived.limit(0)
-            absent = _with_standing(archive, old_runs).where(~F.col("stands")).drop("stands").unionByName(arrived)
+            absent = fetched = arrived
+            if has_late_pages:
+                archive = warehouse.read(EVENT_ARCHIVE)
+                hidden = _with_standing(archive, old_runs, cleared_dates(old_runs)).where(~F.col("stands"))
+                absent, fetched = arrived.unionByName(hidden.drop("stands")), arrived.unionByName(archive)
             changes += _replace_windows(warehouse, absent, runs)
-            changes.append(_recount_categories(warehouse, archive.unionByName(arrived), runs.where("changed")))
+            changes.append(_recount_categories(warehouse, fetched, runs.where("changed")))
         warehouse.publish(*changes)
     logger.log(logging.WARNING if outcome.runs_failed or outcome.runs_withdrawn else logging.INFO, "%s", outcome)
     return outcome
@@ -267,30 +270,30 @@ def _updated_runs(old_runs: DataFrame, seen: DataFrame, records: DataFrame) -> D
         F.bool_or("is_new").alias("changed"),
         F.sum(F.when(F.col("is_new"), F.col("n_events"))).alias("n_new_events"),
     )
-    runs = lookup_groups(runs.where("changed"), old_runs.select(*RUN, F.col("status").alias("old_status")), RUN, "left")
+    runs = runs.join(old_runs.select(*RUN, F.col("status").alias("old_status")), list(RUN), "left")
     undone = (F.col("status") == "failed") & F.col("old_status").isin("applied", "withdrawn")
-    runs = runs.withColumn("status", F.when(undone, "withdrawn").otherwise(F.col("status")))
-    return runs.unionByName(without_keys_of(old_runs, records, RUN), allowMissingColumns=True)
+    return runs.withColumn("status", F.when(undone, "withdrawn").otherwise(F.col("status")))
 
 
-def _with_standing(rows: DataFrame, runs: DataFrame) -> DataFrame:
+def _with_standing(rows: DataFrame, runs: DataFrame, cleared: DataFrame) -> DataFrame:
     """Add whether a traced row ``stands``: its run, if any, is applied, and no later one clears its start date."""
     own_run_applied = F.col("run_at").isNull() | F.col("status").isNotNull()
     not_cleared = F.col("cleared_at").isNull() | (F.col("run_at") >= F.col("cleared_at"))
     return (
-        lookup(rows, _applied(runs).select(*RUN, "status"), list(RUN))
-        .join(F.broadcast(cleared_dates(runs)), "start_date", "left")
+        rows.join(_applied(runs).select(*RUN, "status"), list(RUN), "left")
+        .join(F.broadcast(cleared), "start_date", "left")
         .select(*rows.columns, (own_run_applied & not_cleared).eqNullSafe(True).alias("stands"))
     )
 
 
 def _replace_windows(warehouse: Warehouse, absent: DataFrame, runs: DataFrame) -> list[Change]:
     """The effect of all ``runs`` at once: stored rows that no longer stand go, and ``absent`` ones that do come in."""
-    added = _with_standing(absent, runs).where("stands")
-    deleted = _with_standing(warehouse.read(TRACED_EVENTS), runs).where(~F.col("stands"))
+    cleared = checkpointed(cleared_dates(runs))
+    added = _with_standing(absent, runs, cleared).where("stands")
+    deleted = _with_standing(warehouse.read(TRACED_EVENTS), runs, cleared).where(~F.col("stands"))
 
     def merge(stored: DataFrame) -> DataFrame:
-        return _with_standing(stored, runs).where("stands").unionByName(added)
+        return _with_standing(stored, runs, cleared).where("stands").unionByName(added)
 
     return [
         warehouse.rewrite(TRACED_EVENTS, deleted.unionByName(added), merge),
@@ -299,7 +302,7 @@ def _replace_windows(warehouse: Warehouse, absent: DataFrame, runs: DataFrame) -
 
 
 def _recount_categories(warehouse: Warehouse, fetched: DataFrame, changed_runs: DataFrame) -> Change:
-    counts = category_counts(lookup(fetched, _applied(changed_runs), list(RUN), "left_semi"))
+    counts = category_counts(fetched.join(_applied(changed_runs), list(RUN), "left_semi"))
     others = without_keys_of(warehouse.read(RUN_CATEGORIES), changed_runs, RUN)
     return overwrite(RUN_CATEGORIES, others.unionByName(counts))
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 from calendar import MONDAY
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta, timezone
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomnights.ingest.events import ingest_events
@@ -18,8 +18,10 @@ from roomnights.ingest.weather import ingest_weather
 from roomnights.market import FEATURE_PERIOD, Period
 from roomnights.plans.build import build_models
 from roomnights.plans.features import FEATURES
+from roomnights.quality.control_totals import ControlTotals
 from roomnights.schemas import EVENTS, FORECAST, HISTORICAL, WEATHER, Table
 from roomnights.session import in_parallel
+from roomnights.sources.literals import literal_rows
 from roomnights.sources.warehouse import Warehouse, append
 
 logger = logging.getLogger(__name__)
@@ -81,11 +83,14 @@ def run_nights(
     """
     if last < first:
         raise ValueError("The last night lies before the first.")
-    outcomes = []
-    for offset in range((last - first).days + 1):
-        night = _Night(warehouse, first + timedelta(days=offset), responses, pages)
-        outcomes += chain(*in_parallel(warehouse.spark, lambda load: load(), (night.load_weather, night.load_events)))
-    return [*outcomes, night.once("features", lambda draft: {"rows": build_models(draft, period)[FEATURES.name]})]
+    nights = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+    feeds = (_weather_stages(warehouse, responses, nights), _event_stages(warehouse, pages, nights))
+    outcomes = sorted(chain(*in_parallel(warehouse.spark, list, feeds)), key=lambda outcome: outcome.run_date)
+
+    def build(draft: Warehouse) -> dict[str, int]:
+        return {"rows": build_models(draft, period)[FEATURES.name]}
+
+    return [*outcomes, _once(warehouse, last, "features", build)]
 
 
 def night_accounts(warehouse: Warehouse) -> DataFrame:
@@ -110,56 +115,50 @@ def night_accounts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-class _Night:
-    """The stages of one run date."""
+def _weather_stages(warehouse: Warehouse, responses: DataFrame, nights: Sequence[date]) -> Iterator[StageOutcome]:
+    is_forecast = (F.col("source") == FORECAST).cast("int")
+    totals = ControlTotals(WEATHER, weather_rows=F.lit(1), forecast_rows=is_forecast, temp_mean_sum=F.col("temp_mean"))
+
+    def load(night: date, mode: str, draft: Warehouse) -> dict[str, int]:
+        done = ingest_weather(draft, responses.where(_before_cutoff("fetched_at", night)), mode, night)
+        start = done.period.start if mode == HISTORICAL and done.period else None
+        _log(draft, WEATHER_LOG, night, mode, done.forecasts_applied, start, *totals.of(draft).values())
+        return {"rows": done.rows_loaded}
 
-    def __init__(self, warehouse: Warehouse, run_date: date, responses: DataFrame, pages: DataFrame) -> None:
-        cutoff = datetime.combine(run_date, CUTOFF)
-        self._warehouse, self._run_date = warehouse, run_date
-        self._responses = responses.where(F.col("fetched_at") < cutoff)
-        self._pages = pages.where(F.col("run_at") < cutoff)
+    for night in nights:
+        yield _once(warehouse, night, "weather_forecast", partial(load, night, FORECAST))
+        if night.weekday() == MONDAY:
+            yield _once(warehouse, night, "weather_history", partial(load, night, HISTORICAL))
+        else:
+            yield StageOutcome(night, "weather_history", "not_due")
 
-    def load_weather(self) -> list[StageOutcome]:
-        outcome = self.once("weather_forecast", partial(self._weather, FORECAST))
-        if self._run_date.weekday() != MONDAY:
-            return [outcome, StageOutcome(self._run_date, "weather_history", "not_due")]
-        return [outcome, self.once("weather_history", partial(self._weather, HISTORICAL))]
 
-    def load_events(self) -> list[StageOutcome]:
-        return [self.once("events", self._events)]
+def _event_stages(warehouse: Warehouse, pages: DataFrame, nights: Sequence[date]) -> Iterator[StageOutcome]:
+    totals = ControlTotals(EVENTS, event_rows=F.lit(1), attendance_sum=F.col("phq_attendance"))
 
-    def once(self, stage: str, run: Callable[[Warehouse], dict[str, int]]) -> StageOutcome:
-        step = f"night/{self._run_date}/{stage}"
-        if self._warehouse.has_finished(step):
-            outcome = StageOutcome(self._run_date, stage, "already_done")
-        else:
-            with self._warehouse.step(step) as draft:
-                outcome = StageOutcome(self._run_date, stage, "done", **run(draft))
-        logger.info("%s", outcome)
-        return outcome
-
-    def _weather(self, mode: str, draft: Warehouse) -> dict[str, int]:
-        load = ingest_weather(draft, self._responses, mode, self._run_date)
-        entry = draft.read(WEATHER).agg(
-            F.lit(self._run_date).alias("run_date"),
-            F.lit(mode).alias("mode"),
-            F.lit(load.forecasts_applied).alias("forecasts_applied"),
-            F.lit(load.period.start if mode == HISTORICAL and load.period else None).alias("backfill_start"),
-            F.count("*").alias("weather_rows"),
-            F.count_if(F.col("source") == FORECAST).alias("forecast_rows"),
-            F.coalesce(F.sum("temp_mean"), F.lit(0.0)).alias("temp_mean_sum"),
-        )
-        draft.publish(append(WEATHER_LOG, entry))
-        return {"rows": load.rows_loaded}
-
-    def _events(self, draft: Warehouse) -> dict[str, int]:
-        load = ingest_events(draft, self._pages)
-        n_failed = load.runs_failed + load.runs_withdrawn
-        entry = draft.read(EVENTS).agg(
-            F.lit(self._run_date).alias("run_date"),
-            F.lit(n_failed).alias("runs_failed"),
-            F.count("*").alias("event_rows"),
-            F.coalesce(F.sum("phq_attendance"), F.lit(0)).alias("attendance_sum"),
-        )
-        draft.publish(append(EVENT_LOG, entry))
-        return {"rows": load.rows_loaded, "runs_failed": n_failed}
+    def load(night: date, draft: Warehouse) -> dict[str, int]:
+        done = ingest_events(draft, pages.where(_before_cutoff("run_at", night)))
+        n_failed = done.runs_failed + done.runs_withdrawn
+        _log(draft, EVENT_LOG, night, n_failed, *totals.of(draft).values())
+        return {"rows": done.rows_loaded, "runs_failed": n_failed}
+
+    return (_once(warehouse, night, "events", partial(load, night)) for night in nights)
+
+
+def _once(warehouse: Warehouse, night: date, stage: str, run: Callable[[Warehouse], dict[str, int]]) -> StageOutcome:
+    step = f"night/{night}/{stage}"
+    if warehouse.has_finished(step):
+        outcome = StageOutcome(night, stage, "already_done")
+    else:
+        with warehouse.step(step) as draft:
+            outcome = StageOutcome(night, stage, "done", **run(draft))
+    logger.info("%s", outcome)
+    return outcome
+
+
+def _before_cutoff(column: str, night: date) -> Column:
+    return F.col(column) < datetime.combine(night, CUTOFF)
+
+
+def _log(warehouse: Warehouse, log: Table, *values: object) -> None:
+    warehouse.publish(append(log, literal_rows(warehouse.spark, log.columns, [values])))

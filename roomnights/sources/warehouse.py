@@ -12,9 +12,10 @@ import copy
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -103,6 +104,14 @@ class Warehouse:
             raise FileNotFoundError(f"There is no table {table.name} in {self.opening_folder}")
         return self.read(table)
 
+    def read_partitions(self, table: Table, partitions: Collection[str]) -> DataFrame:
+        """The rows in some of a written table's ``partitions``; the other folders are not even listed."""
+        return self._scan(table, [folder for folder in self.folders(table) if _partition(folder) in partitions])
+
+    def partitions(self, table: Table) -> dict[str, list[str]]:
+        """The folders of each partition, such as ``date=2026-03-16``. They change whenever its rows do."""
+        return {name: list(same) for name, same in groupby(sorted(self.folders(table), key=_partition), _partition)}
+
     def written_tables(self) -> dict[str, Table]:
         """By name, the tables written here or in the opening warehouse, as their last writer declared them."""
         declared = (json.loads(value) for name, value in self._manifest.items() if name.startswith("table:"))
@@ -134,8 +143,7 @@ class Warehouse:
             return overwrite(table, update(self.read(table)))
         values = touched.select(F.col(table.partition_by).cast("string")).distinct().collect()
         partitions = frozenset(f"{table.partition_by}={value}" for (value,) in values)
-        stored = self._scan(table, [folder for folder in self.folders(table) if _partition(folder) in partitions])
-        return Change(table, update(stored), partitions)
+        return Change(table, update(self.read_partitions(table, partitions)), partitions)
 
     def insert_new(self, table: Table, rows: DataFrame) -> Change:
         """Add the rows whose key the table lacks, so that a rerun adds nothing."""
