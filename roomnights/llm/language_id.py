@@ -186,6 +186,8 @@ def _count_lexicon(rows: DataFrame, sizes: list[int], lexicon_words: int) -> Lex
     # A length limit makes the row limit a bound on bytes; longer words still have their other features.
     rates = counts.where(F.length("word") <= 64).withColumn("rate", F.col("n") / F.lit(sizes)[F.col("label")])
     words = rates.groupBy("word").agg(F.max(F.struct("rate", "label")).alias("top"), F.sum("rate").alias("rate"))
+    # Few words can be this frequent, however large the corpus, so the final sort stays small.
+    words = words.where(F.col("top.rate") >= 1 / (100 * lexicon_words))
     typical = (F.col("top.rate") >= TYPICAL_SHARE * F.col("rate")).cast("int")
     feature = (_NOT_IN_LEXICON + 1 + 2 * F.col("top.label") + typical).alias("feature")
     entries = words.orderBy(F.desc("top.rate"), "word").limit(lexicon_words).select("word", feature).toArrow()
@@ -197,8 +199,10 @@ def _sample_excerpts(rows: DataFrame, counts: list[int], max_excerpts: int, exce
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 1)
     start = 1 + draw % F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
     excerpt = F.substring("text", start.cast("int"), F.lit(excerpt_chars)).cast("binary").alias("text")
-    drawn = rows.select((draw.cast("double") * F.lit(counts)[F.col("label")]).alias("priority"), "label", excerpt)
-    return drawn.orderBy("priority", "label", "text").limit(max_excerpts).toArrow()
+    drawn = rows.select((draw / 2.0**63 * F.lit(counts)[F.col("label")]).alias("priority"), "label", excerpt)
+    # A priority is a row's expected rank in its language, so only a few rows need sorting. Copies count once.
+    shortlist = drawn.where(F.col("priority") < 2 * max_excerpts).distinct()
+    return shortlist.orderBy("priority", "label", "text").limit(max_excerpts).toArrow()
 
 
 class _Step:
