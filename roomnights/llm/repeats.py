@@ -91,6 +91,7 @@ def cut_repeats(
 
     def dealt(rows: DataFrame, key: str) -> GroupedData:
         """Blocks or buckets go to the tasks in turn; hashing so few keys would give some tasks several shares."""
+        # Fresh columns let Spark tell the two sides of a cogroup apart, though both descend from the blocks.
         return rows.toDF(*rows.columns).repartitionById(max(tasks, n_blocks // 64), key).groupBy(key)
 
     def finish(block: pa.Table, verdicts: pa.Table) -> pa.Table:
