@@ -60,13 +60,12 @@ RULES = (
 )
 
 
-def measures(text: Column, words: Column | None = None) -> dict[str, Column]:
-    """Counts over a ``text`` that is not null, by name. Pass its ``words`` if a column already holds them.
+def measures(text: Column, words: Column) -> dict[str, Column]:
+    """Counts over a ``text`` that is not null and its ``words``, which all rules share, by name.
 
     Words are split at ASCII white space, and lines count if they have a word. ``n_repeat_words`` counts the
     words inside any window of eight that the text has more than once.
     """
-    words = _words(text) if words is None else words
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size(words),
@@ -85,8 +84,8 @@ def measures(text: Column, words: Column | None = None) -> dict[str, Column]:
 def plan_cascade(documents: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 1000) -> list[RuleEstimate]:
     """Time each rule on a sample of about ``sample_rows`` documents, and order them by rejections per second."""
     fraction = min(1.0, sample_rows / max(documents.count(), 1))
-    sample = documents.select(text_or_empty()).sample(fraction, seed=0).repartition(1)
-    on_sample = measures(F.col("text"))
+    sample = documents.select(text_or_empty()).sample(fraction, seed=0).repartition(1).withColumn("words", _words())
+    on_sample = measures(F.col("text"), F.col("words"))
 
     def timed_count(condition: Column) -> tuple[int, float]:
         began = perf_counter()
@@ -94,7 +93,7 @@ def plan_cascade(documents: DataFrame, rules: Sequence[Rule] = RULES, sample_row
 
     with cached(sample):
         size = sample.count()
-        overhead = min(timed_count(F.octet_length("text") > floor)[1] for floor in range(2))
+        overhead = min(timed_count(F.size("words") > floor)[1] for floor in range(2))
         outcomes = [timed_count(rule.rejects(on_sample)) for rule in rules]
     # Costs within the noise of a job's overhead count alike, and no rate is taken to be quite zero.
     estimates = [
@@ -117,22 +116,22 @@ def assess_quality(documents: DataFrame, cascade: Sequence[RuleEstimate], report
     Texts are measured whole, and a null text is empty, which the default rules reject as too short. Ids pass
     through, null or repeated; other columns are ignored, and an empty table gives an empty result.
     """
-    texts = documents.select("doc_id", text_or_empty())
-    shared = measures(F.col("text"), F.col("words"))
-    measured = texts.withColumn("words", _words(F.col("text")))
-    measured = measured.select("doc_id", "text", *(shared[name].alias(name) for name in report))
-    verdict = first_rejection(cascade, measures(F.col("text")) | {name: F.col(name) for name in report})
+    texts = documents.select("doc_id", text_or_empty(), _words().alias("words"))
+    values = measures(F.col("text"), F.col("words"))
+    measured = texts.withColumns({name: values[name] for name in report})
+    verdict = first_rejection(cascade, values | {name: F.col(name) for name in report})
     judged = measured.select("doc_id", *report, verdict.alias("rejected_by"))
     return judged.withColumn("kept", F.col("rejected_by").isNull())
 
 
 def drop_low_quality(documents: DataFrame, cascade: Sequence[RuleEstimate]) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns."""
-    return documents.where(first_rejection(cascade, measures(text_or_empty())).isNull())
+    verdict = _once(_words(), lambda words: first_rejection(cascade, measures(text_or_empty(), words)))
+    return documents.where(verdict.isNull())
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+def _words() -> Column:
+    return F.regexp_extract_all(text_or_empty(), F.lit(WORD), 0)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
