@@ -49,7 +49,8 @@ def rows_of(documents: DataFrame, chosen: DataFrame, *also: str) -> DataFrame:
     Null matches null. Rows that tie are told apart by their other columns, so row order does not matter.
     The tie-break and the join share one shuffle of the documents.
     """
-    key = F.struct(*KEY, *also).alias("_key")
+    # As structs, the keys of the two sides could differ in nullability, and a cast would cost a second shuffle.
+    key = F.to_json(F.struct(*KEY, *also)).alias("_key")
     rows = with_key(documents, *also, F.struct("*").alias("_row")).select(key, "_row")
     once = top_per_group(rows, ["_key"], [F.to_json(F.col("_row").dropFields("text"))], 1)
     return once.join(chosen.select(key), "_key").select("_row.*")

@@ -6,9 +6,10 @@ import random
 from pathlib import Path
 
 import corpus_pipeline
+from roomnights.llm.documents import read_documents, rows_of, with_key
 from roomnights.session import checkpointed
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import bag, frame
+from tests.support import bag, executed_plan, frame, settings
 
 
 def write_tables(spark, folder: Path, rows: list[tuple], item: str) -> str:
@@ -41,5 +42,12 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert bag(shards, "doc_id") == bag(docs, "doc_id") and len(bag(shards, "shard", "slot")) == len(ids[3])
 
 
+def test_fetching_whole_rows_shuffles_each_side_once(spark, data_dir):
+    docs = read_documents(spark, str(data_dir / "sf0.001"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(rows_of(docs, checkpointed(with_key(docs))))
+    assert plan.split("== Initial Plan ==")[0].count("Exchange") == 2
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], "an item")).count() == 0
