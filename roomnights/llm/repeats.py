@@ -10,6 +10,7 @@ dealt to the indexes by content, in the pieces that ``pieces`` describes:
 
 Hashes only decide where text goes; verdicts compare the text itself. Nothing grows with a hot passage:
 a block sends equal pieces once, and the pieces of a *crowded* anchor are dealt out window by window.
+Rows equal in id and text would share a block, so a *heap* of them, larger than a block, sends only two.
 Records travel packed, in one row per sender and receiver. Every step is a pure function of its group,
 so Spark can redo any of them after losing an executor.
 """
@@ -28,8 +29,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roomnights.llm.arrays import bounds_of, distinct, merge_spans, opens_run, pack, ranges, row_of, row_sums, unpack
-from roomnights.llm.documents import shuffle_partitions, text_bytes
+from roomnights.llm.documents import KEY, shuffle_partitions, text_bytes, with_key
 from roomnights.llm.pieces import COPY, MAX_WINDOWS, Units, cut_pieces, divide, fold_copies
+from roomnights.operators.keyed import lookup_groups, top_per_group, without_keys_of
+from roomnights.session import checkpointed
 
 _ALONE, _SHARED, _CROWDED = range(3)
 NO_OWNER = np.iinfo(np.int64).max
@@ -43,6 +46,9 @@ _PIECES = (
 )
 _VERDICTS = f"{_RETURNED}, verdicts binary"
 
+# From a block and the starts and ends of its repeated runs of units, a result row for each of its rows, in order.
+Cut = Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table]
+
 
 class Candidates(NamedTuple):
     """Different pieces that hold every occurrence in the corpus of each of their windows, and who sent them."""
@@ -75,17 +81,30 @@ class TaskSizes:
     crowd: int = 4096  # occurrences beyond which an anchor is crowded
 
 
-def cut_repeats(
-    documents: DataFrame,
-    rule: RepeatRule,
-    cut: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
-    schema: str,
-    sizes: TaskSizes,
+def cut_repeats(documents: DataFrame, rule: RepeatRule, cut: Cut, schema: str, sizes: TaskSizes) -> DataFrame:
+    """What ``cut`` makes of every row's ``doc_id`` and ``text``, in a ``schema`` that keeps the id."""
+    texts = with_key(documents.select(F.col("doc_id").cast("bigint"), "text"), text_bytes())
+    weighed = texts.groupBy(*KEY).agg(F.count("*").alias("rows"), F.sum(F.length("text") + 8).alias("bytes"))
+    is_heap = (F.col("rows") > 2) & (F.col("bytes") > sizes.block_bytes)
+    sent_bytes = F.when(is_heap, 2 * F.expr("bytes div rows")).otherwise(F.col("bytes"))
+    total_bytes, n_heaps = weighed.agg(F.zeroifnull(F.sum(sent_bytes)), F.count_if(is_heap)).first()
+    if n_heaps == 0:
+        return _cut_blocks(texts, total_bytes, rule, cut, schema, sizes).drop(KEY[1])
+
+    # A third equal row changes no verdict, so two stand in for a heap and all its rows get their result.
+    heaps = checkpointed(weighed.where(is_heap).select(*KEY))
+    heaped = lookup_groups(texts, heaps, KEY, "left_semi")
+    stand_ins = top_per_group(heaped, KEY, ["text"], 2).drop("position")
+    thinned = checkpointed(without_keys_of(texts, heaps, KEY).unionByName(stand_ins))
+    results = top_per_group(_cut_blocks(thinned, total_bytes, rule, cut, schema, sizes), KEY, KEY, 1).drop("position")
+    return lookup_groups(texts.select(*KEY), results, KEY).drop(KEY[1])
+
+
+def _cut_blocks(
+    texts: DataFrame, total_bytes: int, rule: RepeatRule, cut: Cut, schema: str, sizes: TaskSizes
 ) -> DataFrame:
-    """Call ``cut`` on each block of ``doc_id`` and ``text`` with the starts and ends of its repeated runs of units."""
-    texts = documents.select(F.col("doc_id").cast("bigint"), text_bytes())
-    total_bytes = texts.agg(F.sum(F.length("text") + 8)).first()[0] or 0
-    tasks = shuffle_partitions(documents.sparkSession)
+    """The four steps over keyed ``texts``; the results keep their keys."""
+    tasks = shuffle_partitions(texts.sparkSession)
     n_blocks = max(tasks, total_bytes // sizes.block_bytes)
     steps = _Steps(rule, sizes, n_buckets=max(tasks, n_blocks // sizes.blocks_per_bucket))
 
@@ -96,16 +115,17 @@ def cut_repeats(
 
     def finish(block: pa.Table, verdicts: pa.Table) -> pa.Table:
         block = _in_order(block)
-        return cut(block, *steps.repeated_runs(block, verdicts))
+        return cut(block, *steps.repeated_runs(block, verdicts)).append_column(KEY[1], block[KEY[1]])
 
     # The three readers of the blocks share one shuffle.
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int"))
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64(*KEY), F.lit(n_blocks)).cast("int"))
     counts = dealt(blocks, "block").applyInArrow(lambda block: steps.count_anchors(block), _COUNTS)
     standings = dealt(counts, "bucket").applyInArrow(lambda packets: steps.take_census(packets), _STANDINGS)
     pieces = dealt(blocks, "block").cogroup(dealt(standings, "block"))
     pieces = pieces.applyInArrow(lambda block, replies: steps.send_pieces(block, replies), _PIECES)
     verdicts = dealt(pieces, "bucket").applyInArrow(lambda packets: steps.judge_pieces(packets), _VERDICTS)
-    return dealt(blocks, "block").cogroup(dealt(verdicts, "block")).applyInArrow(finish, schema)
+    judged = dealt(blocks, "block").cogroup(dealt(verdicts, "block"))
+    return judged.applyInArrow(finish, f"{schema}, {KEY[1]} bigint")
 
 
 def _in_order(block: pa.Table) -> pa.Table:

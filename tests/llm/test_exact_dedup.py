@@ -13,9 +13,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from roomnights.llm.arrays import unpack
 from roomnights.llm.bwt_dedup import merge, remove_seen_bytes, transform
 from roomnights.llm.pieces import Units, cut_pieces
-from roomnights.llm.repeats import TaskSizes
+from roomnights.llm.repeats import RepeatRule, TaskSizes, cut_repeats
 from roomnights.llm.rlz_dedup import ReferenceBlock, remove_repeated_words
 from tests.llm.corpus import documents, odd_rows, prose, runs, words_of
 from tests.support import executed_plan
@@ -84,6 +85,38 @@ def test_repeated_words_agree_with_brute_force(spark, min_words, sizes):
     assert found == words_by_brute_force(rows, min_words)
 
 
+def heaped_rows() -> list[tuple]:
+    """Two rows that each repeat far beyond a block, one without an id, among texts that share parts of them."""
+    rng = random.Random(5)
+    one, other = prose(rng, 100), prose(rng, 100, "el")
+    others = [(1, one[:400]), (7, prose(rng, 50)), (9, f"{one[200:]} {other[:300]}"), (None, one), *[(3, "few")] * 4]
+    return [*[(7, one)] * 300, *[(None, other)] * 200, *others]
+
+
+def test_every_row_of_a_heap_gets_its_result(spark):
+    rows = heaped_rows()
+    result = remove_seen_bytes(documents(spark, rows), 50, SIZES[1]).collect()
+    found = Counter((r.doc_id, r.n_bytes, r.n_removed, tuple(map(tuple, r.spans)), bytes(r.kept)) for r in result)
+    assert found == bytes_by_brute_force(rows, 50)
+    result = remove_repeated_words(documents(spark, rows), 35, SIZES[1]).collect()
+    found = Counter((*r[:3], tuple(map(tuple, r.spans)), tuple(words_of(r.text))) for r in result)
+    assert found == words_by_brute_force(rows, 35)
+
+
+def test_no_block_holds_a_heap(spark):
+    def read_bytes(texts):
+        data, bounds = unpack(texts)
+        return Units(data, bounds, data)
+
+    def block_rows(block, starts, ends):
+        return pa.table({"doc_id": block["doc_id"], "block_rows": np.full(len(block), len(block))})
+
+    rule = RepeatRule(50, 25, False, read_bytes, lambda candidates: np.zeros(candidates.windows.sum(), bool))
+    rows = heaped_rows()
+    result = cut_repeats(documents(spark, rows), rule, block_rows, "doc_id long, block_rows long", SIZES[1]).collect()
+    assert len(result) == len(rows) and max(row.block_rows for row in result) <= 12
+
+
 def test_remaining_text_keeps_its_spacing(spark):
     rows = [(1, "title\n\na b c\tend  here"), (2, "a  b\nc")]
     result = remove_repeated_words(documents(spark, rows), 3)
