@@ -16,13 +16,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomnights.llm.documents import text_bytes
+from roomnights.llm.documents import shuffle_partitions, text_bytes
 from roomnights.llm.running_totals import with_total_before
 from roomnights.session import checkpointed
 
 PAGES_PER_FETCH = 16
 # The most group boundaries that the Spark driver keeps from earlier fetches.
 MAX_REMEMBERED = 1 << 20
+# The most slots of one repeated row that a task spells out at a time.
+SLOTS_PER_RUN = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -37,16 +39,24 @@ def assign_shards(documents: DataFrame, n_shards: int) -> DataFrame:
     """Each row's ``doc_id``, ``size``, ``text_crc32``, ``shard`` from 0, and ``slot``, gapless from 0 in its shard.
 
     A row's size is the UTF-8 bytes of its whole text plus one for a separator. Slots follow a hash of id and
-    text, so the copies in a group are spread over their shard, and over the tasks that number them.
+    text, so the copies in a group are spread over their shard, and over the tasks that number them. Rows equal
+    in both are counted before any shuffle and take consecutive slots.
 
     A null text is the empty one. Repeated rows and null ids get slots of their own. With fewer groups than
     shards, some shards stay empty. Other columns are ignored, and an empty table gives an empty result.
     """
-    rows = checkpointed(documents.select("doc_id", *_group_and_size(), F.crc32(text_bytes()).alias("text_crc32")))
+    rows = documents.select("doc_id", *_group_and_size(), F.crc32(text_bytes()).alias("text_crc32"))
+    rows = checkpointed(rows.groupBy(*rows.columns).agg(F.count("*").alias("times")))
     n_rows = rows.count()
-    rows = rows.withColumns({"shard": _shard(_plan(rows, n_rows, n_shards).cuts), "draw": _draw(F.col("group"))})
-    rows = with_total_before(rows, "slot", F.lit(1), ["shard"], ["draw", "doc_id", "group"], n_rows)
-    return rows.select("doc_id", "size", "text_crc32", "shard", "slot")
+    plan = _plan(rows.withColumn("size", F.col("size") * F.col("times")), n_rows, n_shards)
+    rows = rows.withColumns({"shard": _shard(plan.cuts), "draw": _draw(F.col("group"))})
+    rows = with_total_before(rows, "first", F.col("times"), ["shard"], ["draw", "doc_id", "group"], n_rows)
+
+    last = F.col("first") + F.col("times") - 1
+    runs = rows.withColumn("run", F.explode(F.sequence("first", last, F.lit(SLOTS_PER_RUN))))
+    runs = runs.repartition(shuffle_partitions(documents.sparkSession), "shard", "run")
+    slot = F.explode(F.sequence("run", F.least(F.col("run") + SLOTS_PER_RUN - 1, last))).alias("slot")
+    return runs.select("doc_id", "size", "text_crc32", "shard", slot)
 
 
 def plan_shards(documents: DataFrame, n_shards: int) -> ShardPlan:

@@ -10,8 +10,9 @@ from itertools import accumulate
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from roomnights.llm.sharding import assign_shards, plan_shards, write_shards
+from roomnights.llm.sharding import SLOTS_PER_RUN, assign_shards, plan_shards, write_shards
 from tests.llm.corpus import documents, odd_rows, prose
 
 
@@ -69,5 +70,15 @@ def test_written_shards_hold_the_rows_in_slot_order(spark, tmp_path):
     assert plan_shards(corpus, 3).capacity == least_capacity(rows, 3)
 
 
+def test_the_slots_of_a_much_repeated_row_come_from_several_tasks(spark):
+    rows = [*corpus_rows("even"), *[(None, "again")] * (6 * SLOTS_PER_RUN + 5)]
+    result = assign_shards(documents(spark, rows), 2).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row.doc_id for row in result) == Counter(doc_id for doc_id, _ in rows)
+    shards = [[row for row in result if row.shard == shard] for shard in range(2)]
+    assert all(sorted(row.slot for row in members) == list(range(len(members))) for members in shards)
+    assert max(sum(row["size"] for row in members) for members in shards) == least_capacity(rows, 2)
+    assert len({row.task for row in result if row.doc_id is None}) > 2
+
+
 def test_an_empty_table(spark):
     assert assign_shards(documents(spark), 8).count() == 0
