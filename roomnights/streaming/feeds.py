@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roomnights.functions.dates import month_start
@@ -61,18 +62,20 @@ def daily_events_writer(warehouse: Warehouse, pages: DataFrame) -> DataStreamWri
     """Keep daily totals over the latest version of each event.
 
     A maximum cannot be taken back when an event shrinks or moves. The latest versions are therefore
-    kept by month, and the months that a batch adds to or takes from are totalled again.
+    kept by month. The stream's state remembers the months in which each event has ever started, so a batch
+    reads and totals again only those of its own events.
     """
 
-    def merge(draft: Warehouse, batch: DataFrame) -> None:
-        with cached(_latest_versions(batch)) as arrived:
-            touched = draft.read(EVENT_VERSIONS).join(arrived, "event_id", "left_semi").unionByName(arrived)
+    def merge(draft: Warehouse, changed: DataFrame) -> None:
+        with cached(changed):
+            touched, arrived = changed.select(F.explode("months").alias("month_start")), changed.drop("months")
             versions = draft.rewrite(EVENT_VERSIONS, touched, lambda old: _latest_versions(old.unionByName(arrived)))
             totals = daily_events(versions.rows).withColumn("month_start", month_start("date"))
             draft.publish(versions, Change(DAILY_EVENTS, totals, versions.replaces))
 
     events = page_events(parse_pages(pages)).withColumn("month_start", month_start("start_date"))
-    return warehouse_writer(warehouse, DAILY_EVENTS.name, events.select(*EVENT_VERSIONS.columns), merge)
+    latest = _latest_versions(events.select(*EVENT_VERSIONS.columns), F.collect_set("month_start").alias("months"))
+    return warehouse_writer(warehouse, DAILY_EVENTS.name, latest, merge).outputMode("update")
 
 
 def accounts_writer(warehouse: Warehouse, requests: DataFrame) -> DataStreamWriter:
@@ -80,5 +83,5 @@ def accounts_writer(warehouse: Warehouse, requests: DataFrame) -> DataStreamWrit
     return upsert_writer(warehouse, ACCOUNTS, first_requests(requests))
 
 
-def _latest_versions(events: DataFrame) -> DataFrame:
-    return greatest_per_key(events, EVENT_VERSIONS.key, ["ingested_at", "page_id", "position"])
+def _latest_versions(events: DataFrame, *extras: Column) -> DataFrame:
+    return greatest_per_key(events, EVENT_VERSIONS.key, ["ingested_at", "page_id", "position"], *extras)
