@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,32 +48,11 @@ def recommend_prices(
     at the host's price. Without them it is observed in how dearer listings sell; but hosts raise prices where
     demand is high, which hides much of it, so at least ``min_sensitivity`` is then assumed.
     """
-    features = NightlyFeatures.build(stored, period=None)
-    parts = _offered_nights(stored.calendar, features.listings), features.listings, features.days
-    offered, listings, days = in_parallel(stored.calendar.sparkSession, checkpointed, parts)
-
-    model = fit_occupancy(NightlyFeatures(offered, listings, days))
-    places = listings.select("listing_id", *POSITION, *dict.fromkeys(COMPETITOR_KIND + SEGMENT))
-    demand = checkpointed(
-        model.score(with_nearby_prices(offered, places, COMPETITOR_RADIUS_M, COMPETITOR_KIND)).select(
-            *NIGHT,
-            *SEGMENT,
-            "is_occupied",
-            "available",
-            "log_odds",
-            "listing_history",
-            "current_price",
-            F.col("avg_price_nearby").alias("nearby_price"),
-            F.col("count_nearby").alias("n_nearby"),
-        )
-    )
+    steps = partial(_demand, stored), partial(_trial_estimates, trials, stored.listings)
+    demand, estimates = in_parallel(stored.calendar.sparkSession, call, steps)
     free = demand.where("available")
-    if trials is not None:
-        measured = checkpointed(measured_sensitivities(trials, stored.listings).dropna(subset="sensitivity"))
-        precision = F.pow("std_error", -2)
-        overall = measured.agg(F.try_divide(F.sum(precision * F.col("sensitivity")), F.sum(precision))).first()[0]
-        if overall and overall > 0:
-            return best_prices(_with_measured_sensitivity(free, measured, overall), max_change)
+    if estimates:
+        return best_prices(_with_measured_sensitivity(free, *estimates), max_change)
     observed = observed_sensitivity(demand)
     sensitivity, source = max((observed, "observed"), (min_sensitivity, "assumed"))
     fallback = {"price_sensitivity": F.lit(sensitivity), "sensitivity_source": F.lit(source)}
@@ -132,6 +114,44 @@ def best_prices(demand: DataFrame, max_change: float | None = None) -> DataFrame
     )
 
 
+def _demand(stored: MarketData) -> DataFrame:
+    """Each night with its odds of selling and its competitors' prices, which are worked out side by side."""
+    spark = stored.calendar.sparkSession
+    features = NightlyFeatures.build(stored, period=None)
+    parts = _offered_nights(stored.calendar, features.listings), features.listings, features.days
+    offered, listings, days = in_parallel(spark, checkpointed, parts)
+
+    places = listings.select("listing_id", *POSITION, *dict.fromkeys(COMPETITOR_KIND + SEGMENT))
+    steps = (
+        partial(fit_occupancy, NightlyFeatures(offered, listings, days)),
+        partial(with_nearby_prices, offered, places, COMPETITOR_RADIUS_M, COMPETITOR_KIND),
+    )
+    model, compared = in_parallel(spark, call, steps)
+    return checkpointed(
+        model.score(compared).select(
+            *NIGHT,
+            *SEGMENT,
+            "is_occupied",
+            "available",
+            "log_odds",
+            "listing_history",
+            "current_price",
+            F.col("avg_price_nearby").alias("nearby_price"),
+            F.col("count_nearby").alias("n_nearby"),
+        )
+    )
+
+
+def _trial_estimates(trials: DataFrame | None, listings: DataFrame) -> tuple[DataFrame, float] | None:
+    """The sensitivities of the segments and of the whole market, if there are trials and they show one."""
+    if trials is None:
+        return None
+    measured = checkpointed(measured_sensitivities(trials, listings).dropna(subset="sensitivity"))
+    precision = F.pow("std_error", -2)
+    overall = measured.agg(F.try_divide(F.sum(precision * F.col("sensitivity")), F.sum(precision))).first()[0]
+    return (measured, overall) if overall and overall > 0 else None
+
+
 def _with_measured_sensitivity(free: DataFrame, measured: DataFrame, overall: float) -> DataFrame:
     """Give each night its segment's estimate, shrunk towards ``overall``, which also stands in for a useless one."""
     trust = _SEGMENT_SPREAD**2 / (_SEGMENT_SPREAD**2 + F.col("std_error") ** 2)
