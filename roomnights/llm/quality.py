@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from time import perf_counter
 
 from pyspark.sql import Column, DataFrame
@@ -140,15 +141,29 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.array_join(F.slice(words, start, REPEAT_WINDOW), " "))
+    """Windows are spelt out and compared only in the few texts where two of them have the same hash."""
+    n_windows = F.size(words) - REPEAT_WINDOW + 1
 
-    def covered(found: Column) -> Column:
-        ordered = F.sort_array(F.transform(found, lambda window, at: F.struct(window.alias("window"), at.alias("at"))))
-        all_differ = F.size(F.array_distinct(found)) == F.size(found)
-        return F.when(all_differ, 0).otherwise(_once(_once(ordered, _repeated_starts), _length_of_union))
+    def window_at(at: Column) -> Column:
+        return F.struct(F.array_join(F.slice(words, at, REPEAT_WINDOW), " ").alias("window"), at.alias("at"))
 
-    return F.when(F.size(words) <= REPEAT_WINDOW, 0).otherwise(_once(windows, covered))
+    ordered = F.sort_array(F.transform(F.sequence(F.lit(1), n_windows), window_at))
+    all_differ = (n_windows <= 1) | (F.size(F.array_distinct(_window_hashes(words))) == n_windows)
+    return F.when(all_differ, 0).otherwise(_once(_once(ordered, _repeated_starts), _length_of_union))
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window, from those of its words, doubling the width covered in each pass."""
+
+    def widened(hashes: Column, step: int) -> Column:
+        left, right = (F.slice(hashes, first, F.size(hashes) - step) for first in (1, 1 + step))
+        return F.zip_with(left, right, lambda one, other: one.bitwiseXOR(F.shiftleft(other, 4 * step)))
+
+    hashes, width = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while width < REPEAT_WINDOW:
+        step = min(width, REPEAT_WINDOW - width)
+        hashes, width = _once(hashes, partial(widened, step=step)), width + step
+    return hashes
 
 
 def _repeated_starts(ordered: Column) -> Column:
