@@ -1,65 +1,52 @@
 """Perplexity under a class-based bigram model (Brown et al., 1992).
 
 A token's probability is that of its class after the class before, times that of the token within its class.
-Spark counts every word and every bigram of the training texts. The vocabulary grows with the corpus, so it
-stays a table: tasks get a bounded list of the frequent words, and the rest are looked up by a join.
+Spark counts every word and every bigram of the training texts. Both grow with the corpus, so they stay tables.
 
-Clustering works on *entries*. Each of the commonest words is an entry of its own. Any other word has too few
-neighbours to be placed by itself, and shares an entry with the words that end alike. So every word has a
-class, an unseen one too, and the matrix to be clustered has a fixed size.
+Clustering works on *entries*. Every word seen a few times is an entry of its own, however many such words there
+are. A rarer word has too few neighbours to be placed by itself, and shares an entry with the rare words that end
+alike. So every word has a class, an unseen one too. Entry 0 is ``END``; the endings follow, and then the words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomnights.llm.arrays import bounds_of, distinct, leading_bytes, places_in, row_sums, scramble, text_slices, unpack
+from roomnights.llm.arrays import distinct, leading_bytes, row_sums, scramble, text_slices, unpack
+from roomnights.llm.bigrams import BLOCKS, TOKENS_PER_BLOCK, Layout, count_pairs, exchange_all, sum_blocks
 from roomnights.llm.documents import text_bytes
-from roomnights.llm.exchange import class_bigrams, exchange_classes
+from roomnights.llm.exchange import exchange_classes
+from roomnights.llm.word_lookup import WordSlice, map_with_word_values
 from roomnights.llm.words import LOWER_CASE, split_words
-from roomnights.operators.keyed import lookup
 from roomnights.session import checkpointed
 
 # The token that ends a text: a word without letters, which no text can hold.
 END = b" "
 ENDING_BYTES = 3
-# Longer words are never sent to the tasks, so that a number of words is a bound on bytes.
-MAX_LISTED_BYTES = 64
-
-
-class WordList(NamedTuple):
-    """The frequent words, ``END`` first and then by falling count. The first ``n_own`` are entries of their own."""
-
-    words: pa.Array
-    counts: np.ndarray
-    n_own: int
-    n_endings: int
-
-    @property
-    def n_entries(self) -> int:
-        return self.n_own + self.n_endings
+# Words are numbered within this many ranges of a hash, so that no task sorts them all.
+NUMBERING_RANGES = 4096
 
 
 @dataclass(frozen=True)
 class ClassModel:
     """A fitted model. Class 0 holds ``END`` alone, and also stands before the first word of a text."""
 
-    vocabulary: DataFrame  # every training ``word`` with its count ``n``
+    vocabulary: DataFrame  # every training ``word`` with its count ``n`` and its ``word_class``
     n_tokens: int
     n_types: int
-    listed: WordList
-    classes: np.ndarray  # by entry
+    n_texts: int
+    ending_classes: np.ndarray  # the class of an unseen word, by its ending
     transitions: np.ndarray  # the probability of each class after each
     class_mass: np.ndarray  # by class: what a smoothed word count is divided by
     smoothing: float
+    max_listed_words: int
 
 
 def fit_class_model(
@@ -70,32 +57,54 @@ def fit_class_model(
     smoothing: float = 0.1,
     max_sweeps: int = 6,
     max_listed_words: int = 250_000,
+    min_count: int = 5,
 ) -> ClassModel:
     """Learn from every whole ``text``: its words, split at ASCII white space with A-Z lower-cased, and one end.
 
+    Every word seen ``min_count`` times is placed by its own neighbours. ``own_words`` shapes only the start, which
+    clusters that many of the commonest words singly and the others by their endings.
     ``smoothing`` is added to the count of each class pair and each word, and of one unseen word per class.
-    ``max_listed_words`` bounds what is sent to the tasks. A null text is empty and repeated rows count again.
-    With no rows at all, every class is equally likely.
+    Up to ``max_listed_words`` are sent to the tasks; more are joined, with the same result. A null text is empty
+    and repeated rows count again. With no rows at all, every class is equally likely.
     """
-    if min(n_classes, own_words, endings) < 1 or smoothing <= 0:
-        raise ValueError("n_classes, own_words, endings and smoothing must be positive")
-    texts = training.select(text_bytes())
-    vocabulary = checkpointed(_count_words(texts, endings))
-    listed = _list_frequent_words(vocabulary, max_listed_words, own_words, endings)
-    bigrams = _count_bigrams(texts, listed)
-    classes = exchange_classes(bigrams, n_classes, max_sweeps)
-
-    types = np.concatenate((np.ones(listed.n_own), np.zeros(endings)))
-    for ending, n_words in vocabulary.where(F.col("word") != END).groupBy("ending").count().collect():
-        types[listed.n_own + ending] = n_words
-    types[listed.n_own :] -= np.bincount(_endings(listed.words[1 : listed.n_own], endings), minlength=endings)
-    pairs = class_bigrams(bigrams, classes, n_classes)
-    unseen = np.arange(n_classes + 1) > 0
-    class_mass = pairs.sum(axis=0) + smoothing * (np.bincount(classes, types, n_classes + 1) + unseen)
+    if min(n_classes, own_words, endings, min_count) < 1 or smoothing <= 0:
+        raise ValueError("n_classes, own_words, endings, min_count and smoothing must be positive")
+    texts = training.select(F.lit(None).cast("bigint").alias("doc_id"), text_bytes())
+    counted = checkpointed(_count_words(texts, endings))
+    is_end = F.col("word") == END
+    is_placed = ~is_end & (F.col("n") >= min_count)
+    totals = counted.agg(F.sum("n"), F.count("*"), F.sum(F.when(is_end, F.col("n"))), F.count_if(is_placed)).first()
+    n_tokens, n_types, n_texts, n_placed = (total or 0 for total in totals)
+    placed = checkpointed(_number_words(counted.where(is_placed), 1 + endings))
+    n_blocks = max(training.sparkSession.sparkContext.defaultParallelism, n_tokens // TOKENS_PER_BLOCK)
+    layout = Layout(1 + endings + n_placed, n_blocks)
+
+    bigrams = map_with_word_values(
+        texts,
+        LOWER_CASE,
+        placed.withColumnRenamed("entry", "value"),
+        lambda rare: 1 + _endings(rare, endings),
+        lambda part: layout.count(_token_values(part, 0)),
+        BLOCKS,
+        max_listed_words,
+    )
+    blocks = sum_blocks(bigrams, layout)
+    groups, n_groups = _starting_groups(placed, own_words, endings)
+    start = exchange_classes(count_pairs(blocks, layout, groups, n_groups), n_classes, max_sweeps)
+    classes, pairs = exchange_all(blocks, layout, start[groups], n_classes, max_sweeps)
+
+    others = counted.where(~is_placed).withColumn("entry", F.when(is_end, 0).otherwise(1 + F.col("ending")))
+    vocabulary = checkpointed(_with_classes(placed.unionByName(others), classes))
+    types = np.zeros(n_classes + 1)
+    for word_class, n_words in vocabulary.where(~is_end).groupBy("word_class").count().collect():
+        types[word_class] = n_words
+    # The one further word is ``END`` in class 0, and an unseen word in every other.
+    class_mass = pairs.sum(axis=0) + smoothing * (types + 1)
     transitions = (pairs + smoothing) / (pairs + smoothing).sum(axis=1, keepdims=True)
-    n_tokens = int(bigrams.sum())
-    n_types = int(types.sum()) if n_tokens else 0
-    return ClassModel(vocabulary.drop("ending"), n_tokens, n_types, listed, classes, transitions, class_mass, smoothing)
+    by_ending = classes[1 : 1 + endings].copy()
+    return ClassModel(
+        vocabulary, n_tokens, n_types, n_texts, by_ending, transitions, class_mass, smoothing, max_listed_words
+    )
 
 
 def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
@@ -106,69 +115,43 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
     by equally smoothed word counts alone. A null text is empty and so has one token. Ids pass through, null or
     repeated; other columns are ignored, and an empty table gives an empty result.
     """
-    listed, classes, smoothing = model.listed, model.classes, model.smoothing
+    ending_classes, smoothing, size = model.ending_classes, model.smoothing, len(model.transitions)
     class_scores = np.log10(model.transitions / model.class_mass)
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            tokens = _read_tokens(part["text"], listed)
-            unlisted = tokens.places < 0
-            counts = np.where(unlisted, 0, listed.counts[tokens.places])
-            own = classes[tokens.entries]
-            unlisted_bounds = bounds_of(unlisted)[tokens.bounds].astype(np.int32)
-            yield pa.record_batch(
-                {
-                    "doc_id": part["doc_id"],
-                    "n_tokens": np.diff(tokens.bounds),
-                    "n_known": row_sums(counts > 0, tokens.bounds),
-                    "count_score": row_sums(np.log10(counts + smoothing), tokens.bounds),
-                    "class_score": row_sums(class_scores[np.roll(own, 1), own], tokens.bounds),
-                    "unlisted": pa.ListArray.from_arrays(unlisted_bounds, tokens.unlisted),
-                }
-            )
-
-    schema = (
-        "doc_id bigint, n_tokens bigint, n_known bigint, count_score double, class_score double, unlisted array<binary>"
-    )
-    scored = documents.select(F.col("doc_id").cast("bigint"), text_bytes()).mapInArrow(score, schema)
-    scored = checkpointed(scored.withColumn("row", F.monotonically_increasing_id()))
-
-    # Unlisted words were scored as unseen; those that the vocabulary has get the difference back.
-    found = lookup(scored.select("row", F.explode("unlisted").alias("word")), model.vocabulary, "word", "inner")
-    regained = F.sum(F.log10(1 + F.col("n") / smoothing)).alias("regained")
-    scored = scored.join(found.groupBy("row").agg(F.count("*").alias("n_found"), regained), "row", "left")
-    count_score = F.col("count_score") + F.coalesce("regained", F.lit(0.0))
-    total = count_score + F.col("class_score")
     unigram_mass = model.n_tokens + smoothing * (model.n_types + 1)
-    return scored.select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("n_found", F.lit(0))).alias("n_known"),
-        total.alias("score"),
-        F.pow(10.0, -total / F.col("n_tokens")).alias("perplexity"),
-        (count_score - F.col("n_tokens") * float(np.log10(unigram_mass))).alias("unigram_score"),
+    # A word's count and class travel as one number.
+    table = model.vocabulary.withColumn("value", F.col("n") * size + F.col("word_class"))
+    end_value = model.n_texts * size
+
+    def score(part: WordSlice) -> pa.RecordBatch:
+        counts, own = np.divmod(_token_values(part, end_value), size)
+        bounds = part.bounds + np.arange(len(part.bounds))
+        count_score = row_sums(np.log10(counts + smoothing), bounds)
+        total = count_score + row_sums(class_scores[np.roll(own, 1), own], bounds)
+        return pa.record_batch(
+            {
+                "doc_id": part.doc_ids,
+                "n_tokens": np.diff(bounds),
+                "n_known": row_sums(counts > 0, bounds),
+                "score": total,
+                "perplexity": 10.0 ** (-total / np.diff(bounds)),
+                "unigram_score": count_score - np.diff(bounds) * np.log10(unigram_mass),
+            }
+        )
+
+    return map_with_word_values(
+        documents.select(F.col("doc_id").cast("bigint"), text_bytes()),
+        LOWER_CASE,
+        table,
+        lambda unseen: ending_classes[_endings(unseen, len(ending_classes))],
+        score,
+        "doc_id bigint, n_tokens bigint, n_known bigint, score double, perplexity double, unigram_score double",
+        model.max_listed_words,
     )
 
 
-class _Tokens(NamedTuple):
-    places: np.ndarray  # in the word list, or -1
-    entries: np.ndarray
-    bounds: np.ndarray  # of the texts, each closed by ``END``
-    unlisted: pa.Array  # the words without a place, in order
-
-
-def _read_tokens(texts: pa.Array, listed: WordList) -> _Tokens:
-    words = split_words(texts, LOWER_CASE)
-    vocabulary, which = distinct(words.cells())
-    places = places_in(vocabulary, listed.words)
-    has_own = (places >= 0) & (places < listed.n_own)
-    entries = np.where(has_own, places, listed.n_own + _endings(vocabulary, listed.n_endings))
-    return _Tokens(
-        np.insert(places[which], words.bounds[1:], 0),
-        np.insert(entries[which], words.bounds[1:], 0),
-        words.bounds + np.arange(len(words.bounds)),
-        words.cells().filter(places[which] < 0),
-    )
+def _token_values(part: WordSlice, end_value: int) -> np.ndarray:
+    """The value of every word in turn, and ``end_value`` after each text."""
+    return np.insert(part.values[part.which], part.bounds[1:], end_value)
 
 
 def _endings(words: pa.Array, n_endings: int) -> np.ndarray:
@@ -192,38 +175,32 @@ def _count_words(texts: DataFrame, n_endings: int) -> DataFrame:
     return counts.groupBy("word", "ending").agg(F.sum("n").alias("n"))
 
 
-def _list_frequent_words(vocabulary: DataFrame, limit: int, own_words: int, n_endings: int) -> WordList:
-    """``END`` and the ``limit`` commonest words. A histogram of the counts keeps the long tail out of the sort."""
-    limit = max(limit, own_words)
-    short = vocabulary.where(F.length("word") <= MAX_LISTED_BYTES).withColumn("level", F.floor(4 * F.log2("n")))
-    lowest_level, n_above = 0, 0
-    for lowest_level, n_words in sorted(short.groupBy("level").count().collect(), reverse=True):
-        n_above += n_words
-        if n_above > limit:
-            break
-    is_end = F.col("word") == END
-    frequent = short.where(is_end | (F.col("level") >= lowest_level)).select("word", "n")
-    rows = frequent.orderBy(is_end.desc(), F.desc("n"), "word").limit(limit).toArrow()
-    if len(rows) == 0:
-        rows = pa.table({"word": [END], "n": [0]})
-    return WordList(rows["word"].combine_chunks(), rows["n"].to_numpy(), min(own_words, len(rows)), n_endings)
+def _number_words(words: DataFrame, first: int) -> DataFrame:
+    """Give each word an ``entry``, from ``first`` on without gaps, in an order that depends on the words alone."""
+    words = words.withColumn("range", F.pmod(F.xxhash64("word"), F.lit(NUMBERING_RANGES)))
+    earlier = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    offsets = words.groupBy("range").count().select("range", earlier.alias("offset"))
+    entry = first - 1 + F.col("offset") + F.row_number().over(Window.partitionBy("range").orderBy("word"))
+    return words.join(F.broadcast(offsets), "range").select("word", "ending", "n", entry.alias("entry"))
 
 
-def _count_bigrams(texts: DataFrame, listed: WordList) -> np.ndarray:
-    """How often each entry follows each other, summed in every task before the shuffle."""
-    size = listed.n_entries
-    own_words = pa.array(listed.words[: listed.n_own].to_pylist())
-    listed = listed._replace(words=own_words, counts=listed.counts[: listed.n_own])
+def _starting_groups(placed: DataFrame, own_words: int, n_endings: int) -> tuple[np.ndarray, int]:
+    """Each entry's group, and the number of groups: ``END`` and the commonest words alone, the rest by ending."""
+    commonest = placed.orderBy(F.desc("n"), "word").limit(own_words - 1).select("entry").collect()
+    alone = [0, *(row.entry for row in commonest)]
+    by_word = placed.orderBy("entry").select("ending").toArrow()["ending"].to_numpy()
+    groups = len(alone) + np.concatenate((np.arange(-1, n_endings, dtype=np.int32), by_word))
+    groups[alone] = np.arange(len(alone))
+    n_groups = len(alone) + n_endings
+    return groups.astype(np.min_scalar_type(n_groups)), n_groups
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(size * size, np.int64)
-        for part in text_slices(batches):
-            entries = _read_tokens(part["text"], listed).entries.astype(np.int64)
-            np.add.at(totals, np.roll(entries, 1) * size + entries, 1)
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells.astype(np.int32), "n": totals[cells]})
-
-    cells = texts.mapInArrow(count, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    bigrams = np.zeros(size * size, np.int64)
-    bigrams[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    return bigrams.reshape(size, size)
+
+def _with_classes(words: DataFrame, classes: np.ndarray) -> DataFrame:
+    shared = words.sparkSession.sparkContext.broadcast(classes)
+
+    def attach(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = shared.value[batch["entry"].to_numpy()].astype(np.int32)
+            yield pa.record_batch({"word": batch["word"], "n": batch["n"], "word_class": own})
+
+    return words.mapInArrow(attach, "word binary, n bigint, word_class int")

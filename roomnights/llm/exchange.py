@@ -4,6 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 
+from roomnights.llm.arrays import opens_run
+
+# A smaller gain is a tie but for rounding.
+_LEAST_GAIN = 1e-6
+
 
 def exchange_classes(bigrams: np.ndarray, n_classes: int, max_sweeps: int) -> np.ndarray:
     """A class for each entry, chosen to raise the likelihood of the class bigram model.
@@ -51,6 +56,47 @@ def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> n
     return pairs
 
 
+def log_likelihood(pairs: np.ndarray) -> float:
+    """The part of the training texts' log-likelihood that depends on the classes."""
+    return _xlogx(pairs).sum() - 2 * _xlogx(pairs.sum(axis=0)).sum()
+
+
+def best_classes(
+    pairs: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """For each of some entries, the class with the highest likelihood if it alone moved. Class 0 never changes.
+
+    ``after`` and ``before`` count an entry's neighbours by class, without the ``loops`` in which it follows itself.
+    """
+    pairs, at_home = pairs.astype(float), (np.arange(len(own)), own)
+    sizes, counts = pairs.sum(axis=0), after.sum(axis=1) + loops
+    within = after + before + loops[:, None]
+    # The row and the column of an entry's own class once it has left.
+    row, column = pairs[own] - after, pairs.T[own] - before
+    gains = _rise(column, after[at_home][:, None]) + _rise(row, before[at_home][:, None])
+    gains += _rise(pairs.diagonal(), within) - 2 * _rise(sizes, counts[:, None])
+    staying = _rise(pairs[own, own] - within[at_home], within[at_home]) - 2 * _rise(sizes[own] - counts, counts)
+
+    for near, left, by_neighbour in ((after, row, pairs.T), (before, column, pairs)):
+        entries, others = np.nonzero((near > 0) & (np.arange(len(pairs)) != own[:, None]))
+        n = near[entries, others]
+        staying += np.bincount(entries, _rise(left[entries, others], n), len(own))
+        # Most counts are small and recur, so each count of each class is worked out once.
+        cases, which = np.unique(n.astype(np.int64) * len(pairs) + others, return_inverse=True)
+        rises = _rise(by_neighbour[cases % len(pairs)], (cases // len(pairs))[:, None])
+        rises[np.arange(len(cases)), cases % len(pairs)] = 0
+        firsts = np.flatnonzero(opens_run(entries))
+        gains[entries[firsts]] += np.add.reduceat(rises.take(which, axis=0), firsts)
+
+    gains[at_home] = staying
+    best = 1 + gains[:, 1:].argmax(axis=1)
+    return np.where((own > 0) & (gains[:, 1:].max(axis=1) > staying + _LEAST_GAIN), best, own)
+
+
+def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _xlogx(counts + added) - _xlogx(counts)
+
+
 def _pair_gains(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, loops: int) -> np.ndarray:
     """The change in the sum of n log n over ``pairs`` if each class in turn took an entry with these neighbours."""
     now = _xlogx(pairs)

@@ -13,7 +13,7 @@ import pytest
 
 from roomnights.llm import class_lm
 from roomnights.llm.class_lm import fit_class_model, score_documents
-from roomnights.llm.exchange import class_bigrams, exchange_classes
+from roomnights.llm.exchange import best_classes, class_bigrams, exchange_classes, log_likelihood
 from tests.llm.corpus import documents, lower_ascii, odd_rows, words_of
 
 PARTS_OF_SPEECH = (("The", "a", "one"), ("cat", "dog", "bird", "fish"), ("runs", "sleeps", "eats"))
@@ -29,9 +29,9 @@ def tokens_of(text: str | None) -> list[str]:
 
 def class_by_token(model, tokens: list[str]) -> dict[str, int]:
     cells = [f"{token} ".encode() for token in tokens]
-    own = {word: entry for entry, word in enumerate(model.listed.words.to_pylist()[: model.listed.n_own])}
-    shared = model.listed.n_own + class_lm._endings(pa.array(cells), model.listed.n_endings)
-    return {token: model.classes[own.get(cell, entry)] for token, cell, entry in zip(tokens, cells, shared)}
+    own = {bytes(row.word): row.word_class for row in model.vocabulary.collect()}
+    shared = model.ending_classes[class_lm._endings(pa.array(cells), len(model.ending_classes))]
+    return {token: own.get(cell, int(unseen)) for token, cell, unseen in zip(tokens, cells, shared)}
 
 
 @pytest.mark.parametrize("max_listed_words", [30, 100_000])
@@ -88,6 +88,38 @@ def test_no_single_move_improves_on_the_exchange_result():
     assert max(map(likelihood, moves)) <= likelihood(best) + 1e-6
 
 
+def test_words_beyond_the_commonest_are_placed_by_their_own_neighbours(spark):
+    rng = random.Random(3)
+    # Made-up nouns and verbs that all end alike, so that only their neighbours tell them apart.
+    nouns, verbs = ([f"{number}{kind}ing" for number in range(1500)] for kind in "nv")
+    clauses = [f"the {noun} will {verb}" for _ in range(8) for noun, verb in zip(nouns, rng.sample(verbs, 1500))]
+    model = fit_class_model(documents(spark, enumerate(clauses)), n_classes=6)
+    rows = [(at, f"the {noun} will {verb}") for at, (noun, verb) in enumerate(zip(nouns + verbs, verbs + nouns))]
+    scores = [row.score for row in score_documents(documents(spark, rows), model).orderBy("doc_id").collect()]
+    assert min(scores[:1500]) > -8 and max(scores[1500:]) < -15
+
+
+def test_a_joined_vocabulary_gives_the_same_classes(spark):
+    training = documents(spark, odd_rows(3000))
+    listed, joined = (fit_class_model(training, 5, 20, 16, max_sweeps=2, max_listed_words=n) for n in (100_000, 0))
+    assert sorted(listed.vocabulary.collect()) == sorted(joined.vocabulary.collect())
+
+
+def test_each_entry_picks_the_class_that_trying_them_all_finds():
+    rng = np.random.default_rng(1)
+    stream, classes = rng.zipf(1.3, 2000) % 60, np.append(0, rng.integers(1, 5, 59))
+    bigrams = np.zeros((60, 60), np.int64)
+    np.add.at(bigrams, (np.roll(stream, 1), stream), 1)
+
+    def moved(entry: int, into: int) -> float:
+        return log_likelihood(class_bigrams(bigrams, np.where(np.arange(60) == entry, into, classes), 4))
+
+    apart, members = bigrams - np.diag(bigrams.diagonal()), np.eye(5)[classes]
+    pairs = class_bigrams(bigrams, classes, 4)
+    best = best_classes(pairs, classes, apart @ members, apart.T @ members, bigrams.diagonal())
+    assert list(best) == [0, *(1 + np.argmax([moved(entry, into) for into in range(1, 5)]) for entry in range(1, 60))]
+
+
 def test_empty_tables(spark):
     model = fit_class_model(documents(spark))
     assert (model.n_tokens, model.n_types, score_documents(documents(spark), model).count()) == (0, 0, 0)
