@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +32,9 @@ from roomnights.llm.arrays import (
     unpack,
 )
 from roomnights.llm.documents import text_bytes, text_or_empty
+from roomnights.llm.word_lookup import WordSlice, map_with_word_values
 from roomnights.llm.words import LETTERS, split_words
+from roomnights.session import checkpointed
 
 UNDETERMINED = "und"
 
@@ -53,7 +56,7 @@ _SCORE_RANGE = 30.0
 
 
 class Lexicon(NamedTuple):
-    """Frequent words, each with the feature that names its main language and whether it is typical of it."""
+    """Some words, each with the feature that names its main language and whether it is typical of it."""
 
     words: pa.Array
     features: np.ndarray
@@ -64,9 +67,10 @@ class LanguageModel:
     """A fitted field; ``weights`` is feature by language and ``transitions`` language by next language."""
 
     languages: list[str]
-    lexicon: Lexicon
+    lexicon: DataFrame | None  # each ``word`` with its ``feature``; none without languages
     weights: np.ndarray
     transitions: np.ndarray
+    max_listed_words: int
 
 
 def fit_languages(
@@ -78,7 +82,8 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have a label and a letter.
 
-    The lexicon is the ``lexicon_words`` most frequent words of all those rows. The weights are fitted on a
+    The lexicon holds every word that a language has ``MIN_LEXICON_COUNT`` times in all those rows. Up to
+    ``lexicon_words`` are sent to the tasks; more are joined, with the same result. The weights are fitted on a
     bounded sample: an excerpt of ``excerpt_chars`` from a seeded place in each of at most ``max_excerpts``
     documents, about equally many per language. Without any such row, the model knows no language.
     """
@@ -87,12 +92,13 @@ def fit_languages(
     totals = sorted(totals.collect())
     languages = [total.lang for total in totals]
     if not languages:
-        return LanguageModel([], Lexicon(pa.array([], pa.binary()), np.empty(0, int)), np.empty(0), np.empty(0))
+        return LanguageModel([], None, np.empty(0), np.empty(0), lexicon_words)
 
     rows = rows.select((F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int").alias("label"), "text")
-    lexicon = _count_lexicon(rows, [total.size for total in totals], lexicon_words)
+    lexicon = checkpointed(_count_lexicon(rows, [total.size for total in totals]))
     excerpts = _sample_excerpts(rows, [total.rows for total in totals], max_excerpts, excerpt_chars, seed)
-    return LanguageModel(languages, lexicon, *_fit_weights(excerpts, lexicon, len(languages), seed))
+    weights, transitions = _fit_weights(excerpts, _entries_for(excerpts, lexicon), len(languages), seed)
+    return LanguageModel(languages, lexicon, weights, transitions, lexicon_words)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -110,22 +116,27 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         unknown = F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score")
         return texts.select("doc_id", *unknown, F.array().cast(spans).alias("spans"))
 
-    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return map_with_word_values(
+        texts.select("doc_id", text_bytes()),
+        LETTERS,
+        model.lexicon.withColumnRenamed("feature", "value"),
+        lambda _: _NOT_IN_LEXICON,
+        partial(_label_texts, model.languages, model.weights, model.transitions),
+        f"doc_id bigint, lang_pred string, score double, spans {spans}",
+        model.max_listed_words,
+        with_vocabulary=True,
         # Forward-backward takes as many steps as a slice's longest text has words, so like goes with like.
-        by_length = (batch.take(pc.sort_indices(pc.binary_length(batch["text"]))) for batch in batches)
-        return (_label_texts(part, model) for part in text_slices(by_length))
-
-    schema = f"doc_id bigint, lang_pred string, score double, spans {spans}"
-    return texts.select("doc_id", text_bytes()).mapInArrow(label, schema)
+        by_length=True,
+    )
 
 
-def _label_texts(rows: pa.RecordBatch, model: LanguageModel) -> pa.RecordBatch:
-    words = split_words(rows["text"], LETTERS)
-    vocabulary, place = distinct(words.cells())
-    potentials = _potentials(model.weights, *_features(vocabulary, model.lexicon)).take(place, axis=0)
-    beliefs = crf.marginals(crf.forward_backward(potentials, words.bounds, np.exp(model.transitions)))
+def _label_texts(
+    languages: list[str], weights: np.ndarray, transitions: np.ndarray, words: WordSlice
+) -> pa.RecordBatch:
+    potentials = _potentials(weights, *_features(words.vocabulary, words.values)).take(words.which, axis=0)
+    beliefs = crf.marginals(crf.forward_backward(potentials, words.bounds, np.exp(transitions)))
 
-    names = pa.array([*model.languages, UNDETERMINED])
+    names = pa.array([*languages, UNDETERMINED])
     n_words = np.diff(words.bounds)
     shares = row_sums(beliefs, words.bounds) / np.maximum(n_words, 1)[:, None]
     labels = beliefs.argmax(axis=1)
@@ -135,15 +146,15 @@ def _label_texts(rows: pa.RecordBatch, model: LanguageModel) -> pa.RecordBatch:
     ends = starts + np.diff(starts, append=len(labels))
     return pa.record_batch(
         {
-            "doc_id": rows["doc_id"],
-            "lang_pred": names.take(np.where(n_words > 0, shares.argmax(axis=1), len(model.languages))),
+            "doc_id": words.doc_ids,
+            "lang_pred": names.take(np.where(n_words > 0, shares.argmax(axis=1), len(languages))),
             "score": shares.max(axis=1).round(9),
             "spans": span_lists(starts, ends, words.bounds, lang=names.take(labels[starts])),
         }
     )
 
 
-def _features(vocabulary: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+def _features(vocabulary: pa.Array, lexicon_features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers, a column per byte of the words and a row per gram length, and the words' bounds.
 
     A gram is hashed with whether it begins and ends its word, which tells affixes from inner n-grams.
@@ -160,7 +171,7 @@ def _features(vocabulary: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.nd
         gram = (onward >> (64 - 8 * size)) << 2 | begins | (remaining == size)
         features[size - 1] = np.where(remaining >= size, gram * np.uint64(GOLDEN) >> (64 - HASH_BITS), _NO_FEATURE)
     features[0, bounds[1:] - 1] = _BIAS
-    features[1, bounds[1:] - 1] = np.append(lexicon.features, _NOT_IN_LEXICON)[places_in(vocabulary, lexicon.words)]
+    features[1, bounds[1:] - 1] = lexicon_features
     return features, bounds
 
 
@@ -171,8 +182,8 @@ def _potentials(weights: np.ndarray, features: np.ndarray, bounds: np.ndarray) -
     return np.ascontiguousarray(np.exp(np.maximum(scores - scores.max(axis=0), -_SCORE_RANGE), dtype=float).T)
 
 
-def _count_lexicon(rows: DataFrame, sizes: list[int], lexicon_words: int) -> Lexicon:
-    """The words with the highest frequency in any language, relative to the ``sizes`` of the languages."""
+def _count_lexicon(rows: DataFrame, sizes: list[int]) -> DataFrame:
+    """Each ``word`` with its ``feature``, by its frequencies relative to the ``sizes`` of the languages."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,14 +194,17 @@ def _count_lexicon(rows: DataFrame, sizes: list[int], lexicon_words: int) -> Lex
 
     counts = rows.select("label", text_bytes()).mapInArrow(count, "word binary, label int, n bigint")
     counts = counts.groupBy("word", "label").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_LEXICON_COUNT)
-    # A length limit makes the row limit a bound on bytes; longer words still have their other features.
-    rates = counts.where(F.length("word") <= 64).withColumn("rate", F.col("n") / F.lit(sizes)[F.col("label")])
+    rates = counts.withColumn("rate", F.col("n") / F.lit(sizes)[F.col("label")])
     words = rates.groupBy("word").agg(F.max(F.struct("rate", "label")).alias("top"), F.sum("rate").alias("rate"))
-    # Few words can be this frequent, however large the corpus, so the final sort stays small.
-    words = words.where(F.col("top.rate") >= 1 / (100 * lexicon_words))
     typical = (F.col("top.rate") >= TYPICAL_SHARE * F.col("rate")).cast("int")
     feature = (_NOT_IN_LEXICON + 1 + 2 * F.col("top.label") + typical).alias("feature")
-    entries = words.orderBy(F.desc("top.rate"), "word").limit(lexicon_words).select("word", feature).toArrow()
+    return words.select("word", feature)
+
+
+def _entries_for(excerpts: pa.Table, lexicon: DataFrame) -> Lexicon:
+    """What the lexicon has for the words of the excerpts."""
+    used = pa.table({"word": pc.unique(split_words(excerpts["text"], LETTERS).cells())})
+    entries = lexicon.join(F.broadcast(lexicon.sparkSession.createDataFrame(used)), "word", "left_semi").toArrow()
     return Lexicon(entries["word"].combine_chunks(), entries["feature"].to_numpy())
 
 
@@ -211,7 +225,8 @@ class _Step:
     def __init__(self, excerpts: pa.Table, lexicon: Lexicon, n_labels: int):
         words = split_words(excerpts["text"], LETTERS)
         vocabulary, self._place = distinct(words.cells())
-        features, self._word_bounds = _features(vocabulary, lexicon)
+        entries = np.append(lexicon.features, _NOT_IN_LEXICON)[places_in(vocabulary, lexicon.words)]
+        features, self._word_bounds = _features(vocabulary, entries)
         self.used, self._features = np.unique(features, return_inverse=True)
         self._bounds = np.append(words.bounds[:-1:EXCERPTS_PER_SEQUENCE], words.bounds[-1])
         self._follows = np.setdiff1d(np.arange(words.bounds[-1]), self._bounds)

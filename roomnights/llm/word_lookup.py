@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,11 +48,13 @@ def map_with_word_values(
     schema: str,
     max_listed_words: int,
     with_vocabulary: bool = False,
+    by_length: bool = False,
 ) -> DataFrame:
     """The rows of ``schema`` that ``action`` makes of each slice of ``doc_id`` and binary ``text``.
 
     ``table`` has one ``value``, not negative, for each ``word``; ``otherwise`` gives those of the words it lacks.
-    Up to ``max_listed_words`` it is sent to the tasks and nothing is shuffled.
+    Up to ``max_listed_words`` it is sent to the tasks and nothing is shuffled. ``by_length`` puts texts of like
+    length into one slice.
     """
     table = table.select("word", F.col("value").cast("bigint"))
     n_words, n_bytes = table.agg(F.count("*"), F.coalesce(F.sum(F.length("word")), F.lit(0))).first()
@@ -61,14 +64,14 @@ def map_with_word_values(
         known, values = listed["word"].combine_chunks(), listed["value"].to_numpy()
 
         def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for doc_ids, bounds, vocabulary, which in _split(batches, byte_map):
+            for doc_ids, bounds, vocabulary, which in _split(batches, byte_map, by_length):
                 found = _values_of(vocabulary, known, values, otherwise)
                 yield action(WordSlice(doc_ids, bounds, which, found, vocabulary if with_vocabulary else None))
 
         return texts.mapInArrow(look_up, schema)
 
     def store(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, bounds, vocabulary, which in _split(batches, byte_map):
+        for doc_ids, bounds, vocabulary, which in _split(batches, byte_map, by_length):
             # Places rise with each first occurrence, so a zero is enough to mark one.
             repeats = np.where(np.diff(np.maximum.accumulate(which), prepend=-1), 0, which + 1)
             cells = {"bounds": [deflate(bounds)], "repeats": [deflate(repeats)], "words": [deflate_words(vocabulary)]}
@@ -90,7 +93,9 @@ def map_with_word_values(
     return slices.join(answers.hint("shuffle_hash"), "slice", "left").mapInArrow(restore, schema)
 
 
-def _split(batches: Iterable[pa.RecordBatch], byte_map: bytes) -> Iterator[tuple]:
+def _split(batches: Iterable[pa.RecordBatch], byte_map: bytes, by_length: bool) -> Iterator[tuple]:
+    if by_length:
+        batches = (batch.take(pc.sort_indices(pc.binary_length(batch["text"]))) for batch in batches)
     for part in text_slices(batches):
         words = split_words(part["text"], byte_map)
         yield part["doc_id"], words.bounds, *distinct(words.cells())

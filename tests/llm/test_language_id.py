@@ -56,6 +56,18 @@ def test_switches_are_found_and_shared_words_follow_their_neighbours(spark, mode
     assert (model.transitions.argmax(axis=1) == range(3)).all()
 
 
+def test_a_lexicon_too_large_for_the_tasks_is_still_used_whole(spark):
+    rng = random.Random(8)
+    rows = [(number, prose(rng, 60, lang), lang) for number, lang in enumerate([*SYLLABLES] * 20)]
+    table = documents(spark, [*rows, (100, f"{'ung' * 30} " * 3, "de"), *odd_rows(300)])
+    listed, joined = fit_languages(table), fit_languages(table, lexicon_words=5)
+    wanted, found = (sorted(identify_languages(table, model).collect(), key=str) for model in (listed, joined))
+    assert found == wanted
+    assert b"ung" * 30 + b" " in {bytes(row.word) for row in joined.lexicon.collect()}
+    assert bag(identify_languages(documents(spark, [(1, None)]), joined), "lang_pred", "score") == {("und", 0): 1}
+    assert identify_languages(documents(spark), joined).count() == 0
+
+
 def test_odd_rows(spark, model):
     rng = random.Random(7)
     rows = [*odd_rows(), (1, "12 … € 😀"), (2, f"{prose(rng, 3000)} {prose(rng, 9000, 'de')}")]
