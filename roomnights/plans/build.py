@@ -19,7 +19,7 @@ from roomnights.sources.warehouse import Warehouse, overwrite
 logger = logging.getLogger(__name__)
 
 # The feature table in day partitions, for upkeep by date. Laying it out so costs a shuffle of the
-# wide rows, which a table that is always rebuilt whole does without.
+# packed calendar and a sort, which a table that is always rebuilt whole does without.
 FEATURES_BY_DATE = replace(FEATURES, name="occupancy_features_by_date", partition_by="date", cluster_by=("listing_id",))
 
 # The weather and events that the partitioned feature table shows for each date.
@@ -46,7 +46,7 @@ def build_features_by_date(warehouse: Warehouse, period: Period = FEATURE_PERIOD
     """Write the partitioned feature table whole, as is needed after a snapshot or holiday load."""
     staged = stage(MarketData.read(warehouse.read))
     n_rows, _ = warehouse.publish(
-        overwrite(FEATURES_BY_DATE, occupancy_features(staged, period)),
+        overwrite(FEATURES_BY_DATE, occupancy_features(staged, period, by_date=True), gathered=True),
         overwrite(APPLIED_CONDITIONS, day_conditions(staged, period)),
     )
     return n_rows
@@ -76,7 +76,7 @@ def refresh_changed_dates(warehouse: Warehouse) -> DataFrame:
     def with_new_conditions(stored: DataFrame) -> DataFrame:
         return stored.drop(*WEATHER_MEASURES, *EVENT_MEASURES).join(F.broadcast(days), "date")
 
-    rewritten = warehouse.rewrite(FEATURES_BY_DATE, changed, with_new_conditions)
+    rewritten = replace(warehouse.rewrite(FEATURES_BY_DATE, changed, with_new_conditions), gathered=True)
     n_rows, _ = warehouse.publish(rewritten, overwrite(APPLIED_CONDITIONS, days))
     logger.info("Feature rows rewritten: %d", n_rows)
 

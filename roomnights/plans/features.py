@@ -2,6 +2,7 @@
 
 All that depends on the date alone is worked out once per day and broadcast. The calendar, by far
 the largest input, is shuffled at most once: to meet the listings, if they are too many to broadcast.
+For a table in day partitions it is shuffled only in packed form.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from roomnights.functions.dates import date_parts
 from roomnights.market import EXPLORATION_PERIOD, FEATURE_PERIOD, Period
 from roomnights.operators.keyed import broadcast_if_few, enrich
+from roomnights.operators.spans import gathered_by_date, packed, unpacked
 from roomnights.plans.days import DATE_FEATURES, EVENT_MEASURES, daily_events, day_features
 from roomnights.plans.nights import NIGHT, nights
 from roomnights.plans.staging import STAGED_LISTINGS, MarketData, current_events, stage
@@ -53,6 +55,9 @@ FEATURES = Table(
     required=("is_occupied", "date", "listing_id"),
 )
 
+# A task writes a file for each day of its span, and these rows are too wide for it to fill a month of files.
+_WRITTEN_SPAN_DAYS = 8
+
 _EXPLORED_WEATHER = ("temp_max", "temp_min", "temp_mean", "precipitation_mm")
 _EXPLORED_EVENTS = ("num_events", "max_attendance")
 
@@ -70,14 +75,16 @@ EXPLORATION_COLUMNS = FEATURES.pick(
 )
 
 
-def occupancy_features(staged: MarketData, period: Period = FEATURE_PERIOD) -> DataFrame:
+def occupancy_features(staged: MarketData, period: Period = FEATURE_PERIOD, by_date: bool = False) -> DataFrame:
     """Every calendar row of ``period`` with its listing, weather, events and holiday.
 
     All snapshots and repeats are kept, and a date with several holidays yields a row for each.
-    ``NightlyFeatures`` is the variant with exactly one row per night.
+    ``NightlyFeatures`` is the variant with exactly one row per night. With ``by_date`` each task
+    holds the rows of a few dates, ready to be written in day partitions.
     """
     calendar = staged.calendar.where(period.contains()).select(*NIGHT, "is_occupied")
-    described = enrich(calendar, staged.listings.select(*LISTING_FEATURES), "listing_id")
+    listings = staged.listings.select(*LISTING_FEATURES)
+    described = _described_by_date(calendar, listings) if by_date else enrich(calendar, listings, "listing_id")
     dated = described.join(F.broadcast(day_features(staged, period)), "date")
     return with_holiday_rows(dated, staged.holidays, period).select(*FEATURES.columns)
 
@@ -149,3 +156,17 @@ def with_explored_days(rows: DataFrame, staged: MarketData, period: Period) -> D
     weather = broadcast_if_few(staged.weather.where(period.contains()).select("date", *_EXPLORED_WEATHER))
     dated = rows.join(F.broadcast(days.withColumns(date_parts("date"))), "date").join(weather, "date", "left")
     return with_holiday_rows(dated, staged.holidays, period)
+
+
+def _described_by_date(calendar: DataFrame, listings: DataFrame) -> DataFrame:
+    """The calendar rows with their listings. They travel as counts, and become rows again in the writing task.
+
+    Each repeat of a span's nights is a packed row of its own, so a listing with very many is shared among tasks.
+    """
+    repeat = F.col("repeat")
+    counts = calendar.select(*NIGHT, F.lit(1).alias("n_rows"), F.col("is_occupied").alias("n_occupied"))
+    repeats = F.explode(F.sequence(F.lit(1), F.array_max("n_rows_by_day")))
+    spans = enrich(packed(counts, F.sum, _WRITTEN_SPAN_DAYS).withColumn("repeat", repeats), listings, "listing_id")
+    spans = gathered_by_date(spans, calendar.count() * len(FEATURES.columns), "listing_id", "repeat")
+    rows = unpacked(spans, _WRITTEN_SPAN_DAYS).where(repeat <= F.col("n_rows"))
+    return rows.select("date", (repeat <= F.col("n_occupied")).cast("int").alias("is_occupied"), *listings.columns)

@@ -36,11 +36,15 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Change:
-    """Rows for a table, and the partitions whose stored rows make way for them (``None``: all)."""
+    """Rows for a table, and the partitions whose stored rows make way for them (``None``: all).
+
+    Rows are ``gathered`` if each task already holds few partitions. They are then written without a shuffle.
+    """
 
     table: Table
     rows: DataFrame
     replaces: frozenset[str] | None
+    gathered: bool = False
 
 
 def append(table: Table, rows: DataFrame) -> Change:
@@ -48,9 +52,9 @@ def append(table: Table, rows: DataFrame) -> Change:
     return Change(table, rows, frozenset())
 
 
-def overwrite(table: Table, rows: DataFrame) -> Change:
+def overwrite(table: Table, rows: DataFrame, gathered: bool = False) -> Change:
     """Make ``rows`` the whole table."""
-    return Change(table, rows, None)
+    return Change(table, rows, None, gathered)
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -197,7 +201,7 @@ class Warehouse:
         target = f"{self.root}/{table.name}/{load}"
         partition_by = [table.partition_by] if table.partition_by else []
         rows = table.conform(change.rows)
-        if partition_by:
+        if partition_by and not change.gathered:
             # Gathers each partition into few files, but spreads an outsized one over many tasks.
             rows = rows.hint("rebalance", *partition_by)
         # Counted in the writing stage, where Spark counts a retried task only once.

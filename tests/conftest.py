@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from roomnights.session import open_session
 from roomnights.sources.warehouse import Warehouse
@@ -42,3 +43,16 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture(scope="session")
 def awkward_market(tmp_path_factory) -> Path:
     return write_awkward_market(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Every DataFrame that is written as Parquet during the test."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        frames.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return frames

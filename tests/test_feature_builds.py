@@ -13,11 +13,11 @@ from roomnights.ingest.weather import ingest_weather
 from roomnights.plans import build, duckdb_sql, nightly
 from roomnights.plans.features import FEATURES, occupancy_features
 from roomnights.plans.staging import STAGED_TABLES, MarketData, stage
-from roomnights.schemas import EVENTS, RAW_EVENT_PAGES, RAW_WEATHER, WEATHER
+from roomnights.schemas import CALENDAR, EVENTS, RAW_EVENT_PAGES, RAW_WEATHER, WEATHER
 from roomnights.sources.tables import read_table
 from roomnights.sources.warehouse import Warehouse
 from tests.night_replay import replay_night
-from tests.support import assert_same_rows, open_tables, run_sql
+from tests.support import assert_same_rows, executed_plan, frame, open_tables, run_sql
 
 MONDAY = date(2026, 3, 16)
 
@@ -64,6 +64,28 @@ def test_a_refresh_rewrites_only_changed_dates_and_equals_a_full_build(market):
     assert_same_rows(market.read(build.FEATURES_BY_DATE), occupancy_features(stage(MarketData.read(market.read))))
 
 
+def test_wide_rows_are_not_shuffled_for_a_build_by_date_or_a_refresh(market, written):
+    build.build_features_by_date(market)
+    ingest_weather(market, market.read(RAW_WEATHER))
+    build.refresh_changed_dates(market)
+
+    built, refreshed = (executed_plan(rows) for rows in written if rows.columns == list(FEATURES.columns))
+    after_joins = [plan.split("BroadcastHashJoin")[0] for plan in (built, refreshed)]
+    assert not any("Exchange" in steps for steps in after_joins)
+
+
+def test_a_build_by_date_shares_the_repeats_of_one_night_among_tasks(spark, market, monkeypatch):
+    monkeypatch.setattr("roomnights.operators.spans.VALUES_PER_TASK", 2000)
+    night = {"listing_id": 1, "date": MONDAY, "snapshot_date": MONDAY}
+    calendar = frame(spark, CALENDAR, [{**night, "available": available} for available in [True, False, None] * 300])
+    staged = stage(MarketData.read(market.read)._replace(calendar=calendar))
+
+    rows = occupancy_features(staged, by_date=True)
+
+    assert_same_rows(rows, occupancy_features(staged))
+    assert max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()) < rows.count() / 4
+
+
 def test_a_refresh_needs_a_table_to_refresh(market):
     with pytest.raises(ValueError, match="build it first"):
         build.refresh_changed_dates(market)
