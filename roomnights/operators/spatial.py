@@ -1,6 +1,6 @@
 """Exact searches by distance, as equi-joins on a grid of cubes.
 
-A centre stays in its own cube, and a point is sent to the eight cubes from which it can be reached.
+A centre stays in its own cube, and a point is sent to the cubes, at most eight, from which it can be reached.
 All matches of a centre thus arise in one task and can be aggregated there, before any shuffle.
 
 A crowded place does not produce all pairs either. Points at one position are merged first, and a
@@ -26,6 +26,15 @@ POSITION = ["latitude", "longitude"]
 # A cube that receives points at more positions than this is not searched point by point.
 CROWD = 1024
 
+# Points with more values than this are searched in larger cubes: more comparisons, but 2.4 copies instead of 8.
+_MANY_VALUES = 16
+_LARGE_CUBE_SCALE = 3
+
+# A task aggregates about 64 MB of results, each of which takes some values more for its key.
+_VALUES_PER_TASK = 8_000_000
+_KEY_VALUES = 8
+_MAX_TASKS = 20_000
+
 _AXES = ("x", "y", "z")
 _CORNERS = tuple(itertools.product((0, 1), repeat=len(_AXES)))
 _MILLIMETRE = 0.001
@@ -59,8 +68,11 @@ def aggregate_within(
     such as ``F.sum`` or ``F.min``. Points are grouped ``by`` further columns, and match only
     centres with the same values in the ``kind`` columns. Rows with a null position or kind are ignored.
     """
-    found = matches_within(centres, points, radius_m, merge, by, kind, crowd)
-    return _merged(found, [*POSITION, *kind, *by], merge)
+    key = [*POSITION, *kind, *by]
+    calm, crowded = _matches(centres, points, radius_m, merge, by, kind, crowd)
+    # A centre has only one cube; naming it tells Spark that the matches need no shuffle.
+    totals = _merged(calm, ["cube", *key], merge).drop("cube")
+    return totals if crowded is None else totals.unionByName(_merged(crowded, key, merge))
 
 
 def matches_within(
@@ -77,18 +89,8 @@ def matches_within(
     Each point within the radius is in exactly one of the centre's groups, and the points of a group
     are within the radius of each other. Outside crowds, a group is the points at one position.
     """
-    limit, place = chord_m(radius_m), [*POSITION, *kind]
-    merged = checkpointed(_merged(points, [*place, *by], merge))
-    output = [*(F.col(f"centre_{name}").alias(name) for name in place), *by, *merge]
-    grid = _Cubes(_in_own_cube(centres, limit, kind), _in_reaching_cubes(merged.select(place).distinct(), limit, kind))
-
-    sparse, whole = _divide_crowds(grid, limit, crowd)
-    if whole is None:
-        return _pairs(grid.centres, _in_reaching_cubes(merged, limit, kind), limit, kind).select(output)
-    singly = _pairs(sparse.centres, sparse.positions.join(merged, place), limit, kind)
-    groups = _merged(whole.positions.join(merged, place), ["cube", *kind, *by], merge)
-    together = lookup(whole.centres, groups, "cube", "inner").where(_same(kind))
-    return singly.select(output).unionByName(together.select(output))
+    calm, crowded = _matches(centres, points, radius_m, merge, by, kind, crowd)
+    return calm.drop("cube") if crowded is None else calm.drop("cube").unionByName(crowded)
 
 
 def nearest(
@@ -137,6 +139,46 @@ def nearest(
     return reduce(DataFrame.unionByName, found, search(centres, radius_m)).drop("position")
 
 
+def _matches(
+    centres: DataFrame,
+    points: DataFrame,
+    radius_m: float,
+    merge: Mapping[str, Callable[[str], Column]],
+    by: Sequence[str],
+    kind: Sequence[str],
+    crowd: int,
+) -> tuple[DataFrame, DataFrame | None]:
+    """The matches of the centres outside crowds, partitioned by their ``cube``, and those of any other centres."""
+    limit, place = chord_m(radius_m), [*POSITION, *kind]
+    merged = checkpointed(_merged(points, [*place, *by], merge))
+    own_place = [F.col(f"centre_{name}").alias(name) for name in place]
+    output = [*own_place, *by, *merge]
+
+    # Spark would size the tasks by their input, but each centre can have a result for every group of points.
+    n_results = centres.count() * (merged.select(*by).distinct().count() if by else 1)
+    n_tasks = min(n_results * (len(merge) + _KEY_VALUES) // _VALUES_PER_TASK, _MAX_TASKS)
+    n_tasks = max(n_tasks, centres.sparkSession.sparkContext.defaultParallelism)
+    scale = _LARGE_CUBE_SCALE if len(merge) > _MANY_VALUES else 1
+
+    def search(seeking: DataFrame, offered: DataFrame) -> DataFrame:
+        sides = _in_own_cube(seeking, limit, kind, scale), _in_reaching_cubes(offered, limit, kind, scale)
+        return _pairs(*(side.repartition(n_tasks, "cube") for side in sides), limit, kind).select("cube", *output)
+
+    grid = _Cubes(_in_own_cube(centres, limit, kind), _in_reaching_cubes(merged.select(place).distinct(), limit, kind))
+    crowds = _crowds(grid.positions, crowd).select("cube")
+    if crowds.isEmpty():
+        return search(centres, merged), None
+    crowds = checkpointed(crowds)
+    calm, crowded = (_Cubes(*(side.join(crowds, "cube", how) for side in grid)) for how in ("left_anti", "left_semi"))
+
+    sparse, whole = _divide_crowds(crowded, limit, crowd)
+    singly = _pairs(sparse.centres, sparse.positions.join(merged, place), limit, kind)
+    groups = _merged(whole.positions.join(merged, place), ["cube", *kind, *by], merge)
+    together = lookup(whole.centres, groups, "cube", "inner").where(_same(kind))
+    outside = search(calm.centres.select(own_place), merged.join(calm.positions, place, "left_semi"))
+    return outside, singly.select(output).unionByName(together.select(output))
+
+
 def _divide_crowds(cubes: _Cubes, limit: float, crowd: int) -> tuple[_Cubes, _Cubes | None]:
     """Cubes that are sparse enough to search point by point, and crowded ones that their centres take whole.
 
@@ -171,21 +213,25 @@ def _located(rows: DataFrame, kind: Sequence[str]) -> DataFrame:
     return rows.dropna(subset=[*POSITION, *kind]).withColumns(cartesian(*map(F.col, POSITION)))
 
 
-def _in_cube_sides(axis: str, limit: float) -> Column:
-    """A side is a little more than the search's diameter, so a search spans at most two cubes per axis."""
-    return F.col(axis) / (2 * limit + _MILLIMETRE)
+def _in_cube_sides(axis: str, limit: float, scale: int) -> Column:
+    """A side is a little more than ``scale`` diameters of the search, so a search spans at most two cubes per axis."""
+    return F.col(axis) / (scale * (2 * limit + _MILLIMETRE))
 
 
-def _in_own_cube(centres: DataFrame, limit: float, kind: Sequence[str]) -> DataFrame:
+def _in_own_cube(centres: DataFrame, limit: float, kind: Sequence[str], scale: int = 1) -> DataFrame:
     located = _located(centres.select(*POSITION, *kind).distinct(), kind)
-    cube = F.xxhash64(*kind, *(F.floor(_in_cube_sides(axis, limit)) for axis in _AXES))
+    cube = F.xxhash64(*kind, *(F.floor(_in_cube_sides(axis, limit, scale)) for axis in _AXES))
     return located.select(*(F.col(name).alias(f"centre_{name}") for name in located.columns), cube.alias("cube"))
 
 
-def _in_reaching_cubes(points: DataFrame, limit: float, kind: Sequence[str]) -> DataFrame:
-    first = [F.floor(_in_cube_sides(axis, limit) - 0.5) for axis in _AXES]
-    cubes = [F.xxhash64(*kind, *(index + step for index, step in zip(first, corner))) for corner in _CORNERS]
-    return _located(points, kind).withColumn("cube", F.explode(F.array(*cubes)))
+def _in_reaching_cubes(points: DataFrame, limit: float, kind: Sequence[str], scale: int = 1) -> DataFrame:
+    def reached(axis: str) -> tuple[Column, Column]:
+        at, reach = _in_cube_sides(axis, limit, scale), 0.5 / scale
+        first = F.floor(at - reach)
+        return first, first + 1 if scale == 1 else F.floor(at + reach)
+
+    cubes = F.array(*(F.xxhash64(*kind, *corner) for corner in itertools.product(*map(reached, _AXES))))
+    return _located(points, kind).withColumn("cube", F.explode(cubes if scale == 1 else F.array_distinct(cubes)))
 
 
 def _pairs(seeking: DataFrame, offered: DataFrame, limit: float, kind: Sequence[str]) -> DataFrame:

@@ -1,15 +1,16 @@
 """Reduce the calendar, where snapshots overlap and rows repeat, to one row per night.
 
-Each reduction is a single aggregation that also runs before the shuffle. Afterwards a listing has
+Each reduction starts with an aggregation that also runs before the shuffle. Afterwards a listing has
 at most one row per date (and snapshot), however many it had, so windows by listing are safe.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomnights.operators.keyed import greatest_per_key
+from roomnights.operators.spans import SPAN, SPAN_DAYS, bit_of, holds, slot_of_date, span_of_date
 
 NIGHT = ["listing_id", "date"]
 
@@ -34,6 +35,33 @@ def nights(calendar: DataFrame) -> DataFrame:
     )
 
 
+def packed_nights(calendar: DataFrame) -> DataFrame:
+    """The rows of ``nights`` packed into spans, without ever sorting or shuffling a row per night.
+
+    Each snapshot is packed on its own, and then keeps the days that no later one lists.
+    """
+    day, available = bit_of(slot_of_date()), F.col("available")
+    day_sets = {"listed": day, "taken": F.when(~available, day), "free": F.when(available, day)}
+
+    def merged(rows: DataFrame, key: list[str], prices: list[Column]) -> DataFrame:
+        unions = (F.bit_or(F.col(name).bitwiseAND(F.col("listed"))).alias(name) for name in day_sets)
+        lowest = (F.min(F.when(holds("listed", slot), price)) for slot, price in enumerate(prices))
+        return rows.groupBy(*key).agg(*unions, F.array(*lowest).alias("price_by_day"))
+
+    placed = calendar.withColumns({"span": span_of_date(), **day_sets})
+    snapshots = merged(placed, [*SPAN, "snapshot_date"], [F.col("price")] * SPAN_DAYS)
+    later = Window.partitionBy(*SPAN).orderBy(F.desc("snapshot_date")).rowsBetween(Window.unboundedPreceding, -1)
+    superseded = F.zeroifnull(F.bit_or("listed").over(later))
+    latest = snapshots.withColumn("listed", F.col("listed").bitwiseAND(F.bitwise_not(superseded)))
+
+    slots = F.sequence(F.lit(0), F.lit(SPAN_DAYS - 1))
+    occupancy = F.transform(slots, lambda slot: F.when(holds("taken", slot), 1).otherwise(0))
+    availability = F.transform(slots, lambda slot: F.when(holds("taken", slot), False).when(holds("free", slot), True))
+    return merged(latest, SPAN, [F.get("price_by_day", slot) for slot in range(SPAN_DAYS)]).select(
+        *SPAN, "listed", occupancy.alias("is_occupied_by_day"), availability.alias("available_by_day"), "price_by_day"
+    )
+
+
 def observations(calendar: DataFrame) -> DataFrame:
     """One row per listing, date and snapshot: occupied if any of its rows is, at their lowest price."""
     return calendar.groupBy(*NIGHT, "snapshot_date").agg(

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomnights.operators.keyed import lookup
+from roomnights.operators.spans import SPAN, SPAN_DAYS, gathered_by_date, packed, unpacked
 from roomnights.operators.spatial import POSITION, aggregate_within
-from roomnights.plans.nights import NIGHT, nights
+from roomnights.plans.nights import NIGHT, packed_nights
 from roomnights.plans.staging import current_listings
 from roomnights.schemas import CALENDAR, LISTINGS, Table
 from roomnights.session import checkpointed
@@ -38,25 +38,25 @@ PRICING_FEATURES = Table(
     cluster_by=("neighbourhood_cleansed", "room_type"),
 )
 
-# Days whose prices travel in one row between neighbours; their columns must fit generated code.
-_SPAN_DAYS = 32
-
 
 def build_pricing_features(warehouse: Warehouse, reviews: DataFrame, radius_m: float = NEARBY_M) -> int:
     """Write the pricing feature table from the stored tables and typed ``reviews``; return its rows."""
     listings = current_listings(warehouse.read(LISTINGS), *_TRAITS, *POSITION)
-    reviewed = nights(warehouse.read(CALENDAR)).drop("is_occupied").join(recent_review_counts(reviews), NIGHT, "left")
+    calendar = warehouse.read(CALENDAR)
+    reviewed = packed_nights(calendar).drop("is_occupied_by_day").join(recent_review_counts(reviews), SPAN, "left")
+    spans = with_nearby_prices(reviewed, listings, radius_m)
+    n_values = calendar.count() * len(PRICING_FEATURES.columns)
     rows = (
-        with_nearby_prices(reviewed, listings, radius_m)
+        unpacked(gathered_by_date(spans, n_values, *PRICING_FEATURES.cluster_by, "listing_id"))
         .fillna(0, ["reviews_last_30d"])
         .withColumns({"day_of_week": F.dayofweek("date"), "month": F.month("date")})
     )
-    (n_rows,) = warehouse.publish(overwrite(PRICING_FEATURES, rows))
+    (n_rows,) = warehouse.publish(overwrite(PRICING_FEATURES, rows, gathered=True))
     return n_rows
 
 
 def recent_review_counts(reviews: DataFrame) -> DataFrame:
-    """Per listing and date, the distinct reviews dated 1 to 30 days before; no row where there are none.
+    """Per listing and date, the distinct reviews dated 1 to 30 days before, packed into spans; null for none.
 
     A review that snapshots date differently must count once, so each of its dates covers only the
     days until its next one. Equal stretches are counted before they are spread over their days.
@@ -70,7 +70,7 @@ def recent_review_counts(reviews: DataFrame) -> DataFrame:
         .count()
     )
     days = stretches.withColumn("date", F.explode(F.sequence("first_day", "last_day")))
-    return days.groupBy(*NIGHT).agg(F.sum("count").alias("reviews_last_30d"))
+    return packed(days.select(*NIGHT, F.col("count").alias("reviews_last_30d")), F.sum).drop("listed")
 
 
 def with_nearby_prices(
@@ -79,51 +79,45 @@ def with_nearby_prices(
     """Add to each night its listing's columns, and the number and mean price of that night's neighbours.
 
     Neighbours are the other listings of the same ``kind`` within ``radius_m`` that have a price for
-    the date. A listing's nights are packed into one row per month or so, which the search and both
-    joins then handle instead of thirty, and are unpacked at the end.
+    the date. The search and both joins handle a listing's nights as one row per month or so. Nights
+    that come packed into such spans are returned packed.
     """
-    place = [*POSITION, *kind]
-    night = F.struct(*night_rows.drop("listing_id").columns)
-    packed = checkpointed(
-        night_rows.repartition("listing_id")
-        .groupBy("listing_id", F.floor(F.unix_date("date") / _SPAN_DAYS).alias("span"))
-        .agg(F.collect_list(night).alias("nights"))
-        .join(listings, "listing_id", "left")
-    )
+    if "span" not in night_rows.columns:
+        return unpacked(with_nearby_prices(packed(night_rows), listings, radius_m, kind))
+    spans = checkpointed(night_rows.join(listings, "listing_id", "left"))
 
     # A listing's own price is taken back out of its neighbourhood's sum. Prices of very different magnitudes are
     # summed apart, so that a huge one cannot wipe out the others first; real prices all share one band.
-    bands = packed.select(F.explode("nights.price").alias("price")).select(_band(F.col("price"))).distinct()
+    bands = spans.select(F.explode("price_by_day").alias("price")).select(_band(F.col("price"))).distinct()
     bands = sorted(band for (band,) in bands.collect()) or [0]
-    prices = [F.col("prices")[slot] for slot in range(_SPAN_DAYS)]
+    prices = [F.get("price_by_day", slot) for slot in range(SPAN_DAYS)]
     sums = {
         f"sum_{band}_{slot}": price if len(bands) == 1 else F.when(_band(price) == band, price)
         for band in bands
         for slot, price in enumerate(prices)
     }
     counts = {f"count_{slot}": price.isNotNull().cast("int") for slot, price in enumerate(prices)}
-    by_slot = F.map_from_arrays(F.transform("nights.date", _slot), "nights.price")
-    points = packed.withColumn("prices", by_slot).withColumns(sums | counts)
-    around = aggregate_within(packed, points, radius_m, dict.fromkeys(sums | counts, F.sum), ["span"], kind)
-    around = around.select(*place, "span", F.array(*sums).alias("sums"), F.array(*counts).alias("counts"))
-
-    slot, own = _slot(F.col("date")), F.col("price")
-    n_others = F.get("counts", slot) - own.isNotNull().cast("bigint")
-    others_sum = sum(
-        F.zeroifnull(F.get("sums", slot + index * _SPAN_DAYS)) - F.zeroifnull(F.when(_band(own) == band, own))
-        for index, band in enumerate(bands)
-    )
-    return (
-        lookup(packed, around, [*place, "span"])
-        .select("*", F.inline("nights"))
-        .withColumn("avg_price_nearby", F.try_divide(others_sum, n_others))
-        .withColumn("count_nearby", F.coalesce(n_others, F.lit(0)))
-        .drop("span", "nights", "sums", "counts")
-    )
+    points, alike = spans.withColumns(sums | counts), [*kind, "span"]
+    around = aggregate_within(spans, points, radius_m, dict.fromkeys(sums | counts, F.sum), kind=alike)
+    around = around.select(*POSITION, *alike, F.array(*sums).alias("sums"), F.array(*counts).alias("counts"))
+
+    def n_others(own: Column, count: Column) -> Column:
+        return F.zeroifnull(count - own.isNotNull().cast("bigint"))
 
+    def mean_of_others(own: Column, slot: Column) -> Column:
+        others_sum = sum(
+            F.zeroifnull(F.get("sums", slot + index * SPAN_DAYS)) - F.zeroifnull(F.when(_band(own) == band, own))
+            for index, band in enumerate(bands)
+        )
+        count = n_others(own, F.get("counts", slot))
+        return F.when(count > 0, others_sum / count)
 
-def _slot(day: Column) -> Column:
-    return F.pmod(F.unix_date(day), F.lit(_SPAN_DAYS))
+    return (
+        spans.join(around, [*POSITION, *alike], "left")
+        .withColumn("count_nearby_by_day", F.zip_with("price_by_day", F.coalesce("counts", F.array()), n_others))
+        .withColumn("avg_price_nearby_by_day", F.transform("price_by_day", mean_of_others))
+        .drop("sums", "counts")
+    )
 
 
 def _band(price: Column) -> Column:

@@ -128,6 +128,18 @@ def test_each_close_point_is_aggregated_exactly_once(spark, scattered_sites, cro
     assert bag(found) == Counter((*key, 2 * len(ids), 2 * sum(ids), min(ids)) for key, ids in groups.items())
 
 
+@pytest.mark.parametrize("crowd", [10_000, 60])
+def test_points_with_many_values_are_also_aggregated_exactly_once(spark, scattered_sites, crowd):
+    expected = {
+        (*centre[1:], *[sum(point[0] for point in scattered_sites if metres(centre, point) <= 60)] * 20)
+        for centre in scattered_sites
+    }
+    values = {f"value_{number}": F.col("site") for number in range(20)}
+    sites = frame(spark, SITES, scattered_sites).withColumns(values)
+    found = spatial.aggregate_within(sites, sites, 60.0, dict.fromkeys(values, F.sum), crowd=crowd)
+    assert bag(found) == Counter(expected)
+
+
 def test_a_crowd_does_not_yield_all_pairs(spark):
     random = Random(4)
     crowd = frame(
