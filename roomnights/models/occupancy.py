@@ -8,7 +8,7 @@ every iteration.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -54,10 +54,13 @@ class OccupancyModel:
     n_nights: int
     n_occupied: int
 
-    def score(self, nights: DataFrame) -> DataFrame:
-        """Add a column per factor, their sum with the base as ``log_odds``, and the ``probability``."""
+    def score(self, nights: DataFrame, unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Add a column per factor, their sum with the base as ``log_odds``, and the ``probability``.
+
+        Packed nights meet their listing's effects as they are; ``unpack`` then gives each night a row.
+        """
         return (
-            nights.join(self.listing_effects, "listing_id", "left")
+            unpack(nights.join(self.listing_effects, "listing_id", "left"))
             .join(F.broadcast(self.day_effects), "date", "left")
             .fillna(0.0, list(FACTORS))
             .withColumn("log_odds", sum(map(F.col, FACTORS), F.lit(self.base)))

@@ -12,9 +12,10 @@ from roomnights.models.experiment import SEGMENT, measured_sensitivities
 from roomnights.models.occupancy import fit_occupancy
 from roomnights.operators.keyed import lookup_groups
 from roomnights.operators.logistic import logistic
+from roomnights.operators.spans import unpacked
 from roomnights.operators.spatial import POSITION
 from roomnights.plans.features import NightlyFeatures
-from roomnights.plans.nights import NIGHT, nights
+from roomnights.plans.nights import NIGHT, packed_nights
 from roomnights.plans.pricing_features import with_nearby_prices
 from roomnights.plans.staging import MarketData
 from roomnights.session import checkpointed, in_parallel
@@ -115,7 +116,10 @@ def best_prices(demand: DataFrame, max_change: float | None = None) -> DataFrame
 
 
 def _demand(stored: MarketData) -> DataFrame:
-    """Each night with its odds of selling and its competitors' prices, which are worked out side by side."""
+    """Each night with its odds of selling and its competitors' prices, which are worked out side by side.
+
+    The nights stay packed into spans for as long as they are shuffled or stored.
+    """
     spark = stored.calendar.sparkSession
     features = NightlyFeatures.build(stored, period=None)
     parts = _offered_nights(stored.calendar, features.listings), features.listings, features.days
@@ -123,22 +127,20 @@ def _demand(stored: MarketData) -> DataFrame:
 
     places = listings.select("listing_id", *POSITION, *dict.fromkeys(COMPETITOR_KIND + SEGMENT))
     steps = (
-        partial(fit_occupancy, NightlyFeatures(offered, listings, days)),
+        partial(fit_occupancy, NightlyFeatures(unpacked(offered).select(*NIGHT, "is_occupied"), listings, days)),
         partial(with_nearby_prices, offered, places, COMPETITOR_RADIUS_M, COMPETITOR_KIND),
     )
     model, compared = in_parallel(spark, call, steps)
-    return checkpointed(
-        model.score(compared).select(
-            *NIGHT,
-            *SEGMENT,
-            "is_occupied",
-            "available",
-            "log_odds",
-            "listing_history",
-            "current_price",
-            F.col("avg_price_nearby").alias("nearby_price"),
-            F.col("count_nearby").alias("n_nearby"),
-        )
+    return model.score(compared.drop(*POSITION), lambda spans: unpacked(checkpointed(spans))).select(
+        *NIGHT,
+        *SEGMENT,
+        "is_occupied",
+        "available",
+        "log_odds",
+        "listing_history",
+        "current_price",
+        F.col("avg_price_nearby").alias("nearby_price"),
+        F.col("count_nearby").alias("n_nearby"),
     )
 
 
@@ -161,14 +163,15 @@ def _with_measured_sensitivity(free: DataFrame, measured: DataFrame, overall: fl
 
 
 def _offered_nights(calendar: DataFrame, listings: DataFrame) -> DataFrame:
-    """Each night with its ``price`` if that is plausible; ``current_price`` falls back to the advertised one."""
+    """Packed nights with their ``price`` if that is plausible; ``current_price`` falls back to the advertised one."""
     advertised = F.when(F.col("listing_price") > 0, F.col("listing_price"))
-    plausible = (F.col("price") > 0) & ~_far_apart(F.col("price"), advertised)
+    plausible = F.transform("price_by_day", lambda price: F.when((price > 0) & ~_far_apart(price, advertised), price))
     return (
-        nights(calendar)
-        .join(listings, "listing_id", "left")
-        .withColumn("price", F.when(plausible, F.col("price")))
-        .select(*NIGHT, "is_occupied", "available", "price", F.coalesce("price", advertised).alias("current_price"))
+        packed_nights(calendar)
+        .join(listings.select("listing_id", "listing_price"), "listing_id", "left")
+        .withColumn("price_by_day", plausible)
+        .withColumn("current_price_by_day", F.transform("price_by_day", lambda price: F.coalesce(price, advertised)))
+        .drop("listing_price")
     )
 
 
