@@ -48,10 +48,14 @@ def enrich(rows: DataFrame, dimension: DataFrame, on: str | list[Column], how: s
     """A ``lookup`` for the largest tables, where it pays to count the dimension first.
 
     Spark's own limit for broadcasts is cautious. Up to the higher one here ``rows`` are not shuffled at
-    all, and beyond it they are so many that a hot key is sure to be large enough for Spark to split.
+    all. Beyond it each task holds its share of the dimension and ``rows`` stream past unsorted, so a hot
+    key takes no memory. Only if even a share is over the limit are both sides sorted, which can spill.
     """
-    if dimension.count() <= MAX_BROADCAST_ROWS:
+    size = dimension.count()
+    if size <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(dimension), on, how)
+    if size <= MAX_BROADCAST_ROWS * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        dimension = dimension.hint("shuffle_hash")
     return lookup(rows, dimension, on, how)
 
 

@@ -9,6 +9,7 @@ import pytest
 from roomnights.catalogue import library_queries
 from roomnights.operators import keyed
 from roomnights.plans.features import occupancy_features
+from roomnights.plans.history import calendar_as_known
 from roomnights.plans.nights import nights
 from roomnights.plans.staging import current_listings, read_market, stage
 from tests.support import assert_same_rows, executed_plan, settings
@@ -41,10 +42,20 @@ def test_too_many_listings_to_broadcast_cost_one_shuffled_join(spark, stored, mo
     monkeypatch.setattr(keyed, "MAX_BROADCAST_ROWS", stored.holidays.count())
     with settings(spark, NO_BROADCAST):
         features = occupancy_features(stage(stored))
-        assert final_plan(features).count("SortMergeJoin") == 1
+        assert re.findall("SortMergeJoin|ShuffledHashJoin", final_plan(features)) == ["ShuffledHashJoin"]
         assert_same_rows(features, expected)
 
 
+@pytest.mark.parametrize(("limit", "join"), [(40, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_the_calendar_is_sorted_only_if_a_task_cannot_hold_its_listings(spark, stored, monkeypatch, limit, join):
+    expected = calendar_as_known(stored.calendar, stored.listings).toArrow()
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_ROWS", limit)
+    with settings(spark, NO_BROADCAST):
+        known = calendar_as_known(stored.calendar, stored.listings)
+        assert re.findall("SortMergeJoin|ShuffledHashJoin", final_plan(known)) == [join]
+        assert_same_rows(known, expected)
+
+
 def test_occupancy_of_nights_is_one_hash_aggregation(stored):
     plan = final_plan(nights(stored.calendar).select("listing_id", "date", "is_occupied"))
     assert plan.count("Exchange") == 1 and "Sort" not in plan and "price" not in plan
