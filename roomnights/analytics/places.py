@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from roomnights.operators.components import connected_components
 from roomnights.operators.keyed import lookup, top_per_group
+from roomnights.operators.spans import holds, packed, slot_of_date, span_of_date
 from roomnights.operators.spatial import POSITION, aggregate_within, matches_within, nearest
 from roomnights.plans.nights import NIGHT
 from roomnights.plans.staging import current_events, current_listings
@@ -77,10 +78,12 @@ def event_exposure(calendar: DataFrame, listings: DataFrame, events: DataFrame,
     )
     merge = {"n_events": F.sum, "total_attendance": F.sum, "standing": F.min}
     nearby = aggregate_within(homes, ranked, radius_m, merge, by=["date"], crowd=_EVENT_CROWD)
+    offered = packed(calendar.select(*NIGHT)).join(homes.dropna(subset=POSITION), "listing_id")
+    # There is a row for most positions and dates. They stream past the two smaller sides and are never sorted.
     return (
-        calendar.select(*NIGHT)
-        .distinct()
-        .join(homes, "listing_id")
-        .join(nearby.join(ranked.select("standing", "top_event_id"), "standing"), [*POSITION, "date"])
+        nearby.withColumn("span", span_of_date())
+        .join(offered.hint("shuffle_hash"), [*POSITION, "span"])
+        .where(holds("listed", slot_of_date()))
+        .join(ranked.select("standing", "top_event_id").hint("shuffle_hash"), "standing")
         .select(*NIGHT, "n_events", "total_attendance", "top_event_id")
     )
