@@ -7,20 +7,22 @@ from calendar import MONDAY
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta, timezone
-from functools import partial
+from functools import cached_property, partial
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomnights.ingest.events import ingest_events
+from roomnights.functions.dates import utc_date
+from roomnights.ingest.events import ingest_events, pages_to_load
 from roomnights.ingest.weather import ingest_weather
 from roomnights.market import FEATURE_PERIOD, Period
 from roomnights.plans.build import build_models
 from roomnights.plans.features import FEATURES
 from roomnights.quality.control_totals import ControlTotals
 from roomnights.schemas import EVENTS, FORECAST, HISTORICAL, WEATHER, Table
-from roomnights.session import in_parallel
+from roomnights.session import in_parallel, scratch_folder
+from roomnights.sources.files import Files
 from roomnights.sources.literals import literal_rows
 from roomnights.sources.warehouse import Warehouse, append
 
@@ -29,6 +31,9 @@ logger = logging.getLogger(__name__)
 # A night takes what was fetched before this time, so a late or repeated run sees the same input.
 CUTOFF = time(2, 30, tzinfo=timezone.utc)
 
+# A file is parsed by one task, so a night with many responses or pages needs several.
+_FETCHES_PER_FILE = 1000
+
 # One row per night and load: what it did, and the control totals of the table that it left.
 WEATHER_LOG = Table(
     "weather_load_log",
@@ -115,12 +120,44 @@ def night_accounts(warehouse: Warehouse) -> DataFrame:
     )
 
 
+class _Inbox:
+    """Hands each fetched row to the first night that asks after its cutoff.
+
+    The rows are filed by night in one pass, so that no night reads the input of the others.
+    """
+
+    def __init__(self, rows: DataFrame, fetched_at: str, nights: Sequence[date]) -> None:
+        self._rows = rows.where(_before_cutoff(fetched_at, nights[-1]))
+        self._fetched_at, self._nights = fetched_at, nights
+
+    def take(self, night: date) -> DataFrame:
+        """The rows that ``night`` sees and that have not been taken yet."""
+        if len(self._nights) == 1:
+            return self._rows
+        due = [self._waiting.pop(day) for day in list(self._waiting) if day <= night]
+        return self._rows.sparkSession.read.schema(self._rows.schema).parquet(*due) if due else self._rows.limit(0)
+
+    @cached_property
+    def _waiting(self) -> dict[date, str]:
+        spark = self._rows.sparkSession
+        path = scratch_folder(spark, "inbox")
+        last_cutoff = utc_date(F.col(self._fetched_at) - F.expr(f"INTERVAL '{CUTOFF:%H:%M:%S}' HOUR TO SECOND"))
+        filed = self._rows.withColumn("night", F.greatest(F.date_add(last_cutoff, 1), F.lit(self._nights[0])))
+        filed.hint("rebalance", "night").write.option("maxRecordsPerFile", _FETCHES_PER_FILE).parquet(
+            path, partitionBy="night"
+        )
+        names = Files(spark).names_in(path)
+        return {date.fromisoformat(name.removeprefix("night=")): f"{path}/{name}" for name in names}
+
+
 def _weather_stages(warehouse: Warehouse, responses: DataFrame, nights: Sequence[date]) -> Iterator[StageOutcome]:
     is_forecast = (F.col("source") == FORECAST).cast("int")
     totals = ControlTotals(WEATHER, weather_rows=F.lit(1), forecast_rows=is_forecast, temp_mean_sum=F.col("temp_mean"))
+    forecasts = _Inbox(responses.where(~F.col("mode").eqNullSafe(HISTORICAL)), "fetched_at", nights)
 
     def load(night: date, mode: str, draft: Warehouse) -> dict[str, int]:
-        done = ingest_weather(draft, responses.where(_before_cutoff("fetched_at", night)), mode, night)
+        landed = forecasts.take(night) if mode == FORECAST else responses.where(_before_cutoff("fetched_at", night))
+        done = ingest_weather(draft, landed, mode, night)
         start = done.period.start if mode == HISTORICAL and done.period else None
         _log(draft, WEATHER_LOG, night, mode, done.forecasts_applied, start, *totals.of(draft).values())
         return {"rows": done.rows_loaded}
@@ -135,9 +172,10 @@ def _weather_stages(warehouse: Warehouse, responses: DataFrame, nights: Sequence
 
 def _event_stages(warehouse: Warehouse, pages: DataFrame, nights: Sequence[date]) -> Iterator[StageOutcome]:
     totals = ControlTotals(EVENTS, event_rows=F.lit(1), attendance_sum=F.col("phq_attendance"))
+    inbox = _Inbox(pages_to_load(pages), "run_at", nights)
 
     def load(night: date, draft: Warehouse) -> dict[str, int]:
-        done = ingest_events(draft, pages.where(_before_cutoff("run_at", night)))
+        done = ingest_events(draft, inbox.take(night))
         n_failed = done.runs_failed + done.runs_withdrawn
         _log(draft, EVENT_LOG, night, n_failed, *totals.of(draft).values())
         return {"rows": done.rows_loaded, "runs_failed": n_failed}
