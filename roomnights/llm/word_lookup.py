@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomnights.llm.arrays import bounds_of, distinct, places_in, ranges, row_sums, scramble, text_slices, unpack
+from roomnights.llm.documents import shuffle_partitions
 from roomnights.llm.packed import checkpointed_cells, deflate, deflate_words, each_row, inflate, inflate_words
 from roomnights.llm.words import split_words
 
@@ -55,6 +56,9 @@ def map_with_word_values(
     ``table`` has one ``value``, not negative, for each ``word``; ``otherwise`` gives those of the words it lacks.
     Up to ``max_listed_words`` it is sent to the tasks and nothing is shuffled. ``by_length`` puts texts of like
     length into one slice.
+
+    Slices that keep their vocabulary are on disk only once, in a shuffle. If part of it is lost, ``texts`` must
+    come in the same order again, as they do from files; a slice that then finds no answers fails the job.
     """
     table = table.select("word", F.col("value").cast("bigint"))
     n_words, n_bytes = table.agg(F.count("*"), F.coalesce(F.sum(F.length("word")), F.lit(0))).first()
@@ -81,15 +85,23 @@ def map_with_word_values(
         for row in each_row(batches):
             repeats, vocabulary = inflate(row["repeats"]), inflate_words(row["words"]) if with_vocabulary else None
             which = np.where(repeats, repeats, np.cumsum(repeats == 0)) - 1
-            found = np.empty(which.max(initial=-1) + 1, np.int64)
+            found = np.full(which.max(initial=-1) + 1, -1, np.int64)
             for answer in row["answers"] or ():
                 found[np.cumsum(inflate(answer["steps"]))] = inflate(answer["values"])
+            if (found < 0).any():
+                raise RuntimeError("The texts or their order changed while words were looked up; store them first.")
             yield action(WordSlice(pa.array(row["doc_ids"], "int64"), inflate(row["bounds"]), which, found, vocabulary))
 
     slices = texts.mapInArrow(store, "doc_ids array<bigint>, bounds binary, repeats binary, words binary")
-    slices = checkpointed_cells(slices.withColumn("slice", F.monotonically_increasing_id()))
-    answers = _answers(slices, table, otherwise, max(context.defaultParallelism, n_bytes // BUCKET_BYTES))
-    slices = slices if with_vocabulary else slices.drop("words")
+    if with_vocabulary:
+        # The questions and the join share one shuffle as long as both take all its columns.
+        # With the words in its key, a slice that is made again cannot get the answers to other words.
+        key = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id(), "words"), 1)
+        asking = slices = slices.withColumn("slice", key).repartition(shuffle_partitions(texts.sparkSession), "slice")
+    else:
+        stored = checkpointed_cells(slices.withColumn("slice", F.monotonically_increasing_id()))
+        asking, slices = stored.select("slice", "words"), stored.drop("words")
+    answers = _answers(asking, table, otherwise, max(context.defaultParallelism, n_bytes // BUCKET_BYTES))
     return slices.join(answers.hint("shuffle_hash"), "slice", "left").mapInArrow(restore, schema)
 
 
@@ -152,7 +164,7 @@ def _answers(slices: DataFrame, table: DataFrame, otherwise: Callable, n_buckets
                         values = np.concatenate([values, *map(inflate, numbers)])
 
     schema = "bucket bigint, slice bigint, words binary, numbers binary"
-    dealt = table.mapInArrow(offer, schema).union(slices.select("slice", "words").mapInArrow(ask, schema))
+    dealt = table.mapInArrow(offer, schema).union(slices.mapInArrow(ask, schema))
     # The table's rows have slice -1, so they reach a bucket before its questions.
     dealt = dealt.repartition(n_buckets, "bucket").sortWithinPartitions("bucket", "slice")
     answers = dealt.mapInArrow(answer, "slice bigint, steps binary, values binary")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from roomnights.llm import crf
 from roomnights.llm.language_id import fit_languages, identify_languages
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose
-from tests.support import bag
+from tests.support import bag, executed_plan
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +69,13 @@ def test_a_lexicon_too_large_for_the_tasks_is_still_used_whole(spark):
     assert identify_languages(documents(spark), joined).count() == 0
 
 
+def test_texts_are_put_on_disk_once_to_meet_a_large_lexicon(spark, model, written):
+    rng = random.Random(9)
+    table = documents(spark, [(number, prose(rng, 30, lang)) for number, lang in enumerate(SYLLABLES)])
+    plan = executed_plan(identify_languages(table, replace(model, max_listed_words=5)))
+    assert "ReusedExchange" in plan and not written
+
+
 def test_odd_rows(spark, model):
     rng = random.Random(7)
     rows = [*odd_rows(), (1, "12 … € 😀"), (2, f"{prose(rng, 3000)} {prose(rng, 9000, 'de')}")]
