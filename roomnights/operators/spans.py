occupancy_features_incremental: sort fewer rows in each writing task

Symptom: The build of the day-partitioned feature table sorts more wide rows in one task than a core's share of a 3 GB executor holds, so it spills once the input grows.
Evidence: On 11.9 million calendar rows the writing stage had 11 tasks of up to 457 MB. Each was sized to fill 32 day files but writes only 8.
Fix: gathered_by_date sizes a task by the days of its span, so this build's tasks get a quarter of the rows. Their number still follows the row count; the pricing table is dealt as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2231 -> 1933 s, shuffle 1.28 -> 1.28 GB, spill 1.98 -> 0.00 GB, read 4.54 -> 4.55 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 872 -> 684 MB; at 6 GB of input CPU 9716 -> 9132 s, shuffle 9.83 -> 9.81 GB, spill 1.94 -> 0.11 GB, read 27.86 -> 27.66 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 1107 -> 906 MB; with hot keys, at 1 GB of input CPU 1988 -> 1880 s, shuffle 1.52 -> 1.52 GB, spill 2.05 -> 0.00 GB, read 4.33 -> 4.32 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 906 -> 751 MB.

@@ -17,7 +17,7 @@ SPAN = ["listing_id", "span"]
 # Two aggregates for each of this many days still fit Spark's generated code.
 SPAN_DAYS = 32
 
-# A task sorts the rows that it writes; this many values take about 400 MB.
+# A task sorts the rows that it writes. With spans of SPAN_DAYS it gets this many values, about 400 MB.
 VALUES_PER_TASK = 36_000_000
 
 _BY_DAY = "_by_day"
@@ -69,11 +69,12 @@ def unpacked(spans: DataFrame, days: int = SPAN_DAYS) -> DataFrame:
     return spans.withColumn("_slot", F.explode(listed)).select(date.alias("date"), *columns)
 
 
-def gathered_by_date(spans: DataFrame, n_values: int, *order: str) -> DataFrame:
+def gathered_by_date(spans: DataFrame, n_values: int, *order: str, days: int = SPAN_DAYS) -> DataFrame:
     """Deal packed rows to the tasks that will write them by date, as about ``n_values`` (rows times columns).
 
-    A task gets few spans, which keeps the files few, and no more of them than it can sort in memory. Putting
-    them in ``order`` while they are packed leaves that sort little to do.
+    A task gets few spans, and only what fills a file for each of their ``days``, so with shorter spans it has less
+    to sort in memory. Putting them in ``order`` while they are packed leaves that sort little to do.
     """
-    n_tasks = max(spans.sparkSession.sparkContext.defaultParallelism, math.ceil(n_values / VALUES_PER_TASK))
+    values_per_task = VALUES_PER_TASK * days / SPAN_DAYS
+    n_tasks = max(spans.sparkSession.sparkContext.defaultParallelism, math.ceil(n_values / values_per_task))
     return spans.repartitionByRange(n_tasks, "span", *order).sortWithinPartitions("span", *order)

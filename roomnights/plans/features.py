@@ -167,6 +167,7 @@ def _described_by_date(calendar: DataFrame, listings: DataFrame) -> DataFrame:
     counts = calendar.select(*NIGHT, F.lit(1).alias("n_rows"), F.col("is_occupied").alias("n_occupied"))
     repeats = F.explode(F.sequence(F.lit(1), F.array_max("n_rows_by_day")))
     spans = enrich(packed(counts, F.sum, _WRITTEN_SPAN_DAYS).withColumn("repeat", repeats), listings, "listing_id")
-    spans = gathered_by_date(spans, calendar.count() * len(FEATURES.columns), "listing_id", "repeat")
+    n_values = calendar.count() * len(FEATURES.columns)
+    spans = gathered_by_date(spans, n_values, "listing_id", "repeat", days=_WRITTEN_SPAN_DAYS)
     rows = unpacked(spans, _WRITTEN_SPAN_DAYS).where(repeat <= F.col("n_rows"))
     return rows.select("date", (repeat <= F.col("n_occupied")).cast("int").alias("is_occupied"), *listings.columns)

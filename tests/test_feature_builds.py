@@ -86,6 +86,20 @@ def test_a_build_by_date_shares_the_repeats_of_one_night_among_tasks(spark, mark
     assert max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()) < rows.count() / 4
 
 
+def test_a_task_of_a_build_by_date_holds_only_the_share_of_its_eight_days(spark, market, monkeypatch):
+    rows_for_32_days = 640
+    monkeypatch.setattr("roomnights.operators.spans.VALUES_PER_TASK", rows_for_32_days * len(FEATURES.columns))
+    ids = [None, 1, *range(20 * spark.sparkContext.defaultParallelism)]
+    nights = [(listing, MONDAY + timedelta(day), [True, False, None][day % 3]) for listing in ids for day in range(32)]
+    staged = stage(MarketData.read(market.read)._replace(calendar=frame(spark, CALENDAR, [*nights, (1, None)])))
+
+    rows = occupancy_features(staged, by_date=True)
+
+    assert_same_rows(rows, occupancy_features(staged))
+    held = rows.groupBy(F.spark_partition_id()).agg(F.count_distinct("listing_id", "date"))
+    assert max(size for _, size in held.collect()) < rows_for_32_days / 2
+
+
 def test_a_refresh_needs_a_table_to_refresh(market):
     with pytest.raises(ValueError, match="build it first"):
         build.refresh_changed_dates(market)
