@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,12 @@ COMPACT_CALENDAR = Table(
     cluster_by=CALENDAR.cluster_by,
 )
 
+# A compacting task sorts its rows to choose among them and again to write them; this many take about 100 MB.
+ROWS_PER_TASK = 400_000
+
+# Counts per date and bucket of listings reveal an outsized night without a shuffle of all nights.
+_LISTING_BUCKETS = 256
+
 
 def replace_snapshot(warehouse: Warehouse, rows: DataFrame, snapshot: date) -> int:
     """Swap the stored rows of ``snapshot`` for those in ``rows``; return how many came in.
@@ -48,8 +55,8 @@ def compact_calendar(warehouse: Warehouse, in_place: bool = False) -> int:
 
     The result is a table of its own, or ``in_place`` of the calendar, which then loses its older snapshots.
     """
-    rows = newest_rows(warehouse.read(CALENDAR), (F.count("*") - 1).alias("rows_dropped"))
-    (n_rows,) = warehouse.publish(overwrite(CALENDAR if in_place else COMPACT_CALENDAR, rows))
+    rows = _newest_by_date(warehouse.read(CALENDAR))
+    (n_rows,) = warehouse.publish(overwrite(CALENDAR if in_place else COMPACT_CALENDAR, rows, gathered=True))
     logger.info("Calendar compacted to %d rows", n_rows)
     return n_rows
 
@@ -61,3 +68,22 @@ def calendar_totals(calendar: DataFrame, *group: str) -> DataFrame:
         F.sum(is_occupied()).alias("n_occupied"),
         F.coalesce(F.sum("price"), F.lit(0.0)).alias("price_sum"),
     )
+
+
+def _newest_by_date(calendar: DataFrame) -> DataFrame:
+    """The newest row of each night, chosen by tasks that each get a few dates and can write them as they are.
+
+    A range cannot split a night. If a bucket of listings has more rows on one date than a task should hold,
+    it is therefore reduced before it is shuffled, and gathered by date afterwards.
+    """
+    bucket = F.pmod(F.hash("listing_id"), F.lit(_LISTING_BUCKETS))
+    sizes = calendar.groupBy("date", bucket.alias("bucket")).count()
+    outsized = F.when(F.col("count") > ROWS_PER_TASK, F.col("bucket"))
+    n_rows, hot_buckets = sizes.agg(F.zeroifnull(F.sum("count")), F.collect_set(outsized)).first()
+    n_tasks = max(calendar.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+
+    is_hot, dropped = bucket.isin(hot_buckets), (F.count("*") - 1).alias("rows_dropped")
+    rows = newest_rows(calendar.where(~is_hot).repartitionByRange(n_tasks, "date", "listing_id"), dropped)
+    if hot_buckets:
+        rows = rows.unionByName(newest_rows(calendar.where(is_hot), dropped).hint("rebalance", "date"))
+    return rows
