@@ -88,7 +88,7 @@ def ingest_events(
             return EventLoad()
         records = _page_records(parsed)
         runs = checkpointed(_updated_runs(old_runs, seen, records))
-        outcome, has_late_pages = _summarise(runs.where("changed"))
+        outcome, has_late_pages, covered = _summarise(runs)
 
         arrived = TRACED_EVENTS.conform(page_events(parsed).withColumn("archived", F.lit(True)))
         changes = [
@@ -103,7 +103,7 @@ def ingest_events(
                 archive = warehouse.read(EVENT_ARCHIVE)
                 hidden = _with_standing(archive, old_runs, cleared_dates(old_runs)).where(~F.col("stands"))
                 absent, fetched = arrived.unionByName(hidden.drop("stands")), arrived.unionByName(archive)
-            changes += _replace_windows(warehouse, absent, runs)
+            changes += _replace_windows(warehouse, absent, runs, None if outcome.runs_withdrawn else covered)
             changes.append(_recount_categories(warehouse, fetched, runs.where("changed")))
         warehouse.publish(*changes)
     logger.log(logging.WARNING if outcome.runs_failed or outcome.runs_withdrawn else logging.INFO, "%s", outcome)
@@ -286,19 +286,28 @@ def _with_standing(rows: DataFrame, runs: DataFrame, cleared: DataFrame) -> Data
     )
 
 
-def _replace_windows(warehouse: Warehouse, absent: DataFrame, runs: DataFrame) -> list[Change]:
-    """The effect of all ``runs`` at once: stored rows that no longer stand go, and ``absent`` ones that do come in."""
+def _replace_windows(warehouse: Warehouse, absent: DataFrame, runs: DataFrame, at_risk: Period | None) -> list[Change]:
+    """The effect of all ``runs`` at once: stored rows that no longer stand go, and ``absent`` ones that do come in.
+
+    Only the dates ``at_risk`` are searched for rows that go. ``None`` means all: a withdrawn run's may lie anywhere.
+    """
     cleared = checkpointed(cleared_dates(runs))
     added = _with_standing(absent, runs, cleared).where("stands")
-    deleted = _with_standing(warehouse.read(TRACED_EVENTS), runs, cleared).where(~F.col("stands"))
+
+    def deleted(stored: DataFrame) -> DataFrame:
+        return _with_standing(stored, runs, cleared).where(~F.col("stands"))
 
     def merge(stored: DataFrame) -> DataFrame:
         return _with_standing(stored, runs, cleared).where("stands").unionByName(added)
 
-    return [
-        warehouse.rewrite(TRACED_EVENTS, deleted.unionByName(added), merge),
-        append(EVENT_ARCHIVE, deleted.where(F.col("archived").isNull()).withColumn("archived", F.lit(True))),
-    ]
+    searched = warehouse.read(TRACED_EVENTS)
+    if at_risk:
+        searched = searched.where(at_risk.contains("start_date"))
+    rewritten = warehouse.rewrite(TRACED_EVENTS, deleted(searched).unionByName(added), merge)
+    if rewritten.replaces is not None:
+        searched = warehouse.read_partitions(TRACED_EVENTS, rewritten.replaces)
+    unarchived = deleted(searched).where(F.col("archived").isNull())
+    return [rewritten, append(EVENT_ARCHIVE, unarchived.withColumn("archived", F.lit(True)))]
 
 
 def _recount_categories(warehouse: Warehouse, fetched: DataFrame, changed_runs: DataFrame) -> Change:
@@ -311,15 +320,20 @@ def _applied(runs: DataFrame) -> DataFrame:
     return runs.where(F.col("status") == "applied")
 
 
-def _summarise(changed_runs: DataFrame) -> tuple[EventLoad, bool]:
-    """The load's outcome, and whether an earlier load had seen any of its runs."""
-    is_applied = F.col("status") == "applied"
+def _summarise(runs: DataFrame) -> tuple[EventLoad, bool, Period]:
+    """The load's outcome, whether an earlier load had seen any of its runs, and the span of all applied windows."""
+    changed, is_applied = F.col("changed"), F.col("status") == "applied"
     n_loaded = F.when(F.col("old_status") == "applied", F.col("n_new_events")).otherwise(F.col("n_events"))
-    *run_counts, n_withdrawn, n_rows, start, end, n_known = changed_runs.agg(
-        *(F.count_if(F.col("status") == status) for status in ("applied", "empty", "failed", "withdrawn")),
-        F.sum(F.when(is_applied, n_loaded)),
-        F.min(F.when(is_applied, F.col("window_start"))),
-        F.max(F.when(is_applied, F.col("window_end"))),
-        F.count("old_status"),
+
+    def span(included: Column) -> Column:
+        return F.struct(F.min(F.when(included, F.col("window_start"))), F.max(F.when(included, F.col("window_end"))))
+
+    *run_counts, n_withdrawn, n_rows, n_known, loaded, covered = runs.agg(
+        *(F.count_if(changed & (F.col("status") == status)) for status in ("applied", "empty", "failed", "withdrawn")),
+        F.sum(F.when(changed & is_applied, n_loaded)),
+        F.count_if(changed & F.col("old_status").isNotNull()),
+        span(changed & is_applied),
+        span(is_applied),
     ).first()
-    return EventLoad(*run_counts, n_rows or 0, Period(start, end) if n_rows else None, n_withdrawn), n_known > 0
+    outcome = EventLoad(*run_counts, n_rows or 0, Period(*loaded) if n_rows else None, n_withdrawn)
+    return outcome, n_known > 0, Period(*covered)

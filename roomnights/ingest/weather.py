@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from roomnights.market import Period
@@ -81,15 +81,17 @@ def surviving_rows(rows: DataFrame) -> DataFrame:
 
     A forecast row survives unless any later response holds its date; any other row, unless a
     later historical one does. Rows without a ``response_id`` were stored before all responses.
-    Stated like this, the outcome needs one aggregation and does not depend on arrival order.
+    Stated like this, the outcome needs one pass and does not depend on arrival order. Only the newest rows of a
+    date and source can survive, and Spark drops the others before the shuffle, so a much-fetched date stays cheap.
     """
     arrival = F.when(F.col("response_id").isNotNull(), F.struct("ingested_at", "response_id"))
-    last_per_day = rows.groupBy("date").agg(
-        F.max(arrival).alias("last_response"),
-        F.max(F.when(F.col("source") == HISTORICAL, arrival)).alias("last_history"),
-    )
-    rival = F.when(F.col("source") == FORECAST, F.col("last_response")).otherwise(F.col("last_history"))
-    return rows.join(F.broadcast(last_per_day), "date").where(arrival.eqNullSafe(rival)).select(*rows.columns)
+    recency = F.rank().over(Window.partitionBy("date", "source").orderBy(arrival.desc()))
+    newest = rows.where(F.col("date").isNotNull()).withColumn("recency", recency).where(F.col("recency") == 1)
+
+    day = Window.partitionBy("date")
+    last_history = F.max(F.when(F.col("source") == HISTORICAL, arrival)).over(day)
+    rival = F.when(F.col("source") == FORECAST, F.max(arrival).over(day)).otherwise(last_history)
+    return newest.withColumn("survives", arrival.eqNullSafe(rival)).where("survives").select(*rows.columns)
 
 
 def _load(warehouse: Warehouse, responses: DataFrame, mode: str, period: Period | None) -> WeatherLoad:
@@ -98,20 +100,25 @@ def _load(warehouse: Warehouse, responses: DataFrame, mode: str, period: Period
         if not n_responses:
             return WeatherLoad(mode, "empty", period)
         landed = weather_days(parsed).drop("position")
-        batch = checkpointed(surviving_rows(landed.where(period.contains()) if period else landed))
-        n_rows, first, last = batch.agg(F.count("*"), F.min("date"), F.max("date")).first()
+        survivors, extent = surviving_rows(landed.where(period.contains()) if period else landed), Observation()
+        measures = F.count("*").alias("n_rows"), F.min("date").alias("first"), F.max("date").alias("last")
+        batch = checkpointed(survivors.observe(extent, *measures))
+        n_rows, first, last = (extent.get[name] for name in ("n_rows", "first", "last"))
 
         def merge(stored: DataFrame) -> DataFrame:
             if mode == HISTORICAL:
                 return without_keys_of(stored, batch, ["date"]).unionByName(batch)
             return surviving_rows(stored.unionByName(batch))
 
-        changes = [warehouse.insert_new(REJECTED_RESPONSES, rejected_responses(parsed))]
+        # The first load creates the quarantine even if it stays empty, so that it can be queried.
+        quarantines = n_usable < n_responses or not warehouse.has(REJECTED_RESPONSES)
+        changes = [warehouse.insert_new(REJECTED_RESPONSES, rejected_responses(parsed))] if quarantines else []
         if mode == FORECAST:
             changes.append(append(SEEN_FORECASTS, parsed))
         if n_rows:
             changes.append(warehouse.rewrite(TRACED_WEATHER, batch, merge))
-        n_rejected = warehouse.publish(*changes)[0]
+        sizes = warehouse.publish(*changes)
+    n_rejected = sizes[0] if quarantines else 0
     n_applied = n_usable if mode == FORECAST else 0
     if not n_rows:
         return WeatherLoad(mode, "empty", period, 0, n_rejected, n_applied)

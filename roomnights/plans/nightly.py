@@ -129,16 +129,22 @@ class _Inbox:
     def __init__(self, rows: DataFrame, fetched_at: str, nights: Sequence[date]) -> None:
         self._rows = rows.where(_before_cutoff(fetched_at, nights[-1]))
         self._fetched_at, self._nights = fetched_at, nights
+        self._taken_until = date.min
 
     def take(self, night: date) -> DataFrame:
         """The rows that ``night`` sees and that have not been taken yet."""
+        previous, self._taken_until = self._taken_until, night
+        return self.seen_by(night, previous)
+
+    def seen_by(self, night: date, previous: date = date.min) -> DataFrame:
+        """The rows that ``night`` sees, taken or not, except those that a ``previous`` night saw."""
         if len(self._nights) == 1:
             return self._rows
-        due = [self._waiting.pop(day) for day in list(self._waiting) if day <= night]
+        due = [folder for day, folder in self._folders.items() if previous < day <= night]
         return self._rows.sparkSession.read.schema(self._rows.schema).parquet(*due) if due else self._rows.limit(0)
 
     @cached_property
-    def _waiting(self) -> dict[date, str]:
+    def _folders(self) -> dict[date, str]:
         spark = self._rows.sparkSession
         path = scratch_folder(spark, "inbox")
         last_cutoff = utc_date(F.col(self._fetched_at) - F.expr(f"INTERVAL '{CUTOFF:%H:%M:%S}' HOUR TO SECOND"))
@@ -153,10 +159,11 @@ class _Inbox:
 def _weather_stages(warehouse: Warehouse, responses: DataFrame, nights: Sequence[date]) -> Iterator[StageOutcome]:
     is_forecast = (F.col("source") == FORECAST).cast("int")
     totals = ControlTotals(WEATHER, weather_rows=F.lit(1), forecast_rows=is_forecast, temp_mean_sum=F.col("temp_mean"))
-    forecasts = _Inbox(responses.where(~F.col("mode").eqNullSafe(HISTORICAL)), "fetched_at", nights)
+    is_history = F.col("mode").eqNullSafe(HISTORICAL)
+    forecasts, history = (_Inbox(responses.where(wanted), "fetched_at", nights) for wanted in (~is_history, is_history))
 
     def load(night: date, mode: str, draft: Warehouse) -> dict[str, int]:
-        landed = forecasts.take(night) if mode == FORECAST else responses.where(_before_cutoff("fetched_at", night))
+        landed = forecasts.take(night) if mode == FORECAST else history.seen_by(night)
         done = ingest_weather(draft, landed, mode, night)
         start = done.period.start if mode == HISTORICAL and done.period else None
         _log(draft, WEATHER_LOG, night, mode, done.forecasts_applied, start, *totals.of(draft).values())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections import Counter
 from datetime import date, datetime, timezone
 from pathlib import Path
@@ -16,7 +17,7 @@ from roomnights.schemas import EVENTS, HOLIDAYS, RAW_EVENT_PAGES, RAW_HOLIDAYS,
 from roomnights.sources.event_pages import REJECTED_EVENTS
 from roomnights.sources.warehouse import Warehouse, append
 from roomnights.sources.weather_responses import REJECTED_RESPONSES
-from tests.support import bag, frame
+from tests.support import bag, executed_plan, frame
 
 
 def march(day: int) -> date:
@@ -98,6 +99,33 @@ def test_history_starts_at_the_earliest_forecast(spark, stored_weather):
     assert weather_rows(stored_weather)[0] == (9, "h", 7)
 
 
+def test_surviving_weather_takes_one_pass_and_keeps_repeats_and_untraced_rows(spark):
+    columns = weather.TRACED_WEATHER.pick("date", "source", "ingested_at", "response_id")
+    kept = [
+        *[(march(1), "forecast", at(3), 3), (march(1), "historical", at(2), 2)] * 2,
+        *((march(2), source, at(day), None) for source in ("forecast", "station", None) for day in (1, 2)),
+        (march(3), "historical", None, 5),
+    ]
+    replaced = [
+        *((march(1), source, at(1), 1) for source in ("forecast", "historical")),
+        *((march(3), source, at(9), None) for source in ("forecast", "historical", "station", None)),
+        (march(3), "forecast", None, 4),
+        (None, "forecast", at(3), 3),
+    ]
+    rows = weather.surviving_rows(frame(spark, columns, kept + replaced))
+
+    assert bag(rows) == bag(frame(spark, columns, kept))
+    plan = executed_plan(rows).split("== Initial Plan ==")[0]
+    assert plan.count("Scan") == 1 and re.search("WindowGroupLimit.*Partial", plan)
+
+
+def test_usable_responses_create_the_quarantine_but_do_not_write_it_again(spark, warehouse, written):
+    for landed in (response(1, 15, None, [20]), response(2, 16, None, [])):
+        outcome = weather.ingest_weather(warehouse, frame(spark, RAW_WEATHER, [landed]))
+    assert outcome == weather.WeatherLoad("forecast", "empty", forecasts_applied=1)
+    assert [rows.columns for rows in written].count(list(REJECTED_RESPONSES.columns)) == 1
+
+
 def test_unknown_modes_are_refused(spark, warehouse):
     with pytest.raises(ValueError, match="mode"):
         weather.ingest_weather(warehouse, frame(spark, RAW_WEATHER), "history")
@@ -117,6 +145,20 @@ def test_a_run_replaces_its_window_once(spark, stored_events):
     assert bag(restarted.read(events.RUN_CATEGORIES), "category", "n_events") == {("sports", 2): 1}
 
 
+def test_a_run_does_not_read_dates_outside_all_windows(spark, stored_events):
+    (folder,) = stored_events.partitions(EVENTS)[f"start_date={march(2)}"]
+    (file,) = Path(folder).glob("*.parquet")
+    content = file.read_bytes()
+    # The damage is made up for the test: any read of this date would fail.
+    file.write_bytes(bytes(len(content)))
+
+    events.ingest_events(stored_events, frame(spark, RAW_EVENT_PAGES, [page(1, 5, (10, 11), d=11)]))
+
+    file.write_bytes(content)
+    assert event_rows(stored_events) == [("a", 2), ("c", 12), ("d", 11)]
+    assert bag(stored_events.read(events.EVENT_ARCHIVE), "event_id") == {("b",): 1, ("d",): 1}
+
+
 def test_empty_and_failed_runs_delete_nothing_and_can_be_retried(spark, stored_events):
     good, mended = page(2, 6, (10, 12), d=11), page(3, 6, (10, 12), e=12)
     broken = (*mended[:-1], mended[-1][:-5])

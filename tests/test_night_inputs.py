@@ -8,8 +8,9 @@ from roomnights.ingest.events import EventLoad
 from roomnights.ingest.weather import WeatherLoad
 from roomnights.plans import nightly
 from roomnights.plans.features import FEATURES
-from roomnights.schemas import RAW_EVENT_PAGES, RAW_WEATHER
-from tests.support import frame, settings
+from roomnights.schemas import HISTORICAL, RAW_EVENT_PAGES, RAW_WEATHER
+from roomnights.sources.tables import read_table
+from tests.support import frame, land, settings
 
 TUESDAY = date(2026, 3, 17)
 
@@ -40,3 +41,25 @@ def test_each_fetch_goes_to_the_first_unfinished_night_after_it(spark, warehouse
     # Earlier fetches may have landed since, so a later call leaves it to the load to tell which are new.
     nightly.run_nights(warehouse, *feeds, TUESDAY, TUESDAY + timedelta(4))
     assert forecasts[4:] == pages[4:] == [[0, 1, 2, 3, 4]]
+
+
+def test_each_monday_gets_all_history_so_far_without_rereading_the_feed(spark, warehouse, tmp_path, monkeypatch):
+    monday = TUESDAY - timedelta(1)
+    cutoff = datetime.combine(monday, nightly.CUTOFF)
+    fetches = [(0, -1, HISTORICAL), (0, -1, HISTORICAL), (1, -1, None), (2, 0, HISTORICAL), (3, 7, HISTORICAL)]
+    land(tmp_path, RAW_WEATHER, [(number, cutoff + timedelta(days), mode) for number, days, mode in fetches])
+    responses, backfills = read_table(spark, str(tmp_path), RAW_WEATHER), []
+
+    def note_weather(draft, landed, mode, night):
+        if mode == HISTORICAL:
+            backfills.append(landed)
+        return WeatherLoad(mode, "empty")
+
+    monkeypatch.setattr(nightly, "ingest_weather", note_weather)
+    monkeypatch.setattr(nightly, "ingest_events", lambda draft, landed: EventLoad())
+    monkeypatch.setattr(nightly, "build_models", lambda draft, period: {FEATURES.name: 0})
+
+    nightly.run_nights(warehouse, responses, frame(spark, RAW_EVENT_PAGES), monday, monday + timedelta(7))
+
+    assert [sorted(row.response_id for row in landed.collect()) for landed in backfills] == [[0, 0], [0, 0, 2]]
+    assert all(set(landed.inputFiles()).isdisjoint(responses.inputFiles()) for landed in backfills)
